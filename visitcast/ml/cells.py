@@ -41,6 +41,12 @@ def merge_cells(cells: DataFrame, *columns: str | Column) -> DataFrame:
     return cells.groupBy(*columns).agg(*(F.sum(count).alias(count) for count in COUNTS))
 
 
+def with_empty_cell(cells: DataFrame, **values) -> DataFrame:
+    """Add a cell of no rows, so that a report has its group even without input. Unnamed columns are null."""
+    columns = (F.lit(value).alias(name) for name, value in (values | dict.fromkeys(COUNTS, 0)).items())
+    return cells.unionByName(cells.sparkSession.range(0, 1, numPartitions=1).select(*columns), allowMissingColumns=True)
+
+
 def cell_rows() -> Column:
     """The number of rows that a cell stands for."""
     return F.expr(f"{POSITIVES} + {NEGATIVES}")

@@ -1,5 +1,6 @@
 """Training to convergence, with MLlib's quasi-Newton solver."""
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
@@ -12,8 +13,9 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from visitcast.functions.scores import clipped
 from visitcast.ml.cells import NEGATIVES, POSITIVES
-from visitcast.ml.descent import ConstantRate
+from visitcast.ml.descent import Descent, proximal_step
 from visitcast.ml.encoding import INTERCEPT
 from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.training import TrainingSet, objective
@@ -21,6 +23,10 @@ from visitcast.operators.joins import SideTable
 
 PARALLEL_FITS = 8
 
+# Where a level has one label only its loss is nearly flat, and a bare Newton step would fly off.
+_LEAST_CURVATURE = 1e-9
+_LONGEST_MOVE = 1.0
+
 
 @dataclass(frozen=True)
 class Converged:
@@ -36,7 +42,7 @@ class Converged:
         training = training.with_both_labels()
         # MLlib broadcasts all weights at each iteration, so it gets only vocabularies of a checked size.
         if training.encoding.terms.held is None:
-            return self._fit_by_descent(training)
+            return self._fit_by_feature(training)
         return self._fit_by_mllib(training)
 
     def _fit_by_mllib(self, training: TrainingSet) -> LogisticModel:
@@ -70,21 +76,23 @@ class Converged:
         weighted = SideTable(spark, terms.append_column("weight", pa.array(weights))).with_constants({MODEL_ROWS: rows})
         return LogisticModel(training.encoding, training.label).with_weights(weighted)
 
-    def _fit_by_descent(self, training: TrainingSet) -> LogisticModel:
-        """Keep the weights in a distributed table. This takes more passes, but any number of terms.
+    def _fit_by_feature(self, training: TrainingSet) -> LogisticModel:
+        """Keep the weights in a distributed table. This takes longer, but allows any number of terms.
 
-        A row sets one term per feature, so the curvature along a term is at most the number of
-        features times a quarter of the term's rows. The inverse is a step that never overshoots.
+        A row sets only one term of a feature, so all terms of one feature can take their own Newton step
+        in the same pass. An iteration does that for each feature in turn.
         """
-        curvature = len(training.encoding.features) * F.greatest("train_rows", F.lit(1)) / 4 + self.l2_reg
-        descent = ConstantRate(self.max_iterations, F.col(MODEL_ROWS) / curvature, self.l1_reg, self.l2_reg)
-        previous = float("inf")
-        for model in descent.steps(training):
-            current = objective(model, training, self.l1_reg, self.l2_reg)
-            if previous - current <= self.tolerance * current:
+        size = 1.0 / (F.col("curvature") + self.l2_reg + _LEAST_CURVATURE)
+        move = clipped(proximal_step(size, self.l1_reg, self.l2_reg) - F.col("weight"), -_LONGEST_MOVE, _LONGEST_MOVE)
+        descent, previous = Descent(training), math.inf
+        for _ in range(self.max_iterations):
+            for feature in training.encoding.features:
+                descent.step(F.col("weight") + F.when(F.col("feature") == feature.name, move).otherwise(0.0))
+            current = objective(descent.model, training, self.l1_reg, self.l2_reg)
+            if abs(previous - current) <= self.tolerance * current:
                 break
             previous = current
-        return model
+        return descent.model
 
 
 def fit_each[Key, Result](spark: SparkSession, fit: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:

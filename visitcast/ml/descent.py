@@ -1,4 +1,4 @@
-"""Training by a fixed number of constant-rate steps, which MLlib's solvers don't offer.
+"""Gradient descent on a table of weights, and training by constant-rate steps, which MLlib doesn't offer.
 
 Each step is one aggregation: score the cells, sum each term's share of the residuals, and update
 its weight in the same query (proximal gradient descent; Beck and Teboulle, 2009). The weights are
@@ -13,17 +13,66 @@ from pyspark.sql import functions as F
 
 from visitcast.functions.scores import sigmoid
 from visitcast.ml.cells import POSITIVES, cell_rows
-from visitcast.ml.encoding import INTERCEPT, NUMERIC, SCALE, TERM_KEY, Feature
+from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY
 from visitcast.ml.model import MODEL_ROWS, LogisticModel, margin_of
 from visitcast.ml.training import TrainingSet
 from visitcast.operators.joins import SideTable
 
-_CARRIED = ("weight", "train_rows")
+_CARRIED = ("weight", "train_rows", *SCALE)
+
+
+class Descent:
+    """Takes steps on one training set, from all weights zero. ``model`` is where it stands."""
+
+    def __init__(self, training: TrainingSet):
+        untrained = training.encoding.terms.with_constants({"weight": 0.0, MODEL_ROWS: 0})
+        self.model = LogisticModel(training.encoding, training.label).with_weights(untrained)
+        self._cells = training.cells
+
+        # Every term has a cell, so a cell's shares can carry their terms along and no join is needed.
+        features = training.encoding.features
+        shares = (F.struct(f.key.alias("key"), f.value.alias("value"), f.term().alias("term")) for f in features)
+        self._scored_cell = [
+            POSITIVES,
+            cell_rows().alias("n"),
+            sigmoid(margin_of(features)).alias("p"),
+            features[0].term("train_rows").alias(MODEL_ROWS),
+            F.array(*shares).alias("shares"),
+        ]
+        self._per_term = [
+            F.expr(f"sum((n * p - {POSITIVES}) * value) AS gradient"),
+            F.expr("sum(n * p * (1 - p) * value * value) AS curvature"),
+            F.expr(f"any_value({MODEL_ROWS}) AS {MODEL_ROWS}"),
+            *(F.expr(f"any_value(term.{field}) AS {field}") for field in _CARRIED),
+        ]
+
+    def step(self, next_weight: Column) -> LogisticModel:
+        """Set each weight to ``next_weight``, a column over its term and the loss's ``gradient`` and ``curvature``."""
+        by = self.model.by
+        terms = (
+            self.model.encoding.with_terms(self._cells, _CARRIED)
+            .select(*by, *self._scored_cell)
+            .selectExpr("*", "inline(shares)")
+            .groupBy(*by, *(f"key.{part}" for part in TERM_KEY))
+            .agg(*self._per_term)
+            .withColumn("weight", next_weight)
+            .drop("gradient", "curvature")
+        )
+        self.model = self.model.with_weights(SideTable.of(terms))
+        return self.model
+
+
+def proximal_step(size: Column, l1_reg: float | Column, l2_reg: float | Column) -> Column:
+    """A weight moved against the summed gradient by ``size``, then drawn towards 0 by the L1 penalty."""
+    weight, penalised = F.col("weight"), F.expr(f"double(kind != '{INTERCEPT}')")
+    moved = weight - size * (F.col("gradient") + penalised * l2_reg * weight)
+    threshold = size * penalised * l1_reg
+    return F.greatest(moved - threshold, F.lit(0.0)) + F.least(moved + threshold, F.lit(0.0))
 
 
 @dataclass(frozen=True)
 class ConstantRate:
-    """Options for constant-rate training.
+    """Options for training by exactly ``max_iterations`` steps of one size.
 
     A rate or penalty may be a column over the terms, to give the members of a family different ones.
     """
@@ -45,44 +94,8 @@ class ConstantRate:
 
     def steps(self, training: TrainingSet) -> Iterator[LogisticModel]:
         """The model with all weights zero, and then the model after each step."""
-        features, by = training.encoding.features, training.encoding.by
-        residual = (cell_rows() * sigmoid(margin_of(features)) - F.col(POSITIVES)).alias("residual")
-        model_rows = features[0].term("train_rows").alias(MODEL_ROWS)
-        shares = F.array(*map(_share, features)).alias("shares")
-        sums = [F.expr("sum(residual * value) AS gradient")]
-        sums += [F.first(column).alias(column) for column in (*_CARRIED, *SCALE, MODEL_ROWS)]
-        next_weight = self._next_weight().alias("weight")
-
-        untrained = training.encoding.terms.with_constants({"weight": 0.0, MODEL_ROWS: 0})
-        model = LogisticModel(training.encoding, training.label).with_weights(untrained)
-        yield model
+        descent = Descent(training)
+        next_weight = proximal_step(F.lit(self.learn_rate) / F.col(MODEL_ROWS), self.l1_reg, self.l2_reg)
+        yield descent.model
         for _ in range(self.max_iterations):
-            terms = (
-                model.encoding.with_terms(training.cells, _CARRIED)
-                .select(*by, residual, model_rows, shares)
-                .selectExpr(*by, "residual", MODEL_ROWS, "inline(shares)")
-                .groupBy(*by, *(f"key.{part}" for part in TERM_KEY))
-                .agg(*sums)
-                .withColumn("weight", next_weight)
-                .drop("gradient")
-            )
-            model = model.with_weights(SideTable.of(terms))
-            yield model
-
-    def _next_weight(self) -> Column:
-        weight, step = F.col("weight"), F.lit(self.learn_rate) / F.col(MODEL_ROWS)
-        penalised = F.expr(f"CAST(kind != '{INTERCEPT}' AS DOUBLE)")
-        moved = weight - step * (F.col("gradient") + penalised * self.l2_reg * weight)
-        threshold = step * penalised * self.l1_reg
-        return F.greatest(moved - threshold, F.lit(0.0)) + F.least(moved + threshold, F.lit(0.0))
-
-
-def _share(feature: Feature) -> Column:
-    """What a cell tells the term that it matches. Every term has a cell, so this also carries the terms on."""
-    scale = (feature.term(field) if feature.kind == NUMERIC else F.expr("CAST(NULL AS DOUBLE)") for field in SCALE)
-    return F.struct(
-        feature.key.alias("key"),
-        feature.value.alias("value"),
-        *(feature.term(field).alias(field) for field in _CARRIED),
-        *(column.alias(field) for column, field in zip(scale, SCALE, strict=True)),
-    )
+            yield descent.step(next_weight)

@@ -50,9 +50,9 @@ class Feature:
         """The name of the struct that holds the term matching a row."""
         return f"_term_{self.name}"
 
-    def term(self, field: str) -> Column:
-        """A field of the term matching a row; null if none does."""
-        return F.expr(f"{quoted(self.term_column)}.{field}")
+    def term(self, *field: str) -> Column:
+        """The term matching a row, or one field of it; null if none matches."""
+        return F.expr(".".join([quoted(self.term_column), *field]))
 
     @cached_property
     def key(self) -> Column:
@@ -145,7 +145,7 @@ class Encoding:
             keys = {column: column for column in self.by}
             if feature.kind == CATEGORY:
                 keys["feature_level"] = feature.name
-            needed = [*fields, *SCALE] if feature.kind == NUMERIC else list(fields)
+            needed = list(dict.fromkeys([*fields, *SCALE] if feature.kind == NUMERIC else fields))
             rows = self.terms.where_equal("feature", feature.name).look_up(rows, keys, needed, feature.term_column)
         return rows
 

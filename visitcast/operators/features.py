@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.columns import flag
+from visitcast.functions.periods import Period
 from visitcast.functions.sessions import VISITOR
-from visitcast.operators.joins import skewed_join
+from visitcast.operators.joins import hot_keys, skewed_join
+from visitcast.workspace import checkpointed
 
 PURCHASE_LABEL = "label"
 PURCHASE_FEATURES = ("os", "is_mobile", "country", "pageviews")
@@ -60,15 +62,38 @@ def first_visits(sessions: DataFrame) -> DataFrame:
     )
 
 
-def with_return_label(visits: DataFrame, sessions: DataFrame, *purchase_facts: Column) -> DataFrame:
-    """Label visits by whether their visitor has a return purchase anywhere in ``sessions``.
+def return_buyers(sessions: DataFrame, *purchase_facts: Column) -> DataFrame:
+    """The known visitors whose label is 1, with further aggregates of their return purchases."""
+    purchases = sessions.where(S.is_return_purchase() & S.has_visitor())
+    return purchases.groupBy(VISITOR).agg(F.expr(f"1L AS {RETURN_LABEL}"), *purchase_facts)
+
+
+def with_return_label(visits: DataFrame, buyers: DataFrame, hot: list[str] | None = None) -> DataFrame:
+    """Label visits 1 if their visitor is among ``buyers``, else 0.
 
-    The label looks at all dates, also those after the visits' own period. Only buyers, a small share
-    of the visitors, enter the join. ``purchase_facts`` are further aggregates of their return purchases.
+    Buyers are a small share of all visitors, so joining them alone shuffles far less than all labels.
     """
-    purchases = sessions.where(S.is_return_purchase() & S.has_visitor())
-    buyers = purchases.groupBy(VISITOR).agg(F.expr(f"1L AS {RETURN_LABEL}"), *purchase_facts)
-    return skewed_join(visits, buyers, VISITOR, "left").withColumn(RETURN_LABEL, F.zeroifnull(RETURN_LABEL))
+    return skewed_join(visits, buyers, VISITOR, "left", hot).withColumn(RETURN_LABEL, F.zeroifnull(RETURN_LABEL))
+
+
+def labelled_first_visits(sessions: DataFrame, period: Period | None = None) -> DataFrame:
+    """The first visits of a period, or of all dates, with their label. A label always rests on all dates."""
+    dated = sessions.where(period.covers("session_date")) if period else sessions
+    return with_return_label(first_visits(dated), return_buyers(sessions))
+
+
+class LabelledVisits:
+    """Gives the ``labelled_first_visits`` of several periods, looking for the buyers only once."""
+
+    def __init__(self, sessions: DataFrame):
+        self._sessions = sessions
+        self._buyers = checkpointed(return_buyers(sessions))
+        self._hot = hot_keys(first_visits(sessions), VISITOR)
+
+    def during(self, period: Period) -> DataFrame:
+        """The first visits dated within a period."""
+        visits = first_visits(self._sessions.where(period.covers("session_date")))
+        return with_return_label(visits, self._buyers, self._hot)
 
 
 def merge_visits(visits: DataFrame, separator: str | Column, keep: Sequence[str] = (RETURN_LABEL,)) -> DataFrame:

@@ -27,6 +27,8 @@ MAX_HELD_BYTES = 32 << 20
 # Up to this many rows, a look-up is a constant in the plan and needs no join at all.
 MAX_INLINE_ROWS = 2_000
 
+# Salts are hashed to partitions, so several per partition are needed to fill them evenly.
+_SALTS_PER_PARTITION = 4
 _SIDE_TABLE_SALTS = 16
 _KEYS_PER_BUCKET = 4
 
@@ -47,7 +49,7 @@ def skewed_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner",
     """
     hot = hot_keys(rows, key) if hot is None else hot
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return _salted_join(rows, facts, [key], how, is_hot, salts)
 
 
@@ -136,12 +138,22 @@ def _has_plain_keys(table: pa.Table, keys: Iterable[str]) -> bool:
 
 
 def _key_text(columns: Iterable[str]) -> Column:
-    """Several values as one unambiguous text: each is '-' if null, else its length, ':' and itself."""
-    texts = (f"CAST({quoted(column)} AS STRING)" for column in columns)
+    """Key columns as one text. Of several, each is '-' if null, else its length, ':' and itself."""
+    texts = [f"CAST({quoted(column)} AS STRING)" for column in columns]
+    if len(texts) == 1:
+        return F.expr(texts[0])
     parts = (f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
     return F.expr(f"concat({', '.join(parts)})")
 
 
+def _held_key_text(values: Iterable[str | int | None]) -> str | None:
+    """What ``_key_text`` gives for a row with these values."""
+    texts = [None if value is None else str(value) for value in values]
+    if len(texts) == 1:
+        return texts[0]
+    return "".join("-" if text is None else f"{len(text.encode())}:{text}" for text in texts)
+
+
 def _inline_look_up(table: pa.Table, keys: Mapping[str, str], values: Sequence[str]) -> Column:
     value_type = from_arrow_schema(table.select(values).schema)
     matches = table.select(values).to_pylist()
@@ -149,10 +161,13 @@ def _inline_look_up(table: pa.Table, keys: Mapping[str, str], values: Sequence[s
         return constant(matches[0] if matches else None, value_type)
 
     # Spark searches a map entry by entry, so the entries are dealt into many short maps by a hash.
-    buckets = [{} for _ in range(table.num_rows // _KEYS_PER_BUCKET + 1)]
+    # A map can have no null key; that one gets a last map to itself.
+    hashed = table.num_rows // _KEYS_PER_BUCKET + 1
+    buckets = [{} for _ in range(hashed + 1)]
     for record, match in zip(table.select(list(keys)).to_pylist(), matches, strict=True):
-        text = "".join("-" if part is None else f"{len(str(part).encode())}:{part}" for part in record.values())
-        buckets[zlib.crc32(text.encode()) % len(buckets)][text] = match
+        text = _held_key_text(record.values())
+        buckets[hashed if text is None else zlib.crc32(text.encode()) % hashed][text or ""] = match
     key = _key_text(keys.values())
+    bucket = F.coalesce(F.pmod(F.crc32(key), hashed).cast("int"), F.lit(hashed))
     maps = constant(buckets, ArrayType(MapType(StringType(), value_type)))
-    return F.try_element_at(F.get(maps, F.pmod(F.crc32(key), len(buckets)).cast("int")), key)
+    return F.try_element_at(F.get(maps, bucket), F.coalesce(key, F.lit("")))

@@ -49,52 +49,48 @@ def describe(table: DataFrame) -> DataFrame:
 def profile(table: DataFrame) -> DataFrame:
     """One row per leaf: how many values, nulls and distinct values it has, and its extremes as text.
 
-    Leaves are stacked into ``(leaf, value)`` rows and counted per value, so repeated values merge
-    before the shuffle and a leaf's distinct values spread over all tasks. There is one value column
-    per type, which keeps each type's own order.
+    Leaves of one type in the same array are profiled together, so each column is read once and keeps
+    its own order. A leaf without any value is listed with counts of 0.
     """
     numbered = dict(enumerate(leaves(table.schema)))
-    types = sorted({leaf.data_type for leaf in numbered.values()})
-    slots = {data_type: f"value_{index}" for index, data_type in enumerate(types)}
-    by_array: dict[tuple, dict[int, Leaf]] = {}
+    groups: dict[tuple, dict[int, Leaf]] = {}
     for number, leaf in numbered.items():
-        by_array.setdefault(tuple(leaf.path[:depth] for depth in leaf.arrays), {})[number] = leaf
-    values = reduce(DataFrame.union, (_stack_leaves(table, group, slots) for group in by_array.values()))
+        groups.setdefault((leaf.data_type, *(leaf.path[:depth] for depth in leaf.arrays)), {})[number] = leaf
+    measured = reduce(DataFrame.union, (_measure(_stack_leaves(table, group)) for group in groups.values()))
 
-    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    least, greatest = (", ".join(f"string({end}({slot}))" for slot in slots.values()) for end in ("min", "max"))
-    measured = (
-        values.groupBy("leaf", *slots.values())
-        .count()
-        .groupBy("leaf")
-        .agg(
-            F.expr("sum(count) AS value_count"),
-            F.expr(f"sum(IF({is_null}, count, 0)) AS null_count"),
-            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
-            F.expr(f"coalesce({least}) AS min_value"),
-            F.expr(f"coalesce({greatest}) AS max_value"),
-        )
-    )
     paths = [(number, leaf.name) for number, leaf in numbered.items()]
     every_leaf = small_frame(table.sparkSession, paths, "leaf INT, column_path STRING")
     return every_leaf.join(measured, "leaf", "left").drop("leaf").fillna(0)
 
 
-def _stack_leaves(table: DataFrame, group: dict[int, Leaf], slots: dict[str, str]) -> DataFrame:
-    """One row per value of leaves that lie in the same arrays."""
+def _stack_leaves(table: DataFrame, group: dict[int, Leaf]) -> DataFrame:
+    """A row of ``(leaf, value)`` for each value of leaves that lie in the same arrays."""
     first = next(iter(group.values()))
     owner, start = [], 0
-    for depth in first.arrays:
-        array = ".".join([*owner, *map(quoted, first.path[start:depth])])
-        table = table.selectExpr(f"explode({array}) AS element")
+    for depth in first.arrays[:-1]:
+        table = table.selectExpr(f"explode({'.'.join([*owner, *map(quoted, first.path[start:depth])])}) AS element")
         owner, start = ["element"], depth
 
-    entries = []
-    for number, leaf in group.items():
-        value = ".".join([*owner, *map(quoted, leaf.path[start:])])
-        fields = (f"{value if kind == leaf.data_type else f'CAST(NULL AS {kind})'} AS {slots[kind]}" for kind in slots)
-        entries.append(f"struct({number} AS leaf, {', '.join(fields)})")
-    return table.selectExpr(f"inline(array({', '.join(entries)}))")
+    # A path through the innermost array gives an array of the one leaf, and leaves its siblings unread.
+    values = (f"{number}, {'.'.join([*owner, *map(quoted, leaf.path[start:])])}" for number, leaf in group.items())
+    stacked = table.selectExpr(f"stack({len(group)}, {', '.join(values)}) AS (leaf, value)")
+    return stacked.select("leaf", F.explode("value").alias("value")) if first.arrays else stacked
+
+
+def _measure(values: DataFrame) -> DataFrame:
+    """Counting per value first merges repeats before the shuffle, and spreads a leaf over all tasks."""
+    return (
+        values.groupBy("leaf", "value")
+        .count()
+        .groupBy("leaf")
+        .agg(
+            F.expr("sum(count) AS value_count"),
+            F.expr("sum(IF(value IS NULL, count, 0)) AS null_count"),
+            F.expr("count(value) AS distinct_count"),
+            F.expr("string(min(value)) AS min_value"),
+            F.expr("string(max(value)) AS max_value"),
+        )
+    )
 
 
 def drift(rows: DataFrame, features: Sequence[str], is_training: Column) -> DataFrame:

@@ -30,6 +30,7 @@ def conversion_rollup(sessions: DataFrame, segments: Sequence[Column | str]) ->
         F.count_if("purchased").alias("purchases"),
         F.sum("transaction_revenue").alias("revenue"),
     )
+    # Spark's grouping sets leave out the grand total of an empty table.
     grand_total = sessions.sparkSession.sql("SELECT 0 AS depth")
     return (
         per_visitor.unionByName(grand_total, allowMissingColumns=True)
@@ -104,7 +105,10 @@ def estimate_audience(sessions: DataFrame, segments: Sequence[Column | str]) ->
         F.hll_sketch_agg(F.expr("IF(purchased, visitor_hash, NULL)"), SKETCH_BITS).alias("buyers"),
     )
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch) for sketch in ("visitors", "buyers"))
-    return finest.rollup(names).agg(F.sum("sessions").alias("sessions"), *estimates)
+    merged = [total("sessions").alias("sessions"), *estimates]
+    subtotals = finest.groupingSets([names[:depth] for depth in range(1, len(names) + 1)], *names).agg(*merged)
+    # Spark's rollup would leave out the grand total of an empty table.
+    return subtotals.unionByName(finest.agg(*merged), allowMissingColumns=True)
 
 
 def estimate_active_visitors(sessions: DataFrame, spans: Sequence[int]) -> DataFrame:

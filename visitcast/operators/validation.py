@@ -16,17 +16,16 @@ def session_rules() -> dict[str, Column]:
         "missing_visit": F.isnull("visit_id"),
         "bad_date": F.isnull(S.session_day()),
         "no_hits": ~S.has_hits(),
-        "bad_action": F.exists(F.array_distinct(S.ACTION_TYPES), lambda action: ~S.is_action_code(action)),
+        "bad_action": F.exists(S.ACTION_TYPES, lambda action: ~S.is_action_code(action)),
         "odd_transactions": F.expr("totals.transactions <= 0"),
         "odd_new_visits": F.expr("totals.new_visits != 1"),
     }
 
 
-def split_by_rules(rows: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass every rule, and the others with their ``failed_rules``. A null condition passes."""
-    verdicts = [F.when(fails, name) for name, fails in rules.items()]
-    passes = F.isnull(F.coalesce(*verdicts))
-    return rows.where(passes), rows.where(~passes).withColumn(FAILED_RULES, F.array_compact(F.array(*verdicts)))
+def with_failed_rules(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """Add ``failed_rules``, the names of the rules that a row fails. A null condition passes."""
+    verdicts = (F.when(fails, name) for name, fails in rules.items())
+    return rows.withColumn(FAILED_RULES, F.array_compact(F.array(*verdicts)))
 
 
 def count_failures(clean: DataFrame, failed: DataFrame, rules: list[str]) -> DataFrame:

@@ -7,6 +7,8 @@ from visitcast.operators.joins import SideTable, skewed_join
 from visitcast.operators.ranking import top_rows_per_group
 from visitcast.workspace import checkpointed
 
+_OPENING_BYTES = 3
+_SEARCH = ("match_kind", "term")
 _ANSWERS = ("matched_rows", "matched_words", "total")
 
 
@@ -23,40 +25,52 @@ def rows_of_word(word_counts: DataFrame, word: str) -> DataFrame:
 def answer_searches(word_counts: DataFrame, searches: DataFrame) -> DataFrame:
     """Answer a table of ``(search_id, match_kind, term)`` with one scan of the words.
 
-    Words are not compared with every term. Each distinct word offers itself to the 'exact' searches
-    and its pieces of the searched lengths to the 'contains' searches, and an equi-join finds the matches.
+    Rows are folded per word first, and both kinds of search are equi-joins: no word meets every term.
     """
     # UTF-8 bytes match exactly where code points do, and can be cut at any offset in constant time.
-    asked = searches.selectExpr("search_id", "match_kind", "CAST(term AS BINARY) AS piece")
-    search_key = ["match_kind", "piece"]
-    terms = SideTable.of(asked.where("piece IS NOT NULL").select(search_key).distinct())
-    lengths = terms.frame.where("match_kind = 'contains'").agg(F.collect_set(F.length("piece"))).first()[0]
-
+    asked = searches.select("search_id", "match_kind", F.col("term").cast("binary"))
+    terms = SideTable.of(asked.where("term IS NOT NULL").select(*_SEARCH).distinct())
     words = (
         word_counts.where("word IS NOT NULL")
         .groupBy(F.col("word").cast("binary").alias("word"))
         .agg(F.count("*").alias("word_rows"), F.sum("word_count").alias("word_total"))
     )
-    # A word may hold a term twice. Its rows still lie together, so removing the repeat needs no shuffle.
-    matches = terms.join_to(_pieces(words, lengths), search_key, "left_semi").distinct()
-    answers = matches.groupBy(search_key).agg(
-        F.sum("word_rows").alias("matched_rows"),
-        F.count("*").alias("matched_words"),
-        F.sum("word_total").alias("total"),
+    equal = terms.where_equal("match_kind", "exact").join_to(words.withColumn("term", F.col("word")), ["term"])
+    containing = _words_containing(words, terms.where_equal("match_kind", "contains"))
+    answers = (
+        equal.unionByName(containing)
+        .groupBy(*_SEARCH)
+        .agg(
+            F.sum("word_rows").alias("matched_rows"),
+            F.count("*").alias("matched_words"),
+            F.sum("word_total").alias("total"),
+        )
     )
-    return asked.join(answers, search_key, "left").select("search_id", *_ANSWERS).fillna(0, _ANSWERS)
+    return asked.join(answers, list(_SEARCH), "left").select("search_id", *_ANSWERS).fillna(0, _ANSWERS)
+
 
+def _words_containing(words: DataFrame, terms: SideTable) -> DataFrame:
+    """Each word once with every term that it contains.
 
-def _pieces(words: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each word whole, as an 'exact' piece, and every run of its bytes that has one of ``lengths``."""
-    cuts = ["named_struct('match_kind', 'exact', 'width', length(word))"]
-    cuts += [f"named_struct('match_kind', 'contains', 'width', {length})" for length in sorted(lengths)]
-    return (
-        words.selectExpr("*", f"inline(array({', '.join(cuts)}))")
+    The few bytes at each position of a word are looked up among the terms' openings, which gives the
+    lengths of the terms that could start there. Only pieces of those lengths are cut and looked up.
+    """
+    opening = F.substring("term", 1, _OPENING_BYTES).alias("opening")
+    openings = SideTable.of(terms.frame.groupBy(opening).agg(F.collect_set(F.length("term")).alias("lengths")))
+    widths = openings.frame.agg(F.collect_set(F.length("opening"))).first()[0]
+    positions = (
+        words.withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .where("width <= length(word)")
         .selectExpr("*", "explode(sequence(1, IF(width = 0, 1, length(word) - width + 1))) AS start")
-        .selectExpr(*words.columns, "match_kind", "substring(word, start, width) AS piece")
+        .withColumn("opening", F.expr("substring(word, start, width)"))
+    )
+    pieces = (
+        openings.join_to(positions, ["opening"])
+        .withColumn("length", F.explode("lengths"))
+        .selectExpr(*words.columns, "substring(word, start, length) AS term")
     )
+    # A word may hold a term twice. Its rows still lie together, so removing the repeat needs no shuffle.
+    return terms.join_to(pieces, ["term"]).distinct()
 
 
 def top_words_per_corpus(word_counts: DataFrame, k: int) -> DataFrame:

@@ -13,11 +13,11 @@ from visitcast.ml.metrics import METRICS, evaluate, measure, score_cells
 from visitcast.ml.roc import margin_roc_auc
 from visitcast.ml.store import ModelStore
 from visitcast.ml.training import TrainingSet
-from visitcast.operators.features import PURCHASE_LABEL, purchase_rows
+from visitcast.operators.features import PURCHASE_LABEL, LabelledVisits, purchase_rows
 from visitcast.plans.calendars import PURCHASE_CALENDAR, RETURN_CALENDAR
 from visitcast.plans.monitoring import CANDIDATE, LIVE, imported_model
 from visitcast.plans.purchase import PURCHASE_MODEL, fit_purchase_model, rows_of_shards
-from visitcast.plans.return_buyers import BASIC, labelled_first_visits
+from visitcast.plans.return_buyers import BASIC
 from visitcast.sources.tables import read_table
 
 L1_PENALTIES = (0, 1, 10, 100)
@@ -48,7 +48,7 @@ def sparsity_by_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quick_return_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The basic return-buyer model, whose label has a name of its own, after five steps of size 1."""
-    visits = labelled_first_visits(read_table(spark, data_dir, "web_sessions"), BASIC, RETURN_CALENDAR.train)
+    visits = LabelledVisits(read_table(spark, data_dir, "web_sessions"))
     training = BASIC.training_set(visits, RETURN_CALENDAR.train)
     return ConstantRate(max_iterations=5, learn_rate=1.0).fit(training).weights()
 

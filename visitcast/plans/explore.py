@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period
 from visitcast.functions.sessions import VISITOR
-from visitcast.operators.features import RETURN_LABEL, with_return_label
+from visitcast.operators.features import return_buyers, with_return_label
 from visitcast.operators.incremental import SESSION_KEY
 from visitcast.operators.ranking import top_rows
 from visitcast.operators.sampling import take_at_random
@@ -99,8 +99,7 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every session of a known visitor, beside that visitor's return-buyer label."""
     sessions = _sessions(spark, data_dir)
-    known = sessions.where(S.has_visitor()).select(*SESSION_KEY)
-    return with_return_label(known, sessions).select(*SESSION_KEY, RETURN_LABEL)
+    return with_return_label(sessions.where(S.has_visitor()).select(*SESSION_KEY), return_buyers(sessions))
 
 
 def page_hits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,8 +53,8 @@ FURTHEST_PROGRESS_BY_SOURCE = f"""
     SELECT traffic_source.source, max({FUNNEL_PROGRESS}) AS furthest_progress FROM web_sessions GROUP BY ALL"""
 
 TRAFFIC_MIX = """
-    SELECT channel_grouping, traffic_source.medium, device.device_category, coalesce(geo_network.country, '') AS country,
-           coalesce(totals.bounces, 0) AS bounces, count(*) AS sessions
+    SELECT channel_grouping, traffic_source.medium, device.device_category,
+           coalesce(geo_network.country, '') AS country, coalesce(totals.bounces, 0) AS bounces, count(*) AS sessions
     FROM web_sessions GROUP BY ALL"""
 
 LARGEST_ORDERS = f"""

@@ -7,7 +7,7 @@ from visitcast.functions.columns import total
 from visitcast.functions.periods import Period, period_name
 from visitcast.functions.scores import model_quality
 from visitcast.functions.sessions import SUFFIX, VISITOR
-from visitcast.ml.cells import count_cells
+from visitcast.ml.cells import COUNTS, merge_cells, one_cell_per_row, with_empty_cell
 from visitcast.ml.encoding import INTERCEPT, SCALE, Encoding
 from visitcast.ml.roc import SCORE, roc_auc
 from visitcast.operators.features import (
@@ -15,12 +15,11 @@ from visitcast.operators.features import (
     PROGRESS,
     PURCHASE_FEATURES,
     RETURN_LABEL,
-    first_visits,
     flatten_hits,
+    labelled_first_visits,
     merge_visits,
     purchase_rows,
     visitor_labels,
-    with_return_label,
 )
 from visitcast.operators.incremental import ReturnLabels
 from visitcast.operators.profiling import drift
@@ -61,7 +60,7 @@ def first_visit_features(spark: SparkSession, data_dir: str, calendar: Calendar
     """The two-feature model's labelled rows, for training and evaluation."""
     sessions = read_table(spark, data_dir, "web_sessions")
     visits = _first_visits_by_period(sessions, train=calendar.train, evaluate=calendar.evaluate)
-    return with_return_label(visits.select(VISITOR, "period", *BASIC_FEATURES), sessions).drop(VISITOR)
+    return visits.select("period", *BASIC_FEATURES, RETURN_LABEL)
 
 
 def funnel_features(spark: SparkSession, data_dir: str, calendar: Calendar = RETURN_CALENDAR) -> DataFrame:
@@ -69,7 +68,7 @@ def funnel_features(spark: SparkSession, data_dir: str, calendar: Calendar = RET
     sessions = read_table(spark, data_dir, "web_sessions")
     visits = _first_visits_by_period(sessions, **vars(calendar)).where("has_hits")
     separator = F.when(F.col("period") == "score", "-").otherwise("")
-    merged = merge_visits(with_return_label(visits, sessions), separator, keep=[RETURN_LABEL, "period"])
+    merged = merge_visits(visits, separator, keep=[RETURN_LABEL, "period"])
     return merged.select("period", *merged.drop("period").columns)
 
 
@@ -112,14 +111,14 @@ def feature_drift(spark: SparkSession, data_dir: str, calendar: Calendar = PURCH
 
 def feature_auc_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each number of a first visit picks out return buyers on its own: the bar for any model."""
-    sessions = read_table(spark, data_dir, "web_sessions")
     measures = [*BASIC_FEATURES, "pageviews", PROGRESS]
-    visits = with_return_label(first_visits(sessions).select(VISITOR, *measures).fillna(0), sessions)
-    counts = count_cells(visits.unpivot(RETURN_LABEL, measures, "feature", SCORE), RETURN_LABEL)
+    visits = labelled_first_visits(read_table(spark, data_dir, "web_sessions"))
+    cells = with_empty_cell(one_cell_per_row(visits, RETURN_LABEL)).fillna(0, measures)
+    counts = merge_cells(cells.unpivot(COUNTS, measures, "feature", SCORE), "feature", SCORE)
     return roc_auc(counts, ["feature"]).select("*", model_quality())
 
 
 def _first_visits_by_period(sessions: DataFrame, **periods: Period) -> DataFrame:
-    """The first visits of the named periods, with the name in ``period``."""
-    visits = first_visits(sessions.where(Period.spanning(*periods.values()).covers("session_date")))
+    """The labelled first visits of the named periods, with the name in ``period``."""
+    visits = labelled_first_visits(sessions, Period.spanning(*periods.values()))
     return visits.withColumn("period", period_name("session_date", **periods)).where("period IS NOT NULL")

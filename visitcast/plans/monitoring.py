@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from visitcast.functions import sessions as S
 from visitcast.functions.scores import PROBABILITY_TICKS, model_quality, probability_tick
 from visitcast.functions.sessions import VISITOR
-from visitcast.ml.cells import COUNTS, POSITIVES, cell_rows, count_cells, for_each, one_cell_per_row
+from visitcast.ml.cells import COUNTS, POSITIVES, cell_rows, count_cells, for_each, one_cell_per_row, with_empty_cell
 from visitcast.ml.metrics import METRICS, calibration, lift_by_decile, measure, score_cells, threshold_curve
 from visitcast.ml.model import MARGIN, LogisticModel
 from visitcast.ml.roc import estimate_roc_auc
@@ -15,9 +15,9 @@ from visitcast.operators.features import (
     PURCHASE_LABEL,
     RETURN_LABEL,
     first_visits,
+    labelled_first_visits,
     merge_visits,
     purchase_rows,
-    with_return_label,
 )
 from visitcast.operators.incremental import SESSION_KEY
 from visitcast.operators.ranking import top_rows_per_group
@@ -46,7 +46,7 @@ def stored_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     terms = read_table(spark, data_dir, "stored_models").where(F.col("model_name").isin(LIVE, CANDIDATE))
     models = LogisticModel.from_terms(terms, PURCHASE_LABEL, by=["model_name"])
     cells = count_cells(purchase_rows(read_table(spark, data_dir, "web_sessions")), PURCHASE_LABEL)
-    scored = models.with_margin(for_each(cells, "model_name", [LIVE, CANDIDATE]))
+    scored = models.with_margin(for_each(with_empty_cell(cells), "model_name", [LIVE, CANDIDATE]))
     return measure(scored, models.by).select("model_name", *METRICS, model_quality())
 
 
@@ -99,7 +99,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str, model_name: str = RETURN_
     """The return-buyer model's ROC AUC on all first visits to within 0.005, per device and overall."""
     groups = "stack(2, false, device_category, true, NULL) AS (overall, device_category)"
     scored = _scored_first_visits(spark, data_dir, model_name).selectExpr(groups, MARGIN, *COUNTS)
-    return estimate_roc_auc(scored, ["overall", "device_category"], tolerance=0.005)
+    return estimate_roc_auc(with_empty_cell(scored, overall=True), ["overall", "device_category"], tolerance=0.005)
 
 
 def return_audience_by_channel(
@@ -121,6 +121,5 @@ def return_audience_by_channel(
 
 def _scored_first_visits(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
     """The merged first visits of all dates as scored cells. Few share all nine features, so each is its own."""
-    sessions = read_table(spark, data_dir, "web_sessions")
-    rows = merge_visits(with_return_label(first_visits(sessions).where("has_hits"), sessions), "-")
+    rows = merge_visits(labelled_first_visits(read_table(spark, data_dir, "web_sessions")).where("has_hits"), "-")
     return imported_model(spark, data_dir, model_name, RETURN_LABEL).with_margin(one_cell_per_row(rows, RETURN_LABEL))

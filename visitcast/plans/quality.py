@@ -1,12 +1,21 @@
 """Checks on the session table, to run before trusting a model that was trained on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visitcast.operators.profiling import profile
-from visitcast.operators.validation import count_failures, repeated_session_ids, session_rules, split_by_rules
+from visitcast.operators.validation import (
+    FAILED_RULES,
+    count_failures,
+    repeated_session_ids,
+    session_rules,
+    with_failed_rules,
+)
 from visitcast.sources.datasets import Dataset
 from visitcast.sources.tables import read_table, table_path
 
+CLEAN, QUARANTINE = "sessions_clean", "sessions_quarantine"
+
 
 def session_column_profile(spark: SparkSession, data_dir: str, table: str = "web_sessions") -> DataFrame:
     """Nulls, distinct values and range of every stored leaf column."""
@@ -16,11 +25,11 @@ def session_column_profile(spark: SparkSession, data_dir: str, table: str = "web
 def session_validation(spark: SparkSession, data_dir: str, dataset: Dataset | None = None) -> DataFrame:
     """Split the sessions into ``sessions_clean`` and ``sessions_quarantine``, and count the failures per rule."""
     dataset = dataset or Dataset.create_fresh(spark, "validated", "Sessions, split by validity")
-    rules = session_rules()
-    passing, failing = split_by_rules(read_table(spark, data_dir, "web_sessions"), rules)
-    clean = dataset.write("sessions_clean", passing, "replace")
-    quarantined = dataset.write("sessions_quarantine", failing, "replace")
-    return count_failures(clean, quarantined, list(rules))
+    sessions, rules = read_table(spark, data_dir, "web_sessions"), session_rules()
+    checked = with_failed_rules(sessions, rules)
+    destination = F.when(F.array_size(FAILED_RULES) == 0, CLEAN).otherwise(QUARANTINE)
+    dataset.write_split(checked, destination, {CLEAN: sessions.columns, QUARANTINE: checked.columns})
+    return count_failures(dataset.table(CLEAN), dataset.table(QUARANTINE), list(rules))
 
 
 def session_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from visitcast.functions.columns import counts, total
 from visitcast.functions.periods import Period
 from visitcast.functions.scores import model_quality
-from visitcast.functions.sessions import VISITOR
 from visitcast.ml.cells import POSITIVES, cell_rows
 from visitcast.ml.converged import Converged
 from visitcast.ml.encoding import SCALE
@@ -25,19 +24,11 @@ from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.roc import margin_roc_auc
 from visitcast.ml.store import ModelStore
 from visitcast.ml.training import TrainingSet
-from visitcast.operators.features import (
-    BASIC_FEATURES,
-    FUNNEL_FEATURES,
-    RETURN_LABEL,
-    first_visits,
-    merge_visits,
-    with_return_label,
-)
+from visitcast.operators.features import BASIC_FEATURES, RETURN_LABEL, LabelledVisits, merge_visits
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
 from visitcast.plans.steps import step
 from visitcast.sources.datasets import Dataset
 from visitcast.sources.tables import read_table
-from visitcast.workspace import checkpointed
 
 PREDICTED = f"predicted_{RETURN_LABEL}"
 RETURN_SOLVER = Converged()
@@ -55,10 +46,9 @@ def funnel_rows(visits: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How one of the models is made: the columns of a first visit that it needs, and its rows from them."""
+    """One of the models: its name, and how its rows are made from labelled first visits."""
 
     name: str
-    needs: tuple[str, ...]
     make_rows: Callable[[DataFrame], DataFrame]
 
     @property
@@ -66,31 +56,21 @@ class Recipe:
         """The model's name in a store."""
         return f"return_{self.name}"
 
-    def rows(self, visits: DataFrame, period: Period) -> DataFrame:
+    def rows(self, visits: LabelledVisits, period: Period) -> DataFrame:
         """The model's rows for the labelled first visits of a period."""
-        return self.make_rows(visits.where(period.covers("session_date")))
+        return self.make_rows(visits.during(period))
 
-    def training_set(self, visits: DataFrame, period: Period) -> TrainingSet:
+    def training_set(self, visits: LabelledVisits, period: Period) -> TrainingSet:
         """Those rows, prepared for training."""
         return TrainingSet.from_rows(self.rows(visits, period), RETURN_LABEL)
 
-    def fit(self, visits: DataFrame, period: Period) -> LogisticModel:
+    def fit(self, visits: LabelledVisits, period: Period) -> LogisticModel:
         """The unpenalised model of those rows."""
         return RETURN_SOLVER.fit(self.training_set(visits, period))
 
 
-BASIC = Recipe("basic", BASIC_FEATURES, basic_rows)
-FUNNEL = Recipe("funnel", (VISITOR, "visit_id", "has_hits", *FUNNEL_FEATURES), funnel_rows)
-
-
-def labelled_first_visits(sessions: DataFrame, recipe: Recipe, *periods: Period) -> DataFrame:
-    """The first visits of the periods, with date, label and what the recipe needs.
-
-    Labelling scans all sessions, so visits that serve several periods are labelled once and checkpointed.
-    """
-    visits = first_visits(sessions.where(Period.spanning(*periods).covers("session_date")))
-    labelled = with_return_label(visits, sessions).select("session_date", RETURN_LABEL, *recipe.needs)
-    return checkpointed(labelled) if len(periods) > 1 else labelled
+BASIC = Recipe("basic", basic_rows)
+FUNNEL = Recipe("funnel", funnel_rows)
 
 
 def grade(model: LogisticModel, rows: DataFrame) -> DataFrame:
@@ -100,9 +80,9 @@ def grade(model: LogisticModel, rows: DataFrame) -> DataFrame:
     )
 
 
-def score_first_visits(model: LogisticModel, visits: DataFrame, period: Period) -> DataFrame:
+def score_first_visits(model: LogisticModel, visits: LabelledVisits, period: Period) -> DataFrame:
     """A period's merged first visits with their predictions, predicted buyers first."""
-    rows = merge_visits(visits.where(period.covers("session_date")).where("has_hits"), separator="-")
+    rows = merge_visits(visits.during(period).where("has_hits"), separator="-")
     scored = model.predict(rows).select(PREDICTED, f"{PREDICTED}_prob", *rows.columns)
     # A sort by the class alone could use two tasks only. The other keys let it cut the rows evenly.
     return scored.orderBy(F.desc(PREDICTED), F.desc(f"{PREDICTED}_prob"), "unique_session_id")
@@ -115,8 +95,8 @@ def run_return_buyer_job(sessions: DataFrame, dataset: Dataset, calendar: Calend
     and returns one summary row per model.
     """
     store = ModelStore.of(dataset)
-    with step("label the first visits"):
-        visits = labelled_first_visits(sessions, FUNNEL, calendar.train, calendar.evaluate, calendar.score)
+    with step("find the return buyers"):
+        visits = LabelledVisits(sessions)
     basic, funnel = (_train_and_grade(recipe, visits, dataset, calendar) for recipe in (BASIC, FUNNEL))
     with step("score the newest first visits"):
         predictions = score_first_visits(store.load(FUNNEL.model_name), visits, calendar.score)
@@ -127,7 +107,7 @@ def run_return_buyer_job(sessions: DataFrame, dataset: Dataset, calendar: Calend
     return basic.unionByName(funnel, allowMissingColumns=True)
 
 
-def _train_and_grade(recipe: Recipe, visits: DataFrame, dataset: Dataset, calendar: Calendar) -> DataFrame:
+def _train_and_grade(recipe: Recipe, visits: LabelledVisits, dataset: Dataset, calendar: Calendar) -> DataFrame:
     store = ModelStore.of(dataset)
     with step(f"train and store the {recipe.name} model"):
         training = recipe.training_set(visits, calendar.train)
@@ -194,15 +174,15 @@ def return_funnel_predict(
 
 
 def _train(recipe: Recipe, sessions: DataFrame, store: ModelStore | None, calendar: Calendar) -> LogisticModel:
-    model = recipe.fit(labelled_first_visits(sessions, recipe, calendar.train), calendar.train)
+    model = recipe.fit(LabelledVisits(sessions), calendar.train)
     (store or ModelStore.fresh(sessions.sparkSession)).save(recipe.model_name, model)
     return model
 
 
 def _stored_model(
     recipe: Recipe, sessions: DataFrame, store: ModelStore | None, calendar: Calendar
-) -> tuple[LogisticModel, DataFrame]:
+) -> tuple[LogisticModel, LabelledVisits]:
     """The recipe's model as loaded from the store, and the labelled first visits to use it on."""
-    visits = labelled_first_visits(sessions, recipe, calendar.train, calendar.evaluate, calendar.score)
+    visits = LabelledVisits(sessions)
     store = store or ModelStore.fresh(sessions.sparkSession)
     return store.load_or_train(recipe.model_name, lambda: recipe.fit(visits, calendar.train)), visits

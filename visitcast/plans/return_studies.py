@@ -5,15 +5,22 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.functions.sessions import VISITOR
 from visitcast.ml.cells import POSITIVES, cell_rows, count_cells, for_each, merge_cells
 from visitcast.ml.converged import fit_each
 from visitcast.ml.model import MARGIN, LogisticModel
 from visitcast.ml.roc import margin_roc_auc
 from visitcast.ml.training import TrainingSet, UnusableTrainingData, objective
-from visitcast.operators.features import BASIC_FEATURES, PROGRESS, RETURN_LABEL, first_visits, with_return_label
+from visitcast.operators.features import (
+    BASIC_FEATURES,
+    PROGRESS,
+    RETURN_LABEL,
+    LabelledVisits,
+    first_visits,
+    return_buyers,
+    with_return_label,
+)
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
-from visitcast.plans.return_buyers import FUNNEL, RETURN_SOLVER, labelled_first_visits
+from visitcast.plans.return_buyers import FUNNEL, RETURN_SOLVER
 from visitcast.sources.tables import read_table
 from visitcast.workspace import checkpointed, small_frame
 
@@ -29,8 +36,7 @@ TEST_MONTHS = ("201701", "201702", "201703", "201704", "201705", "201706", "2017
 
 def return_model_comparison(spark: SparkSession, data_dir: str, calendar: Calendar = RETURN_CALENDAR) -> DataFrame:
     """Training loss and held-out ROC AUC of four ever larger feature sets, all on the funnel model's rows."""
-    sessions = read_table(spark, data_dir, "web_sessions")
-    visits = labelled_first_visits(sessions, FUNNEL, calendar.train, calendar.evaluate)
+    visits = LabelledVisits(read_table(spark, data_dir, "web_sessions"))
     train_cells = checkpointed(count_cells(FUNNEL.rows(visits, calendar.train), RETURN_LABEL))
     feature_sets = dict(zip(FEATURE_STEPS, accumulate(FEATURE_STEPS.values()), strict=True))
 
@@ -57,8 +63,8 @@ def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RET
     The sessions are labelled once for all months. A month without both labels to learn from has no AUC.
     """
     sessions = read_table(spark, data_dir, "web_sessions")
-    visits = first_visits(sessions).select(VISITOR, "session_date", *BASIC_FEATURES)
-    labelled = with_return_label(visits, sessions, F.min("session_date").alias("first_purchase_date"))
+    buyers = return_buyers(sessions, F.min("session_date").alias("first_purchase_date"))
+    labelled = with_return_label(first_visits(sessions), buyers)
     roles = labelled.select(*BASIC_FEATURES, F.inline(_backtest_roles(since)))
     cells = checkpointed(count_cells(roles, "label"))
 

@@ -49,11 +49,10 @@ def shard_daily_refresh(spark: SparkSession, data_dir: str, folder: str | None =
     shards = read_table(spark, data_dir, "session_shards")
     sessions = DailySessions(spark, folder or fresh_folder(spark, "daily_sessions"))
     sessions.apply_intraday(shards)
-    before = sessions.table.read()
     sessions.apply_daily(shards)
 
     day = S.shard_day().alias("shard_day")
-    provisional = before.where(S.is_intraday()).groupBy(day).agg(F.count("*").alias("intraday_rows"))
+    provisional = shards.where(S.is_intraday()).groupBy(day).agg(F.count("*").alias("intraday_rows"))
     days = (
         sessions.table.read()
         .groupBy(day, F.when(S.is_intraday(), "intraday").otherwise("daily").alias("origin"))

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.functions.sessions import VISITOR
-from visitcast.operators.features import PROGRESS, RETURN_LABEL, first_visits, with_return_label
+from visitcast.operators.features import PROGRESS, RETURN_LABEL, labelled_first_visits
 from visitcast.operators.visitors import (
     attribute_return_purchases,
     profile_visitors,
@@ -36,10 +35,9 @@ def purchases_by_first_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_rate_by_first_visit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of first visits whose visitor becomes a return buyer, by channel and funnel progress."""
-    sessions = read_table(spark, data_dir, "web_sessions")
-    visits = first_visits(sessions).where("has_hits").select(VISITOR, "channel_grouping", PROGRESS)
     return (
-        with_return_label(visits, sessions)
+        labelled_first_visits(read_table(spark, data_dir, "web_sessions"))
+        .where("has_hits")
         .groupBy("channel_grouping", PROGRESS)
         .agg(F.count("*").alias("first_visits"), F.sum(RETURN_LABEL).alias("return_buyers"))
         .withColumn("return_rate", F.try_divide("return_buyers", "first_visits"))

@@ -1,14 +1,15 @@
 """Datasets: named, described containers of tables, kept as databases in Spark's catalog."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from visitcast.sources.filesystem import Folder
-from visitcast.workspace import shared_folder, unique_name
+from visitcast.workspace import session_settings, shared_folder, unique_name
 
 WRITE_MODES = ("create", "replace", "append")
 
@@ -77,13 +78,15 @@ class Dataset:
         """Read a table by its qualified name."""
         return self.spark.table(self._qualified(table))
 
-    def check_writable(self, table: str, mode: str) -> bool:
+    def check_writable(self, table: str, mode: str, rows: DataFrame | None = None) -> bool:
         """Raise unless ``write`` may go ahead in this mode. Return whether the table exists."""
         if mode not in WRITE_MODES:
             raise ValueError(f"{mode!r} is no write mode. Modes: {', '.join(WRITE_MODES)}.")
         exists = self.spark.catalog.tableExists(self._qualified(table))
         if exists and mode == "create":
             raise AlreadyExistsError(f"Table {self._qualified(table)} exists already: replace it or append to it.")
+        if exists and rows is not None and self.table(table).dtypes != rows.dtypes:
+            raise ValueError(f"The rows don't have the columns of table {self._qualified(table)}.")
         return exists
 
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> DataFrame:
@@ -92,22 +95,31 @@ class Dataset:
         New and replacing rows go to a folder of their own, and the catalog points there only once
         they are complete. A write that stops midway therefore leaves the earlier table as it was.
         """
-        name = self._qualified(table)
-        exists = self.check_writable(table, mode)
-        if exists and self.table(table).dtypes != rows.dtypes:
-            raise ValueError(f"The rows don't have the columns of table {name}.")
+        exists = self.check_writable(table, mode, rows)
         if exists and mode == "append":
-            rows.write.insertInto(name)
-            return self.table(table)
-        folder = f"{self.location}/{unique_name(table)}"
-        rows.write.parquet(folder)
-        if exists:
-            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args={"name": name, "folder": folder})
-            self.spark.catalog.refreshTable(name)
+            rows.write.insertInto(self._qualified(table))
         else:
-            self.spark.catalog.createTable(name, folder, "parquet", rows.schema.toNullable())
+            folder = f"{self.location}/{unique_name(table)}"
+            rows.write.parquet(folder)
+            self._point_to(table, folder, rows.schema, exists)
         return self.table(table)
 
+    def write_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
+        """Replace several tables in one pass: each row goes to the one that ``destination`` names.
+
+        ``tables`` gives each table's columns.
+        """
+        layouts = {table: rows.select(*columns) for table, columns in tables.items()}
+        exists = {table: self.check_writable(table, "replace", layout) for table, layout in layouts.items()}
+        folder = f"{self.location}/{unique_name('split')}"
+        # With a writer open for each table, tasks need not sort their rows by destination.
+        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
+            rows.withColumn("destination", destination).write.partitionBy("destination").parquet(folder)
+        for table, layout in layouts.items():
+            part = f"{folder}/destination={table}"
+            Folder(self.spark, part).make()
+            self._point_to(table, part, layout.schema, exists[table])
+
     def drop(self) -> None:
         """Drop the dataset with its tables and their stored data.
 
@@ -117,6 +129,14 @@ class Dataset:
             raise PermissionError(f"Dataset {self.name} was not created by this run, so it is left in place.")
         self.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", args={"name": self.name})
 
+    def _point_to(self, table: str, folder: str, schema: StructType, exists: bool) -> None:
+        name = self._qualified(table)
+        if exists:
+            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args={"name": name, "folder": folder})
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, folder, "parquet", schema.toNullable())
+
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{checked_name(table)}"
 

@@ -28,6 +28,10 @@ class Folder:
         """Whether the path names a single file instead of a folder."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()
 
+    def make(self) -> None:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if it doesn't exist."""
         if not self.exists():

@@ -52,19 +52,23 @@ class VersionedTable:
     """A table at ``path`` with one writer at a time; a second one fails when it tries to publish.
 
     ``partition_by`` is a short text computed from each row, such as its day. Changes then touch
-    only the partitions in which rows arrive.
+    only the partitions in which rows arrive. Given a ``schema``, the table reads as empty until it is
+    first written.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Column | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: Column | None = None, schema: StructType | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._unwritten = Manifest(schema=schema and schema.jsonValue())
         self._manifests = Folder(spark, f"{self.path}/_versions")
         self._part = None if partition_by is None else F.url_encode(F.coalesce(partition_by, F.lit("")))
 
     def manifest(self) -> Manifest:
         """The newest published version."""
         names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else Manifest()
+        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else self._unwritten
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -119,7 +123,7 @@ class VersionedTable:
             self._publish(current, untouched, combine(candidates), load)
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
-        if not manifest.version:
+        if manifest.schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
         reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
         return read_folders(self.spark, reader, [f"{self.path}/{folder}" for folder in folders])

@@ -8,6 +8,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from visitcast.functions.columns import total
 from visitcast.functions.sessions import SUFFIX
@@ -16,6 +17,7 @@ from visitcast.sources.versioned import Load, VersionedTable
 from visitcast.streaming.runner import StreamRun
 
 _NAME_KEY = ("birth_year", "gender", "name")
+_NAME_TOTALS = "birth_year INT, gender STRING, name STRING, row_count BIGINT, births BIGINT"
 
 
 def ingest_shards(shards: DataFrame, run: StreamRun) -> DataFrame:
@@ -24,7 +26,7 @@ def ingest_shards(shards: DataFrame, run: StreamRun) -> DataFrame:
     Copies may arrive any time apart, so stream state would have to hold every row for good. But copies
     share their suffix: comparing a batch with the stored shards that it touches finds them all.
     """
-    table = VersionedTable(shards.sparkSession, run.path("sessions"), partition_by=F.col(SUFFIX))
+    table = VersionedTable(shards.sparkSession, run.path("sessions"), partition_by=F.col(SUFFIX), schema=shards.schema)
     run.process(shards, table.append_unseen)
     return table.read()
 
@@ -35,7 +37,8 @@ def keep_name_totals(archives: DataFrame, unpack: Callable[[DataFrame], Unpacked
     Refused members and unreadable archives are appended to the job's table ``faults``.
     """
     spark = archives.sparkSession
-    totals = VersionedTable(spark, run.path("name_totals"), partition_by=F.col("birth_year").cast("string"))
+    year = F.col("birth_year").cast("string")
+    totals = VersionedTable(spark, run.path("name_totals"), partition_by=year, schema=StructType.fromDDL(_NAME_TOTALS))
     faults = VersionedTable(spark, run.path("faults"))
 
     def load_batch(batch: DataFrame, load: Load) -> None:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from visitcast.sources.versioned import Load, VersionedTable
 
@@ -17,8 +18,10 @@ class LatestRows:
     key's newest row, and once ``compact_after`` batches have piled up the table is rewritten that way.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 20):
-        self.table = VersionedTable(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int = 20
+    ):
+        self.table = VersionedTable(spark, path, schema=StructType([*schema, StructField(_BATCH, LongType())]))
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -39,7 +42,7 @@ class LatestRows:
     def _newest(self) -> DataFrame:
         manifest = self.table.manifest()
         rows = self.table.read(manifest)
-        if len(manifest.folders) == 1:
+        if len(manifest.folders) <= 1:
             return rows
         values = (F.max_by(column, _BATCH).alias(column) for column in rows.columns if column not in self.keys)
         return rows.groupBy(self.keys).agg(*values).select(rows.columns)
