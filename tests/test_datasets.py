@@ -1,7 +1,5 @@
 """Datasets, their tables, and families of shards."""
 
-from pathlib import Path
-
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +18,7 @@ def test_dropping_removes_the_data_and_leaves_other_datasets(spark, dataset, tmp
         holder.write("numbers", spark.range(3))
     dataset.drop()
     assert not dataset.exists()
-    assert not Path(dataset.location).exists()
+    assert [folder.name for folder in tmp_path.iterdir()] == [f"{other.name}.db"]
     assert (other.description(), other.table("numbers").count()) == ("It's \\ kept", 3)
 
 

@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_shards
-from tests.support import assert_matches_sql, assert_rows, frame, rows_of, session, stop_before_publishing
-from visitcast.operators.incremental import SESSION_KEY, CurrentSessions, DailySessions, ReturnLabels
+from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of, session, stop_before_publishing
+from visitcast.functions.sessions import SESSION_KEY
+from visitcast.operators.incremental import CurrentSessions, DailySessions, ReturnLabels, best_export
 from visitcast.plans import features, features_sql, shards, shards_sql
 from visitcast.sources.versioned import Load, VersionedTable
 
@@ -41,6 +42,14 @@ def test_a_load_counts_once(spark, table):
     assert table.read().count() == 3
 
 
+def test_replaced_and_unfinished_writes_are_listed_for_clearing_out(spark, table):
+    table.replace(days(spark, ("x", 1)))
+    table.replace(days(spark, ("x", 2)))
+    with stop_before_publishing():
+        table.append(days(spark, ("x", 3)))
+    assert sorted(spark.read.parquet(folder).first().value for folder in table.unlisted_folders()) == [1, 3]
+
+
 def test_rows_of_another_shape_are_refused(spark, table):
     table.append(days(spark, ("x", 1)))
     with pytest.raises(ValueError, match="columns"):
@@ -79,6 +88,11 @@ def test_whole_sessions_do_not_depend_on_how_loads_are_cut(spark, tmp_path):
     assert_rows(in_parts.unkeyed.read(), rows_of(frame(spark, "session_shards", unkeyed)))
 
 
+def test_copies_of_a_session_are_thinned_out_before_the_shuffle(spark):
+    plan = plan_of(best_export(frame(spark, "session_shards", [session(table_suffix="20170101")] * 3)))
+    assert plan.index("Exchange") < plan.index("1, Partial")
+
+
 def test_a_label_never_falls_back_and_loads_may_come_out_of_order(spark, tmp_path):
     labels = ReturnLabels(spark, str(tmp_path))
     loads = {2: [session(transactions=1)], 3: [session(), session("2")], 1: [session(new_visits=1)]}

@@ -1,6 +1,12 @@
 """Loading text files and zip archives. All broken lines and archives here are made up for the tests."""
 
+import re
+import subprocess
+import sys
+
+import pyarrow as pa
 import pytest
+from pyspark import cloudpickle
 
 from tests import brute_force
 from tests.support import assert_rows, frame, rows_of, settings, zipped
@@ -13,6 +19,7 @@ from visitcast.sources.archives import unpack_archives
 from visitcast.sources.datasets import AlreadyExistsError
 from visitcast.sources.tables import read_table
 from visitcast.sources.text import read_lines
+from visitcast.sources.unzip import Unzip
 
 NAME_SCHEMA = "name:string,gender:string,count:integer"
 
@@ -85,6 +92,14 @@ def test_a_member_of_many_blocks_loads_wholly_or_not_at_all(spark):
     assert_rows(unpacked.faults.select("member_no", "reason"), [(1, "bad line 501: 'broken'")])
 
 
+def test_the_unzip_task_runs_where_the_package_is_not_installed(tmp_path):
+    task = Unzip(re.compile("a"), re.compile("bad"), pa.schema([("status", pa.string())]), block_bytes=100)
+    batch = pa.RecordBatch.from_pylist([{"archive_id": 1, "content": zipped([("a", "bad")])}])
+    program = "import pickle, sys; task, batch = pickle.load(sys.stdin.buffer); print(next(task([batch]))[0][0])"
+    command = [sys.executable, "-I", "-c", program]
+    assert subprocess.check_output(command, input=cloudpickle.dumps((task, batch)), cwd=tmp_path).strip() == b"refused"
+
+
 def test_every_member_is_accounted_for(spark, dataset, data_dir):
     files = list(brute_force.year_files(data_dir))
     expected = [(*member, len(rows), sum(count or 0 for _, _, count in rows)) for *member, rows in files]

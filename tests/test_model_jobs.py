@@ -12,6 +12,8 @@ from visitcast.plans import experiments, purchase, purchase_sql, purchase_tuning
 from visitcast.plans import shared_sql as sql
 from visitcast.plans.return_buyers import PREDICTED
 from visitcast.plans.steps import StepFailed
+from visitcast.sources.datasets import Dataset
+from visitcast.workspace import name_for
 
 
 def records(data_dir, rows, condition="true"):
@@ -149,20 +151,20 @@ def test_the_option_search_stores_its_best_candidate(spark, odd_dir, store):
     assert_rows(store.load("purchase").summary().select("weight_norm"), rows_of(best.select("weight_norm")))
 
 
-def test_the_purchase_job_can_be_run_again_after_a_stop(spark, odd_dir, dataset):
+def test_the_purchase_job_can_be_run_again_after_a_stop(spark, odd_dir):
     with stop_before_publishing():
-        purchase.purchase_model_job(spark, odd_dir, dataset)
+        purchase.purchase_model_job(spark, odd_dir)
     for _ in range(2):
-        report = purchase.purchase_model_job(spark, odd_dir, dataset)
-        assert_matches_sql(report, odd_dir, purchase_sql.PURCHASE_MODEL_JOB)
+        assert_matches_sql(purchase.purchase_model_job(spark, odd_dir), odd_dir, purchase_sql.PURCHASE_MODEL_JOB)
+    dataset = Dataset.open(spark, name_for("purchases", odd_dir))
     assert ModelStore.of(dataset).names() == ["purchase"]
     assert dataset.table_names() == ["purchase_metrics", "purchases_by_country", "purchases_by_visitor"]
 
 
 def test_the_return_buyer_job_can_be_run_again_after_a_stop(spark, odd_dir, dataset):
     with stop_before_publishing(number=2):
-        return_buyers.return_buyer_job(spark, odd_dir, dataset)
-    summary = return_buyers.return_buyer_job(spark, odd_dir, dataset)
+        return_buyers.return_buyer_job(spark, odd_dir, dataset.name)
+    summary = return_buyers.return_buyer_job(spark, odd_dir, dataset.name)
     store = ModelStore.of(dataset)
     assert store.names() == ["return_basic", "return_funnel"]
 
@@ -182,5 +184,5 @@ def test_the_return_buyer_job_can_be_run_again_after_a_stop(spark, odd_dir, data
 @pytest.mark.parametrize("job", [purchase.purchase_model_job, return_buyers.return_buyer_job])
 def test_a_job_without_training_data_names_the_failed_step_and_stores_nothing(spark, empty_dir, dataset, job):
     with pytest.raises(StepFailed, match="train and store the .* model.*needs both labels"):
-        job(spark, empty_dir, dataset)
+        job(spark, empty_dir, dataset.name)
     assert (ModelStore.of(dataset).names(), dataset.table_names()) == ([], [])

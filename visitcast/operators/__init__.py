@@ -1 +1 @@
-"""DataFrame-to-DataFrame operations. They know no paths, dates or model names."""
+"""Operations on DataFrames. They name no input table, period or model; ``plans`` supplies those."""

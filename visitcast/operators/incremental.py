@@ -7,13 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
-from visitcast.functions.sessions import SUFFIX, VISITOR
+from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.features import RETURN_LABEL
 from visitcast.operators.joins import SideTable
 from visitcast.sources.versioned import Load, VersionedTable
 
-SESSION_KEY = (VISITOR, "visit_id", "session_date")
-
 
 class DailySessions:
     """Sessions by the day of their shard. A day's final shard replaces its provisional intraday rows."""
@@ -44,7 +42,7 @@ class CurrentSessions:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        day = F.when(F.col("session_date").rlike(r"\A[0-9]{8}\z"), F.col("session_date")).otherwise("undated")
+        day = F.when(F.isnotnull(S.session_day()), F.col("session_date")).otherwise("undated")
         self.table = VersionedTable(spark, f"{path}/current", partition_by=day)
         self.unkeyed = VersionedTable(spark, f"{path}/unkeyed")
 

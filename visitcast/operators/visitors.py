@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.columns import total
-from visitcast.functions.sessions import VISITOR
+from visitcast.functions.sessions import START, VISITOR
 from visitcast.operators.joins import hot_keys, skewed_join
 
-START = "visit_start_time"
 SECONDS_PER_DAY = 86_400
 
 

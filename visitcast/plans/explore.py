@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period
-from visitcast.functions.sessions import VISITOR
+from visitcast.functions.sessions import SESSION_KEY, VISITOR
 from visitcast.operators.features import return_buyers, with_return_label
-from visitcast.operators.incremental import SESSION_KEY
 from visitcast.operators.ranking import top_rows
 from visitcast.operators.sampling import take_at_random
 from visitcast.plans.calendars import RETURN_CALENDAR

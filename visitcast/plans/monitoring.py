@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.scores import PROBABILITY_TICKS, model_quality, probability_tick
-from visitcast.functions.sessions import VISITOR
+from visitcast.functions.sessions import SESSION_KEY, VISITOR
 from visitcast.ml.cells import COUNTS, POSITIVES, cell_rows, count_cells, for_each, one_cell_per_row, with_empty_cell
 from visitcast.ml.metrics import METRICS, calibration, lift_by_decile, measure, score_cells, threshold_curve
 from visitcast.ml.model import MARGIN, LogisticModel
@@ -19,7 +19,6 @@ from visitcast.operators.features import (
     merge_visits,
     purchase_rows,
 )
-from visitcast.operators.incremental import SESSION_KEY
 from visitcast.operators.ranking import top_rows_per_group
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
 from visitcast.plans.purchase import PURCHASE_MODEL

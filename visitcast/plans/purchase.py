@@ -22,6 +22,7 @@ from visitcast.plans.calendars import PURCHASE_CALENDAR, Calendar
 from visitcast.plans.steps import step
 from visitcast.sources.datasets import Dataset
 from visitcast.sources.tables import read_table
+from visitcast.workspace import name_for
 
 PURCHASE_MODEL = "purchase"
 PURCHASE_SOLVER = ConstantRate(max_iterations=5, learn_rate=0.1, l1_reg=0.1, l2_reg=0.1)
@@ -70,12 +71,20 @@ def run_purchase_job(shards: DataFrame, dataset: Dataset, calendar: Calendar = P
 
 
 def purchase_model_job(
-    spark: SparkSession, data_dir: str, dataset: Dataset | None = None, calendar: Calendar = PURCHASE_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str | None = None,
+    warehouse: str | None = None,
+    calendar: Calendar = PURCHASE_CALENDAR,
 ) -> DataFrame:
-    """The purchase job: train and store the model, measure it, and rank countries and visitors with it."""
+    """The purchase job: train and store the model, measure it, and rank countries and visitors with it.
+
+    Unless it is given a name, the dataset is named after the input, so a rerun replaces its own work.
+    """
     with step("create the dataset"):
-        dataset = dataset or Dataset.create_fresh(spark, "purchases", "The purchase model and its reports")
-    return run_purchase_job(read_table(spark, data_dir, "session_shards"), dataset, calendar)
+        name = dataset or name_for("purchases", data_dir)
+        home = Dataset.create(spark, name, "The purchase model and its reports", warehouse, exist_ok=True)
+    return run_purchase_job(read_table(spark, data_dir, "session_shards"), home, calendar)
 
 
 def purchase_train(

@@ -32,7 +32,7 @@ _TIED_LOSS = 1e-12
 def purchase_training_curve(spark: SparkSession, data_dir: str, calendar: Calendar = PURCHASE_CALENDAR) -> DataFrame:
     """Training and evaluation loss before training and after each step, with the size of the weights."""
     shards = read_table(spark, data_dir, "session_shards")
-    training = TrainingSet.from_rows(rows_of_shards(shards, calendar.train), PURCHASE_LABEL).with_both_labels()
+    training = TrainingSet.from_rows(rows_of_shards(shards, calendar.train), PURCHASE_LABEL)
     history = LogisticModel.family("step", dict(enumerate(PURCHASE_SOLVER.steps(training))))
 
     later = count_cells(rows_of_shards(shards, calendar.evaluate), PURCHASE_LABEL)

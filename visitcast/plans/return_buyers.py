@@ -29,6 +29,7 @@ from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
 from visitcast.plans.steps import step
 from visitcast.sources.datasets import Dataset
 from visitcast.sources.tables import read_table
+from visitcast.workspace import name_for
 
 PREDICTED = f"predicted_{RETURN_LABEL}"
 RETURN_SOLVER = Converged()
@@ -126,12 +127,20 @@ def _train_and_grade(recipe: Recipe, visits: LabelledVisits, dataset: Dataset, c
 
 
 def return_buyer_job(
-    spark: SparkSession, data_dir: str, dataset: Dataset | None = None, calendar: Calendar = RETURN_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str | None = None,
+    warehouse: str | None = None,
+    calendar: Calendar = RETURN_CALENDAR,
 ) -> DataFrame:
-    """The return-buyer job: train, store and grade both models, and deliver the scored first visits."""
+    """The return-buyer job: train, store and grade both models, and deliver the scored first visits.
+
+    Unless it is given a name, the dataset is named after the input, so a rerun replaces its own work.
+    """
     with step("create the dataset"):
-        dataset = dataset or Dataset.create_fresh(spark, "return_buyers", "The return-buyer models and their scores")
-    return run_return_buyer_job(read_table(spark, data_dir, "web_sessions"), dataset, calendar)
+        name = dataset or name_for("return_buyers", data_dir)
+        home = Dataset.create(spark, name, "The return-buyer models and their scores", warehouse, exist_ok=True)
+    return run_return_buyer_job(read_table(spark, data_dir, "web_sessions"), home, calendar)
 
 
 def return_basic_train(

@@ -5,6 +5,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visitcast.functions.columns import flag
 from visitcast.ml.cells import POSITIVES, cell_rows, count_cells, for_each, merge_cells
 from visitcast.ml.converged import fit_each
 from visitcast.ml.model import MARGIN, LogisticModel
@@ -94,19 +95,18 @@ def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RET
 
 
 def _backtest_roles(since: str) -> Column:
-    """A visit's label as training and as test row of each month; null where it plays no such role."""
-    roles = []
+    """A visit's label as training row and as test row of each month; null where it plays no such role."""
+
+    def role(month: str, is_training: bool, label: Column) -> Column:
+        return F.struct(F.lit(month).alias("test_month"), F.lit(is_training).alias("is_training"), label.alias("label"))
+
+    date, roles = F.col("session_date"), []
     for month in TEST_MONTHS:
-        known_then = f"coalesce(int(first_purchase_date < '{month}01'), 0)"
-        labels = {
-            True: f"IF(session_date >= '{int(since)}' AND session_date < '{month}01', {known_then}, NULL)",
-            False: f"IF(startswith(session_date, '{month}'), int({RETURN_LABEL}), NULL)",
-        }
-        roles += [
-            f"struct('{month}' AS test_month, {is_training} AS is_training, {label} AS label)"
-            for is_training, label in labels.items()
-        ]
-    return F.expr(f"array({', '.join(roles)})")
+        first_day = f"{month}01"
+        known_then = flag(F.col("first_purchase_date") < first_day)
+        roles.append(role(month, True, F.when((date >= since) & (date < first_day), known_then)))
+        roles.append(role(month, False, F.when(date.startswith(month), F.col(RETURN_LABEL))))
+    return F.array(*roles)
 
 
 def _unscored(cells: DataFrame) -> DataFrame:

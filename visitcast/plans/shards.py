@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period
-from visitcast.functions.sessions import SUFFIX, VISITOR
-from visitcast.operators.incremental import SESSION_KEY, CurrentSessions, DailySessions
+from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
+from visitcast.operators.incremental import CurrentSessions, DailySessions
 from visitcast.sources.shards import read_shards, write_shards
 from visitcast.sources.tables import read_table
 from visitcast.sources.versioned import Load

@@ -38,13 +38,16 @@ class Dataset:
     def create(
         cls, spark: SparkSession, name: str, description: str = "", warehouse: str | None = None, exist_ok: bool = False
     ) -> "Dataset":
-        """Create a dataset under ``warehouse``. An existing one is refused, or with ``exist_ok`` left as it is."""
+        """Create a dataset under ``warehouse``, or else in the shared folder.
+
+        An existing one is refused, or with ``exist_ok`` left as it is.
+        """
         if spark.catalog.databaseExists(checked_name(name)):
             if not exist_ok:
                 raise AlreadyExistsError(f"Dataset {name} exists already.")
             return cls.open(spark, name)
-        location = f"{warehouse or spark.conf.get('spark.sql.warehouse.dir')}/{name}.db"
-        is_new_folder = not Folder(spark, location).exists()
+        folder = Folder(spark, f"{warehouse or shared_folder(spark)}/{name}.db")
+        location, is_new_folder = folder.full_path, not folder.exists()
         spark.sql(
             "CREATE DATABASE IDENTIFIER(:name) COMMENT :description LOCATION :location",
             args={"name": name, "description": description, "location": location},
@@ -54,7 +57,7 @@ class Dataset:
     @classmethod
     def create_fresh(cls, spark: SparkSession, purpose: str, description: str) -> "Dataset":
         """Create a dataset under an unused name in the shared folder."""
-        return cls.create(spark, unique_name(purpose), description, shared_folder(spark))
+        return cls.create(spark, unique_name(purpose), description)
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> "Dataset":

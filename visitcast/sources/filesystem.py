@@ -15,15 +15,24 @@ class Folder:
         self._files = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._files.makeQualified(given)
 
+    @property
+    def full_path(self) -> str:
+        """The absolute path with its scheme, which means the same to the catalog as to readers and writers."""
+        return self._path.toString()
+
     @property
     def uri(self) -> str:
         """The full, percent-encoded address, as Spark reports it in ``_metadata.file_path``."""
-        return self._new_path(self._path.toString()).toUri().toString()
+        return self._new_path(self.full_path).toUri().toString()
 
     def exists(self) -> bool:
         """Whether anything stands at the path."""
         return self._files.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of that name."""
+        return self._files.exists(self._new_path(self._path, name))
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self.exists() and self._files.getFileStatus(self._path).isFile()

@@ -8,7 +8,7 @@ a stopped change leaves only an unlisted folder behind.
 
 import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from visitcast.sources.filesystem import Folder, read_folders
 from visitcast.workspace import unique_name
 
+_ROWS = "rows"
 _PART = "table_part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -61,14 +62,16 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._unwritten = Manifest(schema=schema and schema.jsonValue())
+        self._newest = Manifest(schema=schema and schema.jsonValue())
         self._manifests = Folder(spark, f"{self.path}/_versions")
         self._part = None if partition_by is None else F.url_encode(F.coalesce(partition_by, F.lit("")))
 
     def manifest(self) -> Manifest:
         """The newest published version."""
-        names = [name for name in self._manifests.names() if name.endswith(".json")]
-        return Manifest(**json.loads(self._manifests.read_text(names[-1]))) if names else self._unwritten
+        if not self._newest.version or self._manifests.has(_manifest_name(self._newest.version + 1)):
+            if names := [name for name in self._manifests.names() if name.endswith(".json")]:
+                self._newest = Manifest(**json.loads(self._manifests.read_text(names[-1])))
+        return self._newest
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -85,17 +88,16 @@ class VersionedTable:
         touched, _ = self._split_folders(current, rows)
         return self._scan(current, touched)
 
-    def replace(self, rows: DataFrame, load: Load | None = None, **properties) -> None:
+    def replace(self, rows: DataFrame, **properties) -> None:
         """Make ``rows`` the whole table. ``properties`` are kept in the manifest."""
-        current = self.manifest()
-        if not current.has(load):
-            self._publish(current, [], rows, load, properties)
+        folders = self._write(rows)
+        self._publish(self.manifest(), schema=rows.schema.jsonValue(), folders=folders, properties=properties)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the table."""
         current = self.manifest()
         if not current.has(load):
-            self._publish(current, current.folders, rows, load)
+            self._change(current, current.folders, rows, load)
 
     def append_unseen(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add one copy of each row that the table doesn't hold yet. Nulls compare as equal."""
@@ -105,14 +107,13 @@ class VersionedTable:
             unseen = rows.distinct()
             if touched:
                 unseen = unseen.subtract(self._scan(current, touched).select(rows.columns))
-            self._publish(current, current.folders, unseen, load)
+            self._change(current, current.folders, unseen, load)
 
-    def replace_partitions(self, rows: DataFrame, load: Load | None = None) -> None:
+    def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has any, and leave the others as they are."""
         current = self.manifest()
-        if not current.has(load):
-            _, untouched = self._split_folders(current, rows)
-            self._publish(current, untouched, rows, load)
+        _, untouched = self._split_folders(current, rows)
+        self._change(current, untouched, rows)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], load: Load | None = None) -> None:
         """Upsert: rewrite the touched partitions as ``combine`` of their stored and arriving rows."""
@@ -120,7 +121,13 @@ class VersionedTable:
         if not current.has(load):
             touched, untouched = self._split_folders(current, rows)
             candidates = self._scan(current, touched).unionByName(rows) if touched else rows
-            self._publish(current, untouched, combine(candidates), load)
+            self._change(current, untouched, combine(candidates), load)
+
+    def unlisted_folders(self) -> list[str]:
+        """The folders of which the newest version uses nothing. They can go once no job reads or writes them."""
+        listed = {folder.partition("/")[0] for folder in self.manifest().folders}
+        written = (name for name in Folder(self.spark, self.path).names() if name.startswith(f"{_ROWS}_"))
+        return [f"{self.path}/{name}" for name in written if name not in listed]
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
         if manifest.schema is None:
@@ -140,7 +147,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame) -> list[str]:
         """Write rows to a new folder, and return the folders that hold them."""
-        name = unique_name("rows")
+        name = unique_name(_ROWS)
         target = f"{self.path}/{name}"
         if self._part is None:
             rows.write.parquet(target)
@@ -149,16 +156,18 @@ class VersionedTable:
         rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
         return [f"{name}/{part}" for part in Folder(self.spark, target).names() if part.startswith(f"{_PART}=")]
 
-    def _publish(
-        self, current: Manifest, kept: list[str], rows: DataFrame, load: Load | None, properties: dict | None = None
-    ) -> None:
+    def _change(self, current: Manifest, kept: list[str], rows: DataFrame, load: Load | None = None) -> None:
+        """Publish the ``kept`` folders and ``rows`` as the version after ``current``."""
         if kept and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"The rows don't have the columns of the table at {self.path}.")
-        successor = Manifest(
-            version=current.version + 1,
-            schema=rows.schema.jsonValue(),
-            folders=kept + self._write(rows),
-            loads=current.loads | ({load.source: load.number} if load else {}),
-            properties=properties or current.properties,
-        )
-        self._manifests.publish_text(f"{successor.version:012d}.json", json.dumps(asdict(successor)))
+        loads = current.loads | ({load.source: load.number} if load else {})
+        self._publish(current, schema=rows.schema.jsonValue(), folders=kept + self._write(rows), loads=loads)
+
+    def _publish(self, current: Manifest, **changes) -> None:
+        successor = replace(current, version=current.version + 1, **changes)
+        self._manifests.publish_text(_manifest_name(successor.version), json.dumps(asdict(successor)))
+        self._newest = successor
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:012d}.json"

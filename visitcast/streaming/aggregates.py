@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.columns import total
-from visitcast.functions.sessions import VISITOR
+from visitcast.functions.sessions import START, VISITOR
 from visitcast.ml.model import LogisticModel
 from visitcast.operators.features import purchase_rows
-from visitcast.operators.visitors import START
 from visitcast.streaming.runner import StreamRun
 from visitcast.streaming.sinks import LatestRows
 

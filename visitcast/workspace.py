@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,11 @@ def unique_name(purpose: str) -> str:
     return f"{purpose}_{uuid.uuid4().hex[:16]}"
 
 
+def name_for(purpose: str, data_dir: str) -> str:
+    """Return the name that every run on the same input uses, and no run on another."""
+    return f"{purpose}_{uuid.uuid5(uuid.NAMESPACE_URL, str(data_dir).rstrip('/')).hex[:16]}"
+
+
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """Return an unused path inside the shared folder."""
     return f"{shared_folder(spark)}/{unique_name(purpose)}"
@@ -38,9 +44,9 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpointed(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it in the shared folder, for results that are read repeatedly."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 
