@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -21,6 +22,9 @@ from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.training import TrainingSet, objective
 from visitcast.operators.joins import SideTable
 
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
 PARALLEL_FITS = 8
 
 # Where a level has one label only its loss is nearly flat, and a bare Newton step would fly off.
@@ -95,7 +99,7 @@ class Converged:
         return descent.model
 
 
-def fit_each[Key, Result](spark: SparkSession, fit: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
+def fit_each(spark: SparkSession, fit: Callable[[Key], Result], keys: Iterable[Key]) -> dict[Key, Result]:
     """Run independent fits side by side. Each is a chain of short jobs that would leave the cluster idle."""
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(fit), key) for key in keys}

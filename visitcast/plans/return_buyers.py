@@ -18,7 +18,7 @@ from visitcast.functions.periods import Period
 from visitcast.functions.scores import model_quality
 from visitcast.ml.cells import POSITIVES, cell_rows
 from visitcast.ml.converged import Converged
-from visitcast.ml.encoding import SCALE
+from visitcast.ml.encoding import CATEGORY, SCALE
 from visitcast.ml.metrics import score_cells
 from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.roc import margin_roc_auc
@@ -32,7 +32,17 @@ from visitcast.sources.tables import read_table
 from visitcast.workspace import name_for
 
 PREDICTED = f"predicted_{RETURN_LABEL}"
-RETURN_SOLVER = Converged()
+EARLY_STOP_ITERATIONS = 10
+
+
+def fit_unpenalised(training: TrainingSet) -> LogisticModel:
+    """Fit without penalties: numbers alone to their optimum, and models with text features with an early stop.
+
+    A rare level that has one label only has its optimum at infinity. The first iterations gain nearly all
+    the loss there is to gain; later ones only push such levels outwards, and rank new visitors worse.
+    """
+    has_levels = any(feature.kind == CATEGORY for feature in training.encoding.features)
+    return (Converged(max_iterations=EARLY_STOP_ITERATIONS) if has_levels else Converged()).fit(training)
 
 
 def basic_rows(visits: DataFrame) -> DataFrame:
@@ -67,7 +77,7 @@ class Recipe:
 
     def fit(self, visits: LabelledVisits, period: Period) -> LogisticModel:
         """The unpenalised model of those rows."""
-        return RETURN_SOLVER.fit(self.training_set(visits, period))
+        return fit_unpenalised(self.training_set(visits, period))
 
 
 BASIC = Recipe("basic", basic_rows)
@@ -112,7 +122,7 @@ def _train_and_grade(recipe: Recipe, visits: LabelledVisits, dataset: Dataset, c
     store = ModelStore.of(dataset)
     with step(f"train and store the {recipe.name} model"):
         training = recipe.training_set(visits, calendar.train)
-        store.save(recipe.model_name, RETURN_SOLVER.fit(training))
+        store.save(recipe.model_name, fit_unpenalised(training))
     with step(f"grade the {recipe.name} model"):
         rows, buyers = training.label_counts()
         graded = grade(store.load(recipe.model_name), recipe.rows(visits, calendar.evaluate)).select(

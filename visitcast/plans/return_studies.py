@@ -21,7 +21,7 @@ from visitcast.operators.features import (
     with_return_label,
 )
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
-from visitcast.plans.return_buyers import FUNNEL, RETURN_SOLVER
+from visitcast.plans.return_buyers import FUNNEL, fit_unpenalised
 from visitcast.sources.tables import read_table
 from visitcast.workspace import checkpointed, small_frame
 
@@ -43,7 +43,7 @@ def return_model_comparison(spark: SparkSession, data_dir: str, calendar: Calend
 
     def fit(feature_set: str) -> tuple[LogisticModel, int, float]:
         training = TrainingSet.from_cells(merge_cells(train_cells, *feature_sets[feature_set]), RETURN_LABEL)
-        model = RETURN_SOLVER.fit(training)
+        model = fit_unpenalised(training)
         return model, training.label_counts()[0], objective(model, training)
 
     fits = fit_each(spark, fit, feature_sets)
@@ -73,7 +73,7 @@ def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RET
         history = cells.where(F.col("is_training") & (F.col("test_month") == month)).drop("is_training", "test_month")
         training = TrainingSet.from_cells(history, RETURN_LABEL)
         try:
-            return RETURN_SOLVER.fit(training), *training.label_counts()
+            return fit_unpenalised(training), *training.label_counts()
         except UnusableTrainingData:
             return None, *training.label_counts()
 

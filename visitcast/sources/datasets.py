@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from visitcast.sources.filesystem import Folder
-from visitcast.workspace import session_settings, shared_folder, unique_name
+from visitcast.sources.filesystem import Folder, write_folders
+from visitcast.workspace import shared_folder, unique_name
 
 WRITE_MODES = ("create", "replace", "append")
 
@@ -115,9 +115,7 @@ class Dataset:
         layouts = {table: rows.select(*columns) for table, columns in tables.items()}
         exists = {table: self.check_writable(table, "replace", layout) for table, layout in layouts.items()}
         folder = f"{self.location}/{unique_name('split')}"
-        # With a writer open for each table, tasks need not sort their rows by destination.
-        with session_settings(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(len(tables) + 1)}):
-            rows.withColumn("destination", destination).write.partitionBy("destination").parquet(folder)
+        write_folders(rows.withColumn("destination", destination), "destination", folder, gather=False)
         for table, layout in layouts.items():
             part = f"{folder}/destination={table}"
             Folder(self.spark, part).make()

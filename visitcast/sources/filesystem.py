@@ -4,6 +4,13 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from visitcast.workspace import session_settings, unique_name
 
+_FOLDER_WRITING = {
+    # With a writer open for each of its folders, a task need not sort wide rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
+    # Creating a file takes long however few rows it gets, so even small writes are spread over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+}
+
 
 class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
@@ -79,3 +86,13 @@ def read_folders(spark: SparkSession, reader: DataFrameReader, folders: list[str
     tasks = max(spark.sparkContext.defaultParallelism, len(folders) // 50)
     with session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)}):
         return reader.parquet(*folders)
+
+
+def write_folders(rows: DataFrame, by: str, path: str, gather: bool = True) -> None:
+    """Write one Parquet folder ``<by>=<value>`` per value of a column into a new folder.
+
+    With ``gather``, a shuffle first brings each value's rows together into few files, yet splits a value
+    that is large. Without it every task writes a file per value, which suits a handful of values.
+    """
+    with session_settings(rows.sparkSession, _FOLDER_WRITING):
+        (rows.hint("rebalance", by) if gather else rows).write.partitionBy(by).parquet(path)

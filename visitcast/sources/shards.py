@@ -14,14 +14,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from visitcast.functions.periods import Period
 from visitcast.functions.sessions import SUFFIX
 from visitcast.sources.datasets import Dataset, checked_name
-from visitcast.sources.filesystem import Folder, read_folders
+from visitcast.sources.filesystem import Folder, read_folders, write_folders
 
 
 def write_shards(rows: DataFrame, folder: str, family: str) -> str:
     """Write one folder per ``table_suffix`` into a new ``folder``, and return their common prefix."""
-    sharded = rows.withColumnRenamed(SUFFIX, checked_name(family))
-    # Rebalancing gathers each shard's rows into few files, yet splits a shard that is large.
-    sharded.hint("rebalance", family).write.partitionBy(family).parquet(folder)
+    write_folders(rows.withColumnRenamed(SUFFIX, checked_name(family)), family, folder)
     return f"{folder}/{family}="
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from visitcast.sources.filesystem import Folder, read_folders
+from visitcast.sources.filesystem import Folder, read_folders, write_folders
 from visitcast.workspace import unique_name
 
 _ROWS = "rows"
@@ -152,8 +152,7 @@ class VersionedTable:
         if self._part is None:
             rows.write.parquet(target)
             return [name]
-        # Rebalancing gathers each partition's rows into few files, yet splits a partition that is large.
-        rows.withColumn(_PART, self._part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(target)
+        write_folders(rows.withColumn(_PART, self._part), _PART, target)
         return [f"{name}/{part}" for part in Folder(self.spark, target).names() if part.startswith(f"{_PART}=")]
 
     def _change(self, current: Manifest, kept: list[str], rows: DataFrame, load: Load | None = None) -> None:
