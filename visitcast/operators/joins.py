@@ -54,7 +54,7 @@ def skewed_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner",
 
 
 class SideTable:
-    """The small side of a join, computed once and measured instead of being assumed small.
+    """The small side of a join, computed ahead and measured instead of being assumed small.
 
     Within the bounds above it is held in memory (``held``) and reaches the tasks by broadcast.
     Beyond them it stays a checkpointed frame and is joined by a salted shuffle.

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from visitcast.workspace import session_settings, unique_name
 
 _FOLDER_WRITING = {
-    # With a writer open for each of its folders, a task need not sort wide rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "100",
+    # A task with few folders keeps a writer open for each, instead of sorting wide rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Creating a file takes long however few rows it gets, so even small writes are spread over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
 }
