@@ -37,8 +37,7 @@ def keep_name_totals(archives: DataFrame, unpack: Callable[[DataFrame], Unpacked
     Refused members and unreadable archives are appended to the job's table ``faults``.
     """
     spark = archives.sparkSession
-    year = F.col("birth_year").cast("string")
-    totals = VersionedTable(spark, run.path("name_totals"), partition_by=year, schema=StructType.fromDDL(_NAME_TOTALS))
+    totals = VersionedTable(spark, run.path("name_totals"), schema=StructType.fromDDL(_NAME_TOTALS))
     faults = VersionedTable(spark, run.path("faults"))
 
     def load_batch(batch: DataFrame, load: Load) -> None:

@@ -9,11 +9,13 @@ from visitcast.sources.versioned import Load
 from visitcast.workspace import fresh_folder, session_settings
 
 # State with a key per visitor outgrows any heap, so it lives on disk and only its changes are uploaded.
+# Counting its rows would cost a read before every write.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
