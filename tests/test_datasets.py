@@ -1,5 +1,7 @@
 """Datasets, their tables, and families of shards."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ def test_dropping_removes_the_data_and_leaves_other_datasets(spark, dataset, tmp
 
 def test_a_dataset_of_another_run_is_never_dropped(spark, dataset, tmp_path):
     (tmp_path / "earlier.db").mkdir()
-    over_old_folder = Dataset.create(spark, "earlier", warehouse=str(tmp_path))
+    over_old_folder = Dataset.create(spark, "earlier", warehouse=str(tmp_path), exist_ok=True)
     created_again = Dataset.create(spark, dataset.name, exist_ok=True)
     for handle in (Dataset.open(spark, dataset.name), created_again, over_old_folder):
         with pytest.raises(PermissionError):
@@ -51,6 +53,30 @@ def test_write_modes(spark, dataset):
         dataset.write("numbers", spark.range(9).toDF("other"), "append")
     assert dataset.write("numbers", spark.range(2), "append").count() == 5
     assert dataset.write("numbers", spark.range(1), "replace").count() == 1
+    assert dataset.write("numbers", spark.range(1).toDF("other"), "replace").columns == ["other"]
+
+
+def test_a_later_run_finds_the_tables_without_a_lasting_catalog(spark, dataset, tmp_path):
+    dataset.write("numbers", spark.range(9))
+    dataset.write("numbers", spark.range(3), "replace")
+    dataset.write("numbers", spark.range(2), "append")
+    unknown = f"{dataset.name}_copy"
+    shutil.copytree(tmp_path / f"{dataset.name}.db", tmp_path / f"{unknown}.db")
+    with pytest.raises(AlreadyExistsError):
+        Dataset.create(spark, unknown, warehouse=str(tmp_path))
+    assert Dataset.create(spark, unknown, warehouse=str(tmp_path), exist_ok=True).table("numbers").count() == 5
+
+
+def test_a_dataset_can_be_named_with_its_catalog(spark, dataset):
+    dataset.write("numbers", spark.range(3))
+    assert Dataset.open(spark, f"spark_catalog.{dataset.name}").table("numbers").count() == 3
+
+
+def test_replacing_never_removes_the_files_of_a_managed_table(spark, dataset):
+    spark.range(3).write.saveAsTable(f"{dataset.name}.numbers")
+    with pytest.raises(ValueError, match="would remove its files"):
+        dataset.write("numbers", spark.range(1).toDF("other"), "replace")
+    assert dataset.table("numbers").count() == 3
 
 
 def test_a_failed_replacement_leaves_the_table(spark, dataset):

@@ -8,7 +8,8 @@ from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_
 from visitcast.functions.sessions import SESSION_KEY
 from visitcast.operators.incremental import CurrentSessions, DailySessions, ReturnLabels, best_export
 from visitcast.plans import features, features_sql, shards, shards_sql
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.manifests import Load
+from visitcast.sources.versioned import VersionedTable
 
 
 @pytest.fixture

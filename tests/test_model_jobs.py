@@ -162,7 +162,7 @@ def test_the_purchase_job_can_be_run_again_after_a_stop(spark, odd_dir):
 
 
 def test_the_return_buyer_job_can_be_run_again_after_a_stop(spark, odd_dir, dataset):
-    with stop_before_publishing(number=2):
+    with stop_before_publishing(number=3):
         return_buyers.return_buyer_job(spark, odd_dir, dataset.name)
     summary = return_buyers.return_buyer_job(spark, odd_dir, dataset.name)
     store = ModelStore.of(dataset)

@@ -8,8 +8,9 @@ from tests import brute_force
 from tests.odd_tables import odd_archives, odd_models, odd_sessions, odd_shards
 from tests.support import assert_matches_sql, assert_rows, session, stop_before_publishing, write_table
 from visitcast.plans import shared_sql, streams, streams_sql
+from visitcast.sources.manifests import Load
 from visitcast.sources.tables import stream_table
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.versioned import VersionedTable
 from visitcast.streaming.aggregates import keep_hourly_conversions
 from visitcast.streaming.runner import StreamRun
 from visitcast.streaming.sinks import LatestRows

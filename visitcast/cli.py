@@ -86,8 +86,11 @@ def _type_of(parameter: inspect.Parameter) -> type:
 
 
 def _period(text: str) -> Period:
-    first, last = text.split(":")
-    return Period(first, last)
+    first, _, last = text.partition(":")
+    try:
+        return Period(first, last)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text!r} is no period such as 20170101:20170131") from None
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -10,7 +10,8 @@ from visitcast.functions import sessions as S
 from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.features import RETURN_LABEL
 from visitcast.operators.joins import SideTable
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.manifests import Load
+from visitcast.sources.versioned import VersionedTable
 
 
 class DailySessions:

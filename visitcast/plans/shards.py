@@ -7,9 +7,9 @@ from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period
 from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.incremental import CurrentSessions, DailySessions
+from visitcast.sources.manifests import Load
 from visitcast.sources.shards import read_shards, write_shards
 from visitcast.sources.tables import read_table
-from visitcast.sources.versioned import Load
 from visitcast.workspace import fresh_folder
 
 NEWEST_SHARDS = Period("20170701", "20170801")

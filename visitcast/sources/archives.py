@@ -36,7 +36,7 @@ class Unpacked(NamedTuple):
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read zip files as rows of ``(archive_id, content)``; the id is the file's path."""
+    """Read zip files as rows of ``(archive_id, content)``; the id is the file's path. Spark skips empty files."""
     return spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive_id"), "content")
 
 

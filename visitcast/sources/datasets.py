@@ -1,4 +1,8 @@
-"""Datasets: named, described containers of tables, kept as databases in Spark's catalog."""
+"""Datasets: named, described containers of tables, kept as databases in Spark's catalog.
+
+A dataset's folder also records where each table lies. So a later run finds the tables again even
+where the catalog is Spark's default one, which lasts only as long as its session.
+"""
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -9,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from visitcast.sources.filesystem import Folder, write_folders
+from visitcast.sources.manifests import Manifest, ManifestLog
 from visitcast.workspace import shared_folder, unique_name
 
 WRITE_MODES = ("create", "replace", "append")
@@ -20,8 +25,8 @@ class AlreadyExistsError(RuntimeError):
 
 def checked_name(name: str) -> str:
     """Return ``name`` if it can name a dataset, table or model, and its folder."""
-    if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-        raise ValueError(f"{name!r} is no valid name: use a letter, then letters, digits and underscores.")
+    if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
+        raise ValueError(f"{name!r} is no valid name: start with a-z, and go on with a-z, digits and underscores.")
     return name
 
 
@@ -40,19 +45,22 @@ class Dataset:
     ) -> "Dataset":
         """Create a dataset under ``warehouse``, or else in the shared folder.
 
-        An existing one is refused, or with ``exist_ok`` left as it is.
+        One that exists, in the catalog or only as a folder, is refused, or with ``exist_ok`` taken as it is.
         """
-        if spark.catalog.databaseExists(checked_name(name)):
-            if not exist_ok:
-                raise AlreadyExistsError(f"Dataset {name} exists already.")
+        folder = Folder(spark, f"{warehouse or shared_folder(spark)}/{checked_name(name)}.db")
+        in_catalog, has_folder = spark.catalog.databaseExists(name), folder.exists()
+        if (in_catalog or has_folder) and not exist_ok:
+            raise AlreadyExistsError(f"Dataset {name} exists already.")
+        if in_catalog:
             return cls.open(spark, name)
-        folder = Folder(spark, f"{warehouse or shared_folder(spark)}/{name}.db")
-        location, is_new_folder = folder.full_path, not folder.exists()
+
+        dataset = cls(spark, name, folder.full_path, made_here=not has_folder)
         spark.sql(
             "CREATE DATABASE IDENTIFIER(:name) COMMENT :description LOCATION :location",
-            args={"name": name, "description": description, "location": location},
+            args={"name": name, "description": description, "location": dataset.location},
         )
-        return cls(spark, name, location, made_here=is_new_folder)
+        dataset._register_recorded_tables()
+        return dataset
 
     @classmethod
     def create_fresh(cls, spark: SparkSession, purpose: str, description: str) -> "Dataset":
@@ -61,7 +69,7 @@ class Dataset:
 
     @classmethod
     def open(cls, spark: SparkSession, name: str) -> "Dataset":
-        """Return a handle on an existing dataset."""
+        """Return a handle on a dataset that the catalog knows. ``name`` may start with another catalog's."""
         return cls(spark, name, spark.catalog.getDatabase(name).locationUri)
 
     def exists(self) -> bool:
@@ -81,30 +89,28 @@ class Dataset:
         """Read a table by its qualified name."""
         return self.spark.table(self._qualified(table))
 
-    def check_writable(self, table: str, mode: str, rows: DataFrame | None = None) -> bool:
-        """Raise unless ``write`` may go ahead in this mode. Return whether the table exists."""
+    def check_writable(self, table: str, mode: str) -> None:
+        """Raise unless ``write`` may go ahead in this mode, so that a load can fail before doing any work."""
         if mode not in WRITE_MODES:
             raise ValueError(f"{mode!r} is no write mode. Modes: {', '.join(WRITE_MODES)}.")
-        exists = self.spark.catalog.tableExists(self._qualified(table))
-        if exists and mode == "create":
+        if self._has(table) and mode == "create":
             raise AlreadyExistsError(f"Table {self._qualified(table)} exists already: replace it or append to it.")
-        if exists and rows is not None and self.table(table).dtypes != rows.dtypes:
-            raise ValueError(f"The rows don't have the columns of table {self._qualified(table)}.")
-        return exists
 
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> DataFrame:
         """Write a table, and return it as read back by name.
 
         New and replacing rows go to a folder of their own, and the catalog points there only once
-        they are complete. A write that stops midway therefore leaves the earlier table as it was.
+        they are complete. A replacement that stops midway therefore leaves the earlier table as it was.
         """
-        exists = self.check_writable(table, mode, rows)
-        if exists and mode == "append":
+        self.check_writable(table, mode)
+        if mode == "append" and self._has(table):
+            if self.table(table).dtypes != rows.dtypes:
+                raise ValueError(f"The rows don't have the columns of table {self._qualified(table)}.")
             rows.write.insertInto(self._qualified(table))
         else:
-            folder = f"{self.location}/{unique_name(table)}"
-            rows.write.parquet(folder)
-            self._point_to(table, folder, rows.schema, exists)
+            folder = unique_name(table)
+            rows.write.parquet(f"{self.location}/{folder}")
+            self._publish(table, folder, rows.schema)
         return self.table(table)
 
     def write_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
@@ -112,14 +118,14 @@ class Dataset:
 
         ``tables`` gives each table's columns.
         """
-        layouts = {table: rows.select(*columns) for table, columns in tables.items()}
-        exists = {table: self.check_writable(table, "replace", layout) for table, layout in layouts.items()}
-        folder = f"{self.location}/{unique_name('split')}"
-        write_folders(rows.withColumn("destination", destination), "destination", folder, gather=False)
-        for table, layout in layouts.items():
-            part = f"{folder}/destination={table}"
-            Folder(self.spark, part).make()
-            self._point_to(table, part, layout.schema, exists[table])
+        schemas = {checked_name(table): rows.select(*columns).schema for table, columns in tables.items()}
+        parent = unique_name("split")
+        routed = rows.withColumn("destination", destination)
+        write_folders(routed, "destination", f"{self.location}/{parent}", gather=False)
+        for table, schema in schemas.items():
+            folder = f"{parent}/destination={table}"
+            Folder(self.spark, f"{self.location}/{folder}").make()
+            self._publish(table, folder, schema)
 
     def drop(self) -> None:
         """Drop the dataset with its tables and their stored data.
@@ -130,17 +136,38 @@ class Dataset:
             raise PermissionError(f"Dataset {self.name} was not created by this run, so it is left in place.")
         self.spark.sql("DROP DATABASE IDENTIFIER(:name) CASCADE", args={"name": self.name})
 
-    def _point_to(self, table: str, folder: str, schema: StructType, exists: bool) -> None:
-        name = self._qualified(table)
-        if exists:
-            self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args={"name": name, "folder": folder})
-            self.spark.catalog.refreshTable(name)
-        else:
-            self.spark.catalog.createTable(name, folder, "parquet", schema.toNullable())
-
     def _qualified(self, table: str) -> str:
         return f"{self.name}.{checked_name(table)}"
 
+    def _has(self, table: str) -> bool:
+        return self.spark.catalog.tableExists(self._qualified(table))
+
+    def _log(self, table: str) -> ManifestLog:
+        return ManifestLog(self.spark, f"{self.location}/_tables/{table}")
+
+    def _publish(self, table: str, folder: str, schema: StructType) -> None:
+        log = self._log(table)
+        self._register(table, log.publish(log.newest(), schema=schema.toNullable().jsonValue(), folders=[folder]))
+
+    def _register_recorded_tables(self) -> None:
+        for table in Folder(self.spark, f"{self.location}/_tables").names():
+            if (manifest := self._log(table).newest()).version:
+                self._register(table, manifest)
+
+    def _register(self, table: str, manifest: Manifest) -> None:
+        """Point the catalog to a manifest's folder, without removing any files."""
+        name, schema = self._qualified(table), StructType.fromJson(manifest.schema)
+        args = {"name": name, "folder": f"{self.location}/{manifest.folders[0]}"}
+        if self._has(table):
+            if self.table(table).schema == schema:
+                self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args=args)
+                self.spark.catalog.refreshTable(name)
+                return
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"Table {name} has other columns, and dropping it would remove its files.")
+            self.spark.sql("DROP TABLE IDENTIFIER(:name)", args=args)
+        self.spark.catalog.createTable(name, args["folder"], "parquet", schema)
+
 
 @contextmanager
 def temporary_dataset(spark: SparkSession, purpose: str, description: str) -> Iterator[Dataset]:

@@ -1,15 +1,9 @@
-"""Parquet tables whose changes become visible all at once.
+"""Parquet tables whose changes become visible all at once, for upserts and streams.
 
-Spark's overwrite removes the old files before the new ones are in place, so a job that stops midway
-loses data. Here every change goes to a new folder and is then published by one small manifest that
-lists the folders now in force. Nothing is overwritten or removed: readers keep a whole version, and
-a stopped change leaves only an unlisted folder behind.
+Nothing is overwritten or removed: each change writes a new folder and publishes a manifest.
 """
 
-import json
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, field, replace
-from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from visitcast.sources.filesystem import Folder, read_folders, write_folders
+from visitcast.sources.manifests import Load, Manifest, ManifestLog
 from visitcast.workspace import unique_name
 
 _ROWS = "rows"
@@ -24,33 +19,8 @@ _PART = "table_part"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
-class Load(NamedTuple):
-    """Names a delivery of rows, so that a table can ignore it the second time.
-
-    A source numbers its deliveries in rising order, as a stream does with its batches.
-    """
-
-    source: str
-    number: int = 0
-
-
-@dataclass(frozen=True)
-class Manifest:
-    """One version of a table. Version 0 is the table before its first write."""
-
-    version: int = 0
-    schema: dict | None = None
-    folders: list[str] = field(default_factory=list)
-    loads: dict[str, int] = field(default_factory=dict)
-    properties: dict = field(default_factory=dict)
-
-    def has(self, load: Load | None) -> bool:
-        """Whether the load is part of this version."""
-        return load is not None and load.source in self.loads and load.number <= self.loads[load.source]
-
-
 class VersionedTable:
-    """A table at ``path`` with one writer at a time; a second one fails when it tries to publish.
+    """A table at ``path`` with one writer at a time. A change that names a ``Load`` is applied only once.
 
     ``partition_by`` is a short text computed from each row, such as its day. Changes then touch
     only the partitions in which rows arrive. Given a ``schema``, the table reads as empty until it is
@@ -62,16 +32,13 @@ class VersionedTable:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._newest = Manifest(schema=schema and schema.jsonValue())
-        self._manifests = Folder(spark, f"{self.path}/_versions")
+        self._first_schema = schema
+        self._log = ManifestLog(spark, f"{self.path}/_versions")
         self._part = None if partition_by is None else F.url_encode(F.coalesce(partition_by, F.lit("")))
 
     def manifest(self) -> Manifest:
         """The newest published version."""
-        if not self._newest.version or self._manifests.has(_manifest_name(self._newest.version + 1)):
-            if names := [name for name in self._manifests.names() if name.endswith(".json")]:
-                self._newest = Manifest(**json.loads(self._manifests.read_text(names[-1])))
-        return self._newest
+        return self._log.newest()
 
     def exists(self) -> bool:
         """Whether any version has been published."""
@@ -91,7 +58,7 @@ class VersionedTable:
     def replace(self, rows: DataFrame, **properties) -> None:
         """Make ``rows`` the whole table. ``properties`` are kept in the manifest."""
         folders = self._write(rows)
-        self._publish(self.manifest(), schema=rows.schema.jsonValue(), folders=folders, properties=properties)
+        self._log.publish(self.manifest(), schema=rows.schema.jsonValue(), folders=folders, properties=properties)
 
     def append(self, rows: DataFrame, load: Load | None = None) -> None:
         """Add ``rows`` to the table."""
@@ -130,9 +97,10 @@ class VersionedTable:
         return [f"{self.path}/{name}" for name in written if name not in listed]
 
     def _scan(self, manifest: Manifest, folders: list[str]) -> DataFrame:
-        if manifest.schema is None:
+        schema = StructType.fromJson(manifest.schema) if manifest.version else self._first_schema
+        if schema is None:
             raise FileNotFoundError(f"No table has been written to {self.path}.")
-        reader = self.spark.read.schema(StructType.fromJson(manifest.schema))
+        reader = self.spark.read.schema(schema)
         return read_folders(self.spark, reader, [f"{self.path}/{folder}" for folder in folders])
 
     def _split_folders(self, manifest: Manifest, rows: DataFrame) -> tuple[list[str], list[str]]:
@@ -160,13 +128,4 @@ class VersionedTable:
         if kept and StructType.fromJson(current.schema).simpleString() != rows.schema.simpleString():
             raise ValueError(f"The rows don't have the columns of the table at {self.path}.")
         loads = current.loads | ({load.source: load.number} if load else {})
-        self._publish(current, schema=rows.schema.jsonValue(), folders=kept + self._write(rows), loads=loads)
-
-    def _publish(self, current: Manifest, **changes) -> None:
-        successor = replace(current, version=current.version + 1, **changes)
-        self._manifests.publish_text(_manifest_name(successor.version), json.dumps(asdict(successor)))
-        self._newest = successor
-
-
-def _manifest_name(version: int) -> str:
-    return f"{version:012d}.json"
+        self._log.publish(current, schema=rows.schema.jsonValue(), folders=kept + self._write(rows), loads=loads)

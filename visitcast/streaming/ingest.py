@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 from visitcast.functions.columns import total
 from visitcast.functions.sessions import SUFFIX
 from visitcast.sources.archives import Unpacked
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.manifests import Load
+from visitcast.sources.versioned import VersionedTable
 from visitcast.streaming.runner import StreamRun
 
 _NAME_KEY = ("birth_year", "gender", "name")

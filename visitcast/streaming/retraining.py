@@ -8,7 +8,8 @@ from visitcast.ml.cells import count_cells, merge_cells
 from visitcast.ml.descent import ConstantRate
 from visitcast.ml.store import ModelStore
 from visitcast.ml.training import TrainingSet
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.manifests import Load
+from visitcast.sources.versioned import VersionedTable
 from visitcast.streaming.runner import StreamRun
 from visitcast.workspace import checkpointed
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visitcast.sources.versioned import Load
+from visitcast.sources.manifests import Load
 from visitcast.workspace import fresh_folder, session_settings
 
 # State with a key per visitor outgrows any heap, so it lives on disk and only its changes are uploaded.

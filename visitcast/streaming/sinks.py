@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from visitcast.sources.versioned import Load, VersionedTable
+from visitcast.sources.manifests import Load
+from visitcast.sources.versioned import VersionedTable
 
 _BATCH = "batch_number"
 
