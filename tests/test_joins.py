@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, settings
 from visitcast.operators import joins
 from visitcast.operators.joins import SideTable, hot_keys, skewed_join
-from visitcast.operators.ranking import top_rows_per_group, with_rows_above
+from visitcast.operators.ranking import most_flagged, top_rows_per_group, with_rows_above
 from visitcast.operators.sampling import take_at_random
 from visitcast.plans import names, names_sql, words, words_sql
 
@@ -90,6 +90,13 @@ def test_top_rows_per_group_limits_each_task_before_the_shuffle(lopsided):
         top_rows_per_group(lopsided, ["key"], [F.desc("value")], 1_000_000)
 
 
+def test_groups_without_flagged_rows_only_fill_up_a_ranking(spark):
+    rows = spark.sql("VALUES ('c', true), ('c', true), ('b', true), ('a', false), (NULL, false) AS rows(name, hit)")
+    expected = [("c", 2, 1), ("b", 1, 2), (None, 0, 3), ("a", 0, 4)]
+    for k in (2, 3, 9):
+        assert rows_of(most_flagged(rows, "name", F.col("hit"), k)) == expected[:k]
+
+
 def test_rows_above_equals_one_running_total(spark):
     counts = spark.range(2000).selectExpr("id * id * 2500 AS score", "id % 7 AS n")
     running = F.sum("n").over(Window.orderBy(F.desc("score"))) - F.col("n")

@@ -63,15 +63,16 @@ def test_other_types_and_delimiters_load_with_quarantine(spark, dataset, inbox):
     schema = "item,price:float,sold:boolean"
     quarantined = load_text_files(spark, str(inbox), dataset, "items", schema, "|", quarantine=True)
     assert_rows(dataset.table("items").drop("file_path"), [(1, "a,b", 15.0, True), (2, "c", 0.5, False)])
-    assert_rows(quarantined.select("line_no", "reason"), [(3, "bad_price"), (4, "bad_sold")])
+    assert_rows(quarantined.select("line_no", "line_fault"), [(3, "bad_price"), (4, "bad_sold")])
 
 
-def test_an_existing_table_is_refused_unless_told_otherwise(spark, dataset, odd_dir):
-    rows = names.load_csv(spark, odd_dir, dataset).count()
+@pytest.mark.parametrize("load", [names.load_csv, names.names_load_quarantine])
+def test_an_existing_table_is_refused_unless_told_otherwise(spark, dataset, odd_dir, load):
+    rows = load(spark, odd_dir, dataset).count()
     with pytest.raises(AlreadyExistsError):
-        names.load_csv(spark, odd_dir, dataset)
-    assert names.load_csv(spark, odd_dir, dataset, "append").count() == 2 * rows
-    assert names.load_csv(spark, odd_dir, dataset, "replace").count() == rows
+        load(spark, odd_dir, dataset)
+    assert load(spark, odd_dir, dataset, "append").count() == 2 * rows
+    assert load(spark, odd_dir, dataset, "replace").count() == rows
 
 
 def test_zip_files_load_from_a_folder(spark, dataset, inbox):

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-OK = "ok"
-
 # Declared type -> Spark type, and the text that a non-empty field of that type must match.
 # The patterns mean the same to Java and to Python, since both check lines.
 _FIELD_TYPES = {
@@ -62,21 +60,21 @@ class LineFormat:
         any_text = rf"[^{delimiter}\n]*"
         return delimiter.join(f"(?:{field.pattern})?" if field.pattern else any_text for field in self.fields)
 
-    def accepts(self, line: Column) -> Column:
-        """True for a good line."""
-        return F.is_valid_utf8(line) & line.rlike(rf"\A{self.pattern}\z")
-
     def fault(self, line: Column) -> Column:
-        """Why a line is not accepted: 'encoding', 'field_count', or 'bad_' and the first bad field."""
+        """Null for a good line, else 'encoding', 'field_count', or 'bad_' and the name of the first bad field."""
         parts = self._split(line)
-        fault = F.when(~F.is_valid_utf8(line), "encoding").when(F.size(parts) != len(self.fields), "field_count")
+        fault = (
+            F.when(~F.is_valid_utf8(line), "encoding")
+            .when(line.rlike(rf"\A{self.pattern}\z"), None)
+            .when(F.size(parts) != len(self.fields), "field_count")
+        )
         for index, field in enumerate(self.fields):
             if field.pattern:
                 fault = fault.when(~F.get(parts, index).rlike(rf"\A(?:{field.pattern})?\z"), f"bad_{field.name}")
         return fault
 
     def values(self, line: Column) -> list[Column]:
-        """The typed fields of an accepted line."""
+        """The typed fields of a good line."""
         parts = self._split(line)
         return [
             F.nullif(F.get(parts, index), F.lit("")).try_cast(field.spark_type).alias(field.name)
@@ -85,8 +83,3 @@ class LineFormat:
 
     def _split(self, line: Column) -> Column:
         return F.split(line, re.escape(self.delimiter))
-
-
-def without_carriage_return(line: str) -> Column:
-    """A line without one trailing CR, so that files with LF and CRLF endings load alike."""
-    return F.expr(f"IF(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")

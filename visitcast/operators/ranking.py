@@ -17,6 +17,21 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
+def most_flagged(rows: DataFrame, group: str, is_flagged: Column, k: int) -> DataFrame:
+    """The ``k`` groups with the most ``flagged`` rows, ties going by the group's value, null first.
+
+    Flagged rows are rare, and usually fill all places on their own. Only if they don't are the other
+    rows shuffled too, to find the first groups without any.
+    """
+
+    def ranked(candidates: DataFrame) -> DataFrame:
+        counts = candidates.groupBy(group).agg(F.count_if(is_flagged).alias("flagged"))
+        return top_rows(counts, [F.desc("flagged"), F.asc_nulls_first(group)], k)
+
+    leaders = checkpointed(ranked(rows.where(is_flagged)))
+    return leaders if leaders.count() == k else ranked(rows)
+
+
 def top_rows_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int, keep_ties: bool = False
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.functions.columns import total
-from visitcast.functions.delimited import OK, LineFormat
+from visitcast.functions.delimited import LineFormat
 from visitcast.operators.names import least_common, most_common, yearly_leaders
 from visitcast.plans.steps import log, step
 from visitcast.sources.archives import MEMBER_KEY, Unpacked, unpack_archives
@@ -84,8 +84,8 @@ def names_load_quarantine(
     """Load the good lines of the text files, quarantine the others, and return every line's verdict."""
     dataset = dataset or Dataset.create_fresh(spark, "names", "Given names from text files")
     good, quarantined = load_good_lines(read_table(spark, data_dir, "name_lines"), NAME_FORMAT, dataset, "names", mode)
-    accepted = good.select("file_path", "line_no", F.lit(OK).alias("verdict"), *NAME_FORMAT.names)
-    rejected = quarantined.select("file_path", "line_no", F.col("reason").alias("verdict"))
+    accepted = good.select("file_path", "line_no", F.lit("ok").alias("verdict"), *NAME_FORMAT.names)
+    rejected = quarantined.select("file_path", "line_no", F.col("line_fault").alias("verdict"))
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 

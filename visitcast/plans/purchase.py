@@ -16,7 +16,7 @@ from visitcast.ml.model import LogisticModel
 from visitcast.ml.store import ModelStore
 from visitcast.ml.training import TrainingSet
 from visitcast.operators.features import PURCHASE_LABEL, purchase_rows
-from visitcast.operators.ranking import top_rows
+from visitcast.operators.ranking import most_flagged
 from visitcast.operators.sampling import take_at_random
 from visitcast.plans.calendars import PURCHASE_CALENDAR, Calendar
 from visitcast.plans.steps import step
@@ -42,10 +42,9 @@ def fit_purchase_model(shards: DataFrame, period: Period) -> LogisticModel:
 
 def rank_by_predicted_purchases(model: LogisticModel, shards: DataFrame, period: Period, group: str) -> DataFrame:
     """The ten values of ``group`` with the most sessions that are predicted to end in a purchase."""
-    unlabelled = rows_of_shards(shards, period, VISITOR).drop(PURCHASE_LABEL)
-    predicted = F.sum(f"predicted_{model.label}").alias("total_predicted_purchases")
-    totals = model.predict(unlabelled).groupBy(group).agg(predicted)
-    return top_rows(totals, [F.desc("total_predicted_purchases"), F.asc_nulls_first(group)], RANKED_GROUPS)
+    scored = model.predict(rows_of_shards(shards, period, VISITOR).drop(PURCHASE_LABEL))
+    ranking = most_flagged(scored, group, F.col(f"predicted_{model.label}") == 1, RANKED_GROUPS)
+    return ranking.withColumnRenamed("flagged", "total_predicted_purchases")
 
 
 def run_purchase_job(shards: DataFrame, dataset: Dataset, calendar: Calendar = PURCHASE_CALENDAR) -> DataFrame:

@@ -28,8 +28,9 @@ def session_validation(spark: SparkSession, data_dir: str, dataset: Dataset | No
     sessions, rules = read_table(spark, data_dir, "web_sessions"), session_rules()
     checked = with_failed_rules(sessions, rules)
     destination = F.when(F.array_size(FAILED_RULES) == 0, CLEAN).otherwise(QUARANTINE)
-    dataset.write_split(checked, destination, {CLEAN: sessions.columns, QUARANTINE: checked.columns})
-    return count_failures(dataset.table(CLEAN), dataset.table(QUARANTINE), list(rules))
+    columns = {CLEAN: sessions.columns, QUARANTINE: checked.columns}
+    clean, quarantined = dataset.write_split(checked, destination, columns, "replace")
+    return count_failures(clean, quarantined, list(rules))
 
 
 def session_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:

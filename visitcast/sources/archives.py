@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from visitcast.functions.delimited import LineFormat, without_carriage_return
+from visitcast.functions.delimited import LineFormat
+from visitcast.sources.text import non_empty_lines
 from visitcast.sources.unzip import LOADED, Unzip
 from visitcast.workspace import checkpointed
 
@@ -61,10 +62,6 @@ def unpack_archives(
     blocks = checkpointed(inflated.hint("rebalance", *MEMBER_KEY, "block_no").withColumns(tags))
     origin = [*MEMBER_KEY, "member", *tags]
 
-    rows = (
-        blocks.select(*origin, F.explode(F.split("text", "\n")).alias("line_text"))
-        .where(~F.col("line_text").isin("", "\r"))
-        .withColumn("line", without_carriage_return("line_text"))
-        .select(*origin, *line_format.values(F.col("line")))
-    )
+    lines = blocks.select(*origin, F.explode(F.split("text", "\n")).alias("line_text"))
+    rows = non_empty_lines(lines).select(*origin, *line_format.values(F.col("line")))
     return Unpacked(rows, blocks.where(F.isnotnull("status")).select(*origin, "status", "reason"))

@@ -18,6 +18,8 @@ from visitcast.workspace import shared_folder, unique_name
 
 WRITE_MODES = ("create", "replace", "append")
 
+_DESTINATION = "destination_table"
+
 
 class AlreadyExistsError(RuntimeError):
     """A dataset or table of that name exists, and the caller didn't allow for it."""
@@ -113,19 +115,26 @@ class Dataset:
             self._publish(table, folder, rows.schema)
         return self.table(table)
 
-    def write_split(self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]) -> None:
-        """Replace several tables in one pass: each row goes to the one that ``destination`` names.
+    def write_split(
+        self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], mode: str = "create"
+    ) -> list[DataFrame]:
+        """Write several tables in one pass, each row to the one that ``destination`` names, and return them.
 
         ``tables`` gives each table's columns.
         """
-        schemas = {checked_name(table): rows.select(*columns).schema for table, columns in tables.items()}
+        for table in tables:
+            self.check_writable(table, mode)
         parent = unique_name("split")
-        routed = rows.withColumn("destination", destination)
-        write_folders(routed, "destination", f"{self.location}/{parent}", gather=False)
-        for table, schema in schemas.items():
-            folder = f"{parent}/destination={table}"
+        routed = rows.withColumn(_DESTINATION, destination)
+        write_folders(routed, _DESTINATION, f"{self.location}/{parent}", gather=False)
+        for table, columns in tables.items():
+            folder, schema = f"{parent}/{_DESTINATION}={table}", rows.select(*columns).schema
             Folder(self.spark, f"{self.location}/{folder}").make()
-            self._publish(table, folder, schema)
+            if mode == "append" and self._has(table):
+                self.write(table, self.spark.read.schema(schema).parquet(f"{self.location}/{folder}"), mode)
+            else:
+                self._publish(table, folder, schema)
+        return [self.table(table) for table in tables]
 
     def drop(self) -> None:
         """Drop the dataset with its tables and their stored data.

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visitcast.functions.delimited import LineFormat, without_carriage_return
+from visitcast.functions.delimited import LineFormat
 from visitcast.operators.joins import skewed_join
 from visitcast.sources.datasets import Dataset
 
@@ -46,41 +46,40 @@ def load_whole_files(
     """
     dataset.check_writable(table, mode)
     first_bad_lines = (
-        _bad_lines(lines, line_format)
+        _with_faults(lines, line_format)
+        .where("line_fault IS NOT NULL")
         .groupBy("file_path")
-        .agg(F.min(F.struct("line_no", "line_text", "reason")).alias("first"), F.count("*").alias("bad_lines"))
+        .agg(F.min(F.struct("line_no", "line_text", "line_fault")).alias("first"), F.count("*").alias("bad_lines"))
         .select("file_path", "first.*", "bad_lines")
     )
     refused = dataset.write(f"{table}_refused", first_bad_lines, "replace")
-    accepted = skewed_join(lines, refused.select("file_path"), "file_path", "left_anti")
-    rows = _non_empty(accepted).select("file_path", *line_format.values(F.col("line")))
+    accepted = skewed_join(non_empty_lines(lines), refused.select("file_path"), "file_path", "left_anti")
+    rows = accepted.select("file_path", *line_format.values(F.col("line")))
     return Loaded(dataset.write(table, rows, mode), refused)
 
 
 def load_good_lines(
     lines: DataFrame, line_format: LineFormat, dataset: Dataset, table: str, mode: str = "create"
 ) -> Loaded:
-    """Load the good lines, and put each bad one into ``<table>_quarantine`` with its place and reason."""
-    quarantine = f"{table}_quarantine"
-    dataset.check_writable(quarantine, mode)
-    line = F.col("line")
-    rows = _non_empty(lines).where(line_format.accepts(line)).select("file_path", "line_no", *line_format.values(line))
-    return Loaded(dataset.write(table, rows, mode), dataset.write(quarantine, _bad_lines(lines, line_format), mode))
-
-
-def _non_empty(lines: DataFrame) -> DataFrame:
-    return lines.where(~F.col("line_text").isin("", "\r")).withColumn("line", without_carriage_return("line_text"))
-
-
-def _bad_lines(lines: DataFrame, line_format: LineFormat) -> DataFrame:
-    line = F.col("line")
-    return (
-        _non_empty(lines)
-        .where(~line_format.accepts(line))
-        .select(
-            "file_path",
-            "line_no",
-            F.make_valid_utf8("line_text").alias("line_text"),
-            line_format.fault(line).alias("reason"),
-        )
+    """Load the good lines, and put each bad one into ``<table>_quarantine`` with its place and fault."""
+    quarantine, place, is_good = f"{table}_quarantine", ["file_path", "line_no"], F.isnull("line_fault")
+    sorted_out = _with_faults(lines, line_format).select(
+        *place,
+        *line_format.values(F.when(is_good, F.col("line"))),
+        F.when(~is_good, F.col("line_text")).alias("line_text"),
+        "line_fault",
     )
+    columns = {table: [*place, *line_format.names], quarantine: [*place, "line_text", "line_fault"]}
+    return Loaded(*dataset.write_split(sorted_out, F.when(is_good, table).otherwise(quarantine), columns, mode))
+
+
+def non_empty_lines(lines: DataFrame) -> DataFrame:
+    """Skip empty lines, and add ``line``: the text without one trailing CR, so that LF and CRLF load alike."""
+    line = F.expr(r"IF(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
+    return lines.where(~F.col("line_text").isin("", "\r")).withColumn("line", line)
+
+
+def _with_faults(lines: DataFrame, line_format: LineFormat) -> DataFrame:
+    """The non-empty lines with their ``line_fault``, and their text in a form that can be stored."""
+    checked = {"line_fault": line_format.fault(F.col("line")), "line_text": F.make_valid_utf8("line_text")}
+    return non_empty_lines(lines).withColumns(checked)
