@@ -1,5 +1,7 @@
 """Starting jobs from the command line, and the settings that they run under."""
 
+import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -20,6 +22,12 @@ def test_every_job_has_a_help_text(capsys):
         assert "data_dir" in capsys.readouterr().out
 
 
+def test_the_readme_lists_every_main_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    main_jobs = {name for name, job in jobs().items() if not job.__module__.endswith(("explore", "experiments"))}
+    assert set(re.findall(r"^\| `(\w+)`", readme.partition("## The jobs")[2], re.MULTILINE)) == main_jobs
+
+
 def test_options_reach_the_job(spark, odd_dir, tmp_path, capsys):
     assert main(["purchase_train", odd_dir, "--store", str(tmp_path), "--train", "20170115:20170115"]) == 0
     assert "(intercept)" in capsys.readouterr().out

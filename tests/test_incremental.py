@@ -4,7 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import odd_shards
-from tests.support import assert_matches_sql, assert_rows, frame, plan_of, rows_of, session, stop_before_publishing
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    plan_of,
+    rows_of,
+    session,
+    stop_before_publishing,
+    write_table,
+)
+from visitcast.functions.periods import Period
 from visitcast.functions.sessions import SESSION_KEY
 from visitcast.operators.incremental import CurrentSessions, DailySessions, ReturnLabels, best_export
 from visitcast.plans import features, features_sql, shards, shards_sql
@@ -115,3 +125,28 @@ def test_a_stopped_job_can_simply_be_run_again(spark, odd_dir, tmp_path, job, st
     with stop_before_publishing(number=2):
         job(spark, odd_dir, str(tmp_path))
     assert_matches_sql(job(spark, odd_dir, str(tmp_path)), odd_dir, statement)
+
+
+def test_a_daily_run_touches_only_its_days(spark, odd_dir, tmp_path):
+    shards.shard_daily_refresh(spark, odd_dir, str(tmp_path))
+    table = DailySessions(spark, str(tmp_path)).table
+    before = set(table.manifest().folders)
+    report = shards.shard_daily_refresh(spark, odd_dir, str(tmp_path), Period("20170802", "20170803"))
+    assert_matches_sql(report, odd_dir, f"FROM ({shards_sql.SHARD_DAILY_REFRESH}) WHERE shard_day >= '20170802'")
+    assert sorted(folder[-8:] for folder in set(table.manifest().folders) - before) == ["20170802", "20170803"]
+
+
+def test_single_upserts_add_up_to_the_whole_table(spark, odd_dir, tmp_path):
+    shards.upsert_shards(spark, odd_dir, str(tmp_path), Period("20170101", "intraday_20171231"), "this_year")
+    current = shards.upsert_shards(spark, odd_dir, str(tmp_path), Period("20160101", "20170115"), "overlapping")
+    assert_matches_sql(current, odd_dir, shards_sql.SESSION_UPSERT)
+
+
+def test_a_later_period_updates_the_labels_once(spark, tmp_path):
+    data_dir, folder = str(tmp_path / "tables"), str(tmp_path / "labels")
+    write_table(data_dir, "web_sessions", [session(date="20170101", new_visits=1)])
+    features.return_labels_upsert(spark, data_dir, folder)
+    write_table(data_dir, "web_sessions", [session(date="20170905", transactions=1)], part=1)
+    for _ in range(2):
+        labels = features.upsert_labels(spark, data_dir, folder, Period("20170901", "20170930"), load_number=4)
+        assert_rows(labels, [("1", 2, 1, 1, 4)])

@@ -1,15 +1,17 @@
 """Streams give the batch result, however their files are cut and ordered and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests import brute_force
 from tests.odd_tables import odd_archives, odd_models, odd_sessions, odd_shards
-from tests.support import assert_matches_sql, assert_rows, session, stop_before_publishing, write_table
+from tests.support import assert_matches_sql, assert_rows, frame, session, stop_before_publishing, write_table
 from visitcast.plans import shared_sql, streams, streams_sql
 from visitcast.sources.manifests import Load
-from visitcast.sources.tables import stream_table
+from visitcast.sources.tables import stream_table, table_path
 from visitcast.sources.versioned import VersionedTable
 from visitcast.streaming.aggregates import keep_hourly_conversions
 from visitcast.streaming.runner import StreamRun
@@ -135,6 +137,26 @@ def test_compaction_keeps_each_keys_newest_row(spark, tmp_path):
     assert_rows(sink.read(), [("a", None), ("b", 4), (None, 3)])
 
 
+def test_a_watching_stream_picks_up_new_files_until_it_is_stopped(spark, data_dir, run):
+    write_table(data_dir, "web_sessions", [session(visit_start_time=1)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(streams.stream_hourly_conversions, spark, data_dir, StreamRun(run.folder, every="1 second"))
+        while not spark.streams.active and not job.done():
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            frame(spark, "web_sessions", [session(visit_start_time=2)]).write.parquet(
+                table_path(data_dir, "web_sessions"), mode="append"
+            )
+            # The first wait may end on a look at the folder that began before the file was there.
+            query.processAllAvailable()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_rows(job.result(), [(0, None, 2, 0, 0, 0)])
+
+
 def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path, run):
     (tmp_path / "web_sessions.parquet").mkdir()
     assert streams.stream_hourly_conversions(spark, str(tmp_path), run).collect() == []

@@ -108,7 +108,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         for field in fields(Calendar):
             _add_period(command, f"--{field.name}", getattr(parameter.default, field.name))
     elif kind is Period:
-        _add_period(command, flag, parameter.default)
+        _add_period(command, flag, None if required else parameter.default, required)
     elif kind is bool:
         command.add_argument(flag, action="store_true")
     elif required:
@@ -117,9 +117,9 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def _add_period(command: argparse.ArgumentParser, flag: str, default: Period) -> None:
-    shown = f"default: {default.first}:{default.last}"
-    command.add_argument(flag, type=_period, default=default, metavar="FIRST:LAST", help=shown)
+def _add_period(command: argparse.ArgumentParser, flag: str, default: Period | None, required: bool = False) -> None:
+    shown = default and f"default: {default.first}:{default.last}"
+    command.add_argument(flag, type=_period, default=default, required=required, metavar="FIRST:LAST", help=shown)
 
 
 def _option_value(spark: SparkSession, args: argparse.Namespace, parameter: inspect.Parameter):

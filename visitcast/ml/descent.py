@@ -16,7 +16,6 @@ from visitcast.ml.cells import POSITIVES, cell_rows
 from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY
 from visitcast.ml.model import MODEL_ROWS, LogisticModel, margin_of
 from visitcast.ml.training import TrainingSet
-from visitcast.operators.joins import SideTable
 
 _CARRIED = ("weight", "train_rows", *SCALE)
 
@@ -48,9 +47,9 @@ class Descent:
 
     def step(self, next_weight: Column) -> LogisticModel:
         """Set each weight to ``next_weight``, a column over its term and the loss's ``gradient`` and ``curvature``."""
-        by = self.model.by
+        encoding, by = self.model.encoding, self.model.by
         terms = (
-            self.model.encoding.with_terms(self._cells, _CARRIED)
+            encoding.with_terms(self._cells, _CARRIED)
             .select(*by, *self._scored_cell)
             .selectExpr("*", "inline(shares)")
             .groupBy(*by, *(f"key.{part}" for part in TERM_KEY))
@@ -58,7 +57,7 @@ class Descent:
             .withColumn("weight", next_weight)
             .drop("gradient", "curvature")
         )
-        self.model = self.model.with_weights(SideTable.of(terms))
+        self.model = self.model.with_weights(encoding.terms.successor(terms))
         return self.model
 
 

@@ -77,6 +77,10 @@ class SideTable:
         """All rows, without the lineage that made them."""
         return self._content if self.held is None else self.spark.createDataFrame(self.held)
 
+    def successor(self, frame: DataFrame) -> "SideTable":
+        """Compute ``frame``, which has the same keys as this table. If this one is too large to hold, so is that."""
+        return SideTable(self.spark, checkpointed(frame)) if self.held is None else SideTable.of(frame)
+
     def with_constants(self, values: Mapping[str, float]) -> "SideTable":
         """The table with more columns, each of which has the same value in every row."""
         if self.held is None:

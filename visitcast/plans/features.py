@@ -42,7 +42,10 @@ def return_buyer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def return_labels_upsert(
     spark: SparkSession, data_dir: str, folder: str | None = None, calendar: Calendar = RETURN_CALENDAR
 ) -> DataFrame:
-    """Build the label table in three loads: through training, through evaluation, and the rest."""
+    """Build the label table in three loads: through training, through evaluation, and the rest.
+
+    A rerun on the same ``folder`` only finishes these three loads. ``upsert_labels`` adds further ones.
+    """
     sessions = read_table(spark, data_dir, "web_sessions")
     date = F.col("session_date")
     loads = (
@@ -56,6 +59,13 @@ def return_labels_upsert(
     return labels.table.read()
 
 
+def upsert_labels(spark: SparkSession, data_dir: str, folder: str, period: Period, load_number: int) -> DataFrame:
+    """Merge a period's sessions into the label table, unless it has the load of that number already."""
+    labels = ReturnLabels(spark, folder)
+    labels.upsert(read_table(spark, data_dir, "web_sessions").where(period.covers("session_date")), load_number)
+    return labels.table.read()
+
+
 def first_visit_features(spark: SparkSession, data_dir: str, calendar: Calendar = RETURN_CALENDAR) -> DataFrame:
     """The two-feature model's labelled rows, for training and evaluation."""
     sessions = read_table(spark, data_dir, "web_sessions")

@@ -5,12 +5,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visitcast.functions.columns import flag
-from visitcast.ml.cells import POSITIVES, cell_rows, count_cells, for_each, merge_cells
-from visitcast.ml.converged import fit_each
-from visitcast.ml.model import MARGIN, LogisticModel
+from visitcast.functions.columns import flag, total
+from visitcast.ml.cells import POSITIVES, cell_rows, count_cells, merge_cells
+from visitcast.ml.model import LogisticModel
 from visitcast.ml.roc import margin_roc_auc
-from visitcast.ml.training import TrainingSet, UnusableTrainingData, objective
+from visitcast.ml.training import TrainingSet, objective
 from visitcast.operators.features import (
     BASIC_FEATURES,
     PROGRESS,
@@ -23,7 +22,7 @@ from visitcast.operators.features import (
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
 from visitcast.plans.return_buyers import FUNNEL, fit_unpenalised
 from visitcast.sources.tables import read_table
-from visitcast.workspace import checkpointed, small_frame
+from visitcast.workspace import checkpointed, side_by_side, small_frame
 
 # What each feature set adds to the one before it.
 FEATURE_STEPS = {
@@ -39,23 +38,18 @@ def return_model_comparison(spark: SparkSession, data_dir: str, calendar: Calend
     """Training loss and held-out ROC AUC of four ever larger feature sets, all on the funnel model's rows."""
     visits = LabelledVisits(read_table(spark, data_dir, "web_sessions"))
     train_cells = checkpointed(count_cells(FUNNEL.rows(visits, calendar.train), RETURN_LABEL))
+    later_cells = checkpointed(count_cells(FUNNEL.rows(visits, calendar.evaluate), RETURN_LABEL))
     feature_sets = dict(zip(FEATURE_STEPS, accumulate(FEATURE_STEPS.values()), strict=True))
 
-    def fit(feature_set: str) -> tuple[LogisticModel, int, float]:
+    def trial(feature_set: str) -> tuple:
         training = TrainingSet.from_cells(merge_cells(train_cells, *feature_sets[feature_set]), RETURN_LABEL)
         model = fit_unpenalised(training)
-        return model, training.label_counts()[0], objective(model, training)
+        train_rows, _ = training.label_counts()
+        eval_rows, _, area = _test(model, later_cells)
+        return feature_set, train_rows, eval_rows, objective(model, training), area
 
-    fits = fit_each(spark, fit, feature_sets)
-    models = LogisticModel.family("feature_set", {name: model for name, (model, _, _) in fits.items()})
-    later = count_cells(FUNNEL.rows(visits, calendar.evaluate), RETURN_LABEL)
-    areas = margin_roc_auc(models.with_margin(for_each(later, "feature_set", feature_sets)), ["feature_set"])
-
-    outcomes = [(name, rows, loss) for name, (_, rows, loss) in fits.items()]
-    trained = small_frame(spark, outcomes, "feature_set STRING, train_rows BIGINT, train_log_loss DOUBLE")
-    return trained.join(areas, "feature_set", "left").select(
-        "feature_set", "train_rows", F.zeroifnull(cell_rows()).alias("eval_rows"), "train_log_loss", "roc_auc"
-    )
+    columns = "feature_set STRING, train_rows BIGINT, eval_rows BIGINT, train_log_loss DOUBLE, roc_auc DOUBLE"
+    return small_frame(spark, side_by_side(spark, trial, feature_sets), columns)
 
 
 def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RETURN_CALENDAR.train.first) -> DataFrame:
@@ -65,33 +59,25 @@ def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RET
     """
     sessions = read_table(spark, data_dir, "web_sessions")
     buyers = return_buyers(sessions, F.min("session_date").alias("first_purchase_date"))
-    labelled = with_return_label(first_visits(sessions), buyers)
-    roles = labelled.select(*BASIC_FEATURES, F.inline(_backtest_roles(since)))
+    roles = with_return_label(first_visits(sessions), buyers).select(*BASIC_FEATURES, F.inline(_backtest_roles(since)))
     cells = checkpointed(count_cells(roles, "label"))
 
-    def fit(month: str) -> tuple[LogisticModel | None, int, int]:
-        history = cells.where(F.col("is_training") & (F.col("test_month") == month)).drop("is_training", "test_month")
-        training = TrainingSet.from_cells(history, RETURN_LABEL)
-        try:
-            return fit_unpenalised(training), *training.label_counts()
-        except UnusableTrainingData:
-            return None, *training.label_counts()
-
-    fits = fit_each(spark, fit, TEST_MONTHS)
-    models = {month: model for month, (model, _, _) in fits.items() if model}
-    tested = cells.where("NOT is_training")
-    scored = LogisticModel.family("test_month", models).with_margin(tested) if models else _unscored(tested)
-
-    outcomes = [(month, model is not None, rows, buyers) for month, (model, rows, buyers) in fits.items()]
-    trained = small_frame(spark, outcomes, "test_month STRING, fitted BOOLEAN, train_rows BIGINT, train_buyers BIGINT")
-    return trained.join(margin_roc_auc(scored, ["test_month"]), "test_month", "left").select(
-        "test_month",
-        "train_rows",
-        "train_buyers",
-        F.zeroifnull(cell_rows()).alias("eval_rows"),
-        F.zeroifnull(POSITIVES).alias("eval_buyers"),
-        F.expr("IF(fitted, roc_auc, NULL) AS roc_auc"),
-    )
+    def trial(month: str) -> tuple:
+        own = cells.where(F.col("test_month") == month).drop("test_month")
+        training = TrainingSet.from_cells(own.where("is_training").drop("is_training"), RETURN_LABEL)
+        rows, buyers = training.label_counts()
+        model = fit_unpenalised(training) if 0 < buyers < rows else None
+        return month, rows, buyers, *_test(model, own.where("NOT is_training"))
+
+    counts = "train_rows BIGINT, train_buyers BIGINT, eval_rows BIGINT, eval_buyers BIGINT"
+    return small_frame(spark, side_by_side(spark, trial, TEST_MONTHS), f"test_month STRING, {counts}, roc_auc DOUBLE")
+
+
+def _test(model: LogisticModel | None, cells: DataFrame) -> tuple[int, int, float | None]:
+    """The number of rows and of buyers in the cells, and the model's ROC AUC on them."""
+    if model is None:
+        return *cells.agg(total(cell_rows()), total(POSITIVES)).first(), None
+    return tuple(margin_roc_auc(model.with_margin(cells)).select(cell_rows(), POSITIVES, "roc_auc").first())
 
 
 def _backtest_roles(since: str) -> Column:
@@ -107,7 +93,3 @@ def _backtest_roles(since: str) -> Column:
         roles.append(role(month, True, F.when((date >= since) & (date < first_day), known_then)))
         roles.append(role(month, False, F.when(date.startswith(month), F.col(RETURN_LABEL))))
     return F.array(*roles)
-
-
-def _unscored(cells: DataFrame) -> DataFrame:
-    return cells.withColumn(MARGIN, F.lit(0.0))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period
-from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
+from visitcast.functions.sessions import INTRADAY_PREFIX, SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.incremental import CurrentSessions, DailySessions
 from visitcast.sources.manifests import Load
 from visitcast.sources.shards import read_shards, write_shards
@@ -15,6 +15,8 @@ from visitcast.workspace import fresh_folder
 NEWEST_SHARDS = Period("20170701", "20170801")
 LAST_BACKFILLED_SHARD = "20170131"
 
+_SESSION_SUMMARY = (*SESSION_KEY, SUFFIX, "totals.pageviews", "totals.time_on_site", "totals.transactions")
+
 
 def scan_wildcard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sessions as shards, read them all by their prefix, and take stock of each.
@@ -44,35 +46,55 @@ def scan_suffix_range(spark: SparkSession, data_dir: str, period: Period = NEWES
     return shards.select(SUFFIX, *SESSION_KEY, "totals.pageviews", "totals.transactions")
 
 
-def shard_daily_refresh(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Load the intraday shards, let the final shards replace their days, and report on each day."""
+def shard_daily_refresh(
+    spark: SparkSession, data_dir: str, folder: str | None = None, days: Period | None = None
+) -> DataFrame:
+    """Load the intraday shards, let the final shards replace their days, and report on each day.
+
+    A daily run names its ``days``, and then reads, writes and reports no others.
+    """
     shards = read_table(spark, data_dir, "session_shards")
+    if days:
+        intraday = Period(INTRADAY_PREFIX + days.first, INTRADAY_PREFIX + days.last)
+        shards = shards.where(days.covers(SUFFIX) | intraday.covers(SUFFIX))
     sessions = DailySessions(spark, folder or fresh_folder(spark, "daily_sessions"))
     sessions.apply_intraday(shards)
     sessions.apply_daily(shards)
 
     day = S.shard_day().alias("shard_day")
     provisional = shards.where(S.is_intraday()).groupBy(day).agg(F.count("*").alias("intraday_rows"))
-    days = (
-        sessions.table.read()
-        .groupBy(day, F.when(S.is_intraday(), "intraday").otherwise("daily").alias("origin"))
-        .agg(F.count("*").alias("sessions"), F.count_if(S.is_purchase()).alias("purchases"))
+    stored = sessions.table.read_partitions_of(shards) if days else sessions.table.read()
+    refreshed = stored.groupBy(day, F.when(S.is_intraday(), "intraday").otherwise("daily").alias("origin")).agg(
+        F.count("*").alias("sessions"), F.count_if(S.is_purchase()).alias("purchases")
     )
-    return days.join(provisional, "shard_day", "left").selectExpr(
-        *days.columns, "IF(origin = 'daily', coalesce(intraday_rows, 0), 0) AS replaced_rows"
+    return refreshed.join(provisional, "shard_day", "left").selectExpr(
+        *refreshed.columns, "IF(origin = 'daily', coalesce(intraday_rows, 0), 0) AS replaced_rows"
     )
 
 
 def session_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Merge a backfill, the intraday shards and the later shards into one current row per session and date."""
+    """Merge a backfill, the intraday shards and the later shards into one current row per session and date.
+
+    A rerun on the same ``folder`` only finishes these three loads. ``upsert_shards`` adds further ones.
+    """
     shards = read_table(spark, data_dir, "session_shards")
     is_backfill = F.col(SUFFIX) <= LAST_BACKFILLED_SHARD
     loads = {"backfill": is_backfill, "intraday": S.is_intraday(), "later": ~is_backfill & ~S.is_intraday()}
     sessions = CurrentSessions(spark, folder or fresh_folder(spark, "current_sessions"))
     for name, belongs in loads.items():
         sessions.upsert(shards.where(belongs), Load(name))
-    current = sessions.table.read()
-    return current.select(*SESSION_KEY, SUFFIX, "totals.pageviews", "totals.time_on_site", "totals.transactions")
+    return sessions.table.read().select(*_SESSION_SUMMARY)
+
+
+def upsert_shards(spark: SparkSession, data_dir: str, folder: str, suffixes: Period, load: str) -> DataFrame:
+    """Merge a range of shards into the current sessions, and return the sessions of the dates it touched.
+
+    ``load`` names the delivery; one that has been applied before is ignored.
+    """
+    shards = read_table(spark, data_dir, "session_shards").where(suffixes.covers(SUFFIX))
+    sessions = CurrentSessions(spark, folder)
+    sessions.upsert(shards, Load(load))
+    return sessions.table.read_partitions_of(shards).select(*_SESSION_SUMMARY)
 
 
 def _stored_as_shards(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:

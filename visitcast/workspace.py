@@ -1,16 +1,20 @@
-"""Where jobs keep working data, and how they make it survive the loss of an executor."""
+"""How jobs use the Spark session: where working data lies, how lineage is cut, and temporary settings."""
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+PARALLEL_TRIALS = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -57,6 +61,13 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def side_by_side(spark: SparkSession, trial: Callable[[str], tuple], names: Iterable[str]) -> list[tuple]:
+    """Run independent trials at once, since each alone is a chain of short jobs that leaves the cluster idle."""
+    with ThreadPoolExecutor(PARALLEL_TRIALS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(trial), name) for name in names]
+        return [future.result() for future in running]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the user has set already."""
