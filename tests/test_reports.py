@@ -118,6 +118,8 @@ def test_arrays_inside_arrays_are_described_and_profiled(spark):
         monitoring.purchase_quality_by_country,
         monitoring.return_audience_by_channel,
         traffic.action_transitions,
+        traffic.approx_engagement_quantiles,
+        traffic.approx_visitors_by_country,
         traffic.conversion_by_segment,
         traffic.funnel_dropoff,
         visitors.days_to_return_purchase,

@@ -45,7 +45,7 @@ def roc_auc(counts: DataFrame, by: Sequence[str] = (), score_bits: int = 64, sum
 
 
 def margin_roc_auc(scored_cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The exact area for scored cells. Margins keep their order where probabilities have run into 0 or 1."""
+    """The exact area for scored cells. Margins keep apart probabilities that ten decimals would not."""
     return roc_auc(merge_cells(scored_cells, *by, margin_tick(MARGIN).alias(SCORE)), by, MARGIN_TICK_BITS)
 
 

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.workspace import checkpointed
+from visitcast.workspace import checkpointed, for_sketching
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -32,7 +32,7 @@ def frequent_values(rows: DataFrame, value: str, weight: str, share: float, erro
     if not 0 < error < share:
         raise ValueError("The error must be above 0 and below the share.")
     weighted = rows.select(F.col(value).alias("value"), F.col(weight).cast("bigint").alias("weight"))
-    weighted = weighted.where("value IS NOT NULL AND weight > 0")
+    weighted = for_sketching(weighted.where("value IS NOT NULL AND weight > 0"))
     summaries = weighted.mapInArrow(partial(_summarise, counters=math.ceil(1 / error)), weighted.schema.toNullable())
     merged = checkpointed(summaries.groupBy("value").agg(F.sum("weight").alias("estimate")))
     all_weight = merged.agg(F.sum("estimate")).first()[0] or 0

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import ArrayType, MapType, StringType
 
 from visitcast.functions.columns import constant, quoted
-from visitcast.workspace import checkpointed
+from visitcast.workspace import checkpointed, for_sketching, shuffle_partitions
 
 # Keys with at least this share of the rows are salted; there are at most 100 of them. Lighter keys
 # are left to adaptive execution, which splits an oversized join partition.
@@ -38,7 +38,7 @@ def hot_keys(rows: DataFrame, key: str) -> list:
 
     It costs one scan of that column, and shuffles only a fixed-size summary per task.
     """
-    return rows.stat.freqItems([key], HOT_SHARE).first()[0]
+    return for_sketching(rows.select(key)).stat.freqItems([key], HOT_SHARE).first()[0]
 
 
 def skewed_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner", hot: list | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def skewed_join(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner",
     """
     hot = hot_keys(rows, key) if hot is None else hot
     is_hot = F.isnull(key) | F.col(key).isin([value for value in hot if value is not None])
-    salts = _SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     return _salted_join(rows, facts, [key], how, is_hot, salts)
 
 

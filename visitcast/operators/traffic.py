@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from visitcast.functions import sessions as S
 from visitcast.functions.columns import total
 from visitcast.functions.sessions import VISITOR
+from visitcast.workspace import for_sketching
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KB per sketch.
 SKETCH_BITS = 14
@@ -99,7 +100,7 @@ def estimate_audience(sessions: DataFrame, segments: Sequence[Column | str]) ->
     """
     rows = sessions.where(S.has_visitor()).select(*segments, _visitor_hash(), S.is_purchase().alias("purchased"))
     names = rows.columns[: len(segments)]
-    finest = rows.groupBy(names).agg(
+    finest = for_sketching(rows).groupBy(names).agg(
         F.count("*").alias("sessions"),
         F.hll_sketch_agg("visitor_hash", SKETCH_BITS).alias("visitors"),
         F.hll_sketch_agg(F.expr("IF(purchased, visitor_hash, NULL)"), SKETCH_BITS).alias("buyers"),
@@ -117,8 +118,7 @@ def estimate_active_visitors(sessions: DataFrame, spans: Sequence[int]) -> DataF
     Each day is sketched once, and hands its sketch to the later days whose span reaches back to it.
     """
     daily = (
-        sessions.where(S.has_visitor())
-        .select("session_date", _visitor_hash())
+        for_sketching(sessions.where(S.has_visitor()).select("session_date", _visitor_hash()))
         .groupBy("session_date")
         .agg(F.count("*").alias("sessions"), F.hll_sketch_agg("visitor_hash", SKETCH_BITS).alias("sketch"))
         .withColumn("day", S.session_day())
@@ -147,9 +147,10 @@ def estimate_quantiles(
 ) -> DataFrame:
     """Per segment and field of ``totals``, the number of sessions and estimated percentiles ``p<percent>``."""
     shares = [percent / 100 for percent in percents]
-    sketches = (F.percentile_approx(S.filled_total(name), shares, QUANTILE_ACCURACY).alias(name) for name in measures)
-    grouped = sessions.groupBy(*segments).agg(F.count("*").alias("sessions"), *sketches)
-    names = grouped.columns[: len(segments)]
+    rows = sessions.select(*segments, *map(S.filled_total, measures))
+    names = rows.columns[: len(segments)]
+    sketches = (F.percentile_approx(name, shares, QUANTILE_ACCURACY).alias(name) for name in measures)
+    grouped = for_sketching(rows).groupBy(names).agg(F.count("*").alias("sessions"), *sketches)
     return grouped.unpivot([*names, "sessions"], list(measures), "measure", "quantiles").selectExpr(
         *names, "measure", "sessions", *(f"quantiles[{index}] AS p{percent}" for index, percent in enumerate(percents))
     )

@@ -6,7 +6,6 @@ from visitcast.plans.purchase_sql import LATER_ROWS, PURCHASE_TRAIN, TRAINING_RO
 
 _WEIGHTS = "feature, feature_level, weight, train_rows"
 _LIVE = sql.stored_terms("purchase_live")
-_BY_MARGIN = "round(margin, 10)"
 
 UNPENALISED_PURCHASE_WEIGHTS = f"SELECT {_WEIGHTS} FROM {sql.descent(TRAINING_ROWS, 3, 1, 0, 0)}"
 
@@ -34,7 +33,7 @@ METRICS_BY_CHANNEL = f"""
 
 ROC_AUC_BY_SHARD = f"""
     SELECT segment AS table_suffix, positives, negatives, roc_auc
-    FROM {sql.measured(sql.scored(sql.purchase_rows("session_shards"), _LIVE), "table_suffix", _BY_MARGIN)}"""
+    FROM {sql.measured(sql.scored(sql.purchase_rows("session_shards"), _LIVE), "table_suffix", sql.RANKED_MARGIN)}"""
 
 LIKELY_PURCHASES = f"""
     SELECT full_visitor_id, visit_id, label, os, is_mobile, country, pageviews,
@@ -43,4 +42,4 @@ LIKELY_PURCHASES = f"""
 
 CANDIDATE_GRADES_BY_DEVICE = f"""
     SELECT segment AS device_category, roc_auc, {sql.MODEL_QUALITY}
-    FROM {sql.measured(CANDIDATE_SCORES, "device.device_category", _BY_MARGIN)}"""
+    FROM {sql.measured(CANDIDATE_SCORES, "device.device_category", sql.RANKED_MARGIN)}"""

@@ -66,6 +66,6 @@ RETURN_AUDIENCE_BY_CHANNEL = f"""
 EXACT_ROC_AUC = f"""
     WITH visits AS MATERIALIZED {_return_scores()}
     SELECT false AS overall, segment AS device_category, positives, negatives, roc_auc
-    FROM {sql.measured("visits", by="device_category", score="round(margin, 10)")}
+    FROM {sql.measured("visits", by="device_category", score=sql.RANKED_MARGIN)}
     UNION ALL
-    SELECT true, NULL, positives, negatives, roc_auc FROM {sql.measured("visits", score="round(margin, 10)")}"""
+    SELECT true, NULL, positives, negatives, roc_auc FROM {sql.measured("visits", score=sql.RANKED_MARGIN)}"""

@@ -23,6 +23,9 @@ FUNNEL_PROGRESS = f"list_max({ACTION_CODES})"
 MODEL_QUALITY = """CASE WHEN roc_auc > 0.9 THEN 'good' WHEN roc_auc > 0.8 THEN 'fair' WHEN roc_auc > 0.7 THEN 'decent'
     WHEN roc_auc > 0.6 THEN 'not great' ELSE 'poor' END AS model_quality"""
 
+# Beyond these margins the probability is exactly 0 or 1.
+RANKED_MARGIN = "round(least(greatest(margin, -800), 800), 10)"
+
 PURCHASE_NUMBERS = ("pageviews",)
 PURCHASE_CATEGORIES = ("os", "is_mobile", "country")
 FUNNEL_NUMBERS = ("latest_ecommerce_progress", "bounces", "time_on_site", "pageviews")

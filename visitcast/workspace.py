@@ -54,6 +54,21 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Let each task of a huge scan read many splits.
+
+    Every task hands on a whole sketch, and one task merges all sketches of a group. Their number
+    should therefore follow the size of the cluster, not that of the data.
+    """
+    spark = rows.sparkSession
+    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
     """Turn a handful of tuples into a frame that Spark can read without starting Python workers."""
     schema = StructType.fromDDL(columns)
