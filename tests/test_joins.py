@@ -67,6 +67,12 @@ def test_look_up_gives_the_same_answer_at_every_size(spark, monkeypatch, way):
         assert ("Join" in plan, "Broadcast" in plan) == (way != "inline", way == "broadcast")
 
 
+def test_look_up_tells_null_from_empty_in_every_key(spark):
+    table = spark.sql("VALUES (NULL, NULL, 1), (NULL, '', 2), ('', NULL, 3), ('', '', 4) AS terms(a, b, number)")
+    found = SideTable.of(table).look_up(table, {"a": "a", "b": "b"}, ["number"], "match")
+    assert rows_of(found.select("match.number")) == [(1,), (2,), (3,), (4,)]
+
+
 def test_a_side_table_of_few_but_long_rows_is_not_held(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HELD_BYTES", 1000)
     assert SideTable.of(spark.sql("SELECT repeat('x', 2000) AS text")).held is None

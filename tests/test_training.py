@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import assert_matches_sql, assert_rows, plan_of, rows_of, stop_before_publishing
+from visitcast.ml import descent
 from visitcast.ml.converged import Converged
 from visitcast.ml.descent import ConstantRate
 from visitcast.ml.encoding import Encoding
@@ -13,7 +14,7 @@ from visitcast.ml.store import ModelStore
 from visitcast.ml.training import TrainingSet, UnusableTrainingData, objective
 from visitcast.operators import joins
 from visitcast.operators.features import purchase_rows
-from visitcast.plans import purchase, purchase_sql
+from visitcast.plans import purchase, purchase_sql, purchase_tuning, purchase_tuning_sql
 from visitcast.plans.shared_sql import PURCHASE_CATEGORIES, PURCHASE_NUMBERS
 from visitcast.sources.tables import read_table
 from visitcast.workspace import small_frame
@@ -117,6 +118,13 @@ def test_a_vocabulary_too_large_to_hold_trains_stores_and_scores_alike(spark, od
     assert_matches_sql(purchase.purchase_evaluate(spark, odd_dir), odd_dir, purchase_sql.PURCHASE_EVALUATE)
 
 
+def test_a_family_too_large_for_the_plan_trains_alike(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(descent, "MAX_ARRAY_WEIGHTS", 3)
+    monkeypatch.setattr(joins, "MAX_INLINE_ROWS", 3)
+    models = purchase_tuning.purchase_models_by_channel(spark, odd_dir)
+    assert_matches_sql(models, odd_dir, purchase_tuning_sql.PURCHASE_MODELS_BY_CHANNEL)
+
+
 def test_a_vocabulary_too_large_to_hold_still_converges(odd_rows, monkeypatch):
     monkeypatch.setattr(joins, "MAX_HELD_ROWS", 5)
     training = TrainingSet.from_rows(odd_rows)

@@ -1,7 +1,7 @@
 """Training to convergence, with MLlib's quasi-Newton solver."""
 
 import math
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 from visitcast.functions.scores import clipped
 from visitcast.ml.cells import NEGATIVES, POSITIVES
 from visitcast.ml.descent import Descent, proximal_step
-from visitcast.ml.encoding import INTERCEPT
+from visitcast.ml.encoding import INTERCEPT, TERM_ID
 from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.training import TrainingSet, objective
 from visitcast.operators.joins import SideTable
@@ -41,14 +41,12 @@ class Converged:
         return self._fit_by_mllib(training)
 
     def _fit_by_mllib(self, training: TrainingSet) -> LogisticModel:
-        spark = training.cells.sparkSession
-        terms = training.encoding.terms.held.sort_by([("feature", "ascending"), ("feature_level", "ascending")])
-        slots = terms.append_column("slot", pa.array(range(terms.num_rows), pa.int32()))
-        encoding = replace(training.encoding, terms=SideTable(spark, slots))
+        encoding, terms = training.encoding, training.encoding.terms.held
+        # Terms are numbered in the order of their features' names, and a sparse vector wants rising numbers.
         features = sorted((f for f in encoding.features if f.kind != INTERCEPT), key=lambda f: f.name)
-        vector = _sparse_vector(terms.num_rows, [f.term("slot") for f in features], [f.value for f in features])
+        vector = _sparse_vector(terms.num_rows, [f.term(TERM_ID) for f in features], [f.value for f in features])
         instances = (
-            encoding.with_terms(training.cells, ["slot"])
+            encoding.with_terms(training.cells, [TERM_ID])
             .select(vector.alias("features"), POSITIVES, NEGATIVES)
             .selectExpr("features", f"stack(2, 1D, {POSITIVES}, 0D, {NEGATIVES}) AS (label, n)")
             .where("n > 0")
@@ -68,8 +66,8 @@ class Converged:
 
         weights = fitted.coefficients.toArray().tolist()
         weights[terms["kind"].to_pylist().index(INTERCEPT)] = fitted.intercept
-        weighted = SideTable(spark, terms.append_column("weight", pa.array(weights))).with_constants({MODEL_ROWS: rows})
-        return LogisticModel(training.encoding, training.label).with_weights(weighted)
+        weighted = SideTable(instances.sparkSession, terms.append_column("weight", pa.array(weights)))
+        return LogisticModel(encoding, training.label).with_weights(weighted.with_constants({MODEL_ROWS: rows}))
 
     def _fit_by_feature(self, training: TrainingSet) -> LogisticModel:
         """Keep the weights in a distributed table. This takes longer, but allows any number of terms.
@@ -90,12 +88,12 @@ class Converged:
         return descent.model
 
 
-def _sparse_vector(size: int, slots: list[Column], values: list[Column]) -> Column:
-    """An MLlib vector from ascending slots. Reading its JSON form is the one way to build it without a UDF."""
+def _sparse_vector(size: int, indices: list[Column], values: list[Column]) -> Column:
+    """An MLlib vector from ascending indices. Reading its JSON form is the one way to build it without a UDF."""
     stored_form = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
-        F.array(*slots).alias("indices"),
+        F.array(*indices).alias("indices"),
         F.array(*values).alias("values"),
     )
     schema = StructType([StructField("vector", VectorUDT())])

@@ -8,58 +8,76 @@ a table, so a whole family of models advances in the same pass.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.functions.columns import constant
 from visitcast.functions.scores import sigmoid
 from visitcast.ml.cells import POSITIVES, cell_rows
-from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY
-from visitcast.ml.model import MODEL_ROWS, LogisticModel, margin_of
+from visitcast.ml.encoding import INTERCEPT, TERM_ID
+from visitcast.ml.model import MODEL_ROWS, TERM_COLUMNS, LogisticModel
 from visitcast.ml.training import TrainingSet
+from visitcast.workspace import checkpointed
 
-_CARRIED = ("weight", "train_rows", *SCALE)
+# Up to this many weights travel in the plan, as one array. More are joined to the cells.
+MAX_ARRAY_WEIGHTS = 20_000
 
 
 class Descent:
     """Takes steps on one training set, from all weights zero. ``model`` is where it stands."""
 
     def __init__(self, training: TrainingSet):
-        untrained = training.encoding.terms.with_constants({"weight": 0.0, MODEL_ROWS: 0})
-        self.model = LogisticModel(training.encoding, training.label).with_weights(untrained)
-        self._cells = training.cells
-
-        # Every term has a cell, so a cell's shares can carry their terms along and no join is needed.
-        features = training.encoding.features
-        shares = (F.struct(f.key.alias("key"), f.value.alias("value"), f.term().alias("term")) for f in features)
-        self._scored_cell = [
+        encoding = training.encoding
+        untrained = encoding.terms.with_constants({"weight": 0.0, MODEL_ROWS: 0})
+        self.model = LogisticModel(encoding, training.label).with_weights(untrained)
+
+        # Cells are encoded once, as a term and a value per feature, so that the steps handle only numbers.
+        self._features = dict(enumerate(encoding.features))
+        encoded = encoding.with_terms(training.cells, [TERM_ID, "train_rows"]).select(
             POSITIVES,
             cell_rows().alias("n"),
-            sigmoid(margin_of(features)).alias("p"),
-            features[0].term("train_rows").alias(MODEL_ROWS),
-            F.array(*shares).alias("shares"),
-        ]
-        self._per_term = [
-            F.expr(f"sum((n * p - {POSITIVES}) * value) AS gradient"),
-            F.expr("sum(n * p * (1 - p) * value * value) AS curvature"),
-            F.expr(f"any_value({MODEL_ROWS}) AS {MODEL_ROWS}"),
-            *(F.expr(f"any_value(term.{field}) AS {field}") for field in _CARRIED),
-        ]
+            encoding.features[0].term("train_rows").alias(MODEL_ROWS),
+            *(feature.term(TERM_ID).alias(f"term_{i}") for i, feature in self._features.items()),
+            *(feature.value.alias(f"value_{i}") for i, feature in self._features.items()),
+        )
+        self._cells = checkpointed(encoded)
 
     def step(self, next_weight: Column) -> LogisticModel:
         """Set each weight to ``next_weight``, a column over its term and the loss's ``gradient`` and ``curvature``."""
-        encoding, by = self.model.encoding, self.model.by
-        terms = (
-            encoding.with_terms(self._cells, _CARRIED)
-            .select(*by, *self._scored_cell)
-            .selectExpr("*", "inline(shares)")
-            .groupBy(*by, *(f"key.{part}" for part in TERM_KEY))
-            .agg(*self._per_term)
+        margin = " + ".join(f"weight_{i} * value_{i}" for i in self._features)
+        shares = ", ".join(f"term_{i}, value_{i}" for i in self._features)
+        sums = (
+            self._cells_with_weights()
+            .withColumn("p", sigmoid(F.expr(margin)))
+            .selectExpr("*", f"stack({len(self._features)}, {shares}) AS ({TERM_ID}, value)")
+            .groupBy(TERM_ID)
+            .agg(
+                F.expr(f"sum((n * p - {POSITIVES}) * value) AS gradient"),
+                F.expr("sum(n * p * (1 - p) * value * value) AS curvature"),
+                F.expr(f"max({MODEL_ROWS}) AS {MODEL_ROWS}"),
+            )
+        )
+        terms, described = self.model.encoding.terms, [*self.model.by, *TERM_COLUMNS]
+        moved = (
+            terms.look_up(sums, {TERM_ID: TERM_ID}, described, "term")
+            .selectExpr("*", "term.*")
             .withColumn("weight", next_weight)
-            .drop("gradient", "curvature")
+            .selectExpr(TERM_ID, *described, MODEL_ROWS)
         )
-        self.model = self.model.with_weights(encoding.terms.successor(terms))
+        self.model = self.model.with_weights(terms.successor(moved))
         return self.model
 
+    def _cells_with_weights(self) -> DataFrame:
+        terms, cells = self.model.encoding.terms, self._cells
+        if terms.held is not None and terms.held.num_rows <= MAX_ARRAY_WEIGHTS:
+            weights = constant(terms.held.sort_by(TERM_ID)["weight"].to_pylist(), "ARRAY<DOUBLE>")
+            picked = (f"weights[int(term_{i})] AS weight_{i}" for i in self._features)
+            return cells.withColumn("weights", weights).selectExpr("*", *picked)
+        for i, feature in self._features.items():
+            found = terms.where_equal("feature", feature.name).look_up(cells, {TERM_ID: f"term_{i}"}, ["weight"], "own")
+            cells = found.withColumn(f"weight_{i}", F.col("own.weight")).drop("own")
+        return cells
+
 
 def proximal_step(size: Column, l1_reg: float | Column, l2_reg: float | Column) -> Column:
     """A weight moved against the summed gradient by ``size``, then drawn towards 0 by the L1 penalty."""

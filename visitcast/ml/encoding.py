@@ -12,7 +12,6 @@ Being a table, it needs no vector per row and no limit on the number of levels.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from visitcast.operators.joins import SideTable
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
 INTERCEPT_NAME = "(intercept)"
 
+TERM_ID = "term_id"
 TERM_KEY = ("feature", "feature_level", "kind")
 SCALE = ("feature_mean", "feature_stddev")
 
@@ -50,24 +50,24 @@ class Feature:
         """The name of the struct that holds the term matching a row."""
         return f"_term_{self.name}"
 
-    def term(self, *field: str) -> Column:
-        """The term matching a row, or one field of it; null if none matches."""
-        return F.expr(".".join([quoted(self.term_column), *field]))
+    def term(self, field: str) -> Column:
+        """A field of the term matching a row; null if none matches."""
+        return F.expr(f"{quoted(self.term_column)}.{field}")
 
-    @cached_property
+    @property
     def key(self) -> Column:
         """The key of the term that a row calls for, whether or not the encoding has it."""
         level = quoted(self.name) if self.kind == CATEGORY else "NULL"
         parts = (F.lit(self.name), F.expr(f"CAST({level} AS STRING)"), F.lit(self.kind))
         return F.struct(*(part.alias(name) for part, name in zip(parts, TERM_KEY, strict=True)))
 
-    @cached_property
+    @property
     def number(self) -> Column:
         """The raw value of a numeric feature, with NaN as null; null for other kinds."""
         raw = quoted(self.name) if self.kind == NUMERIC else "NULL"
         return F.expr(f"nanvl(CAST({raw} AS DOUBLE), NULL)")
 
-    @cached_property
+    @property
     def value(self) -> Column:
         """The encoded value for the matching term."""
         if self.kind != NUMERIC:
@@ -92,6 +92,7 @@ class Encoding:
         """Learn from cells, in one aggregation. Every column but ``by`` and the counts is a feature.
 
         ``train_rows`` counts the rows with a term's level, or with a non-null number.
+        Each term also gets a ``term_id``, by which the solvers know it.
         """
         inputs = [Feature.of(column) for column in cells.schema if column.name not in (*by, *COUNTS)]
         features = (Feature(INTERCEPT_NAME, INTERCEPT), *inputs)
@@ -109,7 +110,7 @@ class Encoding:
             F.expr(f"{present} AS train_rows"),
             F.sum(POSITIVES).alias("train_positives"),
         )
-        return cls(SideTable.of(terms), features, tuple(by))
+        return cls(SideTable.of(terms).numbered(TERM_ID), features, tuple(by))
 
     @classmethod
     def learn_from_rows(cls, rows: DataFrame) -> "Encoding":

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.scores import sigmoid
-from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY, Encoding, Feature
+from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY, Encoding
 from visitcast.operators.joins import SideTable
 
 MARGIN = "_margin"
@@ -19,11 +19,6 @@ TERM_COLUMNS = (*TERM_KEY, "weight", *SCALE)
 THRESHOLD = 0.5
 
 
-def margin_of(features: Sequence[Feature]) -> Column:
-    """The log-odds of a row that carries its terms' weights. A missing term adds 0."""
-    return reduce(operator.add, (F.zeroifnull(feature.term("weight")) * feature.value for feature in features))
-
-
 @dataclass(frozen=True)
 class LogisticModel:
     """An encoding whose terms have weights. Scoring uses built-in expressions only.
@@ -89,10 +84,11 @@ class LogisticModel:
         )
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
-        """Add each row's log-odds as ``MARGIN``."""
+        """Add each row's log-odds as ``MARGIN``. A level that the model doesn't know adds 0."""
         features = self.encoding.features
+        margin = reduce(operator.add, (F.zeroifnull(feature.term("weight")) * feature.value for feature in features))
         weighted = self.encoding.with_terms(rows, ["weight"])
-        return weighted.withColumn(MARGIN, margin_of(features)).drop(*(feature.term_column for feature in features))
+        return weighted.withColumn(MARGIN, margin).drop(*(feature.term_column for feature in features))
 
     def predict(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``predicted_<label>``, 1 above the threshold, and ``predicted_<label>_prob``.

@@ -30,7 +30,7 @@ MAX_INLINE_ROWS = 2_000
 # Salts are hashed to partitions, so several per partition are needed to fill them evenly.
 _SALTS_PER_PARTITION = 4
 _SIDE_TABLE_SALTS = 16
-_KEYS_PER_BUCKET = 4
+_KEYS_PER_MAP = 4
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -81,6 +81,13 @@ class SideTable:
         """Compute ``frame``, which has the same keys as this table. If this one is too large to hold, so is that."""
         return SideTable(self.spark, checkpointed(frame)) if self.held is None else SideTable.of(frame)
 
+    def numbered(self, column: str) -> "SideTable":
+        """The table with a number that is unique to each row. A held table is sorted, and numbered from 0."""
+        if self.held is None:
+            return self.successor(self.frame.withColumn(column, F.monotonically_increasing_id()))
+        table = self.held.sort_by([(name, "ascending") for name in self.held.column_names])
+        return SideTable(self.spark, table.append_column(column, pa.array(range(table.num_rows), pa.int64())))
+
     def with_constants(self, values: Mapping[str, float]) -> "SideTable":
         """The table with more columns, each of which has the same value in every row."""
         if self.held is None:
@@ -107,9 +114,10 @@ class SideTable:
         """
         if self.held is not None and self.held.num_rows <= MAX_INLINE_ROWS and _has_plain_keys(self.held, keys):
             return rows.withColumn(name, _inline_look_up(self.held, keys, values))
-        found = self.frame.select(_key_text(keys).alias("_key"), F.struct(*values).alias(name))
-        keyed = rows.withColumn("_key", _key_text(keys.values()))
-        return self._join(keyed, found, ["_key"], "left").drop("_key")
+        on = {f"_key_{key}": key for key in keys}
+        found = self.frame.withColumns({alias: F.expr(_as_text(key)) for alias, key in on.items()})
+        keyed = rows.withColumns({alias: F.expr(_as_text(keys[key])) for alias, key in on.items()})
+        return self._join(keyed, found.select(*on, F.struct(*values).alias(name)), list(on), "left").drop(*on)
 
     def _join(self, rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         if self.held is None:
@@ -141,37 +149,35 @@ def _has_plain_keys(table: pa.Table, keys: Iterable[str]) -> bool:
     return all(pa.types.is_string(table[key].type) or pa.types.is_integer(table[key].type) for key in keys)
 
 
-def _key_text(columns: Iterable[str]) -> Column:
-    """Key columns as one text. Of several, each is '-' if null, else its length, ':' and itself."""
-    texts = [f"CAST({quoted(column)} AS STRING)" for column in columns]
-    if len(texts) == 1:
-        return F.expr(texts[0])
-    parts = (f"coalesce(concat(octet_length({text}), ':', {text}), '-')" for text in texts)
-    return F.expr(f"concat({', '.join(parts)})")
-
-
-def _held_key_text(values: Iterable[str | int | None]) -> str | None:
-    """What ``_key_text`` gives for a row with these values."""
-    texts = [None if value is None else str(value) for value in values]
-    if len(texts) == 1:
-        return texts[0]
-    return "".join("-" if text is None else f"{len(text.encode())}:{text}" for text in texts)
+def _as_text(column: str) -> str:
+    return f"CAST({quoted(column)} AS STRING)"
 
 
 def _inline_look_up(table: pa.Table, keys: Mapping[str, str], values: Sequence[str]) -> Column:
-    value_type = from_arrow_schema(table.select(values).schema)
+    """The table as a constant: one map per key, nested.
+
+    Spark searches a map entry by entry, so the entries are dealt into many short maps by a hash of their
+    keys. A map can have no null key; null is stored as '', and hashed so that it lands in another map.
+    """
+    entry_type = from_arrow_schema(table.select(values).schema)
     matches = table.select(values).to_pylist()
     if not keys:
-        return constant(matches[0] if matches else None, value_type)
+        return constant(matches[0] if matches else None, entry_type)
 
-    # Spark searches a map entry by entry, so the entries are dealt into many short maps by a hash.
-    # A map can have no null key; that one gets a last map to itself.
-    hashed = table.num_rows // _KEYS_PER_BUCKET + 1
-    buckets = [{} for _ in range(hashed + 1)]
+    maps = [{} for _ in range(max(table.num_rows // _KEYS_PER_MAP, 2 ** len(keys)))]
     for record, match in zip(table.select(list(keys)).to_pylist(), matches, strict=True):
-        text = _held_key_text(record.values())
-        buckets[hashed if text is None else zlib.crc32(text.encode()) % hashed][text or ""] = match
-    key = _key_text(keys.values())
-    bucket = F.coalesce(F.pmod(F.crc32(key), hashed).cast("int"), F.lit(hashed))
-    maps = constant(buckets, ArrayType(MapType(StringType(), value_type)))
-    return F.try_element_at(F.get(maps, bucket), F.coalesce(key, F.lit("")))
+        texts = [None if value is None else str(value) for value in record.values()]
+        hashes = (2**place if text is None else zlib.crc32(text.encode()) for place, text in enumerate(texts))
+        entries = maps[sum(hashes) % len(maps)]
+        for text in texts[:-1]:
+            entries = entries.setdefault(text or "", {})
+        entries[texts[-1] or ""] = match
+
+    for _ in keys:
+        entry_type = MapType(StringType(), entry_type)
+    row_texts = [_as_text(column) for column in keys.values()]
+    row_hash = " + ".join(f"coalesce(crc32({text}), {2**place})" for place, text in enumerate(row_texts))
+    found = F.get(constant(maps, ArrayType(entry_type)), F.expr(f"int(({row_hash}) % {len(maps)})"))
+    for text in row_texts:
+        found = F.try_element_at(found, F.expr(f"coalesce({text}, '')"))
+    return found
