@@ -65,6 +65,20 @@ RANKINGS = {
 }
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans of the frames that get checkpointed, which no longer show in a job's final plan."""
+    frame_class, plans = type(spark.range(0)), []
+    checkpoint = frame_class.checkpoint
+
+    def record_and_checkpoint(frame):
+        plans.append(plan_of(frame))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(frame_class, "checkpoint", record_and_checkpoint)
+    return plans
+
+
 @pytest.mark.parametrize("job", STATED_WHEN_EMPTY)
 def test_empty_tables_give_zeros(spark, empty_dir, job):
     assert_matches_sql(job(spark, empty_dir), empty_dir, STATED_WHEN_EMPTY[job])
@@ -117,6 +131,8 @@ def test_arrays_inside_arrays_are_described_and_profiled(spark):
         features.funnel_features,
         monitoring.purchase_quality_by_country,
         monitoring.return_audience_by_channel,
+        monitoring.return_lift_deciles,
+        purchase.purchases_by_visitor,
         traffic.action_transitions,
         traffic.approx_engagement_quantiles,
         traffic.approx_visitors_by_country,
@@ -127,8 +143,8 @@ def test_arrays_inside_arrays_are_described_and_profiled(spark):
         words.word_batch_search,
     ],
 )
-def test_plans_read_only_needed_leaves_and_never_pair_all_rows(spark, odd_dir, job):
-    plan = plan_of(job(spark, odd_dir))
+def test_plans_read_only_needed_leaves_and_never_pair_all_rows(spark, odd_dir, checkpointed_plans, job):
+    plan = "\n".join([plan_of(job(spark, odd_dir)), *checkpointed_plans])
     read = " ".join(re.findall(r"ReadSchema: (.*)", plan))
     assert read
     assert not re.search(r"\.\.\.|page_path|hit_number|browser|city|campaign|corpus_date", read)

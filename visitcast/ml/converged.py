@@ -54,7 +54,7 @@ class Converged:
 
         rows, _ = training.label_counts()
         penalty = self.l1_reg + self.l2_reg
-        fitted = LogisticRegression(
+        estimator = LogisticRegression(
             family="binomial",
             weightCol="n",
             standardization=False,
@@ -62,7 +62,12 @@ class Converged:
             elasticNetParam=self.l1_reg / penalty if penalty else 0.0,
             maxIter=self.max_iterations,
             tol=self.tolerance,
-        ).fit(instances)
+        )
+        # MLlib reads its input twice before it has a cached copy of its own.
+        try:
+            fitted = estimator.fit(instances.persist())
+        finally:
+            instances.unpersist()
 
         weights = fitted.coefficients.toArray().tolist()
         weights[terms["kind"].to_pylist().index(INTERCEPT)] = fitted.intercept

@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from visitcast.functions import sessions as S
 from visitcast.functions.columns import total
 from visitcast.functions.sessions import VISITOR
-from visitcast.workspace import for_sketching
+from visitcast.workspace import checkpointed, for_sketching, session_settings
 
 # 2^14 registers give a standard error of 0.8% in at most 8 KB per sketch.
 SKETCH_BITS = 14
 # A quantile's rank is off by at most 1/2000 of the rows.
 QUANTILE_ACCURACY = 2000
 
+# Spark sorts a task's rows once it meets more than 128 groups of sketches. This many still fit in 64 MB.
+_MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def conversion_rollup(sessions: DataFrame, segments: Sequence[Column | str]) -> DataFrame:
     """Sessions, purchases, visitors, buyers and revenue, overall and by ever more of ``segments``.
@@ -98,13 +101,8 @@ def estimate_audience(sessions: DataFrame, segments: Sequence[Column | str]) ->
 
     Rows are sketched once, at the finest level; subtotals merge the sketches.
     """
-    rows = sessions.where(S.has_visitor()).select(*segments, _visitor_hash(), S.is_purchase().alias("purchased"))
-    names = rows.columns[: len(segments)]
-    finest = for_sketching(rows).groupBy(names).agg(
-        F.count("*").alias("sessions"),
-        F.hll_sketch_agg("visitor_hash", SKETCH_BITS).alias("visitors"),
-        F.hll_sketch_agg(F.expr("IF(purchased, visitor_hash, NULL)"), SKETCH_BITS).alias("buyers"),
-    )
+    finest = _sketch_visitors(sessions, segments, visitors=F.lit(True), buyers=S.is_purchase())
+    names = finest.columns[: len(segments)]
     estimates = (F.hll_sketch_estimate(F.hll_union_agg(sketch)).alias(sketch) for sketch in ("visitors", "buyers"))
     merged = [total("sessions").alias("sessions"), *estimates]
     subtotals = finest.groupingSets([names[:depth] for depth in range(1, len(names) + 1)], *names).agg(*merged)
@@ -117,12 +115,7 @@ def estimate_active_visitors(sessions: DataFrame, spans: Sequence[int]) -> DataF
 
     Each day is sketched once, and hands its sketch to the later days whose span reaches back to it.
     """
-    daily = (
-        for_sketching(sessions.where(S.has_visitor()).select("session_date", _visitor_hash()))
-        .groupBy("session_date")
-        .agg(F.count("*").alias("sessions"), F.hll_sketch_agg("visitor_hash", SKETCH_BITS).alias("sketch"))
-        .withColumn("day", S.session_day())
-    )
+    daily = _sketch_visitors(sessions, ["session_date"], sketch=F.lit(True)).withColumn("day", S.session_day())
     estimates = (
         F.expr(f"hll_sketch_estimate(hll_union_agg(sketch) FILTER (WHERE age < {span})) AS visitors_{span}d")
         for span in spans
@@ -156,6 +149,13 @@ def estimate_quantiles(
     )
 
 
-def _visitor_hash() -> Column:
-    """The visitor as a number, because sketches skip the empty string."""
-    return F.xxhash64(VISITOR).alias("visitor_hash")
+def _sketch_visitors(sessions: DataFrame, segments: Sequence[Column | str], **conditions: Column) -> DataFrame:
+    """Per segment, the ``sessions`` of known visitors, and for each condition a sketch of those who meet it."""
+    # Visitors go in as numbers, because sketches skip the empty string.
+    sketches = (
+        F.hll_sketch_agg(F.when(condition, F.xxhash64(VISITOR)), SKETCH_BITS).alias(name)
+        for name, condition in conditions.items()
+    )
+    grouped = for_sketching(sessions.where(S.has_visitor())).groupBy(*segments)
+    with session_settings(sessions.sparkSession, _MANY_SKETCHES):
+        return checkpointed(grouped.agg(F.count("*").alias("sessions"), *sketches))
