@@ -1,5 +1,6 @@
 """Streams give the batch result, however their files are cut and ordered and wherever they are stopped."""
 
+import os
 import random
 import time
 from concurrent.futures import ThreadPoolExecutor
@@ -110,6 +111,20 @@ def test_a_late_first_visit_corrects_an_earlier_row(spark, data_dir, run):
         assert_rows(streams.stream_return_buyers(spark, data_dir, run), expected)
 
 
+def test_a_late_file_with_an_old_date_still_counts(spark, data_dir, run):
+    write_table(data_dir, "web_sessions", [session(visit_start_time=1)])
+    streams.stream_hourly_conversions(spark, data_dir, run)
+    write_table(data_dir, "web_sessions", [session(visit_start_time=2)], part=1)
+    os.utime(f"{table_path(data_dir, 'web_sessions')}/part-1.parquet", (1_000_000, 1_000_000))
+    assert streams.stream_hourly_conversions(spark, data_dir, run).first().sessions == 2
+
+
+def test_different_jobs_can_share_a_folder(spark, odd_dir, run):
+    streams.stream_purchase_scoring(spark, odd_dir, run)
+    hourly = streams.stream_hourly_conversions(spark, odd_dir, run)
+    assert_matches_sql(hourly, odd_dir, streams_sql.STREAM_HOURLY_CONVERSIONS)
+
+
 def test_a_batch_that_was_written_but_not_confirmed_counts_once(spark, data_dir, run, monkeypatch):
     upsert = LatestRows.upsert
 

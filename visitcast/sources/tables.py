@@ -33,6 +33,8 @@ SCHEMAS = {
 
 # A backlog is worked off in batches of this many files, so that a stop loses one batch of work at most.
 FILES_PER_BATCH = 10_000
+# By default Spark passes over a file that is dated a week before the newest it has seen.
+_ANY_FILE_AGE = "36500d"
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -54,4 +56,5 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
     if Folder(spark, path).is_file():
         # The file source takes a folder or a pattern, so a lone file is named by a pattern.
         path = table_path(data_dir, f"{{{table}}}")
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(path)

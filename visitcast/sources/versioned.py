@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from visitcast.functions.columns import quoted
 from visitcast.sources.filesystem import Folder, read_folders, write_folders
 from visitcast.sources.manifests import Load, Manifest, ManifestLog
 from visitcast.workspace import unique_name
@@ -71,10 +72,12 @@ class VersionedTable:
         current = self.manifest()
         if not current.has(load):
             touched, _ = self._split_folders(current, rows)
-            unseen = rows.distinct()
+            candidates = rows.withColumn("_stored", F.lit(False))
             if touched:
-                unseen = unseen.subtract(self._scan(current, touched).select(rows.columns))
-            self._change(current, current.folders, unseen, load)
+                candidates = candidates.unionByName(self._scan(current, touched).withColumn("_stored", F.lit(True)))
+            # One grouping both merges the copies and compares with the table, so wide rows are shuffled once for it.
+            distinct = candidates.groupBy(*map(quoted, rows.columns)).agg(F.bool_or("_stored").alias("_stored"))
+            self._change(current, current.folders, distinct.where("NOT _stored").drop("_stored"), load)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has any, and leave the others as they are."""

@@ -85,5 +85,5 @@ def _keep_current(
     aggregate: DataFrame, keys: Sequence[str], run: StreamRun, table: str, state_on_disk: bool = False
 ) -> DataFrame:
     sink = LatestRows(aggregate.sparkSession, run.path(table), aggregate.schema, keys)
-    run.process(aggregate, sink.upsert, "update", state_on_disk)
+    run.process(table, aggregate, sink.upsert, "update", state_on_disk)
     return sink.read()

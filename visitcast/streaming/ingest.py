@@ -28,7 +28,7 @@ def ingest_shards(shards: DataFrame, run: StreamRun) -> DataFrame:
     share their suffix: comparing a batch with the stored shards that it touches finds them all.
     """
     table = VersionedTable(shards.sparkSession, run.path("sessions"), partition_by=F.col(SUFFIX), schema=shards.schema)
-    run.process(shards, table.append_unseen)
+    run.process("sessions", shards, table.append_unseen)
     return table.read()
 
 
@@ -46,7 +46,7 @@ def keep_name_totals(archives: DataFrame, unpack: Callable[[DataFrame], Unpacked
         faults.append(unpacked.faults, load)
         totals.merge(unpacked.rows.selectExpr(*_NAME_KEY, "1L AS row_count", "count AS births"), _add_up_names, load)
 
-    run.process(archives.select("archive_id", "content"), load_batch)
+    run.process("name_totals", archives.select("archive_id", "content"), load_batch)
     return totals.read()
 
 

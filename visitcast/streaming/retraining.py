@@ -22,7 +22,8 @@ def keep_model_fresh(
     ``rows`` is a stream of ``table_suffix``, label and features. The job keeps only the cells of the
     newest shards: one that has dropped out can never be among them again, and no session is read twice.
     """
-    recent = VersionedTable(rows.sparkSession, run.path("recent_cells"))
+    cells_table = f"{name}_cells"
+    recent = VersionedTable(rows.sparkSession, run.path(cells_table))
     features = [column for column in rows.columns if column not in (SUFFIX, label)]
 
     def newest_shards(cells: DataFrame) -> DataFrame:
@@ -38,4 +39,4 @@ def keep_model_fresh(
         if not arriving.where(F.col(SUFFIX) >= oldest_kept).isEmpty():
             store.save(name, solver.fit(TrainingSet.from_cells(merge_cells(cells, *features), label)))
 
-    run.process(rows, retrain)
+    run.process(cells_table, rows, retrain)

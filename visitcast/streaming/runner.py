@@ -41,16 +41,20 @@ class StreamRun:
 
     def process(
         self,
+        name: str,
         stream: DataFrame,
         apply_batch: Callable[[DataFrame, Load], None],
         output_mode: str = "append",
         state_on_disk: bool = False,
     ) -> None:
-        """Hand each batch to ``apply_batch``. After a stop the last batch comes again, as the same ``Load``."""
+        """Hand each batch to ``apply_batch``. After a stop the last batch comes again, as the same ``Load``.
+
+        Progress is kept under ``name``, so different jobs can share a folder.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             stream.writeStream.outputMode(output_mode)
-            .option("checkpointLocation", self.path("progress"))
+            .option("checkpointLocation", self.path(f"progress/{name}"))
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: apply_batch(batch, Load("stream", number)))
         )
