@@ -1,12 +1,13 @@
 """Datasets, their tables, and families of shards."""
 
 import shutil
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_rows, frame, rows_of, session
+from tests.support import arrow_table, assert_rows, frame, rows_of, session, settings
 from visitcast.functions.periods import Period
 from visitcast.sources.datasets import AlreadyExistsError, Dataset, temporary_dataset
 from visitcast.sources.shards import read_shard_tables, read_shards, write_shards
@@ -102,6 +103,18 @@ def test_shards_keep_their_rows_and_their_suffix_as_text(spark, tmp_path):
     assert read_shards(spark, prefix, Period("1999", "2000"), shards.schema).count() == 0
 
 
+def test_a_large_shard_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    suffix = "IF(id % 3 = 0, 'large', string(id % 20)) AS table_suffix"
+    rows = spark.range(0, 30_000, numPartitions=8).selectExpr(suffix, "md5(string(id)) AS filling")
+    # Shards that share a shuffle partition are split together, so there are enough for each to get its own.
+    sizes = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "150k", "spark.sql.shuffle.partitions": "1000"}
+    with settings(spark, sizes):
+        write_shards(rows, str(tmp_path / "export"), "sessions")
+    files = Counter(file.parent.name for file in tmp_path.glob("export/*/*.parquet"))
+    assert files.pop("sessions=large") > 2
+    assert set(files.values()) == {1}
+
+
 @pytest.mark.parametrize("stem", ["sessions_", "sessions="])
 def test_shards_outside_the_period_are_not_opened(spark, tmp_path, stem):
     export = tmp_path / "an export+1"

@@ -83,15 +83,14 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(
         """
         WITH visitors AS (
-            SELECT count(*) AS sessions,
-                   count_if(totals.transactions > 0 AND totals.new_visits IS NULL) > 0 AS is_return_buyer
+            SELECT count(*) AS sessions, count_if(is_return_purchase) > 0 AS is_return_buyer
             FROM {sessions}
             WHERE full_visitor_id IS NOT NULL
             GROUP BY full_visitor_id
         )
         SELECT is_return_buyer, count(*) AS visitors, sum(sessions) AS sessions FROM visitors GROUP BY is_return_buyer
         """,
-        sessions=_sessions(spark, data_dir),
+        sessions=_sessions(spark, data_dir).withColumn("is_return_purchase", S.is_return_purchase()),
     )
 
 

@@ -5,6 +5,8 @@ They follow the definitions row by row, with none of the folding that the Spark
 
 from collections.abc import Sequence
 
+from visitcast.functions.scores import GRADES, LOWEST_GRADE
+
 IS_RETURN_PURCHASE = "totals.transactions > 0 AND totals.new_visits IS NULL"
 IS_FINAL_SHARD = "NOT starts_with(table_suffix, 'intraday_')"
 IS_REAL_DATE = """regexp_full_match(session_date, '[0-9]{8}') AND session_date >= '0001'
@@ -20,8 +22,8 @@ ACTION_CODES = """[try_cast(hit.ecommerce_action.action_type AS BIGINT) FOR hit
     IF regexp_full_match(hit.ecommerce_action.action_type, '[0-9]{1,18}')]"""
 FUNNEL_PROGRESS = f"list_max({ACTION_CODES})"
 
-MODEL_QUALITY = """CASE WHEN roc_auc > 0.9 THEN 'good' WHEN roc_auc > 0.8 THEN 'fair' WHEN roc_auc > 0.7 THEN 'decent'
-    WHEN roc_auc > 0.6 THEN 'not great' ELSE 'poor' END AS model_quality"""
+_EARNED_GRADES = " ".join(f"WHEN roc_auc > {bar} THEN '{grade}'" for grade, bar in GRADES)
+MODEL_QUALITY = f"CASE {_EARNED_GRADES} ELSE '{LOWEST_GRADE}' END AS model_quality"
 
 # Beyond these margins the probability is exactly 0 or 1.
 RANKED_MARGIN = "round(least(greatest(margin, -800), 800), 10)"
