@@ -1,4 +1,4 @@
-"""Measures of a model's quality. All take cells that ``LogisticModel.with_margin`` has scored.
+"""Measures of a model's quality, computed from cells that ``LogisticModel.with_margin`` has scored.
 
 A measure whose divisor is 0 is null.
 """

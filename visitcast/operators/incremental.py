@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
+from visitcast.functions.columns import flag
 from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.features import RETURN_LABEL
 from visitcast.operators.joins import SideTable
@@ -64,7 +65,7 @@ def best_export(shards: DataFrame) -> DataFrame:
         F.desc(SUFFIX),
         *(F.desc_nulls_last(f"totals.{name}") for name in ("pageviews", "time_on_site", "transactions")),
         # Rows that are still tied are told apart by content, so that the order of loads never shows.
-        F.xxhash64(*shards.columns),
+        *shards.drop(*SESSION_KEY, SUFFIX).columns,
     )
     return shards.withColumn("_place", F.row_number().over(precedence)).where("_place = 1").drop("_place")
 
@@ -80,7 +81,7 @@ class ReturnLabels:
         observed = sessions.where(S.has_visitor()).select(
             VISITOR,
             F.expr("1L AS sessions"),
-            F.expr(f"bigint(NULL) AS {RETURN_LABEL}"),
+            flag(S.is_return_purchase()).alias(RETURN_LABEL),
             F.lit(load_number).alias("first_load"),
             F.when(S.is_return_purchase(), load_number).alias("buyer_load"),
         )
@@ -90,7 +91,7 @@ class ReturnLabels:
 def _fold_labels(rows: DataFrame) -> DataFrame:
     return rows.groupBy(VISITOR).agg(
         F.sum("sessions").alias("sessions"),
-        F.expr(f"bigint(min(buyer_load) IS NOT NULL) AS {RETURN_LABEL}"),
+        F.max(RETURN_LABEL).alias(RETURN_LABEL),
         F.min("first_load").alias("first_load"),
         F.min("buyer_load").alias("buyer_load"),
     )

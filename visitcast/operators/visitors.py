@@ -32,11 +32,9 @@ def profile_visitors(sessions: DataFrame) -> DataFrame:
         F.expr("min(struct(-sessions AS rank, country)).country AS main_country"),
     )
     visits = known.groupBy(VISITOR).agg(F.count_distinct("visit_id").alias("visits"))
-    return (
-        totals.join(visits, VISITOR)
-        .join(_time_spans(known), VISITOR, "left")
-        .select(VISITOR, "sessions", "visits", "first_start", "last_start", "longest_gap", *totals.columns[2:])
-    )
+    profiles = totals.join(visits, VISITOR).join(_time_spans(known), VISITOR, "left")
+    history = ["sessions", "visits", "first_start", "last_start", "longest_gap"]
+    return profiles.select(VISITOR, *history, "pageviews", "transactions", "best_progress", "main_country")
 
 
 def _time_spans(sessions: DataFrame) -> DataFrame:
