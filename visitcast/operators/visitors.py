@@ -1,7 +1,7 @@
 """Reports that follow visitors through time.
 
 One visitor id, such as that of a monitoring robot, may hold a third of all sessions. So no report
-sorts or collects a visitor's rows: they are first folded by a second key, or joined with a salt.
+brings all of a visitor's rows together: they are first folded by a second key, or joined with a salt.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -42,13 +42,17 @@ def _time_spans(sessions: DataFrame) -> DataFrame:
 
     Gaps are measured inside each day, which has at most 86,400 distinct starts, and then between days.
     """
-    starts = sessions.where(F.isnotnull(START)).selectExpr(VISITOR, START, f"floor({START} / {SECONDS_PER_DAY}) AS day")
-    before_in_day = F.lag(START).over(Window.partitionBy(VISITOR, "day").orderBy(START))
     days = (
-        starts.distinct()
-        .withColumn("gap", F.col(START) - before_in_day)
-        .groupBy(VISITOR, "day")
-        .agg(F.min(START).alias("first_start"), F.max(START).alias("last_start"), F.max("gap").alias("gap"))
+        sessions.where(F.isnotnull(START))
+        .groupBy(VISITOR, F.floor(F.col(START) / SECONDS_PER_DAY).alias("day"))
+        .agg(F.sort_array(F.collect_set(START)).alias("starts"))
+        .selectExpr(
+            VISITOR,
+            "day",
+            "array_min(starts) AS first_start",
+            "array_max(starts) AS last_start",
+            "array_max(zip_with(starts, slice(starts, 2, size(starts)), (this, next) -> next - this)) AS gap",
+        )
     )
     day_before = F.lag("last_start").over(Window.partitionBy(VISITOR).orderBy("day"))
     return (
