@@ -42,6 +42,11 @@ def test_the_result_can_be_written(spark, odd_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(output), odd_dir, STREAM_HOURLY_CONVERSIONS)
 
 
+def test_an_existing_output_folder_is_refused_before_any_work(spark, odd_dir, tmp_path):
+    assert main(["purchase_train", odd_dir, "--store", str(tmp_path / "models"), "--output", str(tmp_path)]) == 1
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_a_failed_job_names_its_step_and_exits_with_1(spark, empty_dir, tmp_path, caplog):
     assert main(["purchase_model_job", empty_dir, "--dataset", "from_the_shell", "--warehouse", str(tmp_path)]) == 1
     assert "train and store the purchase model" in caplog.text

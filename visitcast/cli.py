@@ -17,6 +17,7 @@ from visitcast.ml.store import ModelStore
 from visitcast.plans.calendars import Calendar
 from visitcast.plans.steps import StepFailed, log, step
 from visitcast.sources.datasets import Dataset
+from visitcast.sources.filesystem import Folder
 from visitcast.streaming.runner import StreamRun
 
 Job = Callable[..., DataFrame]
@@ -60,6 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"visitcast {args.job.__name__}").getOrCreate()
     try:
         with step(args.job.__name__):
+            if args.output and Folder(spark, args.output).exists():
+                raise FileExistsError(f"The output folder {args.output} exists already.")
             options = {parameter.name: _option_value(spark, args, parameter) for parameter in _options(args.job)}
             result = args.job(spark, args.data_dir, **options)
             if args.output:
