@@ -50,9 +50,13 @@ class ManifestLog:
         """The last published manifest. The folder is listed only if there may be a newer one than last time."""
         if not self._newest.version or self._folder.has(_file_name(self._newest.version + 1)):
             if names := [name for name in self._folder.names() if name.endswith(".json")]:
-                self._newest = Manifest(**json.loads(self._folder.read_text(names[-1])))
+                self._newest = self.at(int(names[-1].removesuffix(".json")))
         return self._newest
 
+    def at(self, version: int) -> Manifest:
+        """A published manifest by its number."""
+        return Manifest(**json.loads(self._folder.read_text(_file_name(version))))
+
     def publish(self, current: Manifest, **changes) -> Manifest:
         """Publish the version that follows ``current`` and differs from it by ``changes``."""
         successor = replace(current, version=current.version + 1, **changes)
