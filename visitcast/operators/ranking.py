@@ -1,15 +1,20 @@
 """Top-k and ranks that never sort a whole table or group in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visitcast.workspace import checkpointed
+from visitcast.functions.columns import constant
+from visitcast.workspace import checkpointed, stored
 
 # Integer scores that differ only in this many low bits form a block: about four million at most.
 BLOCK_BITS = 22
 
+# ``monotonically_increasing_id`` holds the partition above this many bits of row number.
+_ROW_BITS = 33
+
 
 def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows in ``order``, with their ``place`` from 1. Each task hands on only its own best."""
@@ -17,19 +22,34 @@ def top_rows(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     return best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
 
 
-def most_flagged(rows: DataFrame, group: str, is_flagged: Column, k: int) -> DataFrame:
+def most_flagged(rows: DataFrame, group: str, is_flagged: Column, k: int, few_groups: bool = False) -> DataFrame:
     """The ``k`` groups with the most ``flagged`` rows, ties going by the group's value, null first.
 
-    Flagged rows are rare, and usually fill all places on their own. Only if they don't are the other
-    rows shuffled too, to find the first groups without any.
+    With ``few_groups``, one aggregation of all rows shuffles next to nothing. Otherwise the rare flagged
+    rows are ranked alone, and the others are shuffled only if places are left for groups without any.
     """
 
     def ranked(candidates: DataFrame) -> DataFrame:
         counts = candidates.groupBy(group).agg(F.count_if(is_flagged).alias("flagged"))
         return top_rows(counts, [F.desc("flagged"), F.asc_nulls_first(group)], k)
 
-    leaders = checkpointed(ranked(rows.where(is_flagged)))
-    return leaders if leaders.count() == k else ranked(rows)
+    if few_groups:
+        return ranked(rows)
+    leaders = ranked(rows.where(is_flagged)).toArrow()
+    return rows.sparkSession.createDataFrame(leaders) if len(leaders) == k else ranked(rows)
+
+
+def with_position(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 0 in the given order, without bringing them into one task.
+
+    Rows are sorted in ranges, which split any frequent leading key. Only one count per range is collected.
+    """
+    in_ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    numbered = stored(in_ranges.withColumn(name, F.monotonically_increasing_id()), "ordered")
+    part, within = F.shiftright(name, _ROW_BITS), F.col(name).bitwiseAND((1 << _ROW_BITS) - 1)
+    sizes = dict(numbered.groupBy(part).count().collect())
+    starts = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
+    return numbered.withColumn(name, constant(starts, "array<bigint>")[part.cast("int")] + within)
 
 
 def top_rows_per_group(

@@ -17,6 +17,7 @@ QUANTILE_ACCURACY = 2000
 
 # Spark sorts a task's rows once it meets more than 128 groups of sketches. This many still fit in 64 MB.
 _MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+_TASKS_PER_MERGE = 1000
 
 
 def conversion_rollup(sessions: DataFrame, segments: Sequence[Column | str]) -> DataFrame:
@@ -156,6 +157,11 @@ def _sketch_visitors(sessions: DataFrame, segments: Sequence[Column | str], **co
         F.hll_sketch_agg(F.when(condition, F.xxhash64(VISITOR)), SKETCH_BITS).alias(name)
         for name, condition in conditions.items()
     )
-    grouped = for_sketching(sessions.where(S.has_visitor())).groupBy(*segments)
+    # Sketches are merged in two levels, so that no task gets one from every task of the scan.
+    batch = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
+    known = sessions.where(S.has_visitor()).withColumn("_batch", batch)
+    partial = known.groupBy(*segments, "_batch").agg(F.count("*").alias("sessions"), *sketches)
+    merged = (F.hll_union_agg(name).alias(name) for name in conditions)
+    whole = partial.groupBy(partial.columns[: len(segments)]).agg(F.sum("sessions").alias("sessions"), *merged)
     with session_settings(sessions.sparkSession, _MANY_SKETCHES):
-        return checkpointed(grouped.agg(F.count("*").alias("sessions"), *sketches))
+        return checkpointed(whole)

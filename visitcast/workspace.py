@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 PARALLEL_TRIALS = 8
+MAX_SKETCHES = 20_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,19 +55,28 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``frame`` once into a table in the shared folder, where it outlives any executor.
+
+    Unlike a checkpoint, the table is compressed, and later steps read only the columns that they use.
+    """
+    spark, folder = frame.sparkSession, fresh_folder(frame.sparkSession, purpose)
+    frame.write.option("compression", "zstd").parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def for_sketching(rows: DataFrame) -> DataFrame:
-    """Let each task of a huge scan read many splits.
+    """Bound the tasks of a huge scan that feeds a sketch which Spark can merge in one step only.
 
-    Every task hands on a whole sketch, and one task merges all sketches of a group. Their number
-    should therefore follow the size of the cluster, not that of the data.
+    Every task hands on a whole sketch, and one task merges all sketches of a group. The bound leaves
+    several tasks for each core of a very large cluster, however few executors are running just now.
     """
-    spark = rows.sparkSession
-    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    return rows.coalesce(max(MAX_SKETCHES, shuffle_partitions(rows.sparkSession)))
 
 
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], columns: str) -> DataFrame:
