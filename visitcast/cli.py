@@ -6,13 +6,16 @@ import inspect
 import logging
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visitcast import plans
 from visitcast.functions.periods import Period
+from visitcast.ml.converged import Converged
+from visitcast.ml.descent import ConstantRate
 from visitcast.ml.store import ModelStore
 from visitcast.plans.calendars import Calendar
 from visitcast.plans.steps import StepFailed, log, step
@@ -24,26 +27,34 @@ Job = Callable[..., DataFrame]
 
 SHOWN_ROWS = 40
 
+_SOLVERS = (ConstantRate, Converged)
+
 
 def jobs() -> dict[str, Job]:
-    """Every public function in ``visitcast.plans`` that takes ``(spark, data_dir)`` and returns a DataFrame."""
+    """The jobs of all modules in ``visitcast.plans``."""
     found = {}
     for listed in pkgutil.iter_modules(plans.__path__):
-        module = importlib.import_module(f"{plans.__name__}.{listed.name}")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            signature = inspect.signature(function)
-            takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
-            is_own = function.__module__ == module.__name__ and not name.startswith("_")
-            if is_own and takes_tables and signature.return_annotation is DataFrame:
-                found[name] = function
+        found |= jobs_of(importlib.import_module(f"{plans.__name__}.{listed.name}"))
+    return found
+
+
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """Every public function of a module that takes ``(spark, data_dir)`` and returns a DataFrame."""
+    found = {}
+    for name, function in inspect.getmembers(module, inspect.isfunction):
+        signature = inspect.signature(function)
+        takes_tables = list(signature.parameters)[:2] == ["spark", "data_dir"]
+        is_own = function.__module__ == module.__name__ and not name.startswith("_")
+        if is_own and takes_tables and signature.return_annotation is DataFrame:
+            found[name] = function
     return found
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs. Their docstrings are its help texts."""
-    parser = argparse.ArgumentParser(prog="visitcast", description="Load, explore and model web-shop sessions.")
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for the offered jobs, by default ``jobs()``. Their docstrings are its help texts."""
+    parser = argparse.ArgumentParser(prog="visitcast", description="Run one job on the tables of a folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (offered or jobs()).items():
         command = commands.add_parser(name, help=_summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input")
@@ -53,9 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> int:
     """Run one job. The exit status is 1 if it fails, after a message that names the failed step."""
-    args = build_parser().parse_args(argv)
+    args = build_parser(offered).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"visitcast {args.job.__name__}").getOrCreate()
@@ -96,8 +107,17 @@ def _period(text: str) -> Period:
         raise argparse.ArgumentTypeError(f"{text!r} is no period such as 20170101:20170131") from None
 
 
+def _flag(name: str) -> str:
+    return "--" + name.replace("_", "-")
+
+
+def _solver_options(parameter: inspect.Parameter) -> dict[str, str]:
+    """Each field's option: ``solver`` has ``learn_rate``, and ``next_solver`` has ``next_learn_rate``."""
+    return {field.name: parameter.name.removesuffix("solver") + field.name for field in fields(parameter.default)}
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = "--" + parameter.name.replace("_", "-"), _type_of(parameter)
+    flag, kind = _flag(parameter.name), _type_of(parameter)
     required = parameter.default is inspect.Parameter.empty
     if kind is Dataset:
         command.add_argument(flag, required=required, metavar="NAME", help="the dataset to write to; created if new")
@@ -110,6 +130,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind is Calendar:
         for field in fields(Calendar):
             _add_period(command, f"--{field.name}", getattr(parameter.default, field.name))
+    elif kind in _SOLVERS:
+        for name, option in _solver_options(parameter).items():
+            value = getattr(parameter.default, name)
+            command.add_argument(_flag(option), type=type(value), default=value, help="default: %(default)s")
     elif kind is Period:
         _add_period(command, flag, None if required else parameter.default, required)
     elif kind is bool:
@@ -129,6 +153,8 @@ def _option_value(spark: SparkSession, args: argparse.Namespace, parameter: insp
     kind, given = _type_of(parameter), getattr(args, parameter.name, None)
     if kind is Calendar:
         return Calendar(**{field.name: getattr(args, field.name) for field in fields(Calendar)})
+    if kind in _SOLVERS:
+        return kind(**{name: getattr(args, option) for name, option in _solver_options(parameter).items()})
     if kind is StreamRun:
         return StreamRun(given or StreamRun.fresh(spark).folder, args.every)
     if given and kind is Dataset:
