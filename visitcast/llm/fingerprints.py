@@ -78,7 +78,8 @@ def _densified(minima: Column, bins: int) -> Column:
     """A value for every bin: its own minimum, or that of the first filled bin in its own order of probes.
 
     The order depends on the bin alone, so two texts borrow alike. After the direct probes it goes on through
-    all bins in a hashed order, which always ends and needs no loop.
+    all bins in a hashed order, which always ends and needs no loop. A borrowed value is hashed with the
+    borrower's number, or else the few bits of a short text would agree by chance in all bins at once.
     """
 
     def after_gap(value: Column, place: Column) -> Column:
@@ -88,7 +89,8 @@ def _densified(minima: Column, bins: int) -> Column:
     def value_of(by_bin: Column, number: Column) -> Column:
         probes = (F.hash(number, F.lit(attempt)).bitwiseAND(bins - 1) for attempt in range(_DIRECT_PROBES))
         turns = F.transform(minima, lambda value: F.struct(F.xxhash64(number, _bin(value, bins)), value.alias("value")))
-        return F.coalesce(F.get(by_bin, number), *(F.get(by_bin, probe) for probe in probes), F.array_min(turns)["value"])
+        borrowed = F.coalesce(*(F.get(by_bin, probe) for probe in probes), F.array_min(turns)["value"])
+        return F.coalesce(F.get(by_bin, number), F.xxhash64(number, borrowed))
 
     numbers = F.sequence(F.lit(0), F.lit(bins - 1))
     return let(
