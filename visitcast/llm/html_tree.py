@@ -43,11 +43,10 @@ class Element:
     between the pages of one template. ``size`` counts the characters that aren't white space.
     """
 
-    __slots__ = ("attributes", "end", "hash", "last", "link_size", "number", "parent", "parts", "size", "start", "tag")
-
     def __init__(self, number: int, tag: str, attributes: str, parent: "Element | None", start: int):
         self.number, self.tag, self.attributes, self.parent, self.start = number, tag, attributes, parent, start
         self.size = self.link_size = 0
+        self.has_headline = tag == "h1"
         self.parts = [tag]
 
 
@@ -119,6 +118,7 @@ class Page:
             parent.parts.append(str(element.hash))
             parent.size += element.size
             parent.link_size += element.link_size
+            parent.has_headline |= element.has_headline
         self._open[element.tag] -= 1
         self._current, element.parts = parent, None
         return element.tag

@@ -57,10 +57,10 @@ def main_text(page: Page, template: SiteTemplate) -> str:
         if _holds(element, body):
             return False
         if _is_furniture(element):
-            return not (article and _headline(page, element))
+            return not (article and element.has_headline)
         if element.tag == "h1":
             return element.hash in template.site_wide and not is_copy and not _holds(body, element)
-        if element.parent.tag == "header" and not _headline(page, element) and not _holds(element.parent, body):
+        if element.parent.tag == "header" and not element.has_headline and not _holds(element.parent, body):
             return True
         if _holds(body, element):
             is_minor = 2 * element.size < body.size and not (is_copy and element.tag in PROSE_TAGS)
@@ -107,10 +107,6 @@ def _is_furniture(element: Element) -> bool:
     return not FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
 
 
-def _headline(page: Page, element: Element) -> bool:
-    return any(inner.tag == "h1" for inner in page.elements[element.number : element.last + 1])
-
-
 def _marked_article(page: Page) -> Element | None:
     """The largest ``article`` outside the furniture, one with a headline before all others, or else ``main``."""
 
@@ -118,13 +114,12 @@ def _marked_article(page: Page) -> Element | None:
         return element.tag == "main" or ("main" in element.attributes and _attributes(element).get("role") == "main")
 
     def stops(element: Element) -> bool:
-        return element.tag == "article" or (_is_furniture(element) and not _headline(page, element))
+        return element.tag == "article" or (_is_furniture(element) and not element.has_headline)
 
     main = next(filter(is_main, page.elements), None)
     reached = _outermost(page, main or page.elements[0], stops)
-    rated = [(_headline(page, one), one.size, one) for one in reached if one.tag == "article"]
-    rated = [entry for entry in rated if entry[0] or not _is_furniture(entry[2])]
-    return max(rated, key=lambda entry: entry[:2])[2] if rated else main
+    articles = [one for one in reached if one.tag == "article" and (one.has_headline or not _is_furniture(one))]
+    return max(articles, key=lambda one: (one.has_headline, one.size), default=main)
 
 
 def _densest(page: Page, root: Element, template: SiteTemplate) -> Element:
@@ -136,7 +131,7 @@ def _densest(page: Page, root: Element, template: SiteTemplate) -> Element:
         size = element.size - element.link_size if weight else 0
         scores[container] -= weight * size
         # Some frameworks put the whole page into one form.
-        wraps_page = element.tag == "form" and _headline(page, element)
+        wraps_page = element.tag == "form" and element.has_headline
         if element.tag == "a" or (_is_furniture(element) and not wraps_page):
             weight = 0.0
         elif element.hash in template.recurring:
