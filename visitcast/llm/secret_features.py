@@ -41,18 +41,22 @@ _CLASS_CHANGE = r"[a-z](?=[^a-z])|[A-Z](?=[^A-Z])|[0-9](?=[^0-9])|[^a-zA-Z0-9](?
 
 
 def segments(text: Column) -> Column:
-    """Cut a text into structs ``(before, value, after)``, one per candidate and a last one with a null value.
+    """Cut a text into structs ``(gap, value, before, after)``, one per candidate and a last one with a null value.
 
-    ``before`` is all the text since the previous value, so the ``before`` and ``value`` of all segments spell
-    the text. ``after`` is the start of what follows.
+    ``gap`` is all the text since the previous value, so gaps and values together spell the text. ``before``
+    and ``after`` are the few characters next to the value.
     """
 
     def cut(matches: Column, gaps: Column) -> Column:
-        def segment(gap: Column, place: Column) -> Column:
+        def segment(unmatched: Column, place: Column) -> Column:
             match = F.get(matches, place)
+            gap = F.concat(unmatched, F.regexp_extract(F.coalesce(match, F.lit("")), _LEAD, 0))
+            # The name that a value is assigned to may be long enough to be the candidate before it.
+            ahead = F.concat_ws("", F.get(gaps, place - 1), F.get(matches, place - 1), gap)
             return F.struct(
-                F.concat_ws("", gap, F.regexp_extract(match, _LEAD, 0)).alias("before"),
+                gap.alias("gap"),
                 F.regexp_replace(match, _LEAD, "").alias("value"),
+                F.substring(ahead, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("before"),
                 F.substring(F.get(gaps, place + 1), 1, CONTEXT_CHARACTERS).alias("after"),
             )
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from visitcast.functions.columns import constant
 from visitcast.llm.frames import column, let
-from visitcast.llm.secret_features import CONTEXT_CHARACTERS, features, segments
+from visitcast.llm.secret_features import features, segments
 from visitcast.workspace import checkpointed
 
 THRESHOLD = 0.5
@@ -125,9 +125,9 @@ def _judged(forest: SecretForest, text_col: str, path_col: str | None) -> Column
 def _redacted(judged: Column, threshold: float) -> Column:
     def shown(segment: Column) -> Column:
         value = F.when(segment["score"] >= threshold, MARK).otherwise(F.coalesce(segment["value"], F.lit("")))
-        return F.concat(segment["before"], value)
+        return F.concat(segment["gap"], value)
 
-    return F.when(judged[0]["before"].isNotNull(), F.array_join(F.transform(judged, shown), ""))
+    return F.when(judged[0]["gap"].isNotNull(), F.array_join(F.transform(judged, shown), ""))
 
 
 def _located(judged: Column) -> Column:
@@ -138,12 +138,9 @@ def _located(judged: Column) -> Column:
             block, within = (place / _SUM_BLOCK).cast("int"), place % _SUM_BLOCK
             earlier = _sum(F.slice(block_widths, 1, block)) + _sum(F.slice(widths, place - within + 1, within))
             return F.struct(
-                (earlier + F.length(segment["before"])).alias("start"),
+                (earlier + F.length(segment["gap"])).alias("start"),
                 F.length(segment["value"]).alias("length"),
-                segment["score"].alias("score"),
-                segment["value"].alias("value"),
-                F.substring(segment["before"], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS).alias("before"),
-                segment["after"].alias("after"),
+                *(segment[name].alias(name) for name in ("score", "value", "before", "after")),
             )
 
         return F.transform(F.slice(judged, 1, F.size(judged) - 1), finding)
@@ -153,7 +150,7 @@ def _located(judged: Column) -> Column:
         sums = F.transform(firsts, lambda first: _sum(F.slice(widths, first, _SUM_BLOCK)))
         return let(sums, lambda block_widths: locate(widths, block_widths))
 
-    return let(F.transform(judged, lambda one: F.length(one["value"]) + F.length(one["before"])), by_blocks)
+    return let(F.transform(judged, lambda one: F.length(one["value"]) + F.length(one["gap"])), by_blocks)
 
 
 def _sum(numbers: Column, kind: str = "int") -> Column:
