@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.llm import jobs, packing
-from visitcast.llm.frames import stored
 from visitcast.llm.quality import drop_low_quality
 from visitcast.llm.secret_scan import redact_secrets
 from visitcast.llm.tables import read_corpus
 from visitcast.llm.text_dedup import drop_near_duplicates
+from visitcast.workspace import stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
