@@ -20,8 +20,8 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from visitcast.llm.batches import list_matrix, matrix_rows, sorted_groups
 from visitcast.llm.components import smallest_reachable, with_components
-from visitcast.llm.frames import broadcast_if_small, column, stored
-from visitcast.workspace import checkpointed, shuffle_partitions
+from visitcast.llm.frames import broadcast_if_small, column
+from visitcast.workspace import checkpointed, shuffle_partitions, stored
 
 _LIST = ["dimension", "pivot", "last_pivot"]
 _TILE = [*_LIST, "low_block", "high_block"]

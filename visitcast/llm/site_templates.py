@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.llm.batches import python_values, text_slices
-from visitcast.llm.frames import broadcast_if_small, column, stored, text_of
+from visitcast.llm.frames import broadcast_if_small, column, text_of
 from visitcast.llm.html_tree import PHRASES, Page
 from visitcast.llm.main_text import SiteTemplate, main_text
+from visitcast.workspace import stored
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
 # Every page reports this in place of a hash, so that one aggregation also counts the host's pages.

@@ -6,15 +6,15 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.llm.batches import byte_matrix, text_slices
 from visitcast.llm.components import with_components
-from visitcast.llm.frames import broadcast_if_small, column, stored, text_of
+from visitcast.llm.frames import broadcast_if_small, column, text_of
 from visitcast.llm.lsh_forest import Forest, precedence
 from visitcast.llm.shingles import SHINGLE_WORDS, shingle_sets
-from visitcast.workspace import checkpointed, unique_name
+from visitcast.workspace import checkpointed, unique_name, stored
 
 # A candidate is dismissed unread only if its sketches agree this many standard errors below the threshold.
 _SKETCH_MARGIN = 5
@@ -40,7 +40,7 @@ def near_duplicates(
     if not 0 < percent <= 100:
         raise ValueError(f"The similarity must be a percentage above 0, not {percent}.")
     texts = documents.select(column(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
-    described = stored(_described(texts, width, forest), "signatures")
+    described = stored(describe_texts(texts, width, forest), "signatures")
     linkable = described.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
 
     by_set = linkable.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
@@ -74,7 +74,9 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
     return untouched.union(repeated.groupBy(column(id_col).alias(key)).agg(first.alias("row")).select("row.*"))
 
 
-def _described(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
+def describe_texts(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
+    """For each ``(id, text)``, the size and digest of its shingle set, and its place in the forest."""
+
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = shingle_sets(batch["text"], width)
@@ -125,7 +127,7 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
     return joined.union(_confirmed(untried, needed, percent, width))
 
 
-def _end(name: str, votes: int):
+def _end(name: str, votes: int) -> Column:
     return F.struct(F.col(name).alias("id"), F.lit(votes).alias("votes"))
 
 
