@@ -64,7 +64,8 @@ def test_look_up_gives_the_same_answer_at_every_size(spark, monkeypatch, way):
             found = SideTable.of(table).look_up(rows.repartition(2), keys, ["weight"], "term")
             assert rows_of(found.selectExpr("term.weight <=> wanted")) == [(True,)] * 7
             plan = plan_of(found)
-        assert ("Join" in plan, "Broadcast" in plan) == (way != "inline", way == "broadcast")
+        is_literal = way == "inline" and len(keys) == 1
+        assert ("Join" in plan, "Broadcast" in plan) == (not is_literal, not is_literal and way != "shuffled")
 
 
 def test_look_up_tells_null_from_empty_in_every_key(spark):
@@ -73,9 +74,24 @@ def test_look_up_tells_null_from_empty_in_every_key(spark):
     assert rows_of(found.select("match.number")) == [(1,), (2,), (3,), (4,)]
 
 
-def test_a_side_table_of_few_but_long_rows_is_not_held(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_HELD_BYTES", 1000)
-    assert SideTable.of(spark.sql("SELECT repeat('x', 2000) AS text")).held is None
+def test_long_rows_are_measured_before_any_is_collected(spark, monkeypatch):
+    rows = spark.range(3).selectExpr("repeat('x', 1000) AS text", "array(repeat('y', 1000)) AS nested")
+    assert_rows(SideTable.of(rows).held, rows_of(rows))
+
+    collect, collected = type(rows).toArrow, []
+    monkeypatch.setattr(type(rows), "toArrow", lambda frame: collected.append(collect(frame)) or collected[-1])
+    monkeypatch.setattr(joins, "MAX_HELD_BYTES", 5000)
+    assert SideTable.of(rows).held is None
+    assert sum(table.nbytes for table in collected) < 200
+
+
+def test_a_large_table_is_split_once_and_its_small_parts_are_held(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_HELD_ROWS", 5)
+    table = SideTable.of(spark.range(20).selectExpr("IF(id < 2, 'few', 'many') AS kind", "-id AS value")).numbered("n")
+    few, many, absent = (table.where_equal("kind", kind) for kind in ("few", "many", "absent"))
+    assert_rows(few.held, [("few", -1, 0), ("few", 0, 1)])
+    assert (many.held, many.frame.count(), absent.frame.count()) == (None, 18, 0)
+    assert table.where_equal("kind", "few") is few
 
 
 @pytest.mark.parametrize(
@@ -100,7 +116,8 @@ def test_groups_without_flagged_rows_only_fill_up_a_ranking(spark):
     rows = spark.sql("VALUES ('c', true), ('c', true), ('b', true), ('a', false), (NULL, false) AS rows(name, hit)")
     expected = [("c", 2, 1), ("b", 1, 2), (None, 0, 3), ("a", 0, 4)]
     for k in (2, 3, 9):
-        assert rows_of(most_flagged(rows, "name", F.col("hit"), k)) == expected[:k]
+        for few_groups in (False, True):
+            assert rows_of(most_flagged(rows, "name", F.col("hit"), k, few_groups)) == expected[:k]
 
 
 def test_rows_above_equals_one_running_total(spark):

@@ -3,8 +3,7 @@
 Keys compare with null equal to null, since null is a value of its own in most of these tables.
 """
 
-import zlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import pyarrow as pa
@@ -12,9 +11,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import ArrayType, MapType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from visitcast.functions.columns import constant, quoted
+from visitcast.operators.ranking import with_position
 from visitcast.workspace import checkpointed, for_sketching, shuffle_partitions
 
 # Keys with at least this share of the rows are salted; there are at most 100 of them. Lighter keys
@@ -24,13 +24,12 @@ HOT_SHARE = 0.01
 # A side table is held in memory and broadcast only within both of these bounds.
 MAX_HELD_ROWS = 200_000
 MAX_HELD_BYTES = 32 << 20
-# Up to this many rows, a look-up is a constant in the plan and needs no join at all.
-MAX_INLINE_ROWS = 2_000
+# Up to this many rows, a look-up is a literal map. Spark searches one entry by entry, so more are joined.
+MAX_INLINE_ROWS = 256
 
 # Salts are hashed to partitions, so several per partition are needed to fill them evenly.
 _SALTS_PER_PARTITION = 4
 _SIDE_TABLE_SALTS = 16
-_KEYS_PER_MAP = 4
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
@@ -64,13 +63,22 @@ class SideTable:
         self.spark = spark
         self._content = content
         self.held = content if isinstance(content, pa.Table) else None
+        self._splits: dict[str, dict[str, SideTable]] = {}
 
     @classmethod
     def of(cls, frame: DataFrame) -> "SideTable":
-        """Compute ``frame`` and decide by its size where it lives."""
-        head = frame.limit(MAX_HELD_ROWS + 1).toArrow()
-        is_small = head.num_rows <= MAX_HELD_ROWS and head.nbytes <= MAX_HELD_BYTES
-        return cls(frame.sparkSession, head if is_small else checkpointed(frame))
+        """Compute ``frame`` and decide by its size where it lives. No more than the bounds is ever collected.
+
+        Executors measure each row, and hold back one that is longer than its share of the bytes. Such rows
+        are fetched by a second pass, if all of them together turn out to fit.
+        """
+        size, share = _row_bytes(frame), MAX_HELD_BYTES // MAX_HELD_ROWS
+        masked = (f"IF({size} <= {share}, {name}, NULL) AS {name}" for name in map(quoted, frame.columns))
+        head = frame.selectExpr(f"{size} AS _bytes", *masked).limit(MAX_HELD_ROWS + 1).toArrow()
+        sizes = head["_bytes"].to_numpy()
+        if len(sizes) > MAX_HELD_ROWS or sizes.sum() > MAX_HELD_BYTES:
+            return cls(frame.sparkSession, checkpointed(frame))
+        return cls(frame.sparkSession, frame.toArrow() if (sizes > share).any() else head.drop_columns("_bytes"))
 
     @cached_property
     def frame(self) -> DataFrame:
@@ -82,9 +90,10 @@ class SideTable:
         return SideTable(self.spark, checkpointed(frame)) if self.held is None else SideTable.of(frame)
 
     def numbered(self, column: str) -> "SideTable":
-        """The table with a number that is unique to each row. A held table is sorted, and numbered from 0."""
+        """The table sorted by all its columns, and numbered from 0 without gaps."""
         if self.held is None:
-            return self.successor(self.frame.withColumn(column, F.monotonically_increasing_id()))
+            order = [F.asc_nulls_last(quoted(name)) for name in self.frame.columns]
+            return SideTable(self.spark, with_position(self.frame, order, column))
         table = self.held.sort_by([(name, "ascending") for name in self.held.column_names])
         return SideTable(self.spark, table.append_column(column, pa.array(range(table.num_rows), pa.int64())))
 
@@ -97,11 +106,20 @@ class SideTable:
             table = table.append_column(name, pa.repeat(value, table.num_rows))
         return SideTable(self.spark, table)
 
-    def where_equal(self, column: str, value: str) -> "SideTable":
-        """The rows with one value in ``column``. They may be small where the whole table is not."""
+    def with_values(self, number: str, column: str, values: pa.Array) -> "SideTable":
+        """A ``numbered`` table with one more column, in which row ``n`` has ``values[n]``."""
         if self.held is None:
-            return SideTable.of(self.frame.where(F.col(column) == value))
-        return SideTable(self.spark, self.held.filter(pc.equal(self.held[column], value)))
+            added = self.spark.createDataFrame(pa.table({number: range(len(values)), column: values}))
+            return self.successor(self.frame.join(added, number))
+        return SideTable(self.spark, self.held.append_column(column, values.take(self.held[number])))
+
+    def where_equal(self, column: str, value: str) -> "SideTable":
+        """The rows with one of the few values of ``column``. They may be small where the whole table is not."""
+        if self.held is not None:
+            return SideTable(self.spark, self.held.filter(pc.equal(self.held[column], value)))
+        if column not in self._splits:
+            self._splits[column] = self._split(column)
+        return self._splits[column].get(value) or SideTable.of(self.frame.limit(0))
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Join ``rows`` to this table on columns of the same name."""
@@ -112,13 +130,26 @@ class SideTable:
 
         ``keys`` maps this table's key columns to columns of ``rows``; they are compared as text.
         """
-        if self.held is not None and self.held.num_rows <= MAX_INLINE_ROWS and _has_plain_keys(self.held, keys):
-            return rows.withColumn(name, _inline_look_up(self.held, keys, values))
+        if self.held is not None and self.held.num_rows <= MAX_INLINE_ROWS and _has_plain_key(self.held, keys):
+            return rows.withColumn(name, _literal_look_up(self.held, keys, values))
         on = {f"_key_{key}": key for key in keys}
         found = self.frame.withColumns({alias: F.expr(_as_text(key)) for alias, key in on.items()})
         keyed = rows.withColumns({alias: F.expr(_as_text(keys[key])) for alias, key in on.items()})
         return self._join(keyed, found.select(*on, F.struct(*values).alias(name)), list(on), "left").drop(*on)
 
+    def _split(self, column: str) -> dict[str, "SideTable"]:
+        """Part a large table by ``column``, holding the smallest parts for as long as they fit the bounds together."""
+        sizes = self.frame.groupBy(column).agg(F.count("*"), F.sum(F.expr(_row_bytes(self.frame)))).collect()
+        small, large, rows_left, bytes_left = [], {}, MAX_HELD_ROWS, MAX_HELD_BYTES
+        for value, rows, size in sorted(sizes, key=lambda part: part[1:]):
+            rows_left, bytes_left = rows_left - rows, bytes_left - size
+            if min(rows_left, bytes_left) >= 0:
+                small.append(value)
+            else:
+                large[value] = SideTable(self.spark, self.frame.where(F.col(column) == value))
+        held = SideTable(self.spark, self.frame.where(F.col(column).isin(small)).toArrow())
+        return large | {value: held.where_equal(column, value) for value in small}
+
     def _join(self, rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
         if self.held is None:
             return _salted_join(rows, side, keys, how, F.lit(True), _SIDE_TABLE_SALTS)
@@ -144,40 +175,33 @@ def _salted_join(
     return joined.drop("_salt")
 
 
-def _has_plain_keys(table: pa.Table, keys: Iterable[str]) -> bool:
-    """Whether Python and Spark write the key values as the same text."""
-    return all(pa.types.is_string(table[key].type) or pa.types.is_integer(table[key].type) for key in keys)
+def _row_bytes(frame: DataFrame) -> str:
+    """SQL for about how many bytes a row takes in memory."""
+    sizes = [f"{8 * len(frame.columns)}L"]
+    for column in frame.schema:
+        if isinstance(column.dataType, StringType | BinaryType):
+            sizes.append(f"coalesce(octet_length({quoted(column.name)}), 0)")
+        elif isinstance(column.dataType, ArrayType | MapType | StructType):
+            sizes.append(f"coalesce(octet_length(to_json({quoted(column.name)})), 0)")
+    return " + ".join(sizes)
+
+
+def _has_plain_key(table: pa.Table, keys: Mapping[str, str]) -> bool:
+    """Whether there is one key at most, and Python and Spark write its values as the same text."""
+    types = [table[key].type for key in keys]
+    return len(types) <= 1 and all(pa.types.is_string(kind) or pa.types.is_integer(kind) for kind in types)
 
 
 def _as_text(column: str) -> str:
     return f"CAST({quoted(column)} AS STRING)"
 
 
-def _inline_look_up(table: pa.Table, keys: Mapping[str, str], values: Sequence[str]) -> Column:
-    """The table as a constant: one map per key, nested.
-
-    Spark searches a map entry by entry, so the entries are dealt into many short maps by a hash of their
-    keys. A map can have no null key; null is stored as '', and hashed so that it lands in another map.
-    """
-    entry_type = from_arrow_schema(table.select(values).schema)
-    matches = table.select(values).to_pylist()
+def _literal_look_up(table: pa.Table, keys: Mapping[str, str], values: Sequence[str]) -> Column:
+    """The table as a literal map. A map can have no null key, so null is '' and every text gets a prefix."""
+    entry_type, matches = from_arrow_schema(table.select(values).schema), table.select(values).to_pylist()
     if not keys:
         return constant(matches[0] if matches else None, entry_type)
-
-    maps = [{} for _ in range(max(table.num_rows // _KEYS_PER_MAP, 2 ** len(keys)))]
-    for record, match in zip(table.select(list(keys)).to_pylist(), matches, strict=True):
-        texts = [None if value is None else str(value) for value in record.values()]
-        hashes = (2**place if text is None else zlib.crc32(text.encode()) for place, text in enumerate(texts))
-        entries = maps[sum(hashes) % len(maps)]
-        for text in texts[:-1]:
-            entries = entries.setdefault(text or "", {})
-        entries[texts[-1] or ""] = match
-
-    for _ in keys:
-        entry_type = MapType(StringType(), entry_type)
-    row_texts = [_as_text(column) for column in keys.values()]
-    row_hash = " + ".join(f"coalesce(crc32({text}), {2**place})" for place, text in enumerate(row_texts))
-    found = F.get(constant(maps, ArrayType(entry_type)), F.expr(f"int(({row_hash}) % {len(maps)})"))
-    for text in row_texts:
-        found = F.try_element_at(found, F.expr(f"coalesce({text}, '')"))
-    return found
+    ((key, column),) = keys.items()
+    texts = ("" if value is None else f"={value}" for value in table[key].to_pylist())
+    literal = constant(dict(zip(texts, matches, strict=True)), MapType(StringType(), entry_type))
+    return F.try_element_at(literal, F.expr(f"coalesce('=' || {_as_text(column)}, '')"))
