@@ -125,12 +125,18 @@ def test_a_family_too_large_for_the_plan_trains_alike(spark, odd_dir, monkeypatc
     assert_matches_sql(models, odd_dir, purchase_tuning_sql.PURCHASE_MODELS_BY_CHANNEL)
 
 
-def test_a_vocabulary_too_large_to_hold_still_converges(odd_rows, monkeypatch):
+def test_an_unpenalised_fit_is_the_same_however_large_the_vocabulary(odd_rows, monkeypatch):
+    small = Converged().fit(TrainingSet.from_rows(odd_rows))
     monkeypatch.setattr(joins, "MAX_HELD_ROWS", 5)
-    training = TrainingSet.from_rows(odd_rows)
-    assert training.encoding.terms.held is None
-    reached = objective(Converged(0.1, 0.1).fit(training), training, 0.1, 0.1)
-    assert reached == pytest.approx(least_objective(odd_rows, 0.1, 0.1), rel=1e-3)
+    large = Converged().fit(TrainingSet.from_rows(odd_rows))
+    assert small.encoding.terms.held is not None and large.encoding.terms.held is None
+    both = large.predict(small.predict(odd_rows).withColumnRenamed("predicted_label_prob", "expected"))
+    assert both.selectExpr("max(abs(predicted_label_prob - expected))").first()[0] < 1e-9
+
+
+def test_a_fit_that_is_cut_short_says_so(odd_rows, caplog):
+    Converged(max_iterations=1).fit(TrainingSet.from_rows(odd_rows))
+    assert "before it converged" in caplog.text
 
 
 def test_a_stored_model_loads_unchanged_in_a_later_run(spark, model, tmp_path):

@@ -1,6 +1,6 @@
 """Training to convergence, with MLlib's quasi-Newton solver."""
 
-import math
+import logging
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -10,41 +10,37 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from visitcast.functions.scores import clipped
 from visitcast.ml.cells import NEGATIVES, POSITIVES
-from visitcast.ml.descent import Descent, proximal_step
-from visitcast.ml.encoding import INTERCEPT, TERM_ID
+from visitcast.ml.encoding import INTERCEPT, INTERCEPT_NAME, TERM_ID
 from visitcast.ml.model import MODEL_ROWS, LogisticModel
-from visitcast.ml.training import TrainingSet, objective
-from visitcast.operators.joins import SideTable
+from visitcast.ml.training import TrainingSet
 
-# Where a level has one label only its loss is nearly flat, and a bare Newton step would fly off.
-_LEAST_CURVATURE = 1e-9
-_LONGEST_MOVE = 1.0
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Converged:
-    """Options for training until the objective stops falling, or for ``max_iterations`` at most."""
+    """Options for training until the training objective stops falling by more than ``tolerance``.
+
+    ``max_iterations`` only guards against a fit that never ends, and reaching it is logged as a warning.
+    """
 
     l1_reg: float = 0.0
     l2_reg: float = 0.0
-    max_iterations: int = 300
+    max_iterations: int = 10_000
     tolerance: float = 1e-4
 
     def fit(self, training: TrainingSet) -> LogisticModel:
-        """Fit a single model. Input that is empty or has one label only has no optimum, and is refused."""
-        training = training.with_both_labels()
-        # MLlib broadcasts all weights at each iteration, so it gets only vocabularies of a checked size.
-        if training.encoding.terms.held is None:
-            return self._fit_by_feature(training)
-        return self._fit_by_mllib(training)
+        """Fit a single model. Input that is empty or has one label only has no optimum, and is refused.
 
-    def _fit_by_mllib(self, training: TrainingSet) -> LogisticModel:
-        encoding, terms = training.encoding, training.encoding.terms.held
+        The same solver serves every size. It holds only the weights, which take 8 MB per million terms.
+        """
+        training = training.with_both_labels()
+        encoding, terms = training.encoding, training.encoding.terms
+        size = terms.frame.count() if terms.held is None else terms.held.num_rows
         # Terms are numbered in the order of their features' names, and a sparse vector wants rising numbers.
         features = sorted((f for f in encoding.features if f.kind != INTERCEPT), key=lambda f: f.name)
-        vector = _sparse_vector(terms.num_rows, [f.term(TERM_ID) for f in features], [f.value for f in features])
+        vector = _sparse_vector(size, [f.term(TERM_ID) for f in features], [f.value for f in features])
         instances = (
             encoding.with_terms(training.cells, [TERM_ID])
             .select(vector.alias("features"), POSITIVES, NEGATIVES)
@@ -68,30 +64,14 @@ class Converged:
             fitted = estimator.fit(instances.persist())
         finally:
             instances.unpersist()
+        if fitted.summary.totalIterations >= self.max_iterations:
+            log.warning("Training stopped after %d iterations, before it converged.", self.max_iterations)
 
         weights = fitted.coefficients.toArray().tolist()
-        weights[terms["kind"].to_pylist().index(INTERCEPT)] = fitted.intercept
-        weighted = SideTable(instances.sparkSession, terms.append_column("weight", pa.array(weights)))
+        weights[terms.where_equal("feature", INTERCEPT_NAME).held[TERM_ID][0].as_py()] = fitted.intercept
+        weighted = terms.with_values(TERM_ID, "weight", pa.array(weights))
         return LogisticModel(encoding, training.label).with_weights(weighted.with_constants({MODEL_ROWS: rows}))
 
-    def _fit_by_feature(self, training: TrainingSet) -> LogisticModel:
-        """Keep the weights in a distributed table. This takes longer, but allows any number of terms.
-
-        A row sets only one term of a feature, so all terms of one feature can take their own Newton step
-        in the same pass. An iteration does that for each feature in turn.
-        """
-        size = 1.0 / (F.col("curvature") + self.l2_reg + _LEAST_CURVATURE)
-        move = clipped(proximal_step(size, self.l1_reg, self.l2_reg) - F.col("weight"), -_LONGEST_MOVE, _LONGEST_MOVE)
-        descent, previous = Descent(training), math.inf
-        for _ in range(self.max_iterations):
-            for feature in training.encoding.features:
-                descent.step(F.col("weight") + F.when(F.col("feature") == feature.name, move).otherwise(0.0))
-            current = objective(descent.model, training, self.l1_reg, self.l2_reg)
-            if abs(previous - current) <= self.tolerance * current:
-                break
-            previous = current
-        return descent.model
-
 
 def _sparse_vector(size: int, indices: list[Column], values: list[Column]) -> Column:
     """An MLlib vector from ascending indices. Reading its JSON form is the one way to build it without a UDF."""

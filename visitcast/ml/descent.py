@@ -17,7 +17,6 @@ from visitcast.ml.cells import POSITIVES, cell_rows
 from visitcast.ml.encoding import INTERCEPT, TERM_ID
 from visitcast.ml.model import MODEL_ROWS, TERM_COLUMNS, LogisticModel
 from visitcast.ml.training import TrainingSet
-from visitcast.workspace import checkpointed
 
 # Up to this many weights travel in the plan, as one array. More are joined to the cells.
 MAX_ARRAY_WEIGHTS = 20_000
@@ -31,19 +30,18 @@ class Descent:
         untrained = encoding.terms.with_constants({"weight": 0.0, MODEL_ROWS: 0})
         self.model = LogisticModel(encoding, training.label).with_weights(untrained)
 
-        # Cells are encoded once, as a term and a value per feature, so that the steps handle only numbers.
+        # Each cell is encoded as a term and a value per feature, so that the steps handle only numbers.
         self._features = dict(enumerate(encoding.features))
-        encoded = encoding.with_terms(training.cells, [TERM_ID, "train_rows"]).select(
+        self._cells = encoding.with_terms(training.cells, [TERM_ID, "train_rows"]).select(
             POSITIVES,
             cell_rows().alias("n"),
             encoding.features[0].term("train_rows").alias(MODEL_ROWS),
             *(feature.term(TERM_ID).alias(f"term_{i}") for i, feature in self._features.items()),
             *(feature.value.alias(f"value_{i}") for i, feature in self._features.items()),
         )
-        self._cells = checkpointed(encoded)
 
     def step(self, next_weight: Column) -> LogisticModel:
-        """Set each weight to ``next_weight``, a column over its term and the loss's ``gradient`` and ``curvature``."""
+        """Set each weight to ``next_weight``, a column over its term and the loss's ``gradient``."""
         margin = " + ".join(f"weight_{i} * value_{i}" for i in self._features)
         shares = ", ".join(f"term_{i}, value_{i}" for i in self._features)
         sums = (
@@ -53,7 +51,6 @@ class Descent:
             .groupBy(TERM_ID)
             .agg(
                 F.expr(f"sum((n * p - {POSITIVES}) * value) AS gradient"),
-                F.expr("sum(n * p * (1 - p) * value * value) AS curvature"),
                 F.expr(f"max({MODEL_ROWS}) AS {MODEL_ROWS}"),
             )
         )

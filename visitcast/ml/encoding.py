@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StringType, StructField
 
 from visitcast.functions.columns import quoted
-from visitcast.ml.cells import COUNTS, NEGATIVES, POSITIVES, cell_rows
+from visitcast.ml.cells import COUNTS, NEGATIVES, POSITIVES, cell_rows, with_empty_cell
 from visitcast.operators.joins import SideTable
 
 INTERCEPT, NUMERIC, CATEGORY = "intercept", "numeric", "category"
@@ -110,13 +110,14 @@ class Encoding:
             F.expr(f"{present} AS train_rows"),
             F.sum(POSITIVES).alias("train_positives"),
         )
+        terms = terms.where((F.col("kind") != CATEGORY) | (F.col("train_rows") > 0))
         return cls(SideTable.of(terms).numbered(TERM_ID), features, tuple(by))
 
     @classmethod
     def learn_from_rows(cls, rows: DataFrame) -> "Encoding":
-        """Learn from unlabelled rows, all of whose columns are features."""
+        """Learn from unlabelled rows, all of whose columns are features. Numbers get a term even without rows."""
         cells = rows.groupBy(*map(quoted, rows.columns)).agg(F.lit(0).alias(POSITIVES), F.count("*").alias(NEGATIVES))
-        return cls.learn(cells)
+        return cls.learn(with_empty_cell(cells))
 
     @classmethod
     def from_terms(cls, terms: DataFrame, by: Sequence[str] = ()) -> "Encoding":

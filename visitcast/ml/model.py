@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.scores import sigmoid
@@ -13,6 +13,7 @@ from visitcast.ml.encoding import INTERCEPT, SCALE, TERM_KEY, Encoding
 from visitcast.operators.joins import SideTable
 
 MARGIN = "_margin"
+CONTRIBUTIONS = "_contributions"
 # On every term, the number of rows that its model was trained on; null for a model made elsewhere.
 MODEL_ROWS = "model_rows"
 TERM_COLUMNS = (*TERM_KEY, "weight", *SCALE)
@@ -85,11 +86,16 @@ class LogisticModel:
 
     def with_margin(self, rows: DataFrame) -> DataFrame:
         """Add each row's log-odds as ``MARGIN``. A level that the model doesn't know adds 0."""
-        features = self.encoding.features
-        margin = reduce(operator.add, (F.zeroifnull(feature.term("weight")) * feature.value for feature in features))
+        features, margin = self.encoding.features, reduce(operator.add, self._contributions())
         weighted = self.encoding.with_terms(rows, ["weight"])
         return weighted.withColumn(MARGIN, margin).drop(*(feature.term_column for feature in features))
 
+    def with_contributions(self, rows: DataFrame) -> DataFrame:
+        """Add ``CONTRIBUTIONS``: what each feature adds to the row's margin, in the order of the features."""
+        features = self.encoding.features
+        weighted = self.encoding.with_terms(rows, ["weight"]).withColumn(CONTRIBUTIONS, F.array(*self._contributions()))
+        return weighted.drop(*(feature.term_column for feature in features))
+
     def predict(self, rows: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """Add ``predicted_<label>``, 1 above the threshold, and ``predicted_<label>_prob``.
 
@@ -98,3 +104,6 @@ class LogisticModel:
         predicted, probability = f"predicted_{self.label}", sigmoid(MARGIN)
         outputs = {predicted: (probability > threshold).cast("bigint"), f"{predicted}_prob": probability}
         return self.with_margin(rows).withColumns(outputs).drop(MARGIN)
+
+    def _contributions(self) -> list[Column]:
+        return [F.zeroifnull(feature.term("weight")) * feature.value for feature in self.encoding.features]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from visitcast.functions.columns import total
 from visitcast.functions.scores import softplus
 from visitcast.ml.cells import NEGATIVES, POSITIVES, cell_rows, count_cells
-from visitcast.ml.encoding import INTERCEPT, Encoding
+from visitcast.ml.encoding import INTERCEPT, INTERCEPT_NAME, Encoding
 from visitcast.ml.model import MARGIN, LogisticModel
 from visitcast.workspace import checkpointed
 
@@ -45,7 +45,7 @@ class TrainingSet:
         """The number of training rows, and of those labelled 1, of a set that isn't split into groups."""
         if self.encoding.by:
             raise ValueError("A grouped training set has label counts per group: see its encoding's terms.")
-        intercepts = self.encoding.terms.where_equal("kind", INTERCEPT).held.to_pylist()
+        intercepts = self.encoding.terms.where_equal("feature", INTERCEPT_NAME).held.to_pylist()
         return (intercepts[0]["train_rows"], intercepts[0]["train_positives"]) if intercepts else (0, 0)
 
     def with_both_labels(self) -> "TrainingSet":
