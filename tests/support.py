@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -66,13 +67,25 @@ def write_table(folder, table, rows, part=0):
     pq.write_table(arrow_table(table, rows), path / f"part-{part}.parquet")
 
 
+def write_day_tables(data_dir, folder, damaged=()):
+    """Write a data folder's shards as one folder each, and return their prefix."""
+    shards = run_sql(data_dir, "FROM session_shards")
+    for suffix in {*shards["table_suffix"].to_pylist(), *damaged}:
+        file = Path(folder) / f"sessions_{suffix}" / "part.parquet"
+        file.parent.mkdir(parents=True)
+        if suffix in damaged:
+            # Made up for the test: a file that no Parquet reader can open.
+            file.write_text("corrupt")
+        else:
+            pq.write_table(shards.filter(pc.field("table_suffix") == suffix).drop_columns("table_suffix"), file)
+    return f"{folder}/sessions_"
+
+
 def run_sql(data_dir, statement):
     """The result of DuckDB SQL over the tables of a data folder."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(data_dir) / f"{table}.parquet"
-        if path.exists():
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection.sql(statement).to_arrow_table()
 
 

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import arrow_table, assert_rows, frame, rows_of, session, settings
+from tests.support import arrow_table, assert_rows, frame, rows_of, session, settings, stop_before_publishing
 from visitcast.functions.periods import Period
+from visitcast.plans import catalog, names
+from visitcast.sources import datasets
 from visitcast.sources.datasets import AlreadyExistsError, Dataset, temporary_dataset
 from visitcast.sources.shards import read_shard_tables, read_shards, write_shards
 
@@ -65,7 +67,38 @@ def test_a_later_run_finds_the_tables_without_a_lasting_catalog(spark, dataset,
     shutil.copytree(tmp_path / f"{dataset.name}.db", tmp_path / f"{unknown}.db")
     with pytest.raises(AlreadyExistsError):
         Dataset.create(spark, unknown, warehouse=str(tmp_path))
-    assert Dataset.create(spark, unknown, warehouse=str(tmp_path), exist_ok=True).table("numbers").count() == 5
+    reopened = Dataset.create(spark, unknown, "Another description", str(tmp_path), exist_ok=True)
+    assert (reopened.description(), reopened.table("numbers").count()) == ("For one test", 5)
+
+
+def test_a_later_run_describes_and_ranks_a_table_by_its_qualified_name(spark, dataset, tmp_path):
+    born = spark.sql("VALUES ('Al', 'M', 9L), ('Bo', 'M', 5L), ('Cy', 'F', 7L) AS born(name, gender, count)")
+    dataset.write("born", born)
+    table = f"{dataset.name}_copy.born"
+    shutil.copytree(tmp_path / f"{dataset.name}.db", tmp_path / f"{dataset.name}_copy.db")
+    described = catalog.describe_table(spark, str(tmp_path), table).select("column_path", "row_count")
+    assert rows_of(described) == [("name", 3), ("gender", 3), ("count", 3)]
+    assert rows_of(names.names_least_common(spark, str(tmp_path), table=table)) == [("Bo", 5), ("Al", 9)]
+    with pytest.raises(LookupError, match="no dataset"):
+        names.names_most_common(spark, str(tmp_path), table="never_made.born")
+
+
+def test_the_create_job_takes_a_name_and_a_description(spark, odd_dir, tmp_path):
+    for description in ("First", "Second"):
+        state = catalog.create_names_dataset(spark, odd_dir, "chosen", description, str(tmp_path), exist_ok=True)
+        assert rows_of(state) == [(True, "First", 1, 500)]
+
+
+def test_a_stopped_append_changes_nothing_and_many_appends_are_compacted(spark, dataset, monkeypatch):
+    monkeypatch.setattr(datasets, "MAX_FOLDERS", 3)
+    dataset.write("numbers", spark.range(3))
+    with stop_before_publishing():
+        dataset.write("numbers", spark.range(99), "append")
+    spark.catalog.refreshTable(f"{dataset.name}.numbers")
+    assert dataset.table("numbers").count() == 3
+    for folders, rows in [(2, 4), (1, 5), (2, 6)]:
+        table = dataset.write("numbers", spark.range(1), "append")
+        assert (len({file.rpartition("/")[0] for file in table.inputFiles()}), table.count()) == (folders, rows)
 
 
 def test_a_dataset_can_be_named_with_its_catalog(spark, dataset):

@@ -9,7 +9,7 @@ import pytest
 from pyspark import cloudpickle
 
 from tests import brute_force
-from tests.support import assert_rows, frame, rows_of, settings, zipped
+from tests.support import assert_rows, frame, rows_of, settings, stop_before_publishing, write_table, zipped
 from visitcast.functions.delimited import LineFormat
 from visitcast.plans import names
 from visitcast.plans.files import load_text_files, load_zip_files
@@ -18,7 +18,7 @@ from visitcast.plans.streams import stream_archive_load
 from visitcast.sources.archives import unpack_archives
 from visitcast.sources.datasets import AlreadyExistsError
 from visitcast.sources.tables import read_table
-from visitcast.sources.text import read_lines
+from visitcast.sources.text import load_whole_files, read_lines
 from visitcast.sources.unzip import Unzip
 
 NAME_SCHEMA = "name:string,gender:string,count:integer"
@@ -141,3 +141,47 @@ def test_the_names_job_reports_faults_and_cleans_up_after_a_failure(spark, odd_d
     with pytest.raises(StepFailed, match="unpack and validate"):
         names.rank_archived_names(archives, faults)
     assert spark.catalog.listDatabases() == datasets
+
+
+def test_an_empty_download_is_reported_and_an_append_keeps_the_report(spark, dataset, tmp_path):
+    deliveries = {"first +%": {"em pty.zip": b"", "göod.zip": zipped([("a.txt", "Al,M,5")])}}
+    deliveries["second"] = {"later.zip": zipped([("a.txt", "Bo,M,6")])}
+    for folder, files in deliveries.items():
+        (tmp_path / folder).mkdir()
+        for name, content in files.items():
+            (tmp_path / folder / name).write_bytes(content)
+        report = load_zip_files(spark, str(tmp_path / folder), dataset, "born", NAME_SCHEMA, "a.txt", mode="append")
+        assert_rows(report.select("archive_id", "status"), [(f"file:{tmp_path}/first +%/em pty.zip", "unreadable")])
+    assert_rows(dataset.table("born").select("name"), [("Al",), ("Bo",)])
+
+
+def test_an_append_keeps_earlier_refusals_once_and_takes_a_mended_file(spark, dataset):
+    def append(*lines):
+        return load_whole_files(frame(spark, "name_lines", lines), names.NAME_FORMAT, dataset, "born", "append")
+
+    append(("a.txt", 1, "broken"), ("b.txt", 1, "Bo,M,6"))
+    second = ("a.txt", 1, "Al,M,5"), ("c.txt", 1, "broken")
+    with stop_before_publishing(number=2):
+        append(*second)
+    rows, report = append(*second)
+    assert_rows(rows.select("name"), [("Al",), ("Bo",)])
+    assert_rows(report.select("file_path"), [("a.txt",), ("c.txt",)])
+
+
+def test_year_tables_worked_out_by_hand(spark, dataset, tmp_path):
+    files = {
+        "a/yob2010.txt": ["Eve,F,9", "Ann,F,9", "Zoe,F,", "Al,M,5", "Bo,M,"],
+        "b/yob2010.txt": ["Ann,F,2", "Flo,f,99"],
+        "c/yob2010.txt": ["Ida,F,50", "name,gender,count"],
+        "a/yob2011.txt": ["Ida;F;50"],
+        "a/yob2012.txt": [""],
+        "a/yob2013.txt.bak": ["Ida,F,50"],
+    }
+    write_table(tmp_path, "name_lines", [(path, *line) for path, lines in files.items() for line in enumerate(lines)])
+    known = "For one test", "name:string,gender:string,count:bigint"
+    assert sorted(rows_of(names.names_catalog_job(spark, str(tmp_path), dataset.name))) == [
+        ("names2010", *known, 7, 1, "Ann", 9, "Bo", None),
+        ("names2011", *known, 0, 1, None, None, None, None),
+        ("names2012", *known, 0, 0, None, None, None, None),
+    ]
+    assert_rows(dataset.table("refused_files").select("line_text"), [("name,gender,count",), ("Ida;F;50",)])

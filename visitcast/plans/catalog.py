@@ -6,19 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visitcast.operators.profiling import describe
-from visitcast.sources.datasets import AlreadyExistsError, Dataset, temporary_dataset
+from visitcast.sources.datasets import AlreadyExistsError, Dataset, read_named, temporary_dataset
 from visitcast.sources.tables import read_table, table_path
-from visitcast.workspace import small_frame
+from visitcast.workspace import small_frame, unique_name
 
 _STATE_COLUMNS = "dataset_exists BOOLEAN, description STRING, table_count BIGINT, row_count BIGINT"
 
 
 def describe_table(spark: SparkSession, data_dir: str, tables: str = "word_counts,web_sessions") -> DataFrame:
-    """The leaf columns and row counts of tables, by the schema that is stored with them."""
-    descriptions = (
-        describe(spark.read.parquet(table_path(data_dir, table))).select(F.lit(table).alias("table_name"), "*")
-        for table in tables.split(",")
-    )
+    """The leaf columns and row counts of tables, by the schema that is stored with them.
+
+    A name with a dot is ``dataset.table``, in the catalog or else in ``data_dir``.
+    """
+
+    def read(table: str) -> DataFrame:
+        return read_named(spark, table, data_dir) if "." in table else spark.read.parquet(table_path(data_dir, table))
+
+    descriptions = (describe(read(table)).select(F.lit(table).alias("table_name"), "*") for table in tables.split(","))
     return reduce(DataFrame.union, descriptions)
 
 
@@ -29,10 +33,21 @@ def publish_word_counts(spark: SparkSession, data_dir: str, dataset: Dataset | N
     return dataset.table("word_counts")
 
 
-def create_names_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a described dataset that holds the name counts, and report what the catalog says of it."""
-    dataset = Dataset.create_fresh(spark, "names", "Name counts")
-    dataset.write("name_counts", read_table(spark, data_dir, "name_counts"))
+def create_names_dataset(
+    spark: SparkSession,
+    data_dir: str,
+    name: str | None = None,
+    description: str = "Name counts",
+    warehouse: str | None = None,
+    exist_ok: bool = False,
+) -> DataFrame:
+    """Create a described dataset that holds the name counts, and report what the catalog says of it.
+
+    With ``exist_ok``, a dataset of that name keeps its description and the tables that it has.
+    """
+    dataset = Dataset.create(spark, name or unique_name("names"), description, warehouse, exist_ok)
+    if "name_counts" not in dataset.table_names():
+        dataset.write("name_counts", read_table(spark, data_dir, "name_counts"))
     return small_frame(spark, [_state(dataset)], _STATE_COLUMNS)
 
 

@@ -39,5 +39,6 @@ def load_zip_files(
     """Load the members that match a regular expression from a folder of zip files, each wholly or not at all."""
     dataset.check_writable(table, mode)
     unpacked = unpack_archives(read_archives(spark, data_dir), members, LineFormat.declare(schema, delimiter))
+    report = dataset.report(f"{table}_refused", unpacked.faults, mode)
     dataset.write(table, unpacked.rows, mode)
-    return dataset.write(f"{table}_refused", unpacked.faults, "replace")
+    return report

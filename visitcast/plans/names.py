@@ -1,5 +1,8 @@
 """Loading and ranking statistics of given names."""
 
+import re
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,18 +11,22 @@ from visitcast.functions.delimited import LineFormat
 from visitcast.operators.names import least_common, most_common, yearly_leaders
 from visitcast.plans.steps import log, step
 from visitcast.sources.archives import MEMBER_KEY, Unpacked, unpack_archives
-from visitcast.sources.datasets import Dataset
+from visitcast.sources.datasets import Dataset, read_named
 from visitcast.sources.tables import read_table
-from visitcast.sources.text import load_good_lines, load_whole_files
-from visitcast.workspace import checkpointed, fresh_folder
+from visitcast.sources.text import accept_whole_files, load_good_lines, load_whole_files
+from visitcast.workspace import checkpointed, fresh_folder, small_frame, unique_name
 
 # A year file is named after its birth year, and has one line per name and gender.
-NAME_FORMAT = LineFormat.declare("name:string,gender:string,count:integer")
+NAME_SCHEMA = "name:string,gender:string,count:integer"
+NAME_FORMAT = LineFormat.declare(NAME_SCHEMA)
 YEAR_FILE = r"yob({year})\.txt"
 ANY_YEAR = "[0-9]{4}"
 
 RANKED_YEAR = 2010
 RANKED_NAMES = 5
+REFUSED_FILES = "refused_files"
+
+_YEAR_PATH = YEAR_FILE.format(year=ANY_YEAR) + r"\z"
 
 
 def unpack_year_files(archives: DataFrame, year: int | str = ANY_YEAR) -> Unpacked:
@@ -89,14 +96,88 @@ def names_load_quarantine(
     return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def names_most_common(spark: SparkSession, data_dir: str, year: int = RANKED_YEAR, gender: str = "F") -> DataFrame:
-    """The five rows of a year and gender with the most births."""
-    return most_common(_names_of_year(spark, data_dir, year), gender, RANKED_NAMES).drop("place")
+def load_year_tables(lines: DataFrame, line_format: LineFormat, dataset: Dataset) -> None:
+    """Append each year file to the table ``names<year>``, wholly or not at all, and report those refused.
+
+    All years are written in one pass. A year gets its table even if every file of it is refused.
+    """
+    table = F.concat(F.lit("names"), F.regexp_extract("file_path", _YEAR_PATH, 1)).alias("table_name")
+    year_lines = lines.where(F.col("file_path").rlike(_YEAR_PATH))
+    tables = {name: line_format.names for (name,) in year_lines.select(table).distinct().collect()}
+    rows, refused = accept_whole_files(year_lines, line_format)
+    dataset.report(REFUSED_FILES, refused.select(table, "*"), "append")
+    dataset.write_split(rows, table, tables, "append")
+
+
+def take_stock_of_years(dataset: Dataset) -> DataFrame:
+    """For each year table: its schema, rows and refused files, and its most common F and least common M row."""
+    names = [name for name in dataset.table_names() if re.fullmatch(f"names{ANY_YEAR}", name)]
+    tables = {name: dataset.table(name) for name in names}
+    schemas = [(name, ",".join(map(":".join, table.dtypes))) for name, table in tables.items()]
+    parts = [
+        small_frame(dataset.spark, schemas, "table_name STRING, table_schema STRING"),
+        small_frame(dataset.spark, [], "name STRING, gender STRING, count BIGINT"),
+        dataset.table(REFUSED_FILES).select("table_name", F.lit(False).alias("loaded")),
+        *(table.withColumns({"table_name": F.lit(name), "loaded": F.lit(True)}) for name, table in tables.items()),
+    ]
+    stock = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("table_name")
+    return stock.agg(
+        F.max("table_schema").alias("table_schema"),
+        F.count_if("loaded").alias("row_count"),
+        F.count_if(~F.col("loaded")).alias("refused_files"),
+        F.expr("min(struct(count IS NULL, -count, name, count)) FILTER (WHERE gender = 'F') AS most"),
+        F.expr("min(struct(count, name)) FILTER (WHERE gender = 'M') AS least"),
+    ).select(
+        "table_name",
+        F.lit(dataset.description()).alias("description"),
+        "table_schema",
+        "row_count",
+        "refused_files",
+        *(F.col(end)[field].alias(f"{end}_common_{field}") for end in ("most", "least") for field in ("name", "count")),
+    )
+
+
+def names_catalog_job(
+    spark: SparkSession,
+    data_dir: str,
+    dataset: str | None = None,
+    description: str = "Name registers",
+    schema: str = NAME_SCHEMA,
+    warehouse: str | None = None,
+    loads: int = 2,
+) -> DataFrame:
+    """Append the year files to a lasting dataset with a table per year, and take stock of its tables.
+
+    The files are dealt into ``loads`` appends. Each finds the dataset by its name, as a later run does, and
+    the description counts only for the one that creates it.
+    """
+    name, lines = dataset or unique_name("name_registers"), read_table(spark, data_dir, "name_lines")
+    for number in range(loads):
+        with step(f"load {number + 1} of {loads}"):
+            offered = f"Load {number + 1}" if number else description
+            home = Dataset.create(spark, name, offered, warehouse, exist_ok=True)
+            load_year_tables(lines.where(F.crc32("file_path") % loads == number), LineFormat.declare(schema), home)
+    return take_stock_of_years(Dataset.open(spark, name, warehouse))
+
 
+def names_most_common(
+    spark: SparkSession, data_dir: str, year: int = RANKED_YEAR, gender: str = "F", table: str | None = None
+) -> DataFrame:
+    """The five rows of a year and gender with the most births.
+
+    With ``table``, a loaded ``dataset.table`` is ranked instead, found in the catalog or else in ``data_dir``.
+    """
+    return most_common(_names_to_rank(spark, data_dir, year, table), gender, RANKED_NAMES).drop("place")
 
-def names_least_common(spark: SparkSession, data_dir: str, year: int = RANKED_YEAR, gender: str = "M") -> DataFrame:
-    """The five rows of a year and gender with the fewest births."""
-    return least_common(_names_of_year(spark, data_dir, year), gender, RANKED_NAMES).drop("place")
+
+def names_least_common(
+    spark: SparkSession, data_dir: str, year: int = RANKED_YEAR, gender: str = "M", table: str | None = None
+) -> DataFrame:
+    """The five rows of a year and gender with the fewest births.
+
+    With ``table``, a loaded ``dataset.table`` is ranked instead, found in the catalog or else in ``data_dir``.
+    """
+    return least_common(_names_to_rank(spark, data_dir, year, table), gender, RANKED_NAMES).drop("place")
 
 
 def names_top_by_year(spark: SparkSession, data_dir: str, k: int = RANKED_NAMES) -> DataFrame:
@@ -104,6 +185,8 @@ def names_top_by_year(spark: SparkSession, data_dir: str, k: int = RANKED_NAMES)
     return yearly_leaders(read_table(spark, data_dir, "name_counts"), k)
 
 
-def _names_of_year(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+def _names_to_rank(spark: SparkSession, data_dir: str, year: int, table: str | None) -> DataFrame:
+    if table:
+        return read_named(spark, table, data_dir)
     names = read_table(spark, data_dir, "name_counts")
     return names.where(F.col("birth_year") == year).withColumnRenamed("name_count", "count")

@@ -32,3 +32,16 @@ NAMES_LOAD_QUARANTINE = r"""
 LOAD_CSV = f"""
     SELECT file_path, name, gender, count FROM ({NAMES_LOAD_QUARANTINE})
     QUALIFY bool_and(verdict = 'ok') OVER (PARTITION BY file_path)"""
+
+NAMES_CATALOG_JOB = rf"""
+    WITH files AS (
+        SELECT DISTINCT file_path, 'names' || regexp_extract(file_path, 'yob([0-9]{{4}})\.txt\z', 1) AS table_name,
+               file_path IN (SELECT file_path FROM ({NAMES_LOAD_QUARANTINE}) WHERE verdict != 'ok') AS refused
+        FROM name_lines WHERE table_name != 'names')
+    SELECT table_name, 'Name registers' AS description, 'name:string,gender:string,count:bigint' AS table_schema,
+           count(loaded.file_path) AS row_count, count(*) FILTER (refused) AS refused_files,
+           first(name ORDER BY count DESC NULLS LAST, name NULLS FIRST) FILTER (gender = 'F') AS most_common_name,
+           max(count) FILTER (gender = 'F') AS most_common_count,
+           first(name ORDER BY count NULLS FIRST, name NULLS FIRST) FILTER (gender = 'M') AS least_common_name,
+           first(count ORDER BY count NULLS FIRST) FILTER (gender = 'M') AS least_common_count
+    FROM files LEFT JOIN ({LOAD_CSV}) loaded ON files.file_path = loaded.file_path GROUP BY table_name"""

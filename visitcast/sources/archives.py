@@ -3,6 +3,7 @@
 import re
 from collections.abc import Mapping
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.types import StructType
 from visitcast.functions.delimited import LineFormat
 from visitcast.sources.text import non_empty_lines
 from visitcast.sources.unzip import LOADED, Unzip
-from visitcast.workspace import checkpointed
+from visitcast.workspace import checkpointed, small_frame
 
 MEMBER_KEY = ("archive_id", "member_no")
 BLOCK_BYTES = 1 << 20
@@ -37,8 +38,14 @@ class Unpacked(NamedTuple):
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """Read zip files as rows of ``(archive_id, content)``; the id is the file's path. Spark skips empty files."""
-    return spark.read.format("binaryFile").load(path).select(F.col("path").alias("archive_id"), "content")
+    """Read zip files as rows of ``(archive_id, content)``; the id is the file's path.
+
+    Spark's scan passes over files of zero bytes. They are taken from its listing, so that they get reported.
+    """
+    files = spark.read.format("binaryFile").load(path)
+    listed = small_frame(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path STRING")
+    empty = listed.join(files.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    return files.select("path", "content").union(empty).toDF("archive_id", "content")
 
 
 def unpack_archives(

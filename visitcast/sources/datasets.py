@@ -1,7 +1,7 @@
 """Datasets: named, described containers of tables, kept as databases in Spark's catalog.
 
-A dataset's folder also records where each table lies. So a later run finds the tables again even
-where the catalog is Spark's default one, which lasts only as long as its session.
+A dataset's folder also records its description and where each table lies. So a later run finds them
+again even where the catalog is Spark's default one, which lasts only as long as its session.
 """
 
 import re
@@ -18,7 +18,11 @@ from visitcast.workspace import shared_folder, unique_name
 
 WRITE_MODES = ("create", "replace", "append")
 
+# An appended table is rewritten as one folder once it has this many, which keeps its location short.
+MAX_FOLDERS = 32
+
 _DESTINATION = "destination_table"
+_DESCRIPTION = "_description.txt"
 
 
 class AlreadyExistsError(RuntimeError):
@@ -49,13 +53,17 @@ class Dataset:
 
         One that exists, in the catalog or only as a folder, is refused, or with ``exist_ok`` taken as it is.
         """
-        folder = Folder(spark, f"{warehouse or shared_folder(spark)}/{checked_name(name)}.db")
+        folder = _folder_of(spark, name, warehouse)
         in_catalog, has_folder = spark.catalog.databaseExists(name), folder.exists()
         if (in_catalog or has_folder) and not exist_ok:
             raise AlreadyExistsError(f"Dataset {name} exists already.")
         if in_catalog:
             return cls.open(spark, name)
 
+        if folder.has(_DESCRIPTION):
+            description = folder.read_text(_DESCRIPTION)
+        else:
+            folder.publish_text(_DESCRIPTION, description)
         dataset = cls(spark, name, folder.full_path, made_here=not has_folder)
         spark.sql(
             "CREATE DATABASE IDENTIFIER(:name) COMMENT :description LOCATION :location",
@@ -70,9 +78,16 @@ class Dataset:
         return cls.create(spark, unique_name(purpose), description)
 
     @classmethod
-    def open(cls, spark: SparkSession, name: str) -> "Dataset":
-        """Return a handle on a dataset that the catalog knows. ``name`` may start with another catalog's."""
-        return cls(spark, name, spark.catalog.getDatabase(name).locationUri)
+    def open(cls, spark: SparkSession, name: str, warehouse: str | None = None) -> "Dataset":
+        """Return a handle on a dataset that the catalog knows, or that an earlier run left under ``warehouse``.
+
+        ``name`` may start with another catalog's.
+        """
+        if spark.catalog.databaseExists(name):
+            return cls(spark, name, spark.catalog.getDatabase(name).locationUri)
+        if not _folder_of(spark, name, warehouse).exists():
+            raise LookupError(f"There is no dataset {name} in the catalog or in {warehouse or shared_folder(spark)}.")
+        return cls.create(spark, name, warehouse=warehouse, exist_ok=True)
 
     def exists(self) -> bool:
         """Whether the catalog knows the dataset."""
@@ -101,20 +116,23 @@ class Dataset:
     def write(self, table: str, rows: DataFrame, mode: str = "create") -> DataFrame:
         """Write a table, and return it as read back by name.
 
-        New and replacing rows go to a folder of their own, and the catalog points there only once
-        they are complete. A replacement that stops midway therefore leaves the earlier table as it was.
+        The rows go to a folder of their own, and the catalog points there only once they are complete.
+        A replacement or an append that stops midway therefore leaves the table as it was.
         """
-        self.check_writable(table, mode)
-        if mode == "append" and self._has(table):
-            if self.table(table).dtypes != rows.dtypes:
-                raise ValueError(f"The rows don't have the columns of table {self._qualified(table)}.")
-            rows.write.insertInto(self._qualified(table))
-        else:
-            folder = unique_name(table)
-            rows.write.parquet(f"{self.location}/{folder}")
-            self._publish(table, folder, rows.schema)
+        kept, folder = self._kept_folders(table, rows.schema, mode), unique_name(table)
+        rows.write.parquet(f"{self.location}/{folder}")
+        self._publish(table, [*kept, folder], rows.schema)
         return self.table(table)
 
+    def report(self, table: str, faults: DataFrame, mode: str) -> DataFrame:
+        """Write what a load in this mode sets aside, ahead of its rows, and return the whole report.
+
+        An append keeps the earlier entries, and adds none twice if the load has to be run again.
+        """
+        if mode == "append" and self._has(table):
+            return self.write(table, faults.subtract(self.table(table)), mode)
+        return self.write(table, faults, "replace")
+
     def write_split(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]], mode: str = "create"
     ) -> list[DataFrame]:
@@ -122,18 +140,15 @@ class Dataset:
 
         ``tables`` gives each table's columns.
         """
-        for table in tables:
-            self.check_writable(table, mode)
+        schemas = {table: rows.select(*columns).schema for table, columns in tables.items()}
+        kept = {table: self._kept_folders(table, schema, mode) for table, schema in schemas.items()}
         parent = unique_name("split")
         routed = rows.withColumn(_DESTINATION, destination)
         write_folders(routed, _DESTINATION, f"{self.location}/{parent}", gather=False)
-        for table, columns in tables.items():
-            folder, schema = f"{parent}/{_DESTINATION}={table}", rows.select(*columns).schema
+        for table, schema in schemas.items():
+            folder = f"{parent}/{_DESTINATION}={table}"
             Folder(self.spark, f"{self.location}/{folder}").make()
-            if mode == "append" and self._has(table):
-                self.write(table, self.spark.read.schema(schema).parquet(f"{self.location}/{folder}"), mode)
-            else:
-                self._publish(table, folder, schema)
+            self._publish(table, [*kept[table], folder], schema)
         return [self.table(table) for table in tables]
 
     def drop(self) -> None:
@@ -154,9 +169,27 @@ class Dataset:
     def _log(self, table: str) -> ManifestLog:
         return ManifestLog(self.spark, f"{self.location}/_tables/{table}")
 
-    def _publish(self, table: str, folder: str, schema: StructType) -> None:
+    def _kept_folders(self, table: str, schema: StructType, mode: str) -> list[str]:
+        """Check that rows of this schema may be written, and return the folders that stay part of the table."""
+        self.check_writable(table, mode)
+        if mode != "append" or not self._has(table):
+            return []
+        if self.table(table).schema.simpleString() != schema.simpleString():
+            raise ValueError(f"The rows don't have the columns of table {self._qualified(table)}.")
+        if not (folders := self._log(table).newest().folders):
+            raise ValueError(f"Table {self._qualified(table)} was made by other means, so it cannot be appended to.")
+        return folders
+
+    def _publish(self, table: str, folders: list[str], schema: StructType) -> None:
+        if len(folders) >= MAX_FOLDERS:
+            rows, folders = self.spark.read.schema(schema).parquet(self._pattern(folders)), [unique_name(table)]
+            rows.write.parquet(self._pattern(folders))
         log = self._log(table)
-        self._register(table, log.publish(log.newest(), schema=schema.toNullable().jsonValue(), folders=[folder]))
+        self._register(table, log.publish(log.newest(), schema=schema.toNullable().jsonValue(), folders=folders))
+
+    def _pattern(self, folders: list[str]) -> str:
+        """One path that stands for all the folders."""
+        return f"{self.location}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
 
     def _register_recorded_tables(self) -> None:
         for table in Folder(self.spark, f"{self.location}/_tables").names():
@@ -164,9 +197,9 @@ class Dataset:
                 self._register(table, manifest)
 
     def _register(self, table: str, manifest: Manifest) -> None:
-        """Point the catalog to a manifest's folder, without removing any files."""
+        """Point the catalog to a manifest's folders, without removing any files."""
         name, schema = self._qualified(table), StructType.fromJson(manifest.schema)
-        args = {"name": name, "folder": f"{self.location}/{manifest.folders[0]}"}
+        args = {"name": name, "folder": self._pattern(manifest.folders)}
         if self._has(table):
             if self.table(table).schema == schema:
                 self.spark.sql("ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", args=args)
@@ -178,6 +211,14 @@ class Dataset:
         self.spark.catalog.createTable(name, args["folder"], "parquet", schema)
 
 
+def read_named(spark: SparkSession, name: str, warehouse: str | None = None) -> DataFrame:
+    """Read ``dataset.table``. A dataset that the catalog doesn't know is looked for under ``warehouse``."""
+    dataset, _, table = name.rpartition(".")
+    if not dataset:
+        raise ValueError(f"{name!r} is no qualified name such as dataset.table.")
+    return Dataset.open(spark, dataset, warehouse).table(table)
+
+
 @contextmanager
 def temporary_dataset(spark: SparkSession, purpose: str, description: str) -> Iterator[Dataset]:
     """A new dataset that is dropped when the block ends, also on failure."""
@@ -186,3 +227,7 @@ def temporary_dataset(spark: SparkSession, purpose: str, description: str) -> It
         yield dataset
     finally:
         dataset.drop()
+
+
+def _folder_of(spark: SparkSession, name: str, warehouse: str | None) -> Folder:
+    return Folder(spark, f"{warehouse or shared_folder(spark)}/{checked_name(name)}.db")

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from visitcast.functions.delimited import LineFormat
 from visitcast.operators.joins import skewed_join
 from visitcast.sources.datasets import Dataset
+from visitcast.workspace import checkpointed
 
 
 class Loaded(NamedTuple):
-    """The two tables that a load wrote: its typed rows, and what it set aside."""
+    """The two results of a load: its typed rows, and what it set aside."""
 
     rows: DataFrame
     set_aside: DataFrame
@@ -42,20 +43,25 @@ def load_whole_files(
 ) -> Loaded:
     """Load each file wholly or not at all.
 
-    ``<table>_refused`` reports every refused file with its first bad line and its number of bad lines.
+    ``<table>_refused`` reports the refused files of all the loads that make up the table.
     """
     dataset.check_writable(table, mode)
-    first_bad_lines = (
+    rows, refused = accept_whole_files(lines, line_format)
+    report = dataset.report(f"{table}_refused", refused, mode)
+    return Loaded(dataset.write(table, rows, mode), report)
+
+
+def accept_whole_files(lines: DataFrame, line_format: LineFormat) -> Loaded:
+    """The typed rows of the files without a bad line, and each other file's first bad line and number of them."""
+    refused = checkpointed(
         _with_faults(lines, line_format)
         .where("line_fault IS NOT NULL")
         .groupBy("file_path")
         .agg(F.min(F.struct("line_no", "line_text", "line_fault")).alias("first"), F.count("*").alias("bad_lines"))
         .select("file_path", "first.*", "bad_lines")
     )
-    refused = dataset.write(f"{table}_refused", first_bad_lines, "replace")
     accepted = skewed_join(non_empty_lines(lines), refused.select("file_path"), "file_path", "left_anti")
-    rows = accepted.select("file_path", *line_format.values(F.col("line")))
-    return Loaded(dataset.write(table, rows, mode), refused)
+    return Loaded(accepted.select("file_path", *line_format.values(F.col("line"))), refused)
 
 
 def load_good_lines(
