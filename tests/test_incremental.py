@@ -1,5 +1,7 @@
 """Versioned tables, and the tables that are kept current on top of them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from visitcast.functions.sessions import SESSION_KEY
 from visitcast.operators.incremental import CurrentSessions, DailySessions, ReturnLabels, best_export
 from visitcast.plans import features, features_sql, shards, shards_sql
 from visitcast.sources.manifests import Load
-from visitcast.sources.versioned import VersionedTable
+from visitcast.sources.versioned import DistinctTable, FoldedTable, VersionedTable
 
 
 @pytest.fixture
@@ -77,6 +79,39 @@ def test_the_second_of_two_writers_fails(spark, table):
     assert_rows(table.read(), [("first", 1)])
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plans of all rows that versioned tables write."""
+    write, plans = VersionedTable._write, []
+    monkeypatch.setattr(VersionedTable, "_write", lambda table, rows: plans.append(plan_of(rows)) or write(table, rows))
+    return plans
+
+
+def test_a_folded_load_neither_reads_nor_rewrites_the_table_until_it_is_compacted(spark, tmp_path, written_plans):
+    def highest(rows):
+        return rows.groupBy("day").agg(F.max("value").alias("value"))
+
+    table = FoldedTable(spark, str(tmp_path), highest, compact_after=2)
+    table.append(days(spark, ("x", 1), ("y", 5)), Load("a", 0))
+    first = table.manifest().folders
+    table.append(days(spark, ("x", 3)), Load("a", 1))
+    assert table.manifest().folders[:1] == first
+    assert "FileScan" not in written_plans[-1]
+    assert_rows(table.read(), [("x", 3), ("y", 5)])
+    for value in (4, 9):
+        table.append(days(spark, ("x", value)), Load("a", 2))
+    assert len(table.manifest().folders) == 1
+    assert_rows(table.read(), [("x", 4), ("y", 5)])
+
+
+def test_a_late_row_is_compared_with_the_stored_digests_alone(spark, tmp_path, written_plans):
+    table = DistinctTable(spark, str(tmp_path), partition_by=F.col("day"))
+    table.append(days(spark, ("x", 1), ("x", 1), ("x", None)))
+    table.append(days(spark, ("x", None), ("x", 0)))
+    assert_rows(table.read(), [("x", 1), ("x", None), ("x", 0)])
+    assert re.findall("ReadSchema: (.*)", written_plans[-1]) == ["struct<_row_digest:binary>"]
+
+
 def test_a_final_day_is_not_replaced_by_a_late_intraday_shard(spark, tmp_path):
     def arriving(*suffixes):
         return frame(spark, "session_shards", [session(table_suffix=suffix) for suffix in suffixes])

@@ -12,7 +12,7 @@ from visitcast.functions.sessions import SESSION_KEY, SUFFIX, VISITOR
 from visitcast.operators.features import RETURN_LABEL
 from visitcast.operators.joins import SideTable
 from visitcast.sources.manifests import Load
-from visitcast.sources.versioned import VersionedTable
+from visitcast.sources.versioned import FoldedTable, VersionedTable
 
 
 class DailySessions:
@@ -74,7 +74,7 @@ class ReturnLabels:
     """Each known visitor's return-buyer label, merged from numbered loads without rereading earlier ones."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = VersionedTable(spark, path)
+        self.table = FoldedTable(spark, path, _fold_labels)
 
     def upsert(self, sessions: DataFrame, load_number: int) -> None:
         """Insert the load's new visitors and update the known ones. Loads may come in any order."""
@@ -85,7 +85,7 @@ class ReturnLabels:
             F.lit(load_number).alias("first_load"),
             F.when(S.is_return_purchase(), load_number).alias("buyer_load"),
         )
-        self.table.merge(observed, _fold_labels, Load(f"load_{load_number}"))
+        self.table.append(observed, Load(f"load_{load_number}"))
 
 
 def _fold_labels(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from visitcast.workspace import unique_name
 
 _ROWS = "rows"
 _PART = "table_part"
+_DIGEST = "_row_digest"
 _EMPTY_PART = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -67,18 +68,6 @@ class VersionedTable:
         if not current.has(load):
             self._change(current, current.folders, rows, load)
 
-    def append_unseen(self, rows: DataFrame, load: Load | None = None) -> None:
-        """Add one copy of each row that the table doesn't hold yet. Nulls compare as equal."""
-        current = self.manifest()
-        if not current.has(load):
-            touched, _ = self._split_folders(current, rows)
-            candidates = rows.withColumn("_stored", F.lit(False))
-            if touched:
-                candidates = candidates.unionByName(self._scan(current, touched).withColumn("_stored", F.lit(True)))
-            # One grouping both merges the copies and compares with the table, so wide rows are shuffled once for it.
-            distinct = candidates.groupBy(*map(quoted, rows.columns)).agg(F.bool_or("_stored").alias("_stored"))
-            self._change(current, current.folders, distinct.where("NOT _stored").drop("_stored"), load)
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions in which ``rows`` has any, and leave the others as they are."""
         current = self.manifest()
@@ -132,3 +121,53 @@ class VersionedTable:
             raise ValueError(f"The rows don't have the columns of the table at {self.path}.")
         loads = current.loads | ({load.source: load.number} if load else {})
         self._log.publish(current, schema=rows.schema.jsonValue(), folders=kept + self._write(rows), loads=loads)
+
+
+class DistinctTable(VersionedTable):
+    """A table that holds each distinct row once. Nulls compare as equal, but differ from 0 and from empty.
+
+    A SHA-256 of each row is stored beside it, and is all that an append reads of the stored rows.
+    """
+
+    def read(self, manifest: Manifest | None = None) -> DataFrame:
+        """The rows of the newest version, or of the given one."""
+        return super().read(manifest).drop(_DIGEST)
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Add one copy of each row that the table doesn't hold yet."""
+        digest = F.unhex(F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256))
+        unseen = rows.withColumn(_DIGEST, digest).dropDuplicates([_DIGEST])
+        if self.manifest().folders:
+            unseen = unseen.join(self.read_partitions_of(rows).select(_DIGEST), _DIGEST, "left_anti")
+        super().append(unseen.select(*map(quoted, rows.columns), _DIGEST), load)
+
+
+class FoldedTable(VersionedTable):
+    """A table of aggregates whose loads cost as much as they bring, however large the table is.
+
+    A load appends its own ``fold``, and readers fold what has piled up, so ``fold`` must accept its own result.
+    After ``compact_after`` loads the table is rewritten as one fold.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        fold: Callable[[DataFrame], DataFrame],
+        schema: StructType | None = None,
+        compact_after: int = 20,
+    ):
+        super().__init__(spark, path, schema=schema)
+        self._fold, self._compact_after = fold, compact_after
+
+    def read(self, manifest: Manifest | None = None) -> DataFrame:
+        """One row per key, of the newest version or of the given one."""
+        manifest = manifest or self.manifest()
+        rows = super().read(manifest)
+        return self._fold(rows) if len(manifest.folders) > 1 else rows
+
+    def append(self, rows: DataFrame, load: Load | None = None) -> None:
+        """Fold ``rows`` into the table."""
+        super().append(self._fold(rows), load)
+        if len(self.manifest().folders) > self._compact_after:
+            self.replace(self.read())

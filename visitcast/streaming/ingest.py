@@ -14,7 +14,7 @@ from visitcast.functions.columns import total
 from visitcast.functions.sessions import SUFFIX
 from visitcast.sources.archives import Unpacked
 from visitcast.sources.manifests import Load
-from visitcast.sources.versioned import VersionedTable
+from visitcast.sources.versioned import DistinctTable, FoldedTable, VersionedTable
 from visitcast.streaming.runner import StreamRun
 
 _NAME_KEY = ("birth_year", "gender", "name")
@@ -25,10 +25,10 @@ def ingest_shards(shards: DataFrame, run: StreamRun) -> DataFrame:
     """Append arriving sessions to a table that holds each distinct row once, and return that table.
 
     Copies may arrive any time apart, so stream state would have to hold every row for good. But copies
-    share their suffix: comparing a batch with the stored shards that it touches finds them all.
+    share their suffix: comparing a batch with the digests of the shards that it touches finds them all.
     """
-    table = VersionedTable(shards.sparkSession, run.path("sessions"), partition_by=F.col(SUFFIX), schema=shards.schema)
-    run.process("sessions", shards, table.append_unseen)
+    table = DistinctTable(shards.sparkSession, run.path("sessions"), partition_by=F.col(SUFFIX), schema=shards.schema)
+    run.process("sessions", shards, table.append)
     return table.read()
 
 
@@ -38,13 +38,13 @@ def keep_name_totals(archives: DataFrame, unpack: Callable[[DataFrame], Unpacked
     Refused members and unreadable archives are appended to the job's table ``faults``.
     """
     spark = archives.sparkSession
-    totals = VersionedTable(spark, run.path("name_totals"), schema=StructType.fromDDL(_NAME_TOTALS))
+    totals = FoldedTable(spark, run.path("name_totals"), _add_up_names, schema=StructType.fromDDL(_NAME_TOTALS))
     faults = VersionedTable(spark, run.path("faults"))
 
     def load_batch(batch: DataFrame, load: Load) -> None:
         unpacked = unpack(batch)
         faults.append(unpacked.faults, load)
-        totals.merge(unpacked.rows.selectExpr(*_NAME_KEY, "1L AS row_count", "count AS births"), _add_up_names, load)
+        totals.append(unpacked.rows.selectExpr(*_NAME_KEY, "1L AS row_count", "count AS births"), load)
 
     run.process("name_totals", archives.select("archive_id", "content"), load_batch)
     return totals.read()
