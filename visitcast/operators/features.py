@@ -13,7 +13,7 @@ from visitcast.functions import sessions as S
 from visitcast.functions.columns import flag
 from visitcast.functions.periods import Period
 from visitcast.functions.sessions import VISITOR
-from visitcast.operators.joins import hot_keys, skewed_join
+from visitcast.operators.joins import HOT_SHARE, skewed_join
 from visitcast.workspace import checkpointed
 
 PURCHASE_LABEL = "label"
@@ -25,6 +25,10 @@ BASIC_FEATURES = ("bounces", "time_on_site")
 VISIT_FEATURES = (*BASIC_FEATURES, "pageviews", "source", "medium", "channel_grouping", "device_category", "country")
 FUNNEL_FEATURES = (PROGRESS, *VISIT_FEATURES)
 
+# Hot visitors are spotted in this share of the first visits. The sample decides only which keys are salted.
+_SPOTTING_SHARE = 1 / 256
+_LEAST_SIGHTINGS = 4
+
 
 def purchase_rows(sessions: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per session: the ``keep`` columns, the purchase label and the four purchase features."""
@@ -83,12 +87,22 @@ def labelled_first_visits(sessions: DataFrame, period: Period | None = None) ->
 
 
 class LabelledVisits:
-    """Gives the ``labelled_first_visits`` of several periods, looking for the buyers only once."""
+    """Gives the ``labelled_first_visits`` of several periods. One scan finds the buyers and the hot visitors."""
 
     def __init__(self, sessions: DataFrame):
+        is_sighting = S.is_first_visit() & (F.rand(seed=0) < _SPOTTING_SHARE)
+        marked = sessions.where(S.has_visitor()).select(
+            VISITOR, flag(S.is_return_purchase()).alias(RETURN_LABEL), flag(is_sighting).alias("sightings")
+        )
+        visitors = checkpointed(
+            marked.where(f"{RETURN_LABEL} + sightings > 0")
+            .groupBy(VISITOR)
+            .agg(F.max(RETURN_LABEL).alias(RETURN_LABEL), F.sum("sightings").alias("sightings"))
+        )
+        frequent = visitors.where(F.col("sightings") >= _LEAST_SIGHTINGS).orderBy(F.desc("sightings"))
         self._sessions = sessions
-        self._buyers = checkpointed(return_buyers(sessions))
-        self._hot = hot_keys(first_visits(sessions), VISITOR)
+        self._buyers = visitors.where(F.col(RETURN_LABEL) == 1).drop("sightings")
+        self._hot = [row[VISITOR] for row in frequent.take(round(1 / HOT_SHARE))]
 
     def during(self, period: Period) -> DataFrame:
         """The first visits dated within a period."""

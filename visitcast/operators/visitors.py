@@ -4,7 +4,7 @@ One visitor id, such as that of a monitoring robot, may hold a third of all sess
 brings all of a visitor's rows together: they are first folded by a second key, or joined with a salt.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visitcast.functions import sessions as S
@@ -14,56 +14,66 @@ from visitcast.operators.joins import hot_keys, skewed_join
 
 SECONDS_PER_DAY = 86_400
 
+_VISIT_BLOCK_BITS = 17
+
 
 def profile_visitors(sessions: DataFrame) -> DataFrame:
-    """One row per known visitor: their visits, time span, longest pause, totals, progress and main country."""
-    known = sessions.where(S.has_visitor())
-    per_country = known.groupBy(VISITOR, S.country()).agg(
-        F.count("*").alias("sessions"),
-        F.sum("totals.pageviews").alias("pageviews"),
-        F.sum("totals.transactions").alias("transactions"),
-        F.max(S.funnel_progress()).alias("progress"),
+    """One row per known visitor: their visits, time span, longest pause, totals, progress and main country.
+
+    One scan folds a visitor's rows by country, by day and by block of visit ids, each of which is bounded
+    however active the visitor is. A second aggregation puts these parts together.
+    """
+    rows = sessions.where(S.has_visitor()).select(
+        VISITOR,
+        START,
+        "visit_id",
+        "totals.pageviews",
+        "totals.transactions",
+        S.funnel_progress().alias("progress"),
+        S.country(),
     )
-    totals = per_country.groupBy(VISITOR).agg(
+    facets = rows.selectExpr(
+        VISITOR,
+        f"""stack(3, country, NULL, NULL, NULL, pageviews, transactions, progress,
+                     NULL, floor({START} / {SECONDS_PER_DAY}), NULL, {START}, NULL, NULL, NULL,
+                     NULL, NULL, shiftright(visit_id, {_VISIT_BLOCK_BITS}), visit_id, NULL, NULL, NULL)
+            AS (country, day, visit_block, value, pageviews, transactions, progress)""",
+    )
+    parts = facets.groupBy(VISITOR, "country", "day", "visit_block").agg(
+        F.count("country").alias("sessions"),
+        F.sum("pageviews").alias("pageviews"),
+        F.sum("transactions").alias("transactions"),
+        F.max("progress").alias("progress"),
+        F.sort_array(F.collect_set("value")).alias("values"),
+    )
+    day = F.struct(F.array_min("values").alias("first"), F.array_max("values").alias("last"))
+    whole = parts.groupBy(VISITOR).agg(
         F.sum("sessions").alias("sessions"),
+        total(F.when(F.isnotnull("visit_block"), F.size("values"))).alias("visits"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("day"), day))).alias("days"),
+        F.max(F.when(F.isnotnull("day"), _longest_gap("values", "values"))).alias("gap_within_day"),
         total("pageviews").alias("pageviews"),
         total("transactions").alias("transactions"),
         F.max("progress").alias("best_progress"),
         F.expr("min(struct(-sessions AS rank, country)).country AS main_country"),
     )
-    visits = known.groupBy(VISITOR).agg(F.count_distinct("visit_id").alias("visits"))
-    profiles = totals.join(visits, VISITOR).join(_time_spans(known), VISITOR, "left")
-    history = ["sessions", "visits", "first_start", "last_start", "longest_gap"]
-    return profiles.select(VISITOR, *history, "pageviews", "transactions", "best_progress", "main_country")
-
+    return whole.select(
+        VISITOR,
+        "sessions",
+        "visits",
+        F.array_min("days.first").alias("first_start"),
+        F.array_max("days.last").alias("last_start"),
+        F.greatest("gap_within_day", _longest_gap("days.last", "days.first")).alias("longest_gap"),
+        "pageviews",
+        "transactions",
+        "best_progress",
+        "main_country",
+    )
 
-def _time_spans(sessions: DataFrame) -> DataFrame:
-    """Per visitor, the first and last start and the longest gap between neighbouring starts.
 
-    Gaps are measured inside each day, which has at most 86,400 distinct starts, and then between days.
-    """
-    days = (
-        sessions.where(F.isnotnull(START))
-        .groupBy(VISITOR, F.floor(F.col(START) / SECONDS_PER_DAY).alias("day"))
-        .agg(F.sort_array(F.collect_set(START)).alias("starts"))
-        .selectExpr(
-            VISITOR,
-            "day",
-            "array_min(starts) AS first_start",
-            "array_max(starts) AS last_start",
-            "array_max(zip_with(starts, slice(starts, 2, size(starts)), (this, next) -> next - this)) AS gap",
-        )
-    )
-    day_before = F.lag("last_start").over(Window.partitionBy(VISITOR).orderBy("day"))
-    return (
-        days.withColumn("gap", F.greatest("gap", F.col("first_start") - day_before))
-        .groupBy(VISITOR)
-        .agg(
-            F.min("first_start").alias("first_start"),
-            F.max("last_start").alias("last_start"),
-            F.max("gap").alias("longest_gap"),
-        )
-    )
+def _longest_gap(ends: str, starts: str) -> Column:
+    """Of spans in time order, the most seconds from the end of one to the start of the next."""
+    return F.array_max(F.zip_with(ends, F.slice(starts, 2, F.size(starts)), lambda end, start: start - end))
 
 
 def time_to_return_purchase(sessions: DataFrame) -> DataFrame:
