@@ -1,18 +1,34 @@
 """The model jobs whose weights are open, held to the best attainable fit and to held-out accuracy."""
 
+import logging
+from dataclasses import replace
+
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from tests import brute_force
 from tests.brute_force import best_margins, margins_under, mean_log_loss, pairwise_auc
-from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stop_before_publishing
-from visitcast.ml.store import ModelStore
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql, stop_before_publishing, write_day_tables
+from visitcast.functions.periods import Period
+from visitcast.ml.store import ModelStore, OtherModelStored
 from visitcast.operators.features import BASIC_FEATURES, RETURN_LABEL
-from visitcast.plans import experiments, purchase, purchase_sql, purchase_tuning, return_buyers, return_studies
+from visitcast.plans import (
+    experiments,
+    monitoring,
+    purchase,
+    purchase_sql,
+    purchase_tuning,
+    return_buyers,
+    return_studies,
+    streams,
+)
 from visitcast.plans import shared_sql as sql
+from visitcast.plans.calendars import PURCHASE_CALENDAR
 from visitcast.plans.return_buyers import PREDICTED
 from visitcast.plans.steps import StepFailed
 from visitcast.sources.datasets import Dataset
+from visitcast.sources.tables import read_table
 from visitcast.workspace import name_for
 
 
@@ -75,6 +91,9 @@ def test_the_funnel_model_beats_its_numbers_alone_and_scores_as_stored(spark, da
     probabilities = 1 / (1 + np.exp(-margins_under(terms, newest)))
     assert_rows(predictions, [(int(p > 0.5), p, *row.values()) for p, row in zip(probabilities, newest)])
     assert [row[0] for row in predictions] == sorted((row[0] for row in predictions), reverse=True)
+    if labels_of(newest).sum() >= 100:
+        progress = [row["latest_ecommerce_progress"] or 0 for row in newest]
+        assert pairwise_auc(probabilities, labels_of(newest)) >= pairwise_auc(progress, labels_of(newest)) - 0.03
 
 
 def test_each_feature_set_fits_at_least_as_well_as_the_one_before(spark, data_dir):
@@ -178,7 +197,9 @@ def test_the_return_buyer_job_can_be_run_again_after_a_stop(spark, odd_dir, data
     basic = graded("basic", lambda dates: records(odd_dir, sql.FIRST_VISITS, dates))
     funnel = graded("funnel", lambda dates: records(odd_dir, sql.merged_visits("", dates)))
     assert_rows(summary.drop("model_quality"), [(*basic, None, None), (*funnel, len(newest), buyers)])
-    assert dataset.table("scored_first_visits").where(f"{PREDICTED} = 1").count() == buyers
+    files = sorted(dataset.table("scored_first_visits").inputFiles())
+    delivered = [predicted for file in files for predicted in pq.read_table(file)[PREDICTED].to_pylist()]
+    assert delivered == [1] * buyers + [0] * (len(newest) - buyers)
 
 
 @pytest.mark.parametrize("job", [purchase.purchase_model_job, return_buyers.return_buyer_job])
@@ -186,3 +207,47 @@ def test_a_job_without_training_data_names_the_failed_step_and_stores_nothing(sp
     with pytest.raises(StepFailed, match="train and store the .* model.*needs both labels"):
         job(spark, empty_dir, dataset.name)
     assert (ModelStore.of(dataset).names(), dataset.table_names()) == ([], [])
+
+
+def test_the_channel_models_are_stored_as_one_family(spark, odd_dir, store):
+    returned = purchase_tuning.purchase_models_by_channel(spark, odd_dir, store)
+    stored = store.load(purchase_tuning.CHANNEL_MODELS)
+    assert stored.by == ("channel_grouping",)
+    assert_rows(stored.weights(), rows_of(returned))
+
+
+def test_day_tables_give_the_same_job_and_those_outside_its_periods_stay_shut(spark, odd_dir, dataset, tmp_path):
+    prefix = write_day_tables(odd_dir, tmp_path / "export", damaged=["20161231", "20170315", "intraday_20170115"])
+    report = purchase.purchase_model_job(spark, "unused", dataset.name, shards=prefix)
+    assert_matches_sql(report, odd_dir, purchase_sql.PURCHASE_MODEL_JOB)
+
+
+def test_training_on_catalog_tables_with_other_options(spark, odd_dir, dataset):
+    shards = read_table(spark, odd_dir, "session_shards")
+    for day in ("20170101", "20170115", "20170131"):
+        dataset.write(f"days_{day}", shards.where(shards.table_suffix == day).drop("table_suffix"))
+    solver = replace(purchase.PURCHASE_SOLVER, max_iterations=2, learn_rate=1.0, l1_reg=3.0, l2_reg=7.0)
+    terms = purchase.purchase_train(spark, "unused", solver=solver, shards=f"{dataset.name}.days_")
+    expected = sql.descent(purchase_sql.TRAINING_ROWS, 2, 1.0, 3.0, 7.0)
+    assert_matches_sql(terms, odd_dir, f"SELECT {sql.TERM_COLUMNS} FROM {expected}")
+
+
+def test_a_trained_model_serves_other_jobs_by_name_but_never_in_place_of_another(spark, odd_dir, store):
+    purchase.purchase_train(spark, odd_dir, store)
+    february = {"calendar": replace(PURCHASE_CALENDAR, train=Period.of_month("201702"))}
+    for other in (february, {"solver": replace(purchase.PURCHASE_SOLVER, l1_reg=0.2)}):
+        with pytest.raises(OtherModelStored, match="20170131"):
+            purchase.purchase_evaluate(spark, odd_dir, store, **other)
+
+    ranking = purchase.purchases_by_visitor(spark, odd_dir, store, **february, model_name="purchase")
+    assert rows_of(ranking) == rows_of(run_sql(odd_dir, purchase_sql.PURCHASES_BY_VISITOR))
+    scored = sql.scored(sql.purchase_rows("web_sessions"), sql.descent(purchase_sql.TRAINING_ROWS))
+    expected = rows_of(run_sql(odd_dir, f"SELECT sum(p) FROM {scored}"))
+    for job in (monitoring.purchase_quality_by_country, streams.stream_purchase_scoring):
+        report = job(spark, odd_dir, model_name="purchase", store=store)
+        assert_rows(report.selectExpr("sum(expected_purchases)"), expected)
+
+
+def test_an_unnamed_store_can_be_found_in_the_log(spark, caplog):
+    with caplog.at_level(logging.INFO, "visitcast"):
+        assert ModelStore.fresh(spark).folder in caplog.text

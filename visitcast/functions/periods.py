@@ -1,5 +1,7 @@
 """Ranges of days."""
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -27,12 +29,41 @@ class Period:
         """True for the rows whose ``column`` lies in the period."""
         return F.col(column).between(self.first, self.last)
 
+    @classmethod
+    def of_month(cls, month: str) -> "Period":
+        """The days of a month, written YYYYMM."""
+        return cls(f"{month}01", f"{month}31")
+
     @classmethod
     def spanning(cls, *periods: "Period") -> "Period":
         """The shortest period that holds all the given ones."""
         return cls(min(period.first for period in periods), max(period.last for period in periods))
 
 
+class AnyOf:
+    """Several periods as one set of days, which may have gaps."""
+
+    def __init__(self, *periods: Period):
+        self.periods = periods
+
+    def __contains__(self, day: str) -> bool:
+        return any(day in period for period in self.periods)
+
+
+def month_after(month: str) -> str:
+    """The month that follows one written YYYYMM."""
+    if not re.fullmatch("[0-9]{4}(0[1-9]|1[0-2])", month):
+        raise ValueError(f"{month!r} is no month such as 201701.")
+    return f"{int(month[:4]) + 1:04d}01" if month.endswith("12") else f"{int(month) + 1:06d}"
+
+
+def months_through(first: str, last: str) -> Iterator[str]:
+    """The months from ``first`` through ``last``."""
+    while first <= last:
+        yield first
+        first = month_after(first)
+
+
 def period_name(column: str, **periods: Period) -> Column:
     """The name of the first period that covers ``column``, or null if none does."""
     return F.coalesce(*(F.when(period.covers(column), name) for name, period in periods.items()))

@@ -1,9 +1,15 @@
 """Models kept by name, for later runs to load."""
 
+import logging
 from collections.abc import Callable
+from dataclasses import asdict
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+from visitcast.functions.periods import Period
+from visitcast.ml.converged import Converged
+from visitcast.ml.descent import ConstantRate
 from visitcast.ml.encoding import Encoding
 from visitcast.ml.model import LogisticModel
 from visitcast.sources.datasets import Dataset, checked_name
@@ -11,6 +17,25 @@ from visitcast.sources.filesystem import Folder
 from visitcast.sources.versioned import VersionedTable
 from visitcast.workspace import fresh_folder
 
+log = logging.getLogger(__name__)
+
+
+class OtherModelStored(LookupError):
+    """The model of that name was trained on another period, or with other options, than was asked for."""
+
+
+class Release(NamedTuple):
+    """One version of a stored model, with the ``origin`` that it was saved with."""
+
+    model: LogisticModel
+    version: int
+    origin: dict
+
+
+def origin_of(period: Period, solver: ConstantRate | Converged, **more) -> dict:
+    """What a model was trained on and how, in the form that a store keeps."""
+    return {**asdict(period), "solver": type(solver).__name__, **asdict(solver), **more}
+
 
 class ModelStore:
     """A folder with one versioned table of terms per model.
@@ -30,32 +55,54 @@ class ModelStore:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "ModelStore":
-        """An empty store in the shared folder, for a run that names none."""
-        return cls(spark, fresh_folder(spark, "models"))
+        """An empty store in the shared folder, for a run that names none. The log says where it is."""
+        folder = fresh_folder(spark, "models")
+        log.info("No model store was named, so models are kept in %s", folder)
+        return cls(spark, folder)
 
-    def save(self, name: str, model: LogisticModel) -> None:
-        """Store a model, replacing an earlier one of that name."""
+    def save(self, name: str, model: LogisticModel, origin: dict | None = None) -> None:
+        """Store a model as the next version of that name."""
         terms = model.table if model.encoding.terms.held is None else model.table.coalesce(1)
-        self._table(name).replace(terms, label=model.label, by=model.by)
+        self._table(name).replace(terms, label=model.label, by=model.by, origin=origin or {})
 
-    def load(self, name: str) -> LogisticModel:
-        """The model that was last saved under ``name``."""
+    def release(self, name: str) -> Release:
+        """The version that was last saved under ``name``."""
         table = self._table(name)
         manifest = table.manifest()
         if not manifest.version:
             raise LookupError(f"There is no model {name!r} in {self.folder}.")
         encoding = Encoding.from_terms(table.read(manifest), manifest.properties["by"])
-        return LogisticModel(encoding, manifest.properties["label"])
+        model = LogisticModel(encoding, manifest.properties["label"])
+        return Release(model, manifest.version, manifest.properties.get("origin", {}))
+
+    def load(self, name: str) -> LogisticModel:
+        """The model that was last saved under ``name``."""
+        return self.release(name).model
+
+    def origin(self, name: str) -> dict | None:
+        """The origin of the newest version, without reading its terms; None if there is no such model."""
+        manifest = self._table(name).manifest()
+        return manifest.properties.get("origin", {}) if manifest.version else None
 
-    def load_or_train(self, name: str, train: Callable[[], LogisticModel]) -> LogisticModel:
-        """Load a model, first training and saving it if the store has none of that name."""
-        if not self._table(name).exists():
-            self.save(name, train())
+    def load_or_train(self, name: str, origin: dict, train: Callable[[], LogisticModel]) -> LogisticModel:
+        """Load the model of that origin, first training and saving it if the store has none of that name.
+
+        One of another origin is refused: it must neither answer in its place, nor be replaced by a reader.
+        """
+        found = self.origin(name)
+        if found is None:
+            self.save(name, train(), origin)
+        elif found != origin:
+            raise OtherModelStored(f"Model {name!r} in {self.folder} comes from {found}, not {origin}. Train it anew.")
         return self.load(name)
 
     def names(self) -> list[str]:
         """The names of the complete models."""
         return [name for name in Folder(self.spark, self.folder).names() if self._table(name).exists()]
 
+    def path(self, name: str) -> str:
+        """The folder of a model's versions."""
+        return f"{self.folder}/{checked_name(name)}"
+
     def _table(self, name: str) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{checked_name(name)}")
+        return VersionedTable(self.spark, self.path(name))

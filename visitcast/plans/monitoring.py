@@ -1,4 +1,8 @@
-"""Applying and watching models that were made elsewhere and are kept in the table ``stored_models``."""
+"""Applying and watching a model by its name.
+
+With a ``store`` the name means a model that was saved there, and otherwise one that was made elsewhere and is
+kept in the table ``stored_models``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +13,7 @@ from visitcast.functions.sessions import SESSION_KEY, VISITOR
 from visitcast.ml.cells import COUNTS, POSITIVES, cell_rows, count_cells, for_each, one_cell_per_row, with_empty_cell
 from visitcast.ml.metrics import METRICS, calibration, lift_by_decile, measure, score_cells, threshold_curve
 from visitcast.ml.model import MARGIN, LogisticModel
+from visitcast.ml.reasons import top_reasons
 from visitcast.ml.roc import estimate_roc_auc
 from visitcast.ml.store import ModelStore
 from visitcast.operators.features import (
@@ -33,19 +38,30 @@ def imported_model(spark: SparkSession, data_dir: str, name: str, label: str = P
     return LogisticModel.from_terms(terms, label)
 
 
-def stored_model_predict(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+def named_model(
+    spark: SparkSession, data_dir: str, name: str, store: ModelStore | None, label: str = PURCHASE_LABEL
+) -> LogisticModel:
+    """The newest model of that name in the store, or without a store the imported one."""
+    return store.load(name) if store else imported_model(spark, data_dir, name, label)
+
+
+def stored_model_predict(
+    spark: SparkSession, data_dir: str, model_name: str = LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """The predicted class and probability of a purchase for every session."""
     rows = purchase_rows(read_table(spark, data_dir, "web_sessions"), *SESSION_KEY)
-    scored = imported_model(spark, data_dir, model_name).predict(rows)
+    scored = named_model(spark, data_dir, model_name, store).predict(rows)
     return scored.select(*SESSION_KEY, "predicted_label", "predicted_label_prob")
 
 
-def stored_model_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_model_evaluate(
+    spark: SparkSession, data_dir: str, model_names: str = f"{LIVE},{CANDIDATE}", store: ModelStore | None = None
+) -> DataFrame:
     """The metrics and grades of the live purchase model and its candidate, from one scan of the sessions."""
-    terms = read_table(spark, data_dir, "stored_models").where(F.col("model_name").isin(LIVE, CANDIDATE))
-    models = LogisticModel.from_terms(terms, PURCHASE_LABEL, by=["model_name"])
+    names = list(dict.fromkeys(model_names.split(",")))
+    models = LogisticModel.family("model_name", {name: named_model(spark, data_dir, name, store) for name in names})
     cells = count_cells(purchase_rows(read_table(spark, data_dir, "web_sessions")), PURCHASE_LABEL)
-    scored = models.with_margin(for_each(with_empty_cell(cells), "model_name", [LIVE, CANDIDATE]))
+    scored = models.with_margin(for_each(with_empty_cell(cells), "model_name", names))
     return measure(scored, models.by).select("model_name", *METRICS, model_quality())
 
 
@@ -60,16 +76,20 @@ def model_replace(spark: SparkSession, data_dir: str, store: ModelStore | None =
     return cells.groupBy(*releases).agg(F.sum(cell_rows()).alias("sessions"), F.sum(POSITIVES).alias("purchases"))
 
 
-def purchase_threshold_curve(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+def purchase_threshold_curve(
+    spark: SparkSession, data_dir: str, model_name: str = LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """Precision, recall and false positive rate at each threshold from 1% to 99%, to choose one by."""
     rows = purchase_rows(read_table(spark, data_dir, "web_sessions"))
-    return threshold_curve(score_cells(imported_model(spark, data_dir, model_name), rows))
+    return threshold_curve(score_cells(named_model(spark, data_dir, model_name, store), rows))
 
 
-def purchase_quality_by_country(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+def purchase_quality_by_country(
+    spark: SparkSession, data_dir: str, model_name: str = LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """Real, predicted and expected purchases of each country, and the model's grade there."""
     rows = purchase_rows(read_table(spark, data_dir, "web_sessions"))
-    return measure(score_cells(imported_model(spark, data_dir, model_name), rows), ["country"]).select(
+    return measure(score_cells(named_model(spark, data_dir, model_name, store), rows), ["country"]).select(
         "country",
         cell_rows().alias("sessions"),
         F.col(POSITIVES).alias("purchases"),
@@ -80,24 +100,30 @@ def purchase_quality_by_country(spark: SparkSession, data_dir: str, model_name:
     )
 
 
-def purchase_calibration(spark: SparkSession, data_dir: str, model_name: str = LIVE) -> DataFrame:
+def purchase_calibration(
+    spark: SparkSession, data_dir: str, model_name: str = LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """Whether predicted probabilities match the observed purchase rates, per month of the final shards."""
     rows = purchase_rows(read_table(spark, data_dir, "session_shards").where(~S.is_intraday()), S.shard_month())
-    scored = score_cells(imported_model(spark, data_dir, model_name), rows, ["shard_month"])
+    scored = score_cells(named_model(spark, data_dir, model_name, store), rows, ["shard_month"])
     names = {"rows": "sessions", POSITIVES: "purchases", "observed_rate": "purchase_rate"}
     return calibration(scored, ["shard_month"]).withColumnsRenamed(names)
 
 
-def return_lift_deciles(spark: SparkSession, data_dir: str, model_name: str = RETURN_LIVE) -> DataFrame:
+def return_lift_deciles(
+    spark: SparkSession, data_dir: str, model_name: str = RETURN_LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """The return buyers that a campaign reaches with each further tenth of the best-scored first visits."""
-    deciles = lift_by_decile(_scored_first_visits(spark, data_dir, model_name))
+    deciles = lift_by_decile(_scored_first_visits(spark, data_dir, model_name, store))
     return deciles.withColumnsRenamed({"rows": "first_visits", POSITIVES: "buyers"})
 
 
-def approx_roc_auc(spark: SparkSession, data_dir: str, model_name: str = RETURN_LIVE) -> DataFrame:
+def approx_roc_auc(
+    spark: SparkSession, data_dir: str, model_name: str = RETURN_LIVE, store: ModelStore | None = None
+) -> DataFrame:
     """The return-buyer model's ROC AUC on all first visits to within 0.005, per device and overall."""
     groups = "stack(2, false, device_category, true, NULL) AS (overall, device_category)"
-    scored = _scored_first_visits(spark, data_dir, model_name).selectExpr(groups, MARGIN, *COUNTS)
+    scored = _scored_first_visits(spark, data_dir, model_name, store).selectExpr(groups, MARGIN, *COUNTS)
     return estimate_roc_auc(with_empty_cell(scored, overall=True), ["overall", "device_category"], tolerance=0.005)
 
 
@@ -107,18 +133,35 @@ def return_audience_by_channel(
     model_name: str = RETURN_LIVE,
     calendar: Calendar = RETURN_CALENDAR,
     size: int = 100,
+    store: ModelStore | None = None,
 ) -> DataFrame:
     """Each channel's new visitors who are likeliest to come back and buy. Those tied for the last place all stay."""
     newest = read_table(spark, data_dir, "web_sessions").where(calendar.score.covers("session_date"))
     # Visits with one session id have one visitor and hence one label, so the labels aren't needed.
     rows = merge_visits(first_visits(newest).where("has_hits AND visit_id IS NOT NULL"), "-", keep=[VISITOR])
-    scored = imported_model(spark, data_dir, model_name, RETURN_LABEL).predict(rows)
+    scored = named_model(spark, data_dir, model_name, store, RETURN_LABEL).predict(rows)
     highest = probability_tick(F.max(f"predicted_{RETURN_LABEL}_prob")) / PROBABILITY_TICKS
     visitors = scored.groupBy("channel_grouping", VISITOR).agg(highest.alias("best_probability"))
     return top_rows_per_group(visitors, ["channel_grouping"], [F.desc("best_probability")], size, keep_ties=True)
 
 
-def _scored_first_visits(spark: SparkSession, data_dir: str, model_name: str) -> DataFrame:
+def return_prediction_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    model_name: str = RETURN_LIVE,
+    store: ModelStore | None = None,
+    calendar: Calendar = RETURN_CALENDAR,
+    reasons: int = 3,
+) -> DataFrame:
+    """The features that move each new visitor's score most, and how much they matter over all of them."""
+    visits = labelled_first_visits(read_table(spark, data_dir, "web_sessions"), calendar.score)
+    rows = merge_visits(visits.where("has_hits"), "-").drop(RETURN_LABEL)
+    model = named_model(spark, data_dir, model_name, store, RETURN_LABEL)
+    return top_reasons(model, rows, ["unique_session_id"], reasons)
+
+
+def _scored_first_visits(spark: SparkSession, data_dir: str, model_name: str, store: ModelStore | None) -> DataFrame:
     """The merged first visits of all dates as scored cells. Few share all nine features, so each is its own."""
     rows = merge_visits(labelled_first_visits(read_table(spark, data_dir, "web_sessions")).where("has_hits"), "-")
-    return imported_model(spark, data_dir, model_name, RETURN_LABEL).with_margin(one_cell_per_row(rows, RETURN_LABEL))
+    model = named_model(spark, data_dir, model_name, store, RETURN_LABEL)
+    return model.with_margin(one_cell_per_row(rows, RETURN_LABEL))

@@ -63,6 +63,18 @@ RETURN_AUDIENCE_BY_CHANNEL = f"""
           FROM {_return_scores(f"{sql.SCORED_DATES} AND visit_id IS NOT NULL")} GROUP BY ALL)
     QUALIFY place <= 100"""
 
+RETURN_PREDICTION_REASONS = f"""
+    WITH visits AS MATERIALIZED (SELECT *, row_number() OVER () AS visit FROM {_return_scores(sql.SCORED_DATES)}),
+    added AS (
+        SELECT visit, unique_session_id, p, e.feature, coalesce(sum(t.weight * {sql.ENCODED_VALUE}), 0) AS part
+        FROM {sql.entries("visits", sql.FUNNEL_NUMBERS, sql.FUNNEL_CATEGORIES)} e
+        LEFT JOIN {sql.stored_terms("return_live")} t ON {sql.SAME_TERM} WHERE e.kind != 'intercept' GROUP BY ALL)
+    SELECT unique_session_id, p AS probability,
+           (row_number() OVER (PARTITION BY visit ORDER BY abs(attribution) DESC, feature))::INT AS place,
+           feature, attribution, avg(abs(attribution)) OVER (PARTITION BY feature) AS importance
+    FROM (SELECT *, round(part - avg(part) OVER (PARTITION BY feature), 10) AS attribution FROM added)
+    QUALIFY place <= 3"""
+
 EXACT_ROC_AUC = f"""
     WITH visits AS MATERIALIZED {_return_scores()}
     SELECT false AS overall, segment AS device_category, positives, negatives, roc_auc

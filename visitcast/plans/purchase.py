@@ -1,7 +1,9 @@
 """The purchase model: will this session end in a purchase?
 
 ``purchase_model_job`` does everything. The other jobs do one part each; those that need the model
-train it only if their store doesn't hold it yet.
+train it only if their store doesn't hold it yet, and refuse one of another period or other options.
+Given a ``model_name``, they use that stored model however it was made. Given a prefix as ``shards``,
+every job reads a family of day tables instead of the table ``session_shards``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from visitcast.functions.sessions import SUFFIX, VISITOR
 from visitcast.ml.descent import ConstantRate
 from visitcast.ml.metrics import METRICS, evaluate
 from visitcast.ml.model import LogisticModel
-from visitcast.ml.store import ModelStore
+from visitcast.ml.store import ModelStore, origin_of
 from visitcast.ml.training import TrainingSet
 from visitcast.operators.features import PURCHASE_LABEL, purchase_rows
 from visitcast.operators.ranking import most_flagged
@@ -21,7 +23,7 @@ from visitcast.operators.sampling import take_at_random
 from visitcast.plans.calendars import PURCHASE_CALENDAR, Calendar
 from visitcast.plans.steps import step
 from visitcast.sources.datasets import Dataset
-from visitcast.sources.tables import read_table
+from visitcast.sources.shards import read_session_shards
 from visitcast.workspace import name_for
 
 PURCHASE_MODEL = "purchase"
@@ -35,19 +37,22 @@ def rows_of_shards(shards: DataFrame, period: Period, *keep: str) -> DataFrame:
     return purchase_rows(shards.where(period.covers(SUFFIX)), *keep)
 
 
-def fit_purchase_model(shards: DataFrame, period: Period) -> LogisticModel:
+def fit_purchase_model(shards: DataFrame, period: Period, solver: ConstantRate = PURCHASE_SOLVER) -> LogisticModel:
     """Train on all sessions of a period's shards, which must include purchases and others."""
-    return PURCHASE_SOLVER.fit(TrainingSet.from_rows(rows_of_shards(shards, period), PURCHASE_LABEL).with_both_labels())
+    return solver.fit(TrainingSet.from_rows(rows_of_shards(shards, period), PURCHASE_LABEL).with_both_labels())
 
 
 def rank_by_predicted_purchases(model: LogisticModel, shards: DataFrame, period: Period, group: str) -> DataFrame:
     """The ten values of ``group`` with the most sessions that are predicted to end in a purchase."""
     scored = model.predict(rows_of_shards(shards, period, VISITOR).drop(PURCHASE_LABEL))
-    ranking = most_flagged(scored, group, F.col(f"predicted_{model.label}") == 1, RANKED_GROUPS)
+    is_predicted = F.col(f"predicted_{model.label}") == 1
+    ranking = most_flagged(scored, group, is_predicted, RANKED_GROUPS, few_groups=group != VISITOR)
     return ranking.withColumnRenamed("flagged", "total_predicted_purchases")
 
 
-def run_purchase_job(shards: DataFrame, dataset: Dataset, calendar: Calendar = PURCHASE_CALENDAR) -> DataFrame:
+def run_purchase_job(
+    shards: DataFrame, dataset: Dataset, calendar: Calendar = PURCHASE_CALENDAR, solver: ConstantRate = PURCHASE_SOLVER
+) -> DataFrame:
     """Train, store, evaluate and apply the purchase model, replacing what an earlier run left in ``dataset``.
 
     It writes the tables ``purchase_metrics``, ``purchases_by_country`` and ``purchases_by_visitor``,
@@ -55,7 +60,8 @@ def run_purchase_job(shards: DataFrame, dataset: Dataset, calendar: Calendar = P
     """
     store = ModelStore.of(dataset)
     with step("train and store the purchase model"):
-        store.save(PURCHASE_MODEL, fit_purchase_model(shards, calendar.train))
+        trained = fit_purchase_model(shards, calendar.train, solver)
+        store.save(PURCHASE_MODEL, trained, origin_of(calendar.train, solver))
     with step("evaluate the purchase model"):
         model = store.load(PURCHASE_MODEL)
         measured = evaluate(model, rows_of_shards(shards, calendar.evaluate))
@@ -75,6 +81,8 @@ def purchase_model_job(
     dataset: str | None = None,
     warehouse: str | None = None,
     calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
 ) -> DataFrame:
     """The purchase job: train and store the model, measure it, and rank countries and visitors with it.
 
@@ -83,15 +91,21 @@ def purchase_model_job(
     with step("create the dataset"):
         name = dataset or name_for("purchases", data_dir)
         home = Dataset.create(spark, name, "The purchase model and its reports", warehouse, exist_ok=True)
-    return run_purchase_job(read_table(spark, data_dir, "session_shards"), home, calendar)
+    sessions = read_session_shards(spark, data_dir, shards, calendar.train, calendar.evaluate, calendar.score)
+    return run_purchase_job(sessions, home, calendar, solver)
 
 
 def purchase_train(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None, calendar: Calendar = PURCHASE_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    store: ModelStore | None = None,
+    calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
 ) -> DataFrame:
     """Train and store the purchase model, and return its terms."""
-    model = fit_purchase_model(read_table(spark, data_dir, "session_shards"), calendar.train)
-    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model)
+    model = fit_purchase_model(read_session_shards(spark, data_dir, shards, calendar.train), calendar.train, solver)
+    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model, origin_of(calendar.train, solver))
     return model.terms
 
 
@@ -100,14 +114,16 @@ def purchase_train_capped(
     data_dir: str,
     store: ModelStore | None = None,
     calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
     budget: int = ROW_BUDGET,
 ) -> DataFrame:
     """Train and store the purchase model on a random draw of at most ``budget`` sessions, and summarise it."""
-    shards = read_table(spark, data_dir, "session_shards")
-    drawn, available_rows = take_at_random(rows_of_shards(shards, calendar.train), budget)
+    sessions = read_session_shards(spark, data_dir, shards, calendar.train)
+    drawn, available_rows = take_at_random(rows_of_shards(sessions, calendar.train), budget)
     training = TrainingSet.from_rows(drawn, PURCHASE_LABEL).with_both_labels()
-    model = PURCHASE_SOLVER.fit(training)
-    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model)
+    model = solver.fit(training)
+    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model, origin_of(calendar.train, solver, budget=budget))
 
     train_rows, train_purchases = training.label_counts()
     return model.terms.agg(
@@ -118,31 +134,55 @@ def purchase_train_capped(
 
 
 def purchase_evaluate(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None, calendar: Calendar = PURCHASE_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    store: ModelStore | None = None,
+    calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
     """Precision, recall, accuracy, F1, log loss and ROC AUC of the purchase model on later shards."""
-    shards = read_table(spark, data_dir, "session_shards")
-    return evaluate(_stored_model(shards, store, calendar), rows_of_shards(shards, calendar.evaluate))
+    sessions = read_session_shards(spark, data_dir, shards, calendar.train, calendar.evaluate)
+    model = _stored_model(sessions, store, calendar.train, solver, model_name)
+    return evaluate(model, rows_of_shards(sessions, calendar.evaluate))
 
 
 def purchases_by_country(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None, calendar: Calendar = PURCHASE_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    store: ModelStore | None = None,
+    calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
     """The ten countries from which the model expects the most purchases."""
-    shards = read_table(spark, data_dir, "session_shards")
-    model = _stored_model(shards, store, calendar)
-    return rank_by_predicted_purchases(model, shards, calendar.score, "country").drop("place")
+    sessions = read_session_shards(spark, data_dir, shards, calendar.train, calendar.score)
+    model = _stored_model(sessions, store, calendar.train, solver, model_name)
+    return rank_by_predicted_purchases(model, sessions, calendar.score, "country").drop("place")
 
 
 def purchases_by_visitor(
-    spark: SparkSession, data_dir: str, store: ModelStore | None = None, calendar: Calendar = PURCHASE_CALENDAR
+    spark: SparkSession,
+    data_dir: str,
+    store: ModelStore | None = None,
+    calendar: Calendar = PURCHASE_CALENDAR,
+    solver: ConstantRate = PURCHASE_SOLVER,
+    shards: str | None = None,
+    model_name: str | None = None,
 ) -> DataFrame:
     """The ten visitors from whom the model expects the most purchases."""
-    shards = read_table(spark, data_dir, "session_shards")
-    model = _stored_model(shards, store, calendar)
-    return rank_by_predicted_purchases(model, shards, calendar.score, VISITOR).drop("place")
+    sessions = read_session_shards(spark, data_dir, shards, calendar.train, calendar.score)
+    model = _stored_model(sessions, store, calendar.train, solver, model_name)
+    return rank_by_predicted_purchases(model, sessions, calendar.score, VISITOR).drop("place")
 
 
-def _stored_model(shards: DataFrame, store: ModelStore | None, calendar: Calendar) -> LogisticModel:
+def _stored_model(
+    shards: DataFrame, store: ModelStore | None, period: Period, solver: ConstantRate, model_name: str | None
+) -> LogisticModel:
     store = store or ModelStore.fresh(shards.sparkSession)
-    return store.load_or_train(PURCHASE_MODEL, lambda: fit_purchase_model(shards, calendar.train))
+    if model_name:
+        return store.load(model_name)
+    origin = origin_of(period, solver)
+    return store.load_or_train(PURCHASE_MODEL, origin, lambda: fit_purchase_model(shards, period, solver))

@@ -12,7 +12,7 @@ from visitcast.ml.cells import count_cells, for_each
 from visitcast.ml.converged import Converged
 from visitcast.ml.metrics import log_loss
 from visitcast.ml.model import LogisticModel
-from visitcast.ml.store import ModelStore
+from visitcast.ml.store import ModelStore, origin_of
 from visitcast.ml.training import TrainingSet, mean_loss, objective
 from visitcast.operators.features import PURCHASE_LABEL
 from visitcast.plans.calendars import PURCHASE_CALENDAR, Calendar
@@ -68,7 +68,8 @@ def purchase_option_search(
     if not losses:
         raise ValueError(f"There are no sessions in {validation} to choose a model by.")
     best = min(number for number in numbers if math.isclose(losses[number], min(losses.values()), rel_tol=_TIED_LOSS))
-    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, models.member(best))
+    chosen = replace(PURCHASE_SOLVER, **dict(zip(OPTION_GRID, candidates[best], strict=True)))
+    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, models.member(best), origin_of(calendar.train, chosen))
 
     norms = dict(models.summary().select("candidate", "weight_norm").collect())
     report = [(*candidates[number], norms[number], losses[number], number == best) for number in numbers]
@@ -84,7 +85,7 @@ def purchase_train_converged(
     training = TrainingSet.from_rows(rows, PURCHASE_LABEL)
     penalties = {"l1_reg": PURCHASE_SOLVER.l1_reg, "l2_reg": PURCHASE_SOLVER.l2_reg}
     model = Converged(**penalties).fit(training)
-    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model)
+    (store or ModelStore.fresh(spark)).save(PURCHASE_MODEL, model, origin_of(period, Converged(**penalties)))
     reached = F.lit(objective(model, training, **penalties)).alias("objective")
     return model.terms.select("feature", "feature_level", "weight", reached)
 
@@ -98,5 +99,5 @@ def purchase_models_by_channel(
     """
     rows = rows_of_shards(read_table(spark, data_dir, "session_shards"), period, "channel_grouping")
     models = PURCHASE_SOLVER.fit(TrainingSet.from_rows(rows, PURCHASE_LABEL, by=["channel_grouping"]))
-    (store or ModelStore.fresh(spark)).save(CHANNEL_MODELS, models)
+    (store or ModelStore.fresh(spark)).save(CHANNEL_MODELS, models, origin_of(period, PURCHASE_SOLVER))
     return models.weights()

@@ -18,11 +18,11 @@ from visitcast.functions.periods import Period
 from visitcast.functions.scores import model_quality
 from visitcast.ml.cells import POSITIVES, cell_rows
 from visitcast.ml.converged import Converged
-from visitcast.ml.encoding import CATEGORY, SCALE
+from visitcast.ml.encoding import SCALE
 from visitcast.ml.metrics import score_cells
 from visitcast.ml.model import MODEL_ROWS, LogisticModel
 from visitcast.ml.roc import margin_roc_auc
-from visitcast.ml.store import ModelStore
+from visitcast.ml.store import ModelStore, origin_of
 from visitcast.ml.training import TrainingSet
 from visitcast.operators.features import BASIC_FEATURES, RETURN_LABEL, LabelledVisits, merge_visits
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
@@ -32,17 +32,7 @@ from visitcast.sources.tables import read_table
 from visitcast.workspace import name_for
 
 PREDICTED = f"predicted_{RETURN_LABEL}"
-EARLY_STOP_ITERATIONS = 10
-
-
-def fit_unpenalised(training: TrainingSet) -> LogisticModel:
-    """Fit without penalties: numbers alone to their optimum, and models with text features with an early stop.
-
-    A rare level that has one label only has its optimum at infinity. The first iterations gain nearly all
-    the loss there is to gain; later ones only push such levels outwards, and rank new visitors worse.
-    """
-    has_levels = any(feature.kind == CATEGORY for feature in training.encoding.features)
-    return (Converged(max_iterations=EARLY_STOP_ITERATIONS) if has_levels else Converged()).fit(training)
+RETURN_SOLVER = Converged()
 
 
 def basic_rows(visits: DataFrame) -> DataFrame:
@@ -77,7 +67,7 @@ class Recipe:
 
     def fit(self, visits: LabelledVisits, period: Period) -> LogisticModel:
         """The unpenalised model of those rows."""
-        return fit_unpenalised(self.training_set(visits, period))
+        return RETURN_SOLVER.fit(self.training_set(visits, period))
 
 
 BASIC = Recipe("basic", basic_rows)
@@ -122,7 +112,7 @@ def _train_and_grade(recipe: Recipe, visits: LabelledVisits, dataset: Dataset, c
     store = ModelStore.of(dataset)
     with step(f"train and store the {recipe.name} model"):
         training = recipe.training_set(visits, calendar.train)
-        store.save(recipe.model_name, fit_unpenalised(training))
+        store.save(recipe.model_name, RETURN_SOLVER.fit(training), origin_of(calendar.train, RETURN_SOLVER))
     with step(f"grade the {recipe.name} model"):
         rows, buyers = training.label_counts()
         graded = grade(store.load(recipe.model_name), recipe.rows(visits, calendar.evaluate)).select(
@@ -194,7 +184,8 @@ def return_funnel_predict(
 
 def _train(recipe: Recipe, sessions: DataFrame, store: ModelStore | None, calendar: Calendar) -> LogisticModel:
     model = recipe.fit(LabelledVisits(sessions), calendar.train)
-    (store or ModelStore.fresh(sessions.sparkSession)).save(recipe.model_name, model)
+    store = store or ModelStore.fresh(sessions.sparkSession)
+    store.save(recipe.model_name, model, origin_of(calendar.train, RETURN_SOLVER))
     return model
 
 
@@ -202,6 +193,6 @@ def _stored_model(
     recipe: Recipe, sessions: DataFrame, store: ModelStore | None, calendar: Calendar
 ) -> tuple[LogisticModel, LabelledVisits]:
     """The recipe's model as loaded from the store, and the labelled first visits to use it on."""
-    visits = LabelledVisits(sessions)
+    visits, origin = LabelledVisits(sessions), origin_of(calendar.train, RETURN_SOLVER)
     store = store or ModelStore.fresh(sessions.sparkSession)
-    return store.load_or_train(recipe.model_name, lambda: recipe.fit(visits, calendar.train)), visits
+    return store.load_or_train(recipe.model_name, origin, lambda: recipe.fit(visits, calendar.train)), visits

@@ -20,7 +20,7 @@ from visitcast.operators.features import (
     with_return_label,
 )
 from visitcast.plans.calendars import RETURN_CALENDAR, Calendar
-from visitcast.plans.return_buyers import FUNNEL, fit_unpenalised
+from visitcast.plans.return_buyers import FUNNEL, RETURN_SOLVER
 from visitcast.sources.tables import read_table
 from visitcast.workspace import checkpointed, side_by_side, small_frame
 
@@ -43,7 +43,7 @@ def return_model_comparison(spark: SparkSession, data_dir: str, calendar: Calend
 
     def trial(feature_set: str) -> tuple:
         training = TrainingSet.from_cells(merge_cells(train_cells, *feature_sets[feature_set]), RETURN_LABEL)
-        model = fit_unpenalised(training)
+        model = RETURN_SOLVER.fit(training)
         train_rows, _ = training.label_counts()
         eval_rows, _, area = _test(model, later_cells)
         return feature_set, train_rows, eval_rows, objective(model, training), area
@@ -66,7 +66,7 @@ def return_monthly_backtest(spark: SparkSession, data_dir: str, since: str = RET
         own = cells.where(F.col("test_month") == month).drop("test_month")
         training = TrainingSet.from_cells(own.where("is_training").drop("is_training"), RETURN_LABEL)
         rows, buyers = training.label_counts()
-        model = fit_unpenalised(training) if 0 < buyers < rows else None
+        model = RETURN_SOLVER.fit(training) if 0 < buyers < rows else None
         return month, rows, buyers, *_test(model, own.where("NOT is_training"))
 
     counts = "train_rows BIGINT, train_buyers BIGINT, eval_rows BIGINT, eval_buyers BIGINT"

@@ -11,7 +11,7 @@ from visitcast.functions.columns import total
 from visitcast.functions.sessions import SUFFIX
 from visitcast.ml.store import ModelStore
 from visitcast.operators.features import PURCHASE_LABEL, purchase_rows
-from visitcast.plans.monitoring import LIVE, imported_model
+from visitcast.plans.monitoring import LIVE, named_model
 from visitcast.plans.names import unpack_year_files
 from visitcast.plans.purchase import PURCHASE_MODEL, PURCHASE_SOLVER
 from visitcast.sources.tables import stream_table
@@ -49,11 +49,15 @@ def stream_return_buyers(spark: SparkSession, data_dir: str, run: StreamRun | No
 
 
 def stream_purchase_scoring(
-    spark: SparkSession, data_dir: str, run: StreamRun | None = None, model_name: str = LIVE
+    spark: SparkSession,
+    data_dir: str,
+    run: StreamRun | None = None,
+    model_name: str = LIVE,
+    store: ModelStore | None = None,
 ) -> DataFrame:
     """Score arriving sessions with a stored model, and keep each country's predicted purchases."""
     sessions = stream_table(spark, data_dir, "web_sessions")
-    model = imported_model(spark, data_dir, model_name)
+    model = named_model(spark, data_dir, model_name, store)
     return keep_predictions_by_country(sessions, model, run or StreamRun.fresh(spark))
 
 

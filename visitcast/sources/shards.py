@@ -4,6 +4,7 @@ The rest of each shard's name becomes the text column ``table_suffix``. Shards a
 so those outside a wanted period are neither listed nor opened.
 """
 
+from collections.abc import Container
 from functools import reduce
 from urllib.parse import unquote
 
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from visitcast.functions.periods import Period
+from visitcast.functions.periods import AnyOf, Period
 from visitcast.functions.sessions import SUFFIX
 from visitcast.sources.datasets import Dataset, checked_name
 from visitcast.sources.filesystem import Folder, read_folders, write_folders
+from visitcast.sources.tables import SCHEMAS, read_table
 
 
 def write_shards(rows: DataFrame, folder: str, family: str) -> str:
@@ -24,7 +26,7 @@ def write_shards(rows: DataFrame, folder: str, family: str) -> str:
 
 
 def read_shards(
-    spark: SparkSession, prefix: str, period: Period | None = None, schema: StructType | None = None
+    spark: SparkSession, prefix: str, period: Container[str] | None = None, schema: StructType | None = None
 ) -> DataFrame:
     """Read the Parquet folders whose path starts with ``prefix``, such as ``/exports/sessions_``.
 
@@ -56,7 +58,7 @@ def read_shards(
     return read_folders(spark, reader, folders).select(suffix.alias(SUFFIX), *stored.names)
 
 
-def read_shard_tables(dataset: Dataset, prefix: str, period: Period | None = None) -> DataFrame:
+def read_shard_tables(dataset: Dataset, prefix: str, period: Container[str] | None = None) -> DataFrame:
     """Read the tables of a dataset whose name starts with ``prefix``. A column that a shard lacks is null."""
     suffixes = [name.removeprefix(prefix) for name in dataset.table_names() if name.startswith(prefix)]
     shards = [
@@ -67,3 +69,17 @@ def read_shard_tables(dataset: Dataset, prefix: str, period: Period | None = Non
     if not shards:
         raise FileNotFoundError(f"No table matches {dataset.name}.{prefix}*.")
     return reduce(lambda family, shard: family.unionByName(shard, allowMissingColumns=True), shards)
+
+
+def read_session_shards(spark: SparkSession, data_dir: str, prefix: str | None, *periods: Period) -> DataFrame:
+    """Sessions that include all those of the periods. Of a family, no shard outside the periods is opened.
+
+    A ``prefix`` with a slash names folders, as in ``/exports/sessions_``. One like ``export.sessions_`` names
+    tables of a dataset, in the catalog or else in ``data_dir``. Without one, the table ``session_shards`` is read.
+    """
+    if prefix is None:
+        return read_table(spark, data_dir, "session_shards")
+    if "/" in prefix:
+        return read_shards(spark, prefix, AnyOf(*periods), StructType.fromDDL(SCHEMAS["session_shards"]))
+    dataset, _, stem = prefix.rpartition(".")
+    return read_shard_tables(Dataset.open(spark, dataset, data_dir), stem, AnyOf(*periods))

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visitcast.functions.periods import Period
 from visitcast.functions.sessions import SUFFIX
 from visitcast.ml.cells import count_cells, merge_cells
 from visitcast.ml.descent import ConstantRate
-from visitcast.ml.store import ModelStore
+from visitcast.ml.store import ModelStore, origin_of
 from visitcast.ml.training import TrainingSet
 from visitcast.sources.manifests import Load
 from visitcast.sources.versioned import VersionedTable
@@ -34,9 +35,10 @@ def keep_model_fresh(
         arriving = checkpointed(count_cells(batch, label))
         recent.merge(arriving, newest_shards, load)
         cells = recent.read()
-        oldest_kept = cells.agg(F.min(SUFFIX)).first()[0]
+        oldest_kept, newest = cells.agg(F.min(SUFFIX), F.max(SUFFIX)).first()
         # Decided from the batch, not from whether the merge ran, so a stop between the two is made good.
         if not arriving.where(F.col(SUFFIX) >= oldest_kept).isEmpty():
-            store.save(name, solver.fit(TrainingSet.from_cells(merge_cells(cells, *features), label)))
+            model = solver.fit(TrainingSet.from_cells(merge_cells(cells, *features), label))
+            store.save(name, model, origin_of(Period(oldest_kept, newest), solver))
 
     run.process(cells_table, rows, retrain)
