@@ -12,7 +12,8 @@ from tests.support import assert_rows, plan_of, rows_of, settings
 from visitcast.llm import batches, byte_bpe, jobs
 from visitcast.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
-TOY_RANKS = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259, b"xyz": 260}
+TOY_RANKS = {bytes([byte]): byte for byte in range(256)}
+TOY_RANKS |= {b"bc": 256, b"ab": 257, b"aa": 258, b"abc": 259, b"xyz": 260}
 
 
 @pytest.fixture(scope="module")

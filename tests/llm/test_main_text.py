@@ -16,6 +16,8 @@ from visitcast.llm.main_text import SiteTemplate, main_text
 from visitcast.llm.site_templates import extract_main_text, site_templates
 from visitcast.workspace import small_frame
 
+SOUP = "<p> </p> <div> </div> <a> <li> <head> <h1> </h2> <article> <nav> <!-- < > ' = x &".split()
+HOSTILE = ["<div>a ", "<!--", "<a b='", "<", "</i>", "<script>", "<nav>a", "<header>a<h1>", "<form>a"]
 ALONE = {
     "references": ("<p>a &amp;amp; &lt;b&gt; &#x20AC;&#8364; &copy &am</p>", "a &amp; <b> €€ © &am"),
     "spacing": ("<div> a\n\t b<br>c<p>d</p>e <b>f</b><i>g</i> <a href=x>h</a>i</div>", "a b c d e fg hi"),
@@ -57,13 +59,13 @@ def test_a_page_without_a_template(html, expected):
     assert main_text(Page(html), SiteTemplate()) == expected
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <a> <li> <head> <h1> </h2> <article> <nav> <!-- < > ' = x &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_of_tags_is_read(parts):
     text = main_text(Page("".join(parts)), SiteTemplate())
     assert text == " ".join(text.split())
 
 
-@pytest.mark.parametrize("part", ["<div>a ", "<!--", "<a b='", "<", "</i>", "<script>", "<nav>a", "<header>a<h1>", "<form>a"])
+@pytest.mark.parametrize("part", HOSTILE)
 def test_hostile_markup_takes_linear_time(part):
     started = time.process_time()
     main_text(Page(part * 30_000 + "<h1>a"), SiteTemplate())
@@ -94,7 +96,7 @@ def test_counting_removes_an_unmarked_template_but_no_quotes_or_copies(spark, mo
 
 def test_a_host_of_near_copies_keeps_its_article(spark):
     body = f"<h1>Title</h1><p>{prose(1)}</p><p>{prose(2)}</p><p>{prose(3)}</p>"
-    rows = [(one, "http://copies.example/", f"<nav>{one}</nav><article>{body}<p>{one}</p></article>") for one in range(9)]
+    rows = [(one, "//copies.example", f"<nav>{one}</nav><article>{body}<p>{one}</p></article>") for one in range(9)]
     expected = [(one, url, f"Title {prose(1)} {prose(2)} {prose(3)} {one}") for one, url, _ in rows]
     assert_rows(extract_main_text(pages(spark, rows)), expected)
 
@@ -102,6 +104,7 @@ def test_a_host_of_near_copies_keeps_its_article(spark):
 def test_odd_rows_with_templates_learned_elsewhere(spark):
     learned = site_templates(pages(spark, [(one, "//a.example", unmarked_page(one, prose(one))) for one in range(9)]))
     long = prose(0, 200_000)
-    rows = [(None, None, None), (1, "", ""), (2, None, "<p>x"), (2, None, "<p>x"), (3, "a.example/b", unmarked_page(1, long))]
+    rows = [(None, None, None), (1, "", ""), (2, None, "<p>x"), (2, None, "<p>x")]
+    rows.append((3, "a.example/b", unmarked_page(1, long)))
     expected = [(None, None, ""), (1, "", ""), (2, None, "x"), (2, None, "x"), (3, "a.example/b", long)]
     assert_rows(extract_main_text(pages(spark, rows), learned), expected)

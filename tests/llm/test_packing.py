@@ -78,7 +78,8 @@ def test_forgotten_words_and_a_tokenizer_that_keeps_spaces(encoder, tokenizer, m
 
 def test_the_job_places_every_token_once_in_hardly_more_than_the_fewest_sequences(spark, small_dir, tokenizer):
     plan = jobs.packing_plan(spark, small_dir)
-    pieces = [one for row in read(small_dir, "documents") for one in plain_pieces(tokenizer, row["doc_id"], row["text"], 2048)]
+    rows = read(small_dir, "documents")
+    pieces = [one for row in rows for one in plain_pieces(tokenizer, row["doc_id"], row["text"], 2048)]
     assert_rows(plan.drop("sequence_id", "offset"), [(*piece[:4], zlib.crc32(piece[4])) for piece in pieces])
     lengths = filled(plan)
     assert max(lengths) == 2048
@@ -99,7 +100,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer):
 
 
 def test_many_lanes_pack_tightly_and_alike_for_any_partitioning(spark):
-    pieces = cluttered(spark.range(6000).selectExpr("id AS doc_id", "IF(id % 3 = 0, 7, 1 + pmod(hash(id), 100)) AS length"))
+    length = "IF(id % 3 = 0, 7, 1 + pmod(hash(id), 100)) AS length"
+    pieces = cluttered(spark.range(6000).selectExpr("id AS doc_id", length))
     packed = [pack(pieces.repartition(parts), 100, open_bins=256, pieces_per_lane=1000) for parts in (1, 5)]
     assert sorted(rows_of(packed[0])) == sorted(rows_of(packed[1]))
     lengths = filled(packed[0])

@@ -37,8 +37,8 @@ def test_the_job_balances_bytes_keeps_copies_together_and_writes_what_it_reports
 
 
 def test_a_third_of_copies_is_spread(spark, tmp_path):
-    store = SlotMapStore(spark, str(tmp_path))
-    sizes = shard_bytes(assign_shards(documents(spark, [prose(one if one % 3 else 0, 30) for one in range(3000)]), 8, store))
+    texts, store = [prose(one if one % 3 else 0, 30) for one in range(3000)], SlotMapStore(spark, str(tmp_path))
+    sizes = shard_bytes(assign_shards(documents(spark, texts), 8, store))
     assert max(sizes.values()) <= 1.01 * min(sizes.values())
     assert len(store.load().spread) == 1
 

@@ -46,16 +46,20 @@ def _roots(links: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")
     )
     # Contracted before the first shuffle, a node brings one parent from each chunk, however many links it has.
-    edges = directed.mapInArrow(lambda batches: map(_stars, _chunks(batches, whole_nodes=False)), _LINKS)
+    edges = _contracted(directed, whole_nodes=False)
     while True:
-        by_node = edges.repartition("node").sortWithinPartitions("node")
-        edges = checkpointed(by_node.mapInArrow(lambda batches: map(_stars, _chunks(batches, whole_nodes=True)), _LINKS))
+        edges = checkpointed(_contracted(edges.repartition("node").sortWithinPartitions("node"), whole_nodes=True))
         unsettled = checkpointed(_unsettled(edges))
         if not unsettled.count():
             return edges.distinct().toDF("id", "component_id")
         edges = edges.join(unsettled, "parent", "left").select("node", F.coalesce("above", "parent").alias("parent"))
 
 
+def _contracted(edges: DataFrame, whole_nodes: bool) -> DataFrame:
+    """Replace each bounded chunk of links by stars. With ``whole_nodes``, no chunk ends among one node's links."""
+    return edges.mapInArrow(lambda batches: map(_stars, _chunks(batches, whole_nodes)), _LINKS)
+
+
 def _unsettled(edges: DataFrame) -> DataFrame:
     """The nodes with several parents, or with a parent and a child, each with its smallest parent ``above``."""
     upward = edges.select("node", "parent", F.lit(False).alias("has_child"))

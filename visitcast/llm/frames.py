@@ -25,10 +25,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def broadcast_if_small(side: DataFrame, numbers: Column | None = None) -> DataFrame:
-    """Mark a stored frame of numbers for broadcast if it is measured to be small; otherwise it is shuffled.
+def is_small(side: DataFrame, numbers: Column) -> bool:
+    """Measure whether a stored frame, whose rows hold so many ``numbers`` each, may be broadcast."""
+    return (side.agg(F.sum(numbers)).first()[0] or 0) <= MAX_BROADCAST_NUMBERS
 
-    ``numbers`` says how many numbers a row holds, by default one for each column.
-    """
-    held = side.agg(F.sum(F.lit(len(side.columns)) if numbers is None else numbers)).first()[0] or 0
-    return F.broadcast(side) if held <= MAX_BROADCAST_NUMBERS else side
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Mark a stored frame of numbers for broadcast if it is measured to be small; otherwise it is shuffled."""
+    return F.broadcast(side) if is_small(side, F.lit(len(side.columns))) else side

@@ -1,4 +1,4 @@
-"""The results of ``jobs`` that DuckDB SQL can state. It compares all texts that share a shingle, so it suits tests only."""
+"""Document groups in DuckDB SQL. It compares all texts that share a shingle, so it suits small tables only."""
 
 DOCUMENT_GROUPS = r"""
     WITH RECURSIVE split AS (

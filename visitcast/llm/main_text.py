@@ -13,7 +13,8 @@ from visitcast.llm.html_tree import PHRASES, Element, Page
 
 # Tags, ARIA roles and words in class names or ids by which pages mark what is not their article.
 FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form head header menu nav noscript object select svg template video".split()
+    "aside audio button canvas dialog footer form head header menu nav noscript object select svg template "
+    "video".split()
 )
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
@@ -65,7 +66,8 @@ def main_text(page: Page, template: SiteTemplate) -> str:
         if _holds(body, element):
             is_minor = 2 * element.size < body.size and not (is_copy and element.tag in PROSE_TAGS)
             return element.hash in template.site_wide and element.tag not in PHRASES and is_minor
-        return element.hash in template.recurring or (element.tag not in PHRASES and 2 * element.link_size > element.size)
+        is_link_list = element.tag not in PHRASES and 2 * element.link_size > element.size
+        return element.hash in template.recurring or is_link_list
 
     kept, position = [], root.start
     for element in _outermost(page, root, is_unwanted):

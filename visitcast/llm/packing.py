@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from visitcast.llm.batches import bounds_of, ranges, text_slices
 from visitcast.llm.frames import column, text_of
@@ -126,10 +126,11 @@ def pack(
                     current, packer = lane, BestFit(capacity, open_bins)
                 places.append(packer.place(length or 0))
             bins, offsets = np.array(places, np.int64).T
-            yield pa.record_batch({"row": batch["row"], "sequence_id": numbers << _SEQUENCE_BITS | bins, "offset": offsets})
+            sequence_ids = numbers << _SEQUENCE_BITS | bins
+            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
 
     ordered = queue.repartition("lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "hash")
-    schema = StructType([queue.schema["row"], StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    schema = StructType([queue.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return ordered.select("row", "lane").mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
 

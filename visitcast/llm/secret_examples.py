@@ -47,7 +47,14 @@ _KEYS = [
     "eyJ<mixed 16 30>.<mixed 20 90>.<mixed 43 43>",
     "-----BEGIN RSA PRIVATE KEY-----\n<base64 20 400>\n-----END RSA PRIVATE KEY-----",
 ]
-_PASSWORDS = ["<hex 8 24>", "<hex 16 64>", "<mixed 8 48>", "<base64 20 60>", "<typed 8 24>", "<syllable 2 5><digit 1 4>"]
+_PASSWORDS = [
+    "<hex 8 24>",
+    "<hex 16 64>",
+    "<mixed 8 48>",
+    "<base64 20 60>",
+    "<typed 8 24>",
+    "<syllable 2 5><digit 1 4>",
+]
 _PLACEHOLDERS = [
     "<word 2 3>",
     "your_<word 1 2>_here",

@@ -9,7 +9,9 @@ from visitcast.llm.frames import let
 KEY_PREFIXES = "AKIA ASIA AIza ghp_ gho_ ghs_ github_pat_ glpat- hf_ npm_ sk- sk_live_ rk_live_ xoxb- xoxp- eyJ".split()
 # Words that announce a credential, and words that announce some other random string.
 SECRET_WORDS = "password passwd pwd passphrase secret token apikey key credential credentials auth bearer".split()
-HARMLESS_WORDS = "commit revision checksum digest hash sha md5 uuid guid etag integrity order request trace build".split()
+HARMLESS_WORDS = """
+    commit revision checksum digest hash sha md5 uuid guid etag integrity order request trace build
+""".split()
 # Words that identifiers and placeholders are made of.
 DICTIONARY = """
     access account admin api application auth base build cache change class client code config connection context
@@ -26,7 +28,8 @@ SAMPLE_PATHS = "test example sample fixture mock docs readme .lock .sum".split()
 CONTEXT_CHARACTERS = 32
 
 # No pattern repeats a group: Java would recurse for each repetition, and overflow its stack on a long match.
-_KEY_BLOCK = r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY[A-Z ]{0,8}-----(?:[\s\S]{0,16384}?-----END [A-Z ]{0,48}-----|[\w+/=\r\n]*+)"
+_KEY_BODY = r"[\s\S]{0,16384}?-----END [A-Z ]{0,48}-----|[\w+/=\r\n]*+"
+_KEY_BLOCK = rf"-----BEGIN [A-Z ]{{0,24}}PRIVATE KEY[A-Z ]{{0,8}}-----(?:{_KEY_BODY})"
 _ANNOUNCED = rf"""[=:](?<=(?i:{"|".join(SECRET_WORDS)})["']?[ \t]{{0,3}}[=:])>?[ \t]{{0,3}}"""
 _IN_ADDRESS = r"://[^\s/:@]{1,64}:(?=[^\s/@]{3,128}@)"
 _ASSIGNED = rf"""{_ANNOUNCED}(?:["'][^\s"']{{6,}}+|[^\s"',;&]{{6,}}+)|{_IN_ADDRESS}[^@]++"""

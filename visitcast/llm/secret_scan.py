@@ -60,7 +60,8 @@ class SecretForest:
                 return nodes[F.when(numbers[node["feature"]] <= node["threshold"], node["low"]).otherwise(node["high"])]
 
             roots = constant([self.nodes[root] for root in self.roots], _NODES)
-            leaves = F.aggregate(F.array_repeat(F.lit(0), self.depth), roots, lambda level, _: F.transform(level, child))
+            levels = F.array_repeat(F.lit(0), self.depth)
+            leaves = F.aggregate(levels, roots, lambda reached, _: F.transform(reached, child))
             return _sum(leaves["share"], "double") / len(self.roots)
 
         return let(features(value, before, after, path), mean_leaf)
@@ -103,7 +104,11 @@ def redact_secrets(
 
 
 def list_findings(
-    documents: DataFrame, forest: SecretForest, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
+    documents: DataFrame,
+    forest: SecretForest,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    path_col: str | None = None,
 ) -> DataFrame:
     """Every candidate with its context and score, to be labelled and trained on. It holds the secrets in clear."""
     located = let(_judged(forest, text_col, path_col), _located)

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.llm.batches import python_values, text_slices
-from visitcast.llm.frames import broadcast_if_small, column, text_of
+from visitcast.llm.frames import column, is_small, text_of
 from visitcast.llm.html_tree import PHRASES, Page
 from visitcast.llm.main_text import SiteTemplate, main_text
+from visitcast.operators.joins import skewed_join
 from visitcast.workspace import stored
 
 _HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(?:www\.)?(\[[^\]]*\]|[^/?#:\s]*)"
@@ -78,7 +79,6 @@ def extract_main_text(
     read as far as a browser would. A page without a host has no template, and is cleaned by its markup alone.
     """
     templates = site_templates(pages, url_col=url_col, html_col=html_col) if templates is None else templates
-    held_numbers = F.size("recurring") + F.size("site_wide") + F.octet_length("host")
     rows = pages.select(
         column(id_col).alias("id"), column(url_col).alias("url"), text_of(html_col).alias("html"), _host(url_col)
     )
@@ -93,8 +93,11 @@ def extract_main_text(
             texts = map(main_text, map(Page, python_values(batch["html"])), map(by_host.get, hosts))
             yield batch.select(["id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    schema = rows.select("id", "url").schema.add("text", "string")
-    texts = rows.join(broadcast_if_small(templates, held_numbers), "host", "left").mapInArrow(extract, schema)
+    if is_small(templates, F.size("recurring") + F.size("site_wide") + F.octet_length("host")):
+        matched = rows.join(F.broadcast(templates), "host", "left")
+    else:
+        matched = skewed_join(rows, templates, "host", "left")
+    texts = matched.mapInArrow(extract, rows.select("id", "url").schema.add("text", "string"))
     return texts.toDF(id_col, url_col, "text")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.llm.batches import byte_matrix, text_slices
@@ -16,6 +16,8 @@ from visitcast.llm.lsh_forest import Forest, precedence
 from visitcast.llm.shingles import SHINGLE_WORDS, shingle_sets
 from visitcast.workspace import checkpointed, unique_name, stored
 
+PARTNERS_PER_SHARE = 128
+
 # A candidate is dismissed unread only if its sketches agree this many standard errors below the threshold.
 _SKETCH_MARGIN = 5
 
@@ -112,23 +114,18 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
     Each text is first compared with its most sought partner alone. A pair whose ends have thereby joined
     the same text adds nothing, which spares most comparisons in a large group. All other pairs are compared.
     """
-    demand = pairs.select(F.inline(F.array(_end("a", 0), _end("b", 1)))).groupBy("id").agg(F.sum("votes").alias("votes"))
-    demand = broadcast_if_small(checkpointed(demand))
-    needed = stored(texts.join(demand, "id", "left_semi").distinct(), "candidate_texts")
+    ends = pairs.selectExpr("stack(2, a, 0, b, 1) AS (id, votes)")
+    demand = broadcast_if_small(checkpointed(ends.groupBy("id").agg(F.sum("votes").alias("votes"))))
+    needed = stored(texts.join(demand, "id").distinct(), "candidate_texts")
 
-    rated = pairs.join(demand.withColumnRenamed("id", "b"), "b")
-    best = rated.groupBy("a").agg(F.max(F.struct("votes", "b"))["b"].alias("b"))
+    pairs = pairs.join(demand.withColumnRenamed("id", "b"), "b")
+    best = pairs.groupBy("a").agg(F.max(F.struct("votes", "b")).alias("best")).select("a", "best.*")
     joined = checkpointed(_confirmed(best, needed, percent, width))
 
     for end in "ab":
         pairs = pairs.join(joined.toDF(end, f"{end}_joined"), end, "left")
     apart = pairs.where(F.coalesce("a_joined", "a") != F.coalesce("b_joined", "b"))
-    untried = apart.where(~F.col("a_joined").eqNullSafe(F.col("b"))).select("a", "b")
-    return joined.union(_confirmed(untried, needed, percent, width))
-
-
-def _end(name: str, votes: int) -> Column:
-    return F.struct(F.col(name).alias("id"), F.lit(votes).alias("votes"))
+    return joined.union(_confirmed(apart.where(~F.col("a_joined").eqNullSafe(F.col("b"))), needed, percent, width))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
@@ -141,7 +138,10 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) ->
             linked = map(is_link, shingle_sets(batch["a_text"], width), shingle_sets(batch["b_text"], width))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    # An original may have a third of all texts as partners, so the comparisons are spread by the other end.
-    for end in "ba":
-        pairs = pairs.join(texts.toDF(end, f"{end}_text"), end)
-    return pairs.mapInArrow(confirm, "a BIGINT, b BIGINT")
+    # An original may have a third of all texts as partners. It is copied once for each bounded share of them.
+    shares = F.ceil(F.col("votes") / PARTNERS_PER_SHARE)
+    originals = texts.where(shares > 0).select("id", "text", F.explode(F.sequence(F.lit(0), shares - 1)))
+    salted = pairs.select("a", "b", F.pmod(F.xxhash64("a"), shares).alias("share"))
+    with_texts = salted.join(originals.toDF("b", "b_text", "share"), ["b", "share"])
+    with_texts = with_texts.join(texts.selectExpr("id AS a", "text AS a_text"), "a")
+    return with_texts.mapInArrow(confirm, "a BIGINT, b BIGINT")
