@@ -34,6 +34,11 @@ ALONE = {
         "Title Body More",
     ),
     "main": ("<div>Menu</div><div role=main><p>Body</p><div class=share-bar>Share</div></div><div>End</div>", "Body"),
+    "unknown classes": (
+        "<div class=a>Welcome</div><div class=b><h1>Title</h1><div class=c><p>The first and longest part.</p></div>"
+        "<h2>Then</h2><div class=c><p>The second.</p></div><div class=d><p>A reader agrees.</p></div></div>",
+        "Title The first and longest part. Then The second.",
+    ),
     "classes": (
         "<form><div id=top-menu>Home</div><div><a href=/>One</a> <a href=/>Two</a></div><h1>Title</h1>"
         "<div class=shadow><p>Some words <a href=/>and a link</a> here.</p></div><div class=cookie_notice>Agree</div>",
@@ -49,7 +54,7 @@ def pages(spark, rows):
 def unmarked_page(number, article):
     """A page whose markup gives nothing away: only counting can tell its template from its article."""
     return (
-        f"<body><div class=c{number}><div>{prose('motto', 9)}</div></div><div>{prose(f'advert {number % 3}', 12)}</div>"
+        f"<body><div data-seen={number}><div>{prose('motto', 9)}</div></div><div>{prose(f'advert {number % 3}', 12)}</div>"
         f"<div>{article}<div>Tell your friends</div></div><div><p>{prose('legal', 300)}</p></div></body>"
     )
 

@@ -5,6 +5,7 @@ rotating adverts, nor anything on a host with one page. For these, the page's ow
 """
 
 import re
+import string
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -27,6 +28,8 @@ PROSE_TAGS = PHRASES | frozenset(
     "blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 li ol p pre table tbody td th thead tr ul".split()
 )
 
+# Text in these counts for the container around them. A table cell may be a whole column of the layout.
+_CONTAINED = PROSE_TAGS - {"td"}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # Class names such as has-sidebar or tag-cookies say what an element is about, not what it is.
 _DESCRIPTIVE = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S+")
@@ -53,21 +56,29 @@ def main_text(page: Page, template: SiteTemplate) -> str:
     body = article if article and article.tag == "article" else _densest(page, root, template)
     repeated = _outermost(page, body, lambda element: element.hash in template.site_wide)
     is_copy = 2 * sum(element.size for element in repeated) > body.size
+    shape_of_body = {} if article else {one.parent: _shape(one) for one in page.elements if _holds(one, body)}
 
-    def is_unwanted(element: Element) -> bool:
-        if _holds(element, body):
-            return False
-        if _is_furniture(element):
-            return not (article and element.has_headline)
-        if element.tag == "h1":
-            return element.hash in template.site_wide and not is_copy and not _holds(body, element)
-        if element.parent.tag == "header" and not element.has_headline and not _holds(element.parent, body):
-            return True
+    def is_template(element: Element) -> bool:
         if _holds(body, element):
             is_minor = 2 * element.size < body.size and not (is_copy and element.tag in PROSE_TAGS)
             return element.hash in template.site_wide and element.tag not in PHRASES and is_minor
-        is_link_list = element.tag not in PHRASES and 2 * element.link_size > element.size
-        return element.hash in template.recurring or is_link_list
+        if element.has_headline:
+            return element.hash in template.site_wide and not is_copy
+        return element.hash in template.recurring
+
+    def is_apart(element: Element) -> bool:
+        """Whether a block beside the body is a list of links, or built unlike the body's own wrapper."""
+        if _holds(body, element) or element.has_headline or element.tag in PHRASES:
+            return False
+        is_unlike = element.parent in shape_of_body and shape_of_body[element.parent] != _shape(element)
+        return 2 * element.link_size > element.size or (is_unlike and element.tag not in _CONTAINED)
+
+    def is_unwanted(element: Element) -> bool:
+        if _holds(element, body):
+            return False
+        in_header = element.parent.tag == "header" and not _holds(element.parent, body)
+        is_marked = (in_header or _is_furniture(element)) and not (article and element.has_headline)
+        return is_template(element) or is_marked or is_apart(element)
 
     kept, position = [], root.start
     for element in _outermost(page, root, is_unwanted):
@@ -95,6 +106,11 @@ def _attributes(element: Element) -> dict[str, str]:
     return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(element.attributes)}
 
 
+def _shape(element: Element) -> tuple[str, str | None, str]:
+    given = _attributes(element)
+    return element.tag, given.get("class"), given.get("id", "").rstrip(string.digits)
+
+
 def _is_furniture(element: Element) -> bool:
     if element.tag in FURNITURE_TAGS:
         return True
@@ -138,6 +154,6 @@ def _densest(page: Page, root: Element, template: SiteTemplate) -> Element:
             weight = 0.0
         elif element.hash in template.recurring:
             weight = min(weight, _RECURRING_WEIGHT ** (1 + (element.hash in template.site_wide)))
-        credited[element] = container if element.tag in PROSE_TAGS - {"td"} else element, weight
+        credited[element] = container if element.tag in _CONTAINED else element, weight
         scores[credited[element][0]] += weight * size
     return max(scores, key=scores.get)

@@ -31,7 +31,7 @@ class Recurrence:
     """
 
     pages: int = 3
-    share: float = 0.05
+    share: float = 0.01
     site_wide_pages: int = 5
     site_wide_share: float = 0.9
 
