@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from visitcast.llm import jobs, packing
 from visitcast.llm.quality import drop_low_quality
-from visitcast.llm.secret_scan import redact_secrets
+from visitcast.llm.secret_scan import MARK, redact_secrets
 from visitcast.llm.tables import read_corpus
 from visitcast.llm.text_dedup import drop_near_duplicates
 from visitcast.workspace import stored
@@ -26,9 +26,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace keys, tokens and passwords by a mark, and count the characters anew. Every document stays."""
+    """Replace keys, tokens and passwords by a mark, and count these texts' characters anew. All documents stay."""
     redacted = redact_secrets(docs, jobs.secret_forest(spark), path_col="source")
-    return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    n_chars = F.when(F.col("text").contains(MARK), F.length("text")).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", n_chars)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
