@@ -28,7 +28,10 @@ MAX_KNOWN_WORDS = 750_000
 # The fold is quadratic in a word's length, so longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 128
 
-_PAIRS_PER_MAP = 3
+_PAIRS_PER_MAP = 4
+_FIELD_BITS = 20
+_ID = _NONE = (1 << _FIELD_BITS) - 1
+_PLACE = _ID << _FIELD_BITS
 _STREAM = "id BIGINT, words BINARY, number INT, unmerged ARRAY<INT>, merged ARRAY<INT>"
 _STREAM_TYPES = {
     "id": pa.int64(),
@@ -53,31 +56,16 @@ def encode(
     """
     if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
         raise ValueError(f"A byte-level vocabulary needs every byte, but lacks {missing}.")
+    if max(ranks.values()) >= _NONE:
+        raise ValueError(f"Ranks must be below {_NONE}.")
     texts = documents.select(column(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
     shared = texts.sparkSession.sparkContext.broadcast(ranks)
     stream = texts.mapInArrow(lambda batches: _words_then_documents(batches, shared.value, pattern), _STREAM)
-    folded = stream.select("id", "words", "number", F.coalesce("merged", merge(F.col("unmerged"), ranks)).alias("ids"))
+    ids = F.coalesce("merged", _folded(F.col("unmerged"), ranks))
+    folded = stream.select("id", "words", "number", ids.alias("ids"))
     return folded.mapInArrow(_strung_together, "id BIGINT, token_ids ARRAY<INT>").withColumnRenamed("id", id_col)
 
 
-def merge(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """Fold the merges over a word's byte ids: each step joins the leftmost neighbours of the lowest rank."""
-    rank_of = _pair_ranks(ranks)
-
-    def join_best(parts: Column, pair_ranks: Column) -> Column:
-        best = F.array_min(pair_ranks)
-        place = F.array_position(pair_ranks, best).cast("int")
-        joined = F.concat(F.slice(parts, 1, place - 1), F.array(best), F.slice(parts, place + 2, F.size(parts)))
-        return F.when(best.isNull(), _state(parts, done=True)).otherwise(_state(joined, done=False))
-
-    def step(state: Column, _: Column) -> Column:
-        parts = state["parts"]
-        pair_ranks = F.transform(parts, lambda left, place: rank_of(left, F.get(parts, place + 1)))
-        return F.when(state["done"], state).otherwise(let(pair_ranks, lambda known: join_best(parts, known)))
-
-    return F.aggregate(ids, _state(ids, done=False), step, lambda state: state["parts"])
-
-
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """The bytes that ids stand for: their pieces, concatenated. Null gives null, and an unknown id fails."""
     by_id = {rank: base64.b64encode(piece).decode() for piece, rank in ranks.items()}
@@ -90,33 +78,55 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     return F.array_join(F.transform(ids, piece), "").cast("binary")
 
 
-def _state(parts: Column, done: bool) -> Column:
-    return F.struct(parts.alias("parts"), F.lit(done).alias("done"))
-
+def _folded(ids: Column, ranks: dict[bytes, int]) -> Column:
+    """Fold the merges over a word's byte ids: each step joins the leftmost neighbours of the lowest rank.
 
-def _pair_ranks(ranks: dict[bytes, int]):
-    """A look-up of the rank of what two ids spell together, or null.
-
-    Spark searches a map entry by entry, so the literal is dealt into many short maps by a remainder of the key.
+    Each part is one number with three fields: the rank of joining it to the next part, its place, and its id.
+    The smallest number is thus the next merge, which changes the ranks of two parts only.
+    """
+    literal, size = _rank_map(ranks)
+
+    def ranked(table: Column, place_and_id: Column, left: Column, right: Column) -> Column:
+        pair = F.shiftleft(left, _FIELD_BITS).bitwiseOR(right)
+        rank = F.coalesce(table[(pair % size).cast("int")][pair], F.lit(_NONE).cast("bigint"))
+        return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(place_and_id)
+
+    def joined_at(table: Column, parts: Column, best: Column, index: Column) -> Column:
+        before, new, after = parts[index - 2], F.shiftright(best, 2 * _FIELD_BITS), F.get(parts, index + 1)
+        changed = F.array(
+            ranked(table, before.bitwiseAND(_PLACE | _ID), before.bitwiseAND(_ID), new),
+            ranked(table, best.bitwiseAND(_PLACE).bitwiseOR(new), new, after.bitwiseAND(_ID)),
+        )
+        return F.concat(F.slice(parts, 1, index - 2), changed, F.slice(parts, index + 2, F.size(parts)))
+
+    def step(table: Column, parts: Column, best: Column) -> Column:
+        joined = let(F.array_position(parts, best).cast("int"), lambda index: joined_at(table, parts, best, index))
+        return F.when(best < _NONE << 2 * _FIELD_BITS, joined).otherwise(parts)
+
+    def fold(table: Column) -> Column:
+        # A part that joins nothing goes first, so that every real part has one before it.
+        padded = F.array_prepend(ids, _NONE).cast("array<bigint>")
+        first = F.transform(
+            padded, lambda own, place: ranked(table, F.shiftleft(place, _FIELD_BITS) + own, own, F.get(ids, place))
+        )
+        last = F.aggregate(ids, first, lambda parts, _: let(F.array_min(parts), lambda best: step(table, parts, best)))
+        return F.transform(F.slice(last, 2, F.size(ids)), lambda part: part.bitwiseAND(_ID).cast("int"))
+
+    return let(literal, fold)
+
+
+def _rank_map(ranks: dict[bytes, int]) -> tuple[Column, int]:
+    """The literal that gives each piece's rank by the two parts that it is joined from, and its number of maps.
+
+    Merges within a piece go the same way in any word, so one pair per piece is enough. Spark searches a
+    map entry by entry, so the pairs are dealt into many short maps by their remainder.
     """
-    span = max(ranks.values()) + 1
-    pairs = {
-        ranks[piece[:cut]] * span + ranks[piece[cut:]]: rank
-        for piece, rank in ranks.items()
-        for cut in range(1, len(piece))
-        if piece[:cut] in ranks and piece[cut:] in ranks
-    }
-    size = next(size for size in count(len(pairs) // _PAIRS_PER_MAP + 1) if np.gcd(size, span) == 1)
-    maps = [{} for _ in range(size)]
-    for key, rank in pairs.items():
-        maps[key % size][key] = rank
-    literal = constant(maps, "array<map<string, int>>").cast("array<map<bigint, int>>")
-
-    def rank_of(left: Column, right: Column) -> Column:
-        key = left.cast("bigint") * span + right
-        return F.try_element_at(F.get(literal, (key % size).cast("int")), key)
-
-    return rank_of
+    maps = [{} for _ in range(len(ranks) // _PAIRS_PER_MAP | 1)]
+    for piece, rank in ranks.items():
+        if len(parts := _merge_by_heap(piece, ranks, longest=len(piece) - 1)) == 2:
+            pair = parts[0] << _FIELD_BITS | parts[1]
+            maps[pair % len(maps)][pair] = rank
+    return constant(maps, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>"), len(maps)
 
 
 def _words_then_documents(
@@ -143,9 +153,8 @@ def _words_then_documents(
 
 def _stream_batch(**given) -> pa.RecordBatch:
     size = len(next(iter(given.values())))
-    return pa.record_batch(
-        {name: pa.array(given[name], kind) if name in given else pa.nulls(size, kind) for name, kind in _STREAM_TYPES.items()}
-    )
+    blank = {name: pa.nulls(size, kind) for name, kind in _STREAM_TYPES.items()}
+    return pa.record_batch(blank | {name: pa.array(values, _STREAM_TYPES[name]) for name, values in given.items()})
 
 
 def _strung_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +179,11 @@ def _without_fold(word: bytes, ranks: dict[bytes, int]) -> list[int] | None:
     """The ids of a word that is a piece as it stands, or too long to fold."""
     if word in ranks:
         return [ranks[word]]
-    return _merge_by_heap(word, ranks) if len(word) > MAX_FOLDED_BYTES else None
+    return _merge_by_heap(word, ranks, len(word)) if len(word) > MAX_FOLDED_BYTES else None
 
 
-def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The merges of ``merge`` in O(n log n). Parts are named by their first byte, and linked both ways."""
+def _merge_by_heap(word: bytes, ranks: dict[bytes, int], longest: int) -> list[int]:
+    """The same merges in O(n log n), up to parts of ``longest`` bytes. Parts are linked by their first bytes."""
     size = len(word)
     after, before, waiting = list(range(1, size + 2)), list(range(-1, size)), []
 
@@ -186,7 +195,7 @@ def _merge_by_heap(word: bytes, ranks: dict[bytes, int]) -> list[int]:
         offer(start)
     while waiting:
         _, start, end = heapq.heappop(waiting)
-        if after[start] and after[after[start]] == end:
+        if after[start] and after[after[start]] == end and end - start <= longest:
             after[after[start]], after[start], before[end] = 0, end, start
             offer(before[start])
             offer(start)
