@@ -153,15 +153,14 @@ def estimate_quantiles(
 def _sketch_visitors(sessions: DataFrame, segments: Sequence[Column | str], **conditions: Column) -> DataFrame:
     """Per segment, the ``sessions`` of known visitors, and for each condition a sketch of those who meet it."""
     # Visitors go in as numbers, because sketches skip the empty string.
-    sketches = (
-        F.hll_sketch_agg(F.when(condition, F.xxhash64(VISITOR)), SKETCH_BITS).alias(name)
-        for name, condition in conditions.items()
-    )
+    visitors = (F.when(condition, F.xxhash64(VISITOR)).alias(name) for name, condition in conditions.items())
     # Sketches are merged in two levels, so that no task gets one from every task of the scan.
-    batch = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE)
-    known = sessions.where(S.has_visitor()).withColumn("_batch", batch)
-    partial = known.groupBy(*segments, "_batch").agg(F.count("*").alias("sessions"), *sketches)
+    batch = F.floor(F.spark_partition_id() / _TASKS_PER_MERGE).alias("batch")
+    rows = sessions.where(S.has_visitor()).select(*segments, batch, *visitors)
+    names = rows.columns[: len(segments)]
+    sketches = (F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in conditions)
+    partial = rows.groupBy(*names, "batch").agg(F.count("*").alias("sessions"), *sketches)
     merged = (F.hll_union_agg(name).alias(name) for name in conditions)
-    whole = partial.groupBy(partial.columns[: len(segments)]).agg(F.sum("sessions").alias("sessions"), *merged)
+    whole = partial.groupBy(names).agg(F.sum("sessions").alias("sessions"), *merged)
     with session_settings(sessions.sparkSession, _MANY_SKETCHES):
         return checkpointed(whole)
