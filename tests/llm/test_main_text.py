@@ -54,7 +54,7 @@ def pages(spark, rows):
 def unmarked_page(number, article):
     """A page whose markup gives nothing away: only counting can tell its template from its article."""
     return (
-        f"<body><div data-seen={number}><div>{prose('motto', 9)}</div></div><div>{prose(f'advert {number % 3}', 12)}</div>"
+        f"<body><div data-n={number}><div>{prose('motto', 9)}</div></div><div>{prose(f'advert {number % 3}', 12)}</div>"
         f"<div>{article}<div>Tell your friends</div></div><div><p>{prose('legal', 300)}</p></div></body>"
     )
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import components, write_corpus
 from tests.support import plan_of, rows_of, settings
-from visitcast.cli import jobs_of
+from visitcast.cli import jobs_of, main
 from visitcast.llm import components as components_module
 from visitcast.llm import frames, jobs
 from visitcast.llm.batches import split_words
@@ -63,3 +63,9 @@ def test_only_a_side_measured_as_small_is_broadcast(spark, monkeypatch):
 @pytest.mark.parametrize("job", jobs_of(jobs).values())
 def test_a_job_on_empty_tables_returns_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir, output = write_corpus(tmp_path, documents=[(one, str(one)) for one in range(30)]), f"{tmp_path}/placed"
+    assert main(["document_shards", data_dir, "--shards", "3", "--output", output], jobs_of(jobs)) == 0
+    assert set(rows_of(spark.read.parquet(output).select("shard"))) == {(0,), (1,), (2,)}

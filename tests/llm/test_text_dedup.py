@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, components, documents, edited, prose
 from tests.support import assert_rows, rows_of, settings
-from visitcast.llm import frames, jobs, jobs_sql, lsh_forest, text_dedup
+from visitcast.llm import frames, jobs, jobs_sql, lsh_forest, prefix_filter, text_dedup
 from visitcast.llm.lsh_forest import Forest
 from visitcast.llm.text_dedup import drop_near_duplicates, near_duplicates
 
@@ -54,6 +54,13 @@ def test_copies_that_share_a_passage_with_many_are_found_without_any_broadcast(s
         assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts))
 
 
+def test_no_link_is_lost_in_crowds_without_an_original(spark, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "TEXTS_PER_BLOCK", 100)
+    crowds = [(prose(1, 160), 4, range(700)), (prose(3, 160), 3, range(3000, 3200))]
+    texts = [edited(original, seed, changes) for original, changes, seeds in crowds for seed in seeds]
+    assert_rows(near_duplicates(documents(spark, texts)), brute_force(texts))
+
+
 def test_candidates_grow_with_a_crowd_not_with_its_square_and_ignore_the_blocks(spark, monkeypatch):
     forest, texts = Forest(trees=8), [edited(prose(7, 200), seed, 1) for seed in range(1200)]
     described = text_dedup.describe_texts(documents(spark, texts).selectExpr("doc_id AS id", "text"), 5, forest)

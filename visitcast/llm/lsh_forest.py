@@ -80,6 +80,10 @@ class Forest:
         pairs = self._neighbours(entries).union(self._centres(entries)).where(F.col("a") != F.col("b"))
         return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
+    def crowded(self, members: DataFrame) -> DataFrame:
+        """The ids of the members that some tree doesn't pair with their whole region at the least depth."""
+        return members.where(F.array_max("places.size") > self.region_size).select("id")
+
     def _path(self) -> Column:
         """What a tree reads below the least depth: the sketch onwards from its own values, as a ring."""
         start = (F.col("tree") + 1) * self.min_depth + 1

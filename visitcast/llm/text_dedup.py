@@ -1,4 +1,7 @@
-"""Near-duplicate documents: MinHash candidates from an LSH forest, confirmed on whole shingle sets."""
+"""Near-duplicate documents: MinHash candidates from an LSH forest, confirmed on whole shingle sets.
+
+Where the forest is too crowded to pair all texts of a region, an exact search finds the remaining links.
+"""
 
 import math
 from collections.abc import Iterable, Iterator
@@ -13,8 +16,9 @@ from visitcast.llm.batches import byte_matrix, text_slices
 from visitcast.llm.components import with_components
 from visitcast.llm.frames import broadcast_if_small, column, text_of
 from visitcast.llm.lsh_forest import Forest, precedence
+from visitcast.llm.prefix_filter import links_between_groups
 from visitcast.llm.shingles import SHINGLE_WORDS, shingle_sets
-from visitcast.workspace import checkpointed, unique_name, stored
+from visitcast.workspace import checkpointed, stored, unique_name
 
 PARTNERS_PER_SHARE = 128
 
@@ -54,7 +58,8 @@ def near_duplicates(
     members = forest.members(single.unionByName(originals).drop("digest"))
     pairs = checkpointed(_plausible(forest.candidates(members), members, percent, forest.hashes))
     links = _links(pairs, texts, percent, width).union(copies.select("id", "first"))
-    return with_components(described.select("id", "n_shingles"), links).withColumnRenamed("id", id_col)
+    groups = with_components(described.select("id", "n_shingles"), links)
+    return _completed(groups, forest.crowded(members), texts, percent, width).withColumnRenamed("id", id_col)
 
 
 def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
@@ -128,6 +133,17 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
     return joined.union(_confirmed(apart.where(~F.col("a_joined").eqNullSafe(F.col("b"))), needed, percent, width))
 
 
+def _completed(groups: DataFrame, crowded: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Add what the forest may have passed over where it went deeper, by an exact search among those texts."""
+    in_crowds = checkpointed(groups.join(crowded, "id", "left_semi").selectExpr("id", "component_id AS group"))
+    if not in_crowds.agg(F.min("group") < F.max("group")).first()[0]:
+        return groups
+    missed = checkpointed(links_between_groups(texts.join(broadcast_if_small(in_crowds), "id"), percent, width))
+    if not missed.count():
+        return groups
+    return with_components(groups.select("id", "n_shingles"), missed.union(groups.select("id", "component_id")))
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
     def is_link(a: np.ndarray, b: np.ndarray) -> bool:
         common = len(np.intersect1d(a, b, assume_unique=True))
