@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from visitcast.functions import sessions as S
 from visitcast.functions.periods import Period, month_after, months_through
 from visitcast.functions.sessions import SUFFIX, VISITOR
-from visitcast.ml.cells import POSITIVES, cell_rows, count_cells, one_cell_per_row
+from visitcast.ml.cells import POSITIVES, cell_rows, one_cell_per_row
 from visitcast.ml.descent import ConstantRate
 from visitcast.ml.metrics import measure, score_cells
 from visitcast.ml.model import MARGIN, LogisticModel
@@ -37,12 +37,13 @@ _DECISIONS = """train_month STRING, train_rows BIGINT, test_rows BIGINT, challen
 
 
 class Challengers:
-    """One purchase model per month, all trained and tested on the following month in the same passes."""
+    """One purchase model per month, all trained and tested on the following month in the same passes.
+
+    ``shards`` holds the final shards of these months and of the one after the last.
+    """
 
     def __init__(self, shards: DataFrame, months: list[str], solver: ConstantRate):
-        periods = map(Period.of_month, [*months, month_after(months[-1])])
-        wanted = shards.where(F.array_contains(F.array(*(period.covers(SUFFIX) for period in periods)), True))
-        training = TrainingSet.from_rows(purchase_rows(wanted, S.shard_month()), PURCHASE_LABEL, [_MONTH])
+        training = TrainingSet.from_rows(purchase_rows(shards, S.shard_month()), PURCHASE_LABEL, [_MONTH])
         self._cells, self._family = training.cells, solver.fit(training)
         totals = self._cells.groupBy(_MONTH).agg(F.sum(cell_rows()), F.sum(POSITIVES)).collect()
         self.rows = {month: rows for month, rows, _ in totals}
