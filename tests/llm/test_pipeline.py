@@ -21,9 +21,10 @@ BLANK = {53: None, 54: "", 55: " \n"}
 
 
 def test_each_stage_keeps_what_it_should(spark, tmp_path):
-    texts = GOOD | JUNK | COPIES | LEAK | BLANK
+    texts = [*(GOOD | JUNK | COPIES | LEAK | BLANK).items(), (3, GOOD[3]), (None, prose(60, 200))]
+    rows = [(one, text, None, None, len(text or "")) for one, text in texts]
     labels = [(one, int(one in GOOD)) for one in GOOD | JUNK]
-    folder = write_corpus(tmp_path, documents=[*texts.items(), (3, GOOD[3]), (None, prose(60, 200))], labels=labels)
+    folder = write_corpus(tmp_path, documents=rows, labels=labels)
     docs, results = cluttered(read_corpus(spark, folder, "documents")), []
     for name, stage in corpus_pipeline.STAGES:
         results.append(stored(stage(spark, results[-1] if results else docs, folder), name))

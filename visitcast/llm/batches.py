@@ -61,6 +61,8 @@ def text_slices(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.R
         starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
+    # The worker outlives the task, and would otherwise keep the memory of its largest one.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:

@@ -12,10 +12,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from visitcast.llm.batches import bounds_of, ranges, text_slices
-from visitcast.llm.frames import column, text_of
+from visitcast.llm.frames import broadcast_if_small, column, text_of
 from visitcast.llm.vocabularies import vocabulary_file
 from visitcast.llm.word_tokens import WordEncoder
 from visitcast.workspace import stored
@@ -103,35 +102,35 @@ def pack(
 ) -> DataFrame:
     """Add ``sequence_id`` and the gapless ``offset`` there to pieces with a ``length`` from 1 to ``capacity``.
 
-    All columns are carried along; any that have one of the two new names are replaced. A lane is fed in waves
-    of about ``open_bins`` pieces, the longest first, so short pieces find the gaps that long ones left.
+    All columns stay, but only lengths travel to the packers; columns with the two new names are replaced. A lane is
+    fed in waves of about ``open_bins`` pieces, the longest first, so short pieces find the gaps that long ones left.
     Ties go by a hash of the row, so the result doesn't depend on how the input is partitioned.
     """
     if min(capacity, open_bins, pieces_per_lane) < 1:
         raise ValueError("The capacity, the open bins and the pieces per lane must all be positive.")
-    pieces = stored(pieces.drop("sequence_id", "offset"), "pieces")
-    count, whole_row = pieces.count(), F.struct(*map(column, pieces.columns))
+    row = F.struct(*map(column, pieces.drop("sequence_id", "offset").columns))
+    keyed = pieces.select(row.alias("row"), F.xxhash64(row).alias("hash"), F.monotonically_increasing_id().alias("key"))
+    keyed = stored(keyed, "pieces")
+    count = keyed.count()
     lanes = max(math.ceil(count / pieces_per_lane), 1)
-    waves = max(math.ceil(count / lanes / open_bins), 1)
-    queue = pieces.select(whole_row.alias("row"), F.xxhash64(whole_row).alias("hash")).withColumns(
-        {"lane": F.pmod("hash", F.lit(lanes)), "wave": F.pmod(F.xxhash64("hash"), F.lit(waves))}
-    )
+    wave = F.pmod(F.xxhash64("hash"), F.lit(max(math.ceil(count / lanes / open_bins), 1)))
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = packer = None
         for batch in filter(len, batches):
             places, numbers = [], np.asarray(batch["lane"])
-            for lane, length in zip(numbers.tolist(), batch["row"].field("length").to_pylist(), strict=True):
+            for lane, length in zip(numbers.tolist(), batch["length"].to_pylist(), strict=True):
                 if lane != current:
                     current, packer = lane, BestFit(capacity, open_bins)
                 places.append(packer.place(length or 0))
             bins, offsets = np.array(places, np.int64).T
             sequence_ids = numbers << _SEQUENCE_BITS | bins
-            yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
+            yield pa.record_batch({"key": batch["key"], "sequence_id": sequence_ids, "offset": offsets})
 
-    ordered = queue.repartition("lane").sortWithinPartitions("lane", "wave", F.desc("row.length"), "hash")
-    schema = StructType([queue.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return ordered.select("row", "lane").mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
+    queue = keyed.select("key", "hash", "row.length", F.pmod("hash", F.lit(lanes)).alias("lane"))
+    ordered = queue.repartition("lane").sortWithinPartitions("lane", wave, F.desc("length"), "hash")
+    placed = stored(ordered.mapInArrow(place, "key BIGINT, sequence_id BIGINT, offset BIGINT"), "placements")
+    return keyed.join(broadcast_if_small(placed), "key").select("row.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:

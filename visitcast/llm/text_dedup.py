@@ -130,7 +130,9 @@ def _links(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> Data
     for end in "ab":
         pairs = pairs.join(joined.toDF(end, f"{end}_joined"), end, "left")
     apart = pairs.where(F.coalesce("a_joined", "a") != F.coalesce("b_joined", "b"))
-    return joined.union(_confirmed(apart.where(~F.col("a_joined").eqNullSafe(F.col("b"))), needed, percent, width))
+    untried = apart.where(~F.col("a_joined").eqNullSafe(F.col("b")))
+    # Left lazy, this step and the next would each need a Python worker in the same task.
+    return joined.union(checkpointed(_confirmed(untried, needed, percent, width)))
 
 
 def _completed(groups: DataFrame, crowded: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
