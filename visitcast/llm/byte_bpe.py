@@ -91,17 +91,25 @@ def _folded(ids: Column, ranks: dict[bytes, int]) -> Column:
         rank = F.coalesce(table[(pair % size).cast("int")][pair], F.lit(_NONE).cast("bigint"))
         return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(place_and_id)
 
-    def joined_at(table: Column, parts: Column, best: Column, index: Column) -> Column:
-        before, new, after = parts[index - 2], F.shiftright(best, 2 * _FIELD_BITS), F.get(parts, index + 1)
-        changed = F.array(
-            ranked(table, before.bitwiseAND(_PLACE | _ID), before.bitwiseAND(_ID), new),
-            ranked(table, best.bitwiseAND(_PLACE).bitwiseOR(new), new, after.bitwiseAND(_ID)),
-        )
-        return F.concat(F.slice(parts, 1, index - 2), changed, F.slice(parts, index + 2, F.size(parts)))
+    def joined(table: Column, parts: Column, best: Column, index: Column) -> Column:
+        """The best part leaves, and the one after it becomes the new piece. Spark is slower at slicing than this."""
+        new, after = F.shiftright(best, 2 * _FIELD_BITS), F.get(parts, index + 1).bitwiseAND(_ID)
+
+        def updated(part: Column, before: Column, second: Column) -> Column:
+            return (
+                F.when(part == before, ranked(table, part.bitwiseAND(_PLACE | _ID), part.bitwiseAND(_ID), new))
+                .when(part == second, ranked(table, part.bitwiseAND(_PLACE).bitwiseOR(new), new, after))
+                .otherwise(part)
+            )
+
+        def others(before: Column, second: Column) -> Column:
+            return F.transform(F.array_remove(parts, best), lambda part: updated(part, before, second))
+
+        return let(parts[index - 2], lambda before: let(parts[index], lambda second: others(before, second)))
 
     def step(table: Column, parts: Column, best: Column) -> Column:
-        joined = let(F.array_position(parts, best).cast("int"), lambda index: joined_at(table, parts, best, index))
-        return F.when(best < _NONE << 2 * _FIELD_BITS, joined).otherwise(parts)
+        merged = let(F.array_position(parts, best).cast("int"), lambda index: joined(table, parts, best, index))
+        return F.when(best < _NONE << 2 * _FIELD_BITS, merged).otherwise(parts)
 
     def fold(table: Column) -> Column:
         # A part that joins nothing goes first, so that every real part has one before it.

@@ -22,7 +22,7 @@ def text_of(name: str) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def is_small(side: DataFrame, numbers: Column) -> bool:
