@@ -54,6 +54,28 @@ def test_a_third_of_near_copies_is_counted_exactly_however_lists_are_cut(spark,
     assert_rows(near_duplicate_vectors(frame(spark, enumerate(vectors.tolist())), index=index), brute_force(vectors))
 
 
+def test_a_loose_group_and_the_fringe_of_a_crowd_link_alike_however_lists_are_cut(spark):
+    random = np.random.default_rng(3)
+    centres = unit(random.normal(size=(2, 32)))
+    groups = [(0, 0.995, 200), (0, 0.905, 100), (1, 0.955, 300)]
+    vectors = np.vstack([turned(np.tile(centres[one], (size, 1)), cosine, random) for one, cosine, size in groups])
+    rows = frame(spark, enumerate(vectors.tolist()))
+    whole, cut = (rows_of(near_duplicate_vectors(rows, index=PivotIndex(block_size=size))) for size in (1000, 16))
+    assert sorted(cut) == sorted(whole)
+    found, true = (np.array([row[1] for row in sorted(result)]) for result in (cut, brute_force(vectors)))
+    assert (found <= true).all()
+    assert found.sum() >= 0.99 * true.sum()
+
+
+def test_a_crowd_is_shuffled_no_more_than_other_vectors(spark):
+    random, index = np.random.default_rng(4), PivotIndex(block_size=64)
+    spread = unit(random.normal(size=(2000, 64)))
+    vectors = np.vstack([spread, turned(np.tile(spread[0], (2000, 1)), 0.995, random)])
+    rows = frame(spark, enumerate(vectors.tolist())).selectExpr("xxhash64(vec_id) AS digest_low", "embedding AS vector")
+    tiles = index.tiles(index.with_crowds(index.describe(rows, len(vectors)), 0.9))
+    assert tiles.count() < 1.25 * index.nearest * len(vectors)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0]), (23, [-1.0, -2.0]), (24, [5.0])]

@@ -5,6 +5,9 @@ candidates are read off inverted pivot lists by their number of shared pivots, a
 
 Pairs never leave a task: a list is worked off in bounded tiles, each of which returns a count per vector
 and a spanning forest of its links. A pair meets in several lists and is counted in the first alone.
+
+A *crowd* is a large group of vectors within half the linking angle of one centre. By the triangle inequality
+all of them are linked, so they are counted without being compared, and meet only the vectors outside.
 """
 
 import math
@@ -23,11 +26,15 @@ from visitcast.llm.components import smallest_reachable, with_components
 from visitcast.llm.frames import broadcast_if_small, column
 from visitcast.workspace import checkpointed, shuffle_partitions, stored
 
+MAX_CROWDS = 1024
+
 _LIST = ["dimension", "pivot", "last_pivot"]
 _TILE = [*_LIST, "low_block", "high_block"]
 _DIGEST = ["digest_high", "digest_low"]
 _FOUND = "digest_high BIGINT, digest_low BIGINT, id BIGINT, links BIGINT, joins BIGINT"
+_LENGTHS = ["main_kin", "kindred", "others"]
 _NUMBERS_AT_ONCE = 1 << 22
+_ROUNDING = 1e-9
 # Above this share of candidates in a tile, one matrix product is cheaper than picking out the pairs.
 _DENSE_SHARE = 0.25
 
@@ -66,34 +73,62 @@ class PivotIndex:
                         pivots = _unit(np.random.default_rng(self.seed).standard_normal((size, dimension), np.float32))
                     alike = pa.table(batch.filter(dimensions == dimension))
                     for part in alike.to_batches(max(_NUMBERS_AT_ONCE // size, 1)):
-                        yield part.append_column("pivots", matrix_rows(self._nearest(_directions(part), pivots)))
+                        nearest = self._nearest(_directions(part["vector"]), pivots)
+                        yield part.append_column("pivots", matrix_rows(nearest))
 
         schema = StructType([*vectors.schema, StructField("pivots", ArrayType(IntegerType()))])
         return vectors.mapInArrow(with_pivots, schema)
 
+    def with_crowds(self, described: DataFrame, threshold: float) -> DataFrame:
+        """Add ``crowd``: the first centre within half the linking angle, or null.
+
+        Each pivot that is the nearest to more than a block of vectors offers one of them as a centre. The busiest
+        ``MAX_CROWDS`` are taken; a group without a centre is only slower, since it is then compared tile by tile.
+        """
+        cells = described.groupBy(F.col("pivots")[0]).agg(F.count("*").alias("size"), F.min("digest_low").alias("pick"))
+        busiest = cells.where(F.col("size") > self.block_size).orderBy(F.desc("size"), "pick").take(MAX_CROWDS)
+        if not busiest:
+            return described.withColumn("crowd", F.lit(None).cast("int"))
+        picks = [cell.pick for cell in busiest]
+        vectors = dict(described.where(F.col("digest_low").isin(picks)).select("digest_low", "vector").collect())
+        centres = pa.array([vectors[pick] for pick in picks], pa.list_(pa.float64()))
+
+        @F.arrow_udf("int")
+        def crowd(candidates: pa.Array) -> pa.Array:
+            return _first_centre(candidates, centres, math.sqrt((1 + threshold) / 2) + _ROUNDING)
+
+        return stored(described.withColumn("crowd", crowd("vector")), "crowds")
+
     def tiles(self, described: DataFrame) -> DataFrame:
         """Enter each vector in its inverted lists, and cut the lists into tiles of about two blocks at most.
 
         A pair's lowest shared pivot is followed by others, so a vector's highest pivots need no entry. A long
-        list is parted by the second shared pivot, which loses no candidate. What is still long then is a group
-        of near copies, and every two of its blocks meet in one tile.
+        list is parted by the second shared pivot, which loses no candidate. Then every two blocks of a list meet
+        in a tile, except that the blocks of its largest group of kin don't meet each other.
         """
         entries = described.withColumns({"pivots": F.sort_array("pivots"), "dimension": F.size("vector")})
         entries = entries.withColumn("pivot", F.explode(F.slice("pivots", 1, self.nearest - self.min_shared + 1)))
 
         # Parting multiplies a list's entries by half of ``nearest``, and tiling by its number of blocks.
-        lengths = entries.groupBy("pivot").count().where(F.col("count") > self.block_size * self.nearest // 2)
-        is_long = F.col("pivot").isin([row.pivot for row in lengths.collect()])
-        seconds = F.when(is_long, F.filter("pivots", lambda other: other > F.col("pivot"))).otherwise(F.array("pivot"))
+        lengths = _lengths(entries.withColumn("last_pivot", F.col("pivot")), ["pivot"])
+        long_lists = lengths.where(F.col("others") > self.block_size * self.nearest // 2).collect()
+        later = F.filter("pivots", lambda other: other > F.col("pivot"))
+        seconds = F.when(F.col("pivot").isin([row.pivot for row in long_lists]), later).otherwise(F.array("pivot"))
         entries = entries.withColumn("last_pivot", F.explode(seconds))
 
-        sizes = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / self.block_size).alias("blocks"))
-        entries = entries.join(broadcast_if_small(checkpointed(sizes.where(F.col("blocks") > 1))), _LIST, "left")
-        blocks = F.coalesce("blocks", F.lit(1))
-        entries = entries.withColumn("block", F.pmod("digest_low", blocks))
-        entries = entries.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        corners = {"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")}
-        return entries.withColumns(corners).drop("blocks", "other")
+        tiled = checkpointed(_lengths(entries, _LIST).where(F.col("kindred") + F.col("others") > self.block_size))
+        free = F.coalesce(F.ceil(F.col("others") / self.block_size), F.lit(1))
+        kindred = F.coalesce(F.ceil(F.col("kindred") / self.block_size), F.lit(0))
+        is_kindred = _kin() == F.col("main_kin")
+        block = F.when(is_kindred, free + F.pmod("digest_low", kindred)).otherwise(F.pmod("digest_low", free))
+        partners = F.when(is_kindred, free).otherwise(free + kindred)
+        return (
+            entries.join(broadcast_if_small(tiled), _LIST, "left")
+            .withColumn("block", block)
+            .withColumn("other", F.explode(F.when(partners > 0, F.sequence(F.lit(0), partners - 1))))
+            .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+            .drop("main_kin", "kindred", "others", "other")
+        )
 
     def _nearest(self, directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
         distance = -directions.astype(np.float32) @ pivots.T
@@ -118,13 +153,15 @@ def near_duplicate_vectors(
     a row with a null id. Vectors of different lengths never link. A repeated row counts as a copy, and rows
     that share an id share a component.
     """
+    if not 0 < threshold <= 1:
+        raise ValueError(f"The threshold must be a cosine above 0, not {threshold}.")
     rows = embeddings.select(column(id_col).cast("bigint").alias("id"), column(vector_col).alias("vector"))
     usable = F.col("id").isNotNull() & _has_direction(F.col("vector"))
     digests = {name: F.when(usable, F.xxhash64(F.lit(name), "vector")) for name in _DIGEST}
     rows = rows.withColumns(digests)
 
     distinct = rows.where(usable).groupBy(*_DIGEST, "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    described = stored(index.describe(distinct, rows.count()), "pivot_index")
+    described = index.with_crowds(stored(index.describe(distinct, rows.count()), "pivot_index"), threshold)
     # A tile costs far more to compute than its bytes suggest, so adaptive execution must not merge partitions.
     tiles = index.tiles(described).repartition(shuffle_partitions(rows.sparkSession), *_TILE)
 
@@ -134,9 +171,8 @@ def near_duplicate_vectors(
                 yield from _search_tile(tile, index.min_shared, threshold)
 
     found = stored(tiles.sortWithinPartitions(*_TILE).mapInArrow(search, _FOUND), "vector_links")
-    own = described.select(*_DIGEST, "id", (F.col("copies") - 1).alias("links"))
-    totals = own.unionByName(found.drop("joins")).where(F.col("links") > 0).groupBy(*_DIGEST)
-    totals = totals.agg(F.min("id").alias("first"), F.sum("links").alias("links"))
+    found = found.union(_certain_links(described))
+    totals = found.groupBy(*_DIGEST).agg(F.min("id").alias("first"), F.sum("links").alias("links"))
     counted = checkpointed(rows.drop("vector").join(totals, _DIGEST, "left").drop(*_DIGEST))
 
     links = found.select("id", "joins").union(counted.select("id", "first")).toDF("a", "b")
@@ -144,6 +180,39 @@ def near_duplicate_vectors(
     return result.withColumnRenamed("id", id_col)
 
 
+def _certain_links(described: DataFrame) -> DataFrame:
+    """What needs no search, in the form of ``_FOUND``: the links among equal vectors, and inside each crowd."""
+    in_crowds = described.where(F.col("crowd").isNotNull()).groupBy("crowd")
+    crowds = in_crowds.agg(F.sum("copies").alias("members"), F.min("id").alias("joins"))
+    links = (F.coalesce("members", "copies") - 1).alias("links")
+    with_members = described.join(F.broadcast(crowds), "crowd", "left")
+    return with_members.select(*_DIGEST, "id", links, "joins").where(F.col("links") > 0)
+
+
+def _kin() -> Column:
+    """Equal for entries that need not meet in their list: those of one crowd, or with the same earlier pivot."""
+    lowest = F.when(F.col("pivots")[0] == F.col("pivot"), F.col("pivots")[1]).otherwise(F.col("pivots")[0])
+    return F.coalesce(-1 - F.col("crowd"), F.when(lowest < F.col("last_pivot"), lowest))
+
+
+def _lengths(entries: DataFrame, keys: list[str]) -> DataFrame:
+    """For each list, its largest group of kin ``main_kin``, and its entries there (``kindred``) and ``others``."""
+    groups = entries.groupBy(*keys, _kin().alias("kin")).count()
+    kindred = F.when(F.col("kin").isNotNull(), F.col("count")).otherwise(0)
+    others = F.sum("count") - F.max(kindred)
+    return groups.groupBy(*keys).agg(F.max_by("kin", kindred), F.max(kindred), others).toDF(*keys, *_LENGTHS)
+
+
+def _first_centre(vectors: pa.Array, centres: pa.Array, least_cosine: float) -> pa.Array:
+    found = np.full(len(vectors), -1, np.int32)
+    sizes, centre_sizes = (np.asarray(pc.list_value_length(lists)) for lists in (vectors, centres))
+    for size in np.intersect1d(sizes, centre_sizes):
+        rows, numbers = np.flatnonzero(sizes == size), np.flatnonzero(centre_sizes == size)
+        near = _directions(vectors.take(rows)) @ _directions(centres.take(numbers)).T >= least_cosine
+        found[rows] = np.where(near.any(axis=1), numbers[near.argmax(axis=1)], -1)
+    return pa.array(found, mask=found < 0)
+
+
 def _has_direction(vector: Column) -> Column:
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     return finite & F.exists(vector, lambda x: x != 0)
@@ -153,14 +222,14 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def _scaled(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+def _scaled(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The vectors as doubles, scaled by a power of two: that is exact, and keeps their squares in range."""
-    vectors = list_matrix(rows["vector"]).astype(np.float64)
+    vectors = list_matrix(lists).astype(np.float64)
     return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
 
 
-def _directions(rows: pa.RecordBatch) -> np.ndarray:
-    return _unit(_scaled(rows))
+def _directions(lists: pa.Array) -> np.ndarray:
+    return _unit(_scaled(lists))
 
 
 def _search_tile(tile: pa.Table, min_shared: int, threshold: float) -> list[pa.RecordBatch]:
@@ -169,7 +238,7 @@ def _search_tile(tile: pa.Table, min_shared: int, threshold: float) -> list[pa.R
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     wanted = _candidates(tile, left, right, min_shared)
     rows, columns = np.nonzero(np.triu(wanted, 1) if low == high else wanted)
-    near = _cosines(_scaled(tile), left, right, rows, columns) >= threshold
+    near = _cosines(_scaled(tile["vector"]), left, right, rows, columns) >= threshold
     if not near.any():
         return []
 
@@ -181,7 +250,7 @@ def _search_tile(tile: pa.Table, min_shared: int, threshold: float) -> list[pa.R
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray, min_shared: int) -> np.ndarray:
-    """Which pairs share enough pivots, and have those that name this list as their lowest."""
+    """Which pairs share enough pivots, have those of this list as their lowest, and aren't of one crowd."""
     first, last = tile["pivot"][0].as_py(), tile["last_pivot"][0].as_py()
     pivots = list_matrix(tile["pivots"])
     numbers, places, uses = np.unique(pivots, return_inverse=True, return_counts=True)
@@ -192,11 +261,14 @@ def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray, min_shared:
         marks = has[:, among & (uses > 1)].astype(np.float32)
         return marks[left] @ marks[right].T
 
-    up_to_list = shared(numbers <= last)
-    return (up_to_list == len({first, last})) & (up_to_list + shared(numbers > last) >= min_shared)
+    up_to_list, crowd = shared(numbers <= last), np.asarray(tile["crowd"].fill_null(-1))
+    strangers = (crowd[left, None] != crowd[right]) | (crowd[right] < 0)
+    return strangers & (up_to_list == len({first, last})) & (up_to_list + shared(numbers > last) >= min_shared)
 
 
-def _cosines(vectors: np.ndarray, left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray):
+def _cosines(
+    vectors: np.ndarray, left: np.ndarray, right: np.ndarray, rows: np.ndarray, columns: np.ndarray
+) -> np.ndarray:
     a, b, squares = left[rows], right[columns], np.einsum("ij,ij->i", vectors, vectors)
     if len(a) > _DENSE_SHARE * len(left) * len(right):
         products = (vectors[left] @ vectors[right].T)[rows, columns]
