@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import cluttered, prose, read
 from tests.support import rows_of
-from visitcast.llm import jobs
+from visitcast.llm import frames, jobs
 from visitcast.llm.chat_template import END, START, ChatTokenizer, Turn, parse, unescape
 from visitcast.llm.chat_trees import prefix_trees, read_back
 from visitcast.llm.vocabularies import read_ranks
@@ -67,7 +67,9 @@ def test_a_tree_holds_shared_turns_once_and_each_path_looks_like_its_own_sequenc
         assert [positions[place] for place in seen] == list(range(len(seen)))
 
 
-def test_a_common_opening_is_split_into_trees_within_the_budget(spark):
+@pytest.mark.parametrize("broadcast_limit", [frames.MAX_BROADCAST_NUMBERS, -1])
+def test_a_common_opening_is_split_into_trees_within_the_budget(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_NUMBERS", broadcast_limit)
     chats = {one: [("system", prose("rules", 40)), ("assistant", prose(one % 150, 10))] for one in range(300)}
     rows = [(one, place, *turn) for one, turns in chats.items() for place, turn in enumerate(turns)]
     trees = trees_of(spark, rows, max_tokens=500)

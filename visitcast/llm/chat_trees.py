@@ -11,14 +11,15 @@ from operator import eq
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visitcast.llm.chat_template import ChatTokenizer, Turn, parse, unescape
-from visitcast.llm.frames import column, text_of
+from visitcast.llm.frames import column, is_small, text_of
 from visitcast.llm.vocabularies import read_ranks
+from visitcast.workspace import checkpointed
 
 MAX_TREE_TOKENS = 16_384
 MAX_TREE_MEMBERS = 4096
@@ -60,11 +61,7 @@ def prefix_trees(
     number = column(turn_col).cast("bigint")
     turn = F.struct(number.alias("turn"), text_of(role_col).alias("role"), text_of(text_col).alias("text"))
     part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
-    gathered = turns.select(column(id_col).cast("bigint").alias("conv_id"), part.alias("part"), turn.alias("turn"))
-    gathered = gathered.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    paths = gathered.withColumn("path", F.transform("turns", lambda one: F.xxhash64(one["role"], one["text"])))
-    order = "path", "conv_id", "part"
-    ordered = paths.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+    rows = turns.select(column(id_col).cast("bigint").alias("conv_id"), part.alias("part"), turn.alias("turn"))
 
     def grow(conversations: Iterable[dict], tokenizer: ChatTokenizer) -> Iterator[dict]:
         tree = _Tree(tokenizer, max_tokens)
@@ -75,7 +72,7 @@ def prefix_trees(
                 tree.add(**conversation)
         yield tree.row()
 
-    return _map_rows(ordered, vocabulary, grow, TREES)
+    return _map_rows(_in_tree_order(rows), vocabulary, grow, TREES)
 
 
 def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
@@ -97,6 +94,31 @@ def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
     return _map_rows(trees.select("token_ids", "loss_mask", "nodes", "conversations"), vocabulary, unfold, _READ_BACK)
 
 
+def _in_tree_order(rows: DataFrame) -> DataFrame:
+    """Gather turns into conversations, and sort those that may have an opening in common by their turns' hashes.
+
+    If the common openings are few enough to broadcast, all other conversations are spared the second shuffle.
+    """
+
+    def turn_hash(turn: Column) -> Column:
+        return F.xxhash64(turn["role"], turn["text"])
+
+    def by_path(some: DataFrame) -> DataFrame:
+        order = "path", "conv_id", "part"
+        with_path = some.withColumn("path", F.transform("turns", turn_hash))
+        return with_path.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
+
+    grouped = rows.groupBy("conv_id", "part")
+    conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    openings = grouped.agg(F.min(F.struct("turn.turn", turn_hash(F.col("turn")).alias("hash")))["hash"].alias("hash"))
+    common = checkpointed(openings.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
+    if not is_small(common, F.lit(1)):
+        return by_path(conversations)
+    opens_so = turn_hash(F.col("turns")[0]) == F.col("hash")
+    alone, alike = (conversations.join(F.broadcast(common), opens_so, how) for how in ("left_anti", "left_semi"))
+    return alone.union(by_path(alike))
+
+
 class _Tree:
     """A tree under construction. Conversations must be added in sorted order."""
 
