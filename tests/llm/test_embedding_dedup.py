@@ -76,6 +76,18 @@ def test_a_crowd_is_shuffled_no_more_than_other_vectors(spark):
     assert tiles.count() < 1.25 * index.nearest * len(vectors)
 
 
+def test_only_vectors_with_a_near_partner_are_retrieved_and_each_for_one_list(spark):
+    random, index = np.random.default_rng(5), PivotIndex()
+    spread = unit(random.normal(size=(3000, 64)))
+    vectors = np.vstack([spread, turned(spread[:100], 0.98, random)])
+    rows = frame(spark, enumerate(vectors.tolist()))
+    rows = rows.selectExpr("vec_id AS digest_high", "xxhash64(vec_id) AS digest_low", "embedding AS vector")
+    retrieved = index.retrieve(index.with_crowds(index.describe(rows, len(vectors)), 0.9), 0.9)
+    ids = [one for one, in rows_of(retrieved.select("digest_high"))]
+    assert set(ids) >= {*range(100), *range(3000, 3100)}
+    assert len(ids) < 0.1 * len(vectors)
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf], [-math.inf, 1.0]] * 2
     usable = [(20, [1e300, 2e300]), (21, [1e-300, 2e-300]), (22, [1.0, 2.0, 0.0]), (23, [-1.0, -2.0]), (24, [5.0])]

@@ -3,6 +3,9 @@
 A vector is described by its nearest pivots, in order. Near vectors have many of them in common, so
 candidates are read off inverted pivot lists by their number of shared pivots, and then verified.
 
+The lists hold no vectors, only their signs against random planes (Charikar, 2002), so their size doesn't grow
+with the dimension. A whole vector travels only to the places where it has a candidate with like signs.
+
 Pairs never leave a task: a list is worked off in bounded tiles, each of which returns a count per vector
 and a spanning forest of its links. A pair meets in several lists and is counted in the first alone.
 
@@ -11,32 +14,38 @@ all of them are linked, so they are counted without being compared, and meet onl
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from visitcast.llm.batches import list_matrix, matrix_rows, sorted_groups
+from visitcast.llm.batches import byte_matrix, list_matrix, matrix_rows, sorted_groups
 from visitcast.llm.components import smallest_reachable, with_components
 from visitcast.llm.frames import broadcast_if_small, column
 from visitcast.workspace import checkpointed, shuffle_partitions, stored
 
 MAX_CROWDS = 1024
+SIGN_BITS = 256
 
 _LIST = ["dimension", "pivot", "last_pivot"]
 _TILE = [*_LIST, "low_block", "high_block"]
 _DIGEST = ["digest_high", "digest_low"]
+_ENTRY = [*_DIGEST, *_TILE, "block"]
 _FOUND = "digest_high BIGINT, digest_low BIGINT, id BIGINT, links BIGINT, joins BIGINT"
 _LENGTHS = ["main_kin", "kindred", "others"]
 _NUMBERS_AT_ONCE = 1 << 22
+_TILES_AT_ONCE = 64
 _ROUNDING = 1e-9
 # Above this share of candidates in a tile, one matrix product is cheaper than picking out the pairs.
 _DENSE_SHARE = 0.25
+# A candidate is dismissed unread only if its signs differ by this many standard errors more than at the threshold.
+_SIGN_MARGIN = 5
 
 
 @dataclass(frozen=True)
@@ -61,7 +70,7 @@ class PivotIndex:
             raise ValueError(f"{self} needs 2 <= min_shared <= nearest <= pivots.")
 
     def describe(self, vectors: DataFrame, count: int) -> DataFrame:
-        """Add ``pivots``, the numbers of the nearest pivots from the nearest on, to ``count`` usable vectors."""
+        """To ``count`` usable vectors, add ``pivots``, their numbers from the nearest on, and the packed ``signs``."""
         size = self.pivots or min(max(16 * math.isqrt(count), 16 * self.nearest), self.max_pivots)
 
         def with_pivots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,13 +79,17 @@ class PivotIndex:
                 dimensions = np.asarray(pc.list_value_length(batch["vector"]))
                 for dimension in np.unique(dimensions):
                     if pivots.shape[1] != dimension:
-                        pivots = _unit(np.random.default_rng(self.seed).standard_normal((size, dimension), np.float32))
+                        random = np.random.default_rng(self.seed)
+                        pivots = _unit(random.standard_normal((size, dimension), np.float32))
+                        planes = random.standard_normal((dimension, SIGN_BITS), np.float32)
                     alike = pa.table(batch.filter(dimensions == dimension))
                     for part in alike.to_batches(max(_NUMBERS_AT_ONCE // size, 1)):
-                        nearest = self._nearest(_directions(part["vector"]), pivots)
-                        yield part.append_column("pivots", matrix_rows(nearest))
+                        directions = _directions(part["vector"]).astype(np.float32)
+                        nearest = matrix_rows(self._nearest(directions, pivots))
+                        signs = pa.array(map(bytes, np.packbits(directions @ planes > 0, axis=1)), pa.binary())
+                        yield part.append_column("pivots", nearest).append_column("signs", signs)
 
-        schema = StructType([*vectors.schema, StructField("pivots", ArrayType(IntegerType()))])
+        schema = StructType([*vectors.schema, *StructType.fromDDL("pivots ARRAY<INT>, signs BINARY")])
         return vectors.mapInArrow(with_pivots, schema)
 
     def with_crowds(self, described: DataFrame, threshold: float) -> DataFrame:
@@ -130,8 +143,14 @@ class PivotIndex:
             .drop("main_kin", "kindred", "others", "other")
         )
 
+    def retrieve(self, described: DataFrame, threshold: float) -> DataFrame:
+        """The entries of ``tiles`` that have a candidate with like signs there. No vector is shuffled to find them."""
+        entries = self.tiles(described).select(*_ENTRY, "pivots", "crowd", "signs")
+        schema = entries.select(*_ENTRY).schema
+        return _per_tile(entries, lambda tile: _plausible_entries(tile, self.min_shared, threshold), schema)
+
     def _nearest(self, directions: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-        distance = -directions.astype(np.float32) @ pivots.T
+        distance = -directions @ pivots.T
         nearest = np.argpartition(distance, self.nearest - 1, axis=1)[:, : self.nearest]
         order = np.take_along_axis(distance, nearest, axis=1).argsort(axis=1)
         return np.take_along_axis(nearest, order, axis=1).astype(np.int32)
@@ -162,16 +181,11 @@ def near_duplicate_vectors(
 
     distinct = rows.where(usable).groupBy(*_DIGEST, "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     described = index.with_crowds(stored(index.describe(distinct, rows.count()), "pivot_index"), threshold)
-    # A tile costs far more to compute than its bytes suggest, so adaptive execution must not merge partitions.
-    tiles = index.tiles(described).repartition(shuffle_partitions(rows.sparkSession), *_TILE)
-
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile in sorted_groups(batches, _TILE):
-            if len(tile) > 1:
-                yield from _search_tile(tile, index.min_shared, threshold)
+    retrieved = broadcast_if_small(stored(index.retrieve(described, threshold), "retrieved_entries"))
+    entries = described.drop("signs").join(retrieved, _DIGEST)
+    verified = _per_tile(entries, lambda tile: _verified_links(tile, index.min_shared, threshold), _FOUND)
 
-    found = stored(tiles.sortWithinPartitions(*_TILE).mapInArrow(search, _FOUND), "vector_links")
-    found = found.union(_certain_links(described))
+    found = stored(verified, "vector_links").union(_certain_links(described))
     totals = found.groupBy(*_DIGEST).agg(F.min("id").alias("first"), F.sum("links").alias("links"))
     counted = checkpointed(rows.drop("vector").join(totals, _DIGEST, "left").drop(*_DIGEST))
 
@@ -180,6 +194,19 @@ def near_duplicate_vectors(
     return result.withColumnRenamed("id", id_col)
 
 
+def _per_tile(entries: DataFrame, work: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    """Apply ``work`` to each tile of two or more entries."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (work(tile) for tile in sorted_groups(batches, _TILE) if len(tile) > 1)
+        while some := list(islice(results, _TILES_AT_ONCE)):
+            yield from pa.concat_tables(some).combine_chunks().to_batches()
+
+    # A tile costs far more to compute than its bytes suggest, so adaptive execution must not merge partitions.
+    tiles = entries.repartition(shuffle_partitions(entries.sparkSession), *_TILE)
+    return tiles.sortWithinPartitions(*_TILE).mapInArrow(run, schema)
+
+
 def _certain_links(described: DataFrame) -> DataFrame:
     """What needs no search, in the form of ``_FOUND``: the links among equal vectors, and inside each crowd."""
     in_crowds = described.where(F.col("crowd").isNotNull()).groupBy("crowd")
@@ -232,21 +259,40 @@ def _directions(lists: pa.Array) -> np.ndarray:
     return _unit(_scaled(lists))
 
 
-def _search_tile(tile: pa.Table, min_shared: int, threshold: float) -> list[pa.RecordBatch]:
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of the two blocks that meet in a tile. They are the same if a block meets itself."""
+    block = np.asarray(tile["block"])
+    return tuple(np.flatnonzero(block == tile[side][0].as_py()) for side in ("low_block", "high_block"))
+
+
+def _plausible_entries(tile: pa.Table, min_shared: int, threshold: float) -> pa.Table:
+    """The entries with a candidate whose signs allow a link. A plane parts two vectors in proportion to their angle."""
+    left, right = _sides(tile)
+    signs = 2 * np.unpackbits(byte_matrix(tile["signs"]), axis=1).astype(np.float32) - 1
+    differing, expected = (SIGN_BITS - signs[left] @ signs[right].T) / 2, SIGN_BITS * math.acos(threshold) / math.pi
+    plausible = differing <= expected + _SIGN_MARGIN * math.sqrt(expected + 1)
+    plausible &= left[:, None] != right
+
+    # Most entries have like signs with none, and their shared pivots need not be counted.
+    rows, columns = plausible.any(axis=1), plausible.any(axis=0)
+    left, right, plausible = left[rows], right[columns], plausible[np.ix_(rows, columns)]
+    if plausible.size:
+        plausible &= _candidates(tile, left, right, min_shared)
+    return tile.select(_ENTRY).take(np.union1d(left[plausible.any(axis=1)], right[plausible.any(axis=0)]))
+
+
+def _verified_links(tile: pa.Table, min_shared: int, threshold: float) -> pa.Table:
     """Each linked vector of a tile, with its number of links here and a vector that it is connected to."""
-    low, high, block = tile["low_block"][0].as_py(), tile["high_block"][0].as_py(), np.asarray(tile["block"])
-    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    left, right = _sides(tile)
     wanted = _candidates(tile, left, right, min_shared)
-    rows, columns = np.nonzero(np.triu(wanted, 1) if low == high else wanted)
+    rows, columns = np.nonzero(np.triu(wanted, 1) if np.array_equal(left, right) else wanted)
     near = _cosines(_scaled(tile["vector"]), left, right, rows, columns) >= threshold
-    if not near.any():
-        return []
 
     a, b, copies = left[rows[near]], right[columns[near]], np.asarray(tile["copies"])
     links = (np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))).astype(np.int64)
     joins = np.asarray(tile["id"])[smallest_reachable(len(tile), a, b)]
     found = tile.select([*_DIGEST, "id"]).append_column("links", [links]).append_column("joins", [joins])
-    return found.filter(links > 0).to_batches()
+    return found.filter(links > 0)
 
 
 def _candidates(tile: pa.Table, left: np.ndarray, right: np.ndarray, min_shared: int) -> np.ndarray:
