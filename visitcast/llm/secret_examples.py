@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from visitcast.functions.columns import constant
 from visitcast.llm.secret_features import DICTIONARY, HARMLESS_WORDS, SECRET_WORDS
 
+_SETTINGS_FILES = [".env", "config/app.yml", "deploy/start.sh"]
+_OTHER_FILES = ["", "crawl", "src/main.py", "tests/data.py", "docs/readme.md", "yarn.lock"]
+
 # In a form, ``<name low high>`` stands for ``low`` to ``high`` draws from the list of that name.
 _DRAWS = {
     "hex": list("0123456789abcdef"),
@@ -28,13 +31,16 @@ _DRAWS = {
     "harmless": HARMLESS_WORDS,
     "is": ["=", " = ", ": ", '="', ' = "', '": "', "='"],
     "next": [" ", "\n", '"', "'", ", ", ". ", "@db"],
-    "file": ["", "crawl", "src/main.py", ".env", "config/app.yml", "tests/data.py", "docs/readme.md", "yarn.lock"],
+    "any_file": _SETTINGS_FILES + _OTHER_FILES,
+    "settings_file": _SETTINGS_FILES,
+    "other_file": _OTHER_FILES,
 }
 
 _IN_PROSE = "<syllable 1 4> <syllable 1 4> <syllable 1 4> "
 _ASSIGNED = "<syllable 1 4> <secret 1 1><is 1 1>"
 _IN_ADDRESS = "postgres://<word 1 1>:"
 _IDENTIFIED = "<syllable 1 4> <harmless 1 1><is 1 1>"
+_UNEXPLAINED = ["<SYLLABLE 1 3>_<SYLLABLE 1 3><is 1 1>", "<syllable 1 4><is 1 1>"]
 
 _KEYS = [
     "AKIA<upper 16 16>",
@@ -69,6 +75,7 @@ _PLACEHOLDERS = [
     "sk-xxxxxxxxxxxxxxxxxxxxxxxx",
 ]
 _IDENTIFIERS = ["<hex 16 64>", "<hex 8 8>-<hex 4 4>-<hex 4 4>-<hex 4 4>-<hex 12 12>", "<digit 16 24>"]
+_RANDOM = ["<mixed 24 48>", "<base64 24 60>"]
 _NAMES = [
     "<word 1 1><Word 3 5><digit 0 2>",
     "<word 1 2>_<word 1 2>_v<digit 1 2>",
@@ -83,7 +90,7 @@ _NAMES = [
     "<WORD 1 1>-<Word 1 2>-<Word 1 2>",
 ]
 
-# Label, the forms of the value, and the forms of the text before it.
+# Label, the forms of the value, and the forms of the text before it. These hold in any file.
 _KINDS = [
     (1, _KEYS, [_IN_PROSE, _ASSIGNED, _IDENTIFIED]),
     (1, _PASSWORDS, [_ASSIGNED, "<harmless 1 1> <secret 1 1><is 1 1>", _IN_ADDRESS, "Authorization: Bearer "]),
@@ -92,22 +99,30 @@ _KINDS = [
     (0, ["<base64 24 88>", "<mixed 16 32>"], [_IDENTIFIED, "data:image/png;base64,"]),
     (0, _NAMES, [_IN_PROSE, "<secret 1 1> <syllable 1 4> "]),
 ]
+# A random string under a name that says nothing is a secret in a settings file, and elsewhere just data.
+_KINDS_BY_FILE = {
+    "any_file": _KINDS,
+    "settings_file": [(1, _RANDOM, _UNEXPLAINED)],
+    "other_file": [(0, _RANDOM, _UNEXPLAINED)],
+}
 
 
 def starter_findings(spark: SparkSession, per_form: int = 40, seed: int = 0) -> DataFrame:
     """Findings ``(value, before, after, path, label)``: keys and passwords as 1, their look-alikes as 0."""
     forms = [
-        {"label": label, "value": value, "before": before}
-        for label, values, befores in _KINDS
+        {"label": label, "value": value, "before": before, "path": f"<{file} 1 1>"}
+        for file, kinds in _KINDS_BY_FILE.items()
+        for label, values, befores in kinds
         for value in values
         for before in befores
     ]
-    form = constant(forms, "array<struct<label: int, value: string, before: string>>")[F.col("id") % len(forms)]
+    listed = constant(forms, "array<struct<label: int, value: string, before: string, path: string>>")
+    form = listed[F.col("id") % len(forms)]
     fields = {
         "value": form["value"],
         "before": form["before"],
         "after": F.lit("<next 1 1><syllable 0 4>"),
-        "path": F.lit("<file 1 1>"),
+        "path": form["path"],
     }
     filled = [_filled(text, F.xxhash64("id", F.lit(name), F.lit(seed))).alias(name) for name, text in fields.items()]
     return spark.range(0, per_form * len(forms), numPartitions=1).select(*filled, form["label"].alias("label"))
