@@ -17,9 +17,11 @@ from visitcast.llm.site_templates import extract_main_text, site_templates
 from visitcast.workspace import small_frame
 
 SOUP = "<p> </p> <div> </div> <a> <li> <head> <h1> </h2> <article> <nav> <!-- < > ' = x &".split()
-HOSTILE = ["<div>a ", "<!--", "<a b='", "<", "</i>", "<script>", "<nav>a", "<header>a<h1>", "<form>a"]
+HOSTILE = ["<div>a ", "<!--", "<a b='", "<", "</i>", "<script>", "<script/>", "<nav>a", "<header>a<h1>", "<form>a"]
 ALONE = {
     "references": ("<p>a &amp;amp; &lt;b&gt; &#x20AC;&#8364; &copy &am</p>", "a &amp; <b> €€ © &am"),
+    "long references": (f"a &#{'9' * 5000}; &#{'0' * 5000}66; &#{'0' * 5000};", "a \ufffd B \ufffd"),
+    "final slashes": ("<p>a<script src=//x/>b</script><p>c<style/><p>d <svg id='e'/> f<style>g</style>", "a c d f"),
     "spacing": ("<div> a\n\t b<br>c<p>d</p>e <b>f</b><i>g</i> <a href=x>h</a>i</div>", "a b c d e fg hi"),
     "scripts": ('<script>var t="</p><p>x";</script><STYLE>p{}</Style><p>a<!-- <p>b --></p><title>c</title>', "a"),
     "attributes": ("<p title='a > b' class=\"x\">c < d</p>", "c < d"),

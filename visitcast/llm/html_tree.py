@@ -34,6 +34,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+_RAW_TAGS = {tag: re.compile(rf"<(/?){tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TEXT}
+# Python refuses to read thousands of digits. Eight significant ones are beyond Unicode already.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Element:
@@ -67,7 +70,9 @@ class Page:
             if slash:
                 self._end(tag)
             elif tag in RAW_TEXT:
-                position = position if attributes.endswith("/") else _RAW_ENDS[tag].search(html, position).end()
+                # A final slash closes the element only in XHTML, where no end tag follows.
+                if not attributes.endswith("/") or _RAW_TAGS[tag].search(html, position)[1]:
+                    position = _RAW_ENDS[tag].search(html, position).end()
             else:
                 self._start(tag, attributes)
         self._add_text(html[position:])
@@ -75,7 +80,7 @@ class Page:
             self._close()
 
     def _add_text(self, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_LONG_REFERENCE.sub(r"&#\1", source)) if "&" in source else source
         if letters := "".join(text.split()):
             if self._current.tag == "head":
                 self._close()
@@ -92,7 +97,7 @@ class Page:
                 while self._current.tag in _ENDS.get(tag, ()):
                     self._close()
             self.texts.append(" ")
-        if tag not in VOID and not attributes.endswith((" /", '"/')) and attributes != "/":
+        if tag not in VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self._current = Element(len(self.elements), tag, attributes, self._current, len(self.texts))
             self.elements.append(self._current)
             self._open[tag] += 1
