@@ -86,6 +86,15 @@ def test_the_job_round_trips(spark, small_dir):
     assert {key: turns for key, (turns, _) in recovered(jobs.chat_trees(spark, small_dir)).items()} == chats
 
 
+def test_turns_that_share_a_number_or_have_none_still_come_in_bounded_parts(spark):
+    said = [("user", f"{one // 2:02}") for one in range(25)]
+    rows = [(one, number, *turn) for one, number in [(None, 0), (7, None)] for turn in said]
+    rows += [(7, 500, "user", "last"), (8, 13, "user", "00")]
+    expected = {(one, part): (said[10 * part :][:10], "") for one in (None, 7) for part in range(3)}
+    expected |= {(7, 2): ([*said[20:], ("user", "last")], ""), (8, 1): (said[:1], "")}
+    assert recovered(trees_of(spark, rows[::-1], turns_per_part=10)) == expected
+
+
 def test_odd_rows(spark):
     long = prose(1, 50_000) + " " * 1_500_000 + "!"
     rows = [(1, 0, "user", "b"), (1, None, None, None), (1, 0, "assistant", "a"), (1, 0, "assistant", "a")]

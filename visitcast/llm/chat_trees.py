@@ -17,9 +17,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from visitcast.llm.chat_template import ChatTokenizer, Turn, parse, unescape
-from visitcast.llm.frames import column, is_small, text_of
+from visitcast.llm.frames import broadcast_if_small, column, is_small, text_of
 from visitcast.llm.vocabularies import read_ranks
-from visitcast.workspace import checkpointed
+from visitcast.operators.ranking import with_position
+from visitcast.workspace import checkpointed, stored
 
 MAX_TREE_TOKENS = 16_384
 MAX_TREE_MEMBERS = 4096
@@ -54,14 +55,14 @@ def prefix_trees(
     of ``conversations`` through it, each of which names its last node.
 
     A conversation over ``max_tokens`` stays whole, in a tree of its own. So that no row is unbounded, every
-    ``turns_per_part`` turn numbers begin a new ``part``. Null roles and texts are empty, a null turn number
-    comes before 0, and ties go by role and text. Repeated rows are repeated turns, rows with a null id form one
-    conversation, and other columns are ignored.
+    ``turns_per_part`` turn numbers begin a new ``part``; where ties would overfill a part, the conversation's turns
+    are numbered anew from 0. Null roles and texts are empty, a null turn number comes before 0, and ties go by role
+    and text. Repeated rows are repeated turns, rows with a null id form one conversation, and other columns are
+    ignored.
     """
     number = column(turn_col).cast("bigint")
     turn = F.struct(number.alias("turn"), text_of(role_col).alias("role"), text_of(text_col).alias("text"))
-    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
-    rows = turns.select(column(id_col).cast("bigint").alias("conv_id"), part.alias("part"), turn.alias("turn"))
+    rows = turns.select(column(id_col).cast("bigint").alias("conv_id"), turn.alias("turn"))
 
     def grow(conversations: Iterable[dict], tokenizer: ChatTokenizer) -> Iterator[dict]:
         tree = _Tree(tokenizer, max_tokens)
@@ -72,7 +73,7 @@ def prefix_trees(
                 tree.add(**conversation)
         yield tree.row()
 
-    return _map_rows(_in_tree_order(rows), vocabulary, grow, TREES)
+    return _map_rows(_in_tree_order(rows, turns_per_part), vocabulary, grow, TREES)
 
 
 def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
@@ -94,7 +95,7 @@ def read_back(trees: DataFrame, vocabulary: str) -> DataFrame:
     return _map_rows(trees.select("token_ids", "loss_mask", "nodes", "conversations"), vocabulary, unfold, _READ_BACK)
 
 
-def _in_tree_order(rows: DataFrame) -> DataFrame:
+def _in_tree_order(rows: DataFrame, turns_per_part: int) -> DataFrame:
     """Gather turns into conversations, and sort those that may have an opening in common by their turns' hashes.
 
     If the common openings are few enough to broadcast, all other conversations are spared the second shuffle.
@@ -108,10 +109,15 @@ def _in_tree_order(rows: DataFrame) -> DataFrame:
         with_path = some.withColumn("path", F.transform("turns", turn_hash))
         return with_path.repartitionByRange(*order).sortWithinPartitions(*order).drop("path")
 
-    grouped = rows.groupBy("conv_id", "part")
-    conversations = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-    openings = grouped.agg(F.min(F.struct("turn.turn", turn_hash(F.col("turn")).alias("hash")))["hash"].alias("hash"))
-    common = checkpointed(openings.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
+    grouped = rows.groupBy("conv_id", F.floor(F.greatest("turn.turn", F.lit(0)) / turns_per_part).alias("part"))
+    opening = F.min(F.struct("turn.turn", turn_hash(F.col("turn")).alias("hash")))["hash"]
+    parts = grouped.agg(opening.alias("hash"), (F.count("*") > turns_per_part).alias("overfull"))
+    openings = parts.groupBy("hash").agg(F.count("*").alias("count"), F.max("overfull").alias("overfull"))
+    notable = checkpointed(openings.where((F.col("count") > 1) | F.col("overfull")))
+    if notable.where("overfull").count():
+        return _in_tree_order(_renumbered(rows, parts.where("overfull")), turns_per_part)
+
+    conversations, common = grouped.agg(F.sort_array(F.collect_list("turn")).alias("turns")), notable.select("hash")
     if not is_small(common, F.lit(1)):
         return by_path(conversations)
     opens_so = turn_hash(F.col("turns")[0]) == F.col("hash")
@@ -119,6 +125,19 @@ def _in_tree_order(rows: DataFrame) -> DataFrame:
     return alone.union(by_path(alike))
 
 
+def _renumbered(rows: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Number the turns of the given conversations from 0 in their order, without gathering any of them."""
+    ids = broadcast_if_small(checkpointed(conversations.select(F.col("conv_id").alias("id")).distinct()))
+    same_id = F.col("conv_id").eqNullSafe(F.col("id"))
+    # Ranges can part repeated rows only by a number of their own, which is stored so that a retry finds the same.
+    tied = stored(rows.join(ids, same_id, "left_semi").withColumn("tie", F.monotonically_increasing_id()), "tied_turns")
+    placed = with_position(tied, ["conv_id", "turn", "tie"], "place")
+    starts = checkpointed(placed.groupBy(F.col("conv_id").alias("id")).agg(F.min("place").alias("start")))
+    turn = F.col("turn").withField("turn", F.col("place") - F.col("start"))
+    numbered = placed.join(broadcast_if_small(starts), same_id).select("conv_id", turn)
+    return rows.join(ids, same_id, "left_anti").union(numbered)
+
+
 class _Tree:
     """A tree under construction. Conversations must be added in sorted order."""
 
