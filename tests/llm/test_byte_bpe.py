@@ -2,14 +2,19 @@
 
 import hashlib
 import random
+import sys
+import tracemalloc
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, prose, read
 from tests.support import assert_rows, plan_of, rows_of, settings
 from visitcast.llm import batches, byte_bpe, jobs
+from visitcast.llm.splitting import Splitter
 from visitcast.llm.vocabularies import SPLIT_PATTERN, read_ranks
 
 TOY_RANKS = {bytes([byte]): byte for byte in range(256)}
@@ -63,6 +68,48 @@ def test_order_of_merges_ties_and_forgotten_words_without_a_shuffle(spark, monke
     assert "Exchange" not in plan
 
 
+@pytest.mark.parametrize("pattern", [SPLIT_PATTERN, r"\w+|'"])
+def test_splitting_many_texts_at_once_finds_the_matches_of_each(pattern):
+    draw, splitter = random.Random(2), Splitter(pattern)
+    # Made-up noise, rich in contractions, kinds of white space and characters of several bytes.
+    bits = [*"'''   \n\t\x1c\x85\xa0\u3000stmdlrevS1٣½.é語😀𝒜\u0301", "'re", "'ve", "'ll"]
+    noise = ["".join(draw.choices(bits, k=draw.randrange(9))) for _ in range(20_000)]
+    everything = "".join(chr(point) for point in range(0x110000) if not 0xD800 <= point < 0xE000)
+    for texts in noise, [everything], [""], ["", "'"], ["a'r", "e ", "b"], []:
+        words, bounds = splitter.split(pa.array(["skipped", *texts])[1:])
+        found = [words[start:end].to_pylist() for start, end in zip(bounds, bounds[1:])]
+        assert found == [[word.encode() for word in regex.findall(pattern, text)] for text in texts]
+
+
+def test_a_text_is_numbered_without_a_python_object_for_each_word():
+    n_words = 200_000
+    batch, splitter = pa.record_batch({"id": [1], "text": [" ab" * n_words]}), Splitter(SPLIT_PATTERN)
+    tracemalloc.start()
+    try:
+        new, document = byte_bpe._words_then_documents([batch], TOY_RANKS, splitter)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert (len(new), document["words"].to_pylist()) == (1, [bytes(4 * n_words)])
+    assert peak < n_words * sys.getsizeof(" ab")
+
+
+def test_known_words_are_bounded_by_their_bytes_too(monkeypatch):
+    monkeypatch.setattr(batches, "MAX_KNOWN_BYTES", 100)
+    seen, long = batches.KnownWords(), b"x" * 200
+    steps = [seen.number(pa.array(words), 1000) for words in ([b"a", b"b", b"a"], [b"b", long], [b"b"])]
+    assert [(numbers.tolist(), known, new.to_pylist()) for numbers, known, new in steps] == [
+        ([0, 1, 0], 0, [b"a", b"b"]),
+        ([1, 2], 2, [long]),
+        ([0], 0, [b"b"]),
+    ]
+
+
+def test_another_pattern_keeps_only_its_matches(spark):
+    encoded = byte_bpe.encode(documents(spark, ["abc, aab", "!", None]), TOY_RANKS, pattern=r"\w*")
+    assert_rows(encoded, [(0, [259, 97, 257]), (1, []), (2, [])])
+
+
 def test_unknown_ids_and_incomplete_vocabularies_are_refused(spark):
     assert rows_of(spark.range(1).select(byte_bpe.decode(F.lit(None).cast("array<int>"), TOY_RANKS))) == [(None,)]
     with pytest.raises(Exception, match="Unknown token id 261"):

@@ -8,6 +8,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
+# Known words are hashed anew with every slice, so steps that number words take slices this many times as long.
+NUMBERING_SCALE = 2
+MAX_KNOWN_BYTES = 32 << 20
 
 
 class Words(NamedTuple):
@@ -18,6 +21,22 @@ class Words(NamedTuple):
     bounds: np.ndarray
 
 
+class KnownWords:
+    """Numbers distinct words from 0 as they appear, and starts over beyond ``limit`` words or ``MAX_KNOWN_BYTES``."""
+
+    def __init__(self):
+        self._words = pa.array([], pa.large_binary())
+
+    def number(self, words: pa.Array, limit: int) -> tuple[np.ndarray, int, pa.Array]:
+        """Each word's number, how many words were known before, and the new ones in the order of their numbers."""
+        known = len(self._words)
+        if known > limit or self._words.nbytes > MAX_KNOWN_BYTES:
+            known = 0
+        encoded = pa.concat_arrays([self._words[:known], words.cast(pa.large_binary())]).dictionary_encode()
+        self._words = encoded.dictionary
+        return np.asarray(encoded.indices)[known:], known, self._words[known:]
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of segments starts, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
@@ -34,6 +53,20 @@ def list_array(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
 
 
+def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The bytes of ``data[bounds[i]:bounds[i + 1]]``, without a copy."""
+    offsets = np.asarray(bounds, np.int64) * data.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of texts or binary values without nulls, and the bounds between the values."""
+    values = values.cast(pa.large_binary())
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, values.offset + len(values) + 1)[values.offset :]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as lists."""
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
@@ -54,11 +87,11 @@ def byte_matrix(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(python_values(values)), np.uint8).reshape(len(values), -1)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], *texts: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with about ``SLICE_BYTES`` of text, which bounds working memory."""
+def text_slices(batches: Iterable[pa.RecordBatch], *texts: str, scale: int = 1) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``scale * SLICE_BYTES`` of text, which bounds working memory."""
     for batch in batches:
         sizes = sum(np.asarray(pc.binary_length(batch[name]).fill_null(0), np.int64) for name in texts)
-        starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
+        starts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // (scale * SLICE_BYTES), prepend=-1))
         for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
             yield batch.slice(start, length)
     # The worker outlives the task, and would otherwise keep the memory of its largest one.

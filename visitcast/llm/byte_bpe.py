@@ -7,20 +7,19 @@ documents that use it, Spark folds these words, and a last step strings their id
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import chain, count, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visitcast.functions.columns import constant
-from visitcast.llm.batches import bounds_of, list_array, python_values, text_slices
+from visitcast.llm.batches import NUMBERING_SCALE, KnownWords, flat_bytes, list_array, python_values, text_slices
 from visitcast.llm.frames import column, let, text_of
+from visitcast.llm.splitting import Splitter
 from visitcast.llm.vocabularies import SPLIT_PATTERN
 
 # A task forgets its words beyond this many, and has them folded again when they recur.
@@ -28,16 +27,18 @@ MAX_KNOWN_WORDS = 750_000
 # The fold is quadratic in a word's length, so longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 128
 
-_PAIRS_PER_MAP = 4
+_WORDS_PER_BATCH = 10_000
 _FIELD_BITS = 20
 _ID = _NONE = (1 << _FIELD_BITS) - 1
 _PLACE = _ID << _FIELD_BITS
-_STREAM = "id BIGINT, words BINARY, number INT, unmerged ARRAY<INT>, merged ARRAY<INT>"
+_RANK_SHIFT = 2 * _FIELD_BITS
+_NO_MERGE = _NONE << _RANK_SHIFT
+_STREAM = "id BIGINT, words BINARY, number INT, unmerged ARRAY<BIGINT>, merged ARRAY<INT>"
 _STREAM_TYPES = {
     "id": pa.int64(),
     "words": pa.binary(),
     "number": pa.int32(),
-    "unmerged": pa.list_(pa.int32()),
+    "unmerged": pa.list_(pa.int64()),
     "merged": pa.list_(pa.int32()),
 }
 
@@ -59,8 +60,8 @@ def encode(
     if max(ranks.values()) >= _NONE:
         raise ValueError(f"Ranks must be below {_NONE}.")
     texts = documents.select(column(id_col).cast("bigint").alias("id"), text_of(text_col).alias("text"))
-    shared = texts.sparkSession.sparkContext.broadcast(ranks)
-    stream = texts.mapInArrow(lambda batches: _words_then_documents(batches, shared.value, pattern), _STREAM)
+    shared, splitter = texts.sparkSession.sparkContext.broadcast(ranks), Splitter(pattern)
+    stream = texts.mapInArrow(lambda batches: _words_then_documents(batches, shared.value, splitter), _STREAM)
     ids = F.coalesce("merged", _folded(F.col("unmerged"), ranks))
     folded = stream.select("id", "words", "number", ids.alias("ids"))
     return folded.mapInArrow(_strung_together, "id BIGINT, token_ids ARRAY<INT>").withColumnRenamed("id", id_col)
@@ -75,88 +76,103 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     def piece(number: Column) -> Column:
         return F.coalesce(F.get(pieces, number), F.raise_error(F.format_string("Unknown token id %d.", number)))
 
-    return F.array_join(F.transform(ids, piece), "").cast("binary")
+    return F.when(ids.isNotNull(), F.concat_ws("", F.transform(ids, piece))).cast("binary")
 
 
-def _folded(ids: Column, ranks: dict[bytes, int]) -> Column:
-    """Fold the merges over a word's byte ids: each step joins the leftmost neighbours of the lowest rank.
+def _folded(unmerged: Column, ranks: dict[bytes, int]) -> Column:
+    """Fold the merges over a word's bytes: each step joins the leftmost neighbours of the lowest rank.
 
     Each part is one number with three fields: the rank of joining it to the next part, its place, and its id.
-    The smallest number is thus the next merge, which changes the ranks of two parts only.
+    The smallest number is thus the next merge, which changes the ranks of two parts only. Spark interprets
+    what stands in a lambda, so every operation here is paid for at each merge of each word.
     """
     literal, size = _rank_map(ranks)
 
-    def ranked(table: Column, place_and_id: Column, left: Column, right: Column) -> Column:
-        pair = F.shiftleft(left, _FIELD_BITS).bitwiseOR(right)
-        rank = F.coalesce(table[(pair % size).cast("int")][pair], F.lit(_NONE).cast("bigint"))
-        return F.shiftleft(rank, 2 * _FIELD_BITS).bitwiseOR(place_and_id)
+    def rank(table: Column, left: Column, right: Column) -> Column:
+        slot = F.shiftleft(left, _FIELD_BITS).bitwiseOR(right) % size
+        return F.coalesce(table[slot][left], F.lit(_NO_MERGE))
 
     def joined(table: Column, parts: Column, best: Column, index: Column) -> Column:
         """The best part leaves, and the one after it becomes the new piece. Spark is slower at slicing than this."""
-        new, after = F.shiftright(best, 2 * _FIELD_BITS), F.get(parts, index + 1).bitwiseAND(_ID)
+        new, after = F.shiftright(best, _RANK_SHIFT), F.get(parts, index + 1).bitwiseAND(_ID)
 
         def updated(part: Column, before: Column, second: Column) -> Column:
-            return (
-                F.when(part == before, ranked(table, part.bitwiseAND(_PLACE | _ID), part.bitwiseAND(_ID), new))
-                .when(part == second, ranked(table, part.bitwiseAND(_PLACE).bitwiseOR(new), new, after))
-                .otherwise(part)
-            )
+            neighbour = rank(table, part.bitwiseAND(_ID), new).bitwiseOR(part.bitwiseAND(_PLACE | _ID))
+            piece = rank(table, new, after).bitwiseOR(part.bitwiseAND(_PLACE)).bitwiseOR(new)
+            return _if(part == second, piece, _if(part == before, neighbour, part))
 
         def others(before: Column, second: Column) -> Column:
             return F.transform(F.array_remove(parts, best), lambda part: updated(part, before, second))
 
-        return let(parts[index - 2], lambda before: let(parts[index], lambda second: others(before, second)))
+        return let(F.get(parts, index - 2), lambda before: let(parts[index], lambda second: others(before, second)))
 
     def step(table: Column, parts: Column, best: Column) -> Column:
         merged = let(F.array_position(parts, best).cast("int"), lambda index: joined(table, parts, best, index))
-        return F.when(best < _NONE << 2 * _FIELD_BITS, merged).otherwise(parts)
+        return _if(best < _NO_MERGE, merged, parts)
 
     def fold(table: Column) -> Column:
-        # A part that joins nothing goes first, so that every real part has one before it.
-        padded = F.array_prepend(ids, _NONE).cast("array<bigint>")
-        first = F.transform(
-            padded, lambda own, place: ranked(table, F.shiftleft(place, _FIELD_BITS) + own, own, F.get(ids, place))
+        return F.aggregate(
+            unmerged, unmerged, lambda parts, _: let(F.array_min(parts), lambda best: step(table, parts, best))
         )
-        last = F.aggregate(ids, first, lambda parts, _: let(F.array_min(parts), lambda best: step(table, parts, best)))
-        return F.transform(F.slice(last, 2, F.size(ids)), lambda part: part.bitwiseAND(_ID).cast("int"))
 
-    return let(literal, fold)
+    return F.transform(let(literal, fold), lambda part: part.bitwiseAND(_ID)).cast("array<int>")
+
+
+def _if(condition: Column, then: Column, otherwise: Column) -> Column:
+    """Like ``when``, but quicker to interpret."""
+    return F.call_function("if", condition, then, otherwise)
 
 
 def _rank_map(ranks: dict[bytes, int]) -> tuple[Column, int]:
-    """The literal that gives each piece's rank by the two parts that it is joined from, and its number of maps.
+    """The literal that gives each piece's rank field by the two parts that it is joined from, and its number of maps.
 
     Merges within a piece go the same way in any word, so one pair per piece is enough. Spark searches a
-    map entry by entry, so the pairs are dealt into many short maps by their remainder.
+    map entry by entry, so the pairs are dealt into many short maps by their remainder. There are more maps
+    than ids, so the left part alone tells the pairs of one map apart.
     """
-    maps = [{} for _ in range(len(ranks) // _PAIRS_PER_MAP | 1)]
+    size = max(ranks.values()) + 1 | 1
+    maps: dict[int, dict[int, int]] = {}
     for piece, rank in ranks.items():
         if len(parts := _merge_by_heap(piece, ranks, longest=len(piece) - 1)) == 2:
-            pair = parts[0] << _FIELD_BITS | parts[1]
-            maps[pair % len(maps)][pair] = rank
-    return constant(maps, "array<map<string, bigint>>").cast("array<map<bigint, bigint>>"), len(maps)
+            left, right = parts
+            maps.setdefault((left << _FIELD_BITS | right) % size, {})[left] = rank << _RANK_SHIFT
+    literal = constant(list(map(maps.get, range(size))), "array<map<string, bigint>>")
+    return literal.cast("array<map<bigint, bigint>>"), size
+
+
+def _first_parts(ranks: dict[bytes, int]) -> np.ndarray:
+    """The rank and id fields that a byte starts with, by that byte and the next."""
+    pair_ranks = np.full((256, 256), _NONE, np.int64)
+    for piece, rank in ranks.items():
+        if len(piece) == 2:
+            pair_ranks[tuple(piece)] = rank
+    return pair_ranks << _RANK_SHIFT | np.array([[ranks[bytes([byte])]] for byte in range(256)])
+
+
+def _unmerged(words: pa.Array, first_parts: np.ndarray) -> pa.Array:
+    """Each word as the fold takes it, with one part for each byte."""
+    data, bounds = flat_bytes(words)
+    lengths = np.diff(bounds)
+    places = np.arange(len(data)) - np.repeat(bounds[:-1], lengths)
+    parts = first_parts[data, np.roll(data, -1)] | places << _FIELD_BITS
+    parts[bounds[1:][lengths > 0] - 1] |= _NO_MERGE
+    return list_array(parts, bounds)
 
 
 def _words_then_documents(
-    batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], pattern: str
+    batches: Iterable[pa.RecordBatch], ranks: dict[bytes, int], splitter: Splitter
 ) -> Iterator[pa.RecordBatch]:
     """Alternate between batches of newly seen words, numbered from 0, and documents as their words' numbers."""
-    split = regex.compile(pattern).findall
-    byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
-    numbers: dict[str, int] = {}
-    for batch in text_slices(batches, "text"):
-        if not 0 < len(numbers) <= MAX_KNOWN_WORDS:
-            numbers = defaultdict(count().__next__)
-        known = len(numbers)
-        documents = [
-            np.fromiter(map(numbers.__getitem__, split(text)), np.int32).tobytes()
-            for text in python_values(batch["text"])
-        ]
-        if new := [word.encode() for word in islice(reversed(numbers), len(numbers) - known)][::-1]:
-            unmerged = list_array(byte_ids[np.frombuffer(b"".join(new), np.uint8)], bounds_of(list(map(len, new))))
-            merged = [_without_fold(word, ranks) for word in new]
-            yield _stream_batch(number=range(known, len(numbers)), unmerged=unmerged, merged=merged)
-        yield _stream_batch(id=batch["id"], words=documents)
+    first_parts, seen = _first_parts(ranks), KnownWords()
+    for batch in text_slices(batches, "text", scale=NUMBERING_SCALE):
+        words, bounds = splitter.split(batch["text"])
+        numbers, known, new = seen.number(words, MAX_KNOWN_WORDS)
+        for start in range(0, len(new), _WORDS_PER_BATCH):
+            some = new[start : start + _WORDS_PER_BATCH]
+            merged = [_without_fold(word, ranks) for word in python_values(some)]
+            unmerged = _unmerged(some, first_parts)
+            yield _stream_batch(number=known + start + np.arange(len(some)), unmerged=unmerged, merged=merged)
+        yield _stream_batch(id=batch["id"], words=[one.tobytes() for one in np.split(numbers, bounds[1:-1])])
 
 
 def _stream_batch(**given) -> pa.RecordBatch:
@@ -172,9 +188,9 @@ def _strung_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
             known = [*known, run["ids"]] if run["number"][0].as_py() else [run["ids"]]
             continue
         known = [pa.concat_arrays(known or [run["ids"][:0]])]
-        documents = python_values(run["words"])
-        words = known[0].take(np.frombuffer(b"".join(documents), np.int32))
-        bounds = np.asarray(words.offsets)[bounds_of(list(map(len, documents))) // np.int32().itemsize]
+        numbers, ends = flat_bytes(run["words"])
+        words = known[0].take(numbers.view(np.int32))
+        bounds = np.asarray(words.offsets)[ends // np.int32().itemsize]
         yield pa.record_batch({"id": run["id"], "token_ids": list_array(words.values, bounds)})
 
 

@@ -98,10 +98,12 @@ def document_groups(spark: SparkSession, data_dir: str, percent: int = 75) -> Da
 def token_round_trip(spark: SparkSession, data_dir: str, vocabulary: str = BYTE_VOCABULARY) -> DataFrame:
     """Encode and decode every document, and report its token count with digests of the ids and the decoded bytes."""
     ranks = read_ranks(vocabulary)
+    # JSON is Spark's quickest way to join numbers by commas, since it makes no string of each.
+    joined_ids = F.btrim(F.to_json("token_ids").cast("binary"), F.lit(b"[]"))
     return byte_bpe.encode(read_corpus(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(joined_ids, 256).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("token_ids"), ranks), 256).alias("decoded_sha256"),
     )
 
