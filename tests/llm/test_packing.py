@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import settings as example_settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.support import ODD_TEXTS, cluttered, documents, prose, read
 from tests.support import assert_rows, rows_of
@@ -76,6 +76,35 @@ def test_forgotten_words_and_a_tokenizer_that_keeps_spaces(encoder, tokenizer, m
         assert_same_ids(one, other, [prose(1, 3000), *ODD_TEXTS[1:]])
 
 
+def test_spellings_of_a_term_are_merged_once(tokenizer, monkeypatch):
+    made, encode = [], Tokenizer.encode_batch_fast
+
+    def recording(self, texts, **options):
+        encodings = encode(self, texts, **options)
+        made.extend(one for encoding in encodings for one in encoding.ids)
+        return encodings
+
+    encoder = WordEncoder(tokenizer.to_str())
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", recording)
+    for text in "Garden garden, garden. (GARDEN) Café", "garden's garden-garden CAFÉ, café.":
+        assert_same_ids(encoder, tokenizer, [text])
+    assert sorted(made) == sorted(tokenizer.encode("garden café , . ( ) 's -", add_special_tokens=False).ids)
+
+
+def test_every_character_and_added_token_is_prepared_as_the_tokenizer_does(encoder, tokenizer):
+    texts = [f"{one} A{one}b {one}{one}'S 1{one}. '{one}" for one in map(chr, range(0x2100))]
+    assert_same_ids(encoder, tokenizer, [*texts, "<|endoftext|> <|ENDOFTEXT|> a<|startoftext|>B a</w>b </w> .'s 'LLx"])
+
+
+@pytest.mark.parametrize(
+    "change", [lambda other: other.add_tokens(["gard"]), lambda other: setattr(other, "normalizer", normalizers.NFD())]
+)
+def test_a_tokenizer_that_prepares_words_otherwise_keeps_its_ids(tokenizer, change):
+    other = Tokenizer.from_str(tokenizer.to_str())
+    change(other)
+    assert_same_ids(WordEncoder(other.to_str()), other, ["Garden garden, GARDEN café", *ODD_TEXTS[1:]])
+
+
 def test_the_job_places_every_token_once_in_hardly_more_than_the_fewest_sequences(spark, small_dir, tokenizer):
     plan = jobs.packing_plan(spark, small_dir)
     rows = read(small_dir, "documents")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visitcast.llm.batches import bounds_of, ranges, text_slices
+from visitcast.llm.batches import NUMBERING_SCALE, bounds_of, ranges, text_slices
 from visitcast.llm.frames import broadcast_if_small, column, text_of
 from visitcast.llm.vocabularies import vocabulary_file
 from visitcast.llm.word_tokens import WordEncoder
@@ -88,7 +88,7 @@ def token_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", scale=NUMBERING_SCALE):
             encoder = encoder or WordEncoder(definition.value)
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)

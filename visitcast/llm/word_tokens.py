@@ -1,12 +1,15 @@
 """Fast encoding with a ``tokenizers`` vocabulary, by asking the tokenizer about each distinct word only once."""
 
-from itertools import filterfalse
+import json
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+import pyarrow.compute as pc
+import regex
+from tokenizers import Tokenizer, pre_tokenizers
 
-from visitcast.llm.batches import bounds_of, python_values, split_words
+from visitcast.llm.batches import KnownWords, binary_array, bounds_of, flat_bytes, python_values, split_words
 
 ID_TYPE = np.dtype("<u4")
 MAX_KNOWN_WORDS = 1_000_000
@@ -16,50 +19,124 @@ _WORDS_PER_CALL = 1000
 _DIVIDER = "~"
 _SPACING_PROBE = "One two,\n\nthree  (4)\tfive's é ."
 
+# How the tokenizers of the CLIP family (Radford et al., 2021) part a text into the terms that their model merges.
+_TERM = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_TERM_END = "</w>"
+_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _TERM}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin and Cyrillic without combining marks. NFC leaves these alone, and each has one lower case in any context.
+_PLAIN_WORD = r"^[!-~\x{a1}-\x{12f}\x{131}-\x{24f}\x{400}-\x{47f}\x{2010}-\x{2027}]+$"
+# A byte-level model reads each byte as one letter, and the unprintable bytes as the letters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_LETTERS = np.arange(256, dtype="<u2")
+_BYTE_LETTERS[_UNPRINTABLE] = 256 + np.arange(len(_UNPRINTABLE))
+
 
 class WordEncoder:
     """Gives the ids that the tokenizer gives for whole texts, without added special tokens.
 
     Words can be encoded apart only if the tokenizer drops white space. Any other gets the texts whole.
+
+    A tokenizer takes longer to prepare a word than to merge it. If its preparation is the known one, plain words
+    are lower-cased and parted in bulk, and its model gets each distinct term once: ``End``, ``end.`` and ``end,``
+    share one.
     """
 
     def __init__(self, tokenizer_json: str):
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+        self._words, self._terms = _KnownIds(), _KnownIds()
         self._divider = self._ids(_DIVIDER)
         self._drops_space = self._ids(_SPACING_PROBE) == b"".join(map(self._ids, _SPACING_PROBE.split()))
+        self._term_ends = _term_ends(json.loads(tokenizer_json))
+        self._model = Tokenizer(self._tokenizer.model)
+        self._model.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(chr(_BYTE_LETTERS[ord(" ")]))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts without nulls, and the bounds between the texts."""
         if self._drops_space:
             words = split_words(texts)
-            encoded, bounds = self._of_words(python_values(words.vocabulary)).take(words.codes), words.bounds
+            encoded, bounds = self._words.of(words.vocabulary, self._of_words).take(words.codes), words.bounds
         else:
             encoded, bounds = pa.array(map(self._ids, python_values(texts)), pa.large_binary()), slice(None)
-        starts = bounds_of(np.diff(np.frombuffer(encoded.buffers()[1], np.int64, len(encoded) + 1))) // ID_TYPE.itemsize
-        return np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, starts[-1]), starts[bounds]
-
-    def _of_words(self, words: list[str]) -> pa.Array:
-        if len(self._known) > MAX_KNOWN_WORDS:
-            self._known.clear()
-        new = list(filterfalse(self._known.__contains__, words))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            self._known.update(zip(some, self._each(some), strict=True))
-        return pa.array(list(map(self._known.__getitem__, words)), pa.large_binary())
-
-    def _each(self, words: list[str]) -> list[bytes]:
+        data, starts = flat_bytes(encoded)
+        return data.view(ID_TYPE), starts[bounds] // ID_TYPE.itemsize
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        if self._term_ends is None:
+            return _in_calls(self._each, words)
+        is_plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        for token in self._tokenizer.get_added_tokens_decoder().values():
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, token.content))
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero(pc.invert(is_plain))
+        ids = pa.concat_arrays([self._of_plain_words(words.take(plain)), _in_calls(self._each, words.take(other))])
+        return ids.take(np.argsort(np.concatenate([plain, other]), kind="stable"))
+
+    def _of_plain_words(self, words: pa.Array) -> pa.Array:
+        """Terms leave out no byte of a plain word, so the bounds between words are among those between terms."""
+        lowered = pc.utf8_lower(words)
+        terms = pa.array(regex.findall(_TERM, " ".join(python_values(lowered))), pa.large_string())
+        data, starts = flat_bytes(self._terms.of(terms, lambda new: _in_calls(self._each_term, new)))
+        return binary_array(data, starts[np.searchsorted(flat_bytes(terms)[1], flat_bytes(lowered)[1])])
+
+    def _each_term(self, terms: list[str]) -> pa.Array:
+        letters = _BYTE_LETTERS[np.frombuffer(" ".join(terms).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        (encoding,) = self._model.encode_batch_fast([letters], add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        return binary_array(ids, np.append(0, np.flatnonzero(self._term_ends[ids]) + 1))
+
+    def _each(self, words: list[str]) -> pa.Array:
         """If a word's own ids look like the divider's, there are too many parts, and the words go one by one."""
-        ids = self._ids(f" {_DIVIDER} ".join(words))
-        is_divider = np.frombuffer(ids, ID_TYPE) == int.from_bytes(self._divider, "little")
-        cuts = (np.flatnonzero(is_divider) * ID_TYPE.itemsize).tolist()
+        ids = np.frombuffer(self._ids(f" {_DIVIDER} ".join(words)), ID_TYPE)
+        is_own = ids != int.from_bytes(self._divider, "little")
+        cuts = np.flatnonzero(~is_own)
         if len(cuts) != len(words) - 1:
-            return list(map(self._ids, words))
-        spans = zip([-ID_TYPE.itemsize, *cuts], [*cuts, len(ids)], strict=True)
-        return [ids[start + ID_TYPE.itemsize : end] for start, end in spans]
+            return pa.array(map(self._ids, words), pa.large_binary())
+        return binary_array(ids[is_own], bounds_of(np.diff(cuts, prepend=-1, append=len(ids)) - 1))
 
     def _ids(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+class _KnownIds:
+    """The ids of the words that a task has met, in bounded memory."""
+
+    def __init__(self):
+        self._seen = KnownWords()
+        self._ids = pa.array([], pa.large_binary())
+
+    def of(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        numbers, known, new = self._seen.number(words, MAX_KNOWN_WORDS)
+        self._ids = pa.concat_arrays([self._ids[:known], encode(new.cast(pa.large_string()))])
+        return self._ids.take(numbers)
+
+
+def _in_calls(encode: Callable[[list[str]], pa.Array], words: pa.Array) -> pa.Array:
+    calls = (python_values(words[start : start + _WORDS_PER_CALL]) for start in range(0, len(words), _WORDS_PER_CALL))
+    return pa.chunked_array(list(map(encode, calls)), pa.large_binary()).combine_chunks()
+
+
+def _term_ends(definition: dict) -> np.ndarray | None:
+    """Whether each id ends a term, if the tokenizer prepares texts in the known way and has ids for every byte."""
+    model, alphabet = definition["model"], pre_tokenizers.ByteLevel.alphabet()
+    if (
+        definition.get("normalizer") != {"type": "Sequence", "normalizers": _NORMALIZERS}
+        or definition.get("pre_tokenizer") != {"type": "Sequence", "pretokenizers": _PRE_TOKENIZERS}
+        or any(token["normalized"] for token in definition.get("added_tokens", []))
+        or model.get("end_of_word_suffix") != _TERM_END
+        or model.get("continuing_subword_prefix")
+        or not all(letter + end in model["vocab"] for letter in alphabet for end in ("", _TERM_END))
+    ):
+        return None
+    ends = np.zeros(max(model["vocab"].values()) + 1, bool)
+    ends[[number for token, number in model["vocab"].items() if token.endswith(_TERM_END)]] = True
+    return ends
