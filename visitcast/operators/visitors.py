visitor_profiles: split only busy visitors into parts

Symptom: Profiling 0.059 GB of sessions wrote and read 191 MB of shuffle.
Evidence: Every visitor was split by country, day and block of visit ids, so 1.2 million sessions became 2.73 million rows (98 MB) in the first shuffle and 2.31 million (93 MB) in the second, for 0.74 million visitors.
Fix: Find busy visitors with a sketch over the visitor ids and split only those, as before. Everyone else is folded into one row ahead of the first shuffle.
Effect: at 1 GB of input CPU 639 -> 417 s, shuffle 2.01 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2624 -> 1514 s, shuffle 12.26 -> 5.44 GB, spill 5.13 -> 0.00 GB, read 1.40 -> 1.99 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 560 -> 430 s, shuffle 2.01 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.33 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,7 @@
 """Reports that follow visitors through time.
 
 One visitor id, such as that of a monitoring robot, may hold a third of all sessions. So no report
-brings all of a visitor's rows together: they are first folded by a second key, or joined with a salt.
+brings all of such a visitor's rows together: they are first folded by a second key, or joined with a salt.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,17 +11,23 @@ from visitcast.functions import sessions as S
 from visitcast.functions.columns import total
 from visitcast.functions.sessions import START, VISITOR
 from visitcast.operators.joins import hot_keys, skewed_join
+from visitcast.workspace import shuffle_partitions
 
 SECONDS_PER_DAY = 86_400
 
 _VISIT_BLOCK_BITS = 17
+# A visitor with no more rows than this is never worth splitting.
+_BUSY_ROWS = 10_000
+# Beyond this many busy visitors no list of them is kept, and all visitors are split.
+_MAX_BUSY_VISITORS = 10_000
 
 
 def profile_visitors(sessions: DataFrame) -> DataFrame:
     """One row per known visitor: their visits, time span, longest pause, totals, progress and main country.
 
-    One scan folds a visitor's rows by country, by day and by block of visit ids, each of which is bounded
-    however active the visitor is. A second aggregation puts these parts together.
+    An ordinary visitor's rows are folded into one part. A busy visitor's are folded by country, by day and by
+    block of visit ids, each of which is bounded however active the visitor is. A second aggregation puts the
+    parts together.
     """
     rows = sessions.where(S.has_visitor()).select(
         VISITOR,
@@ -32,26 +38,31 @@ def profile_visitors(sessions: DataFrame) -> DataFrame:
         S.funnel_progress().alias("progress"),
         S.country(),
     )
-    facets = rows.selectExpr(
-        VISITOR,
-        f"""stack(3, country, NULL, NULL, NULL, pageviews, transactions, progress,
-                     NULL, floor({START} / {SECONDS_PER_DAY}), NULL, {START}, NULL, NULL, NULL,
-                     NULL, NULL, shiftright(visit_id, {_VISIT_BLOCK_BITS}), visit_id, NULL, NULL, NULL)
-            AS (country, day, visit_block, value, pageviews, transactions, progress)""",
-    )
-    parts = facets.groupBy(VISITOR, "country", "day", "visit_block").agg(
-        F.count("country").alias("sessions"),
-        F.sum("pageviews").alias("pageviews"),
-        F.sum("transactions").alias("transactions"),
-        F.max("progress").alias("progress"),
-        F.sort_array(F.collect_set("value")).alias("values"),
+    facets = F.when(_is_busy(rows), F.lit(["totals", "starts", "visits"])).otherwise(F.lit(["all"]))
+    parts = (
+        rows.withColumn("facet", F.explode(facets))
+        .groupBy(
+            VISITOR,
+            F.expr("IF(facet = 'totals', country, NULL) AS split_country"),
+            F.expr(f"IF(facet = 'starts', floor({START} / {SECONDS_PER_DAY}), NULL) AS day"),
+            F.expr(f"IF(facet = 'visits', shiftright(visit_id, {_VISIT_BLOCK_BITS}), NULL) AS visit_block"),
+        )
+        .agg(
+            F.count(_in_facet("totals", "country")).alias("sessions"),
+            F.sum(_in_facet("totals", "pageviews")).alias("pageviews"),
+            F.sum(_in_facet("totals", "transactions")).alias("transactions"),
+            F.max(_in_facet("totals", "progress")).alias("progress"),
+            F.mode(_in_facet("totals", "country"), deterministic=True).alias("country"),
+            F.sort_array(F.collect_set(_in_facet("starts", START))).alias("starts"),
+            F.size(F.collect_set(_in_facet("visits", "visit_id"))).alias("visits"),
+        )
     )
-    day = F.struct(F.array_min("values").alias("first"), F.array_max("values").alias("last"))
+    span = F.struct(F.array_min("starts").alias("first"), F.array_max("starts").alias("last"))
     whole = parts.groupBy(VISITOR).agg(
         F.sum("sessions").alias("sessions"),
-        total(F.when(F.isnotnull("visit_block"), F.size("values"))).alias("visits"),
-        F.sort_array(F.collect_list(F.when(F.isnotnull("day"), day))).alias("days"),
-        F.max(F.when(F.isnotnull("day"), _longest_gap("values", "values"))).alias("gap_within_day"),
+        total("visits").alias("visits"),
+        F.sort_array(F.collect_list(F.when(F.size("starts") > 0, span))).alias("spans"),
+        F.max(_longest_gap("starts", "starts")).alias("gap_within_span"),
         total("pageviews").alias("pageviews"),
         total("transactions").alias("transactions"),
         F.max("progress").alias("best_progress"),
@@ -61,9 +72,9 @@ def profile_visitors(sessions: DataFrame) -> DataFrame:
         VISITOR,
         "sessions",
         "visits",
-        F.array_min("days.first").alias("first_start"),
-        F.array_max("days.last").alias("last_start"),
-        F.greatest("gap_within_day", _longest_gap("days.last", "days.first")).alias("longest_gap"),
+        F.array_min("spans.first").alias("first_start"),
+        F.array_max("spans.last").alias("last_start"),
+        F.greatest("gap_within_span", _longest_gap("spans.last", "spans.first")).alias("longest_gap"),
         "pageviews",
         "transactions",
         "best_progress",
@@ -71,6 +82,29 @@ def profile_visitors(sessions: DataFrame) -> DataFrame:
     )
 
 
+def _is_busy(rows: DataFrame) -> Column:
+    """True at least for each visitor who has over ``_BUSY_ROWS`` rows and a hundredth of a shuffle partition.
+
+    ``hot_keys`` asks for a hundredth of all rows, which in a large table is more than one group can hold.
+    This costs one scan of the visitor ids, and decides only how a visitor is folded, never the result.
+    """
+    key = F.hash(VISITOR)
+    busy = (
+        rows.select(key.alias("key"))
+        .groupBy(F.pmod("key", F.lit(shuffle_partitions(rows.sparkSession))))
+        .agg(F.expr("approx_top_k(key, 100, 500) AS leaders"))
+        .select(F.inline("leaders"))
+        .where(F.col("count") > _BUSY_ROWS)
+        .take(_MAX_BUSY_VISITORS + 1)
+    )
+    return F.lit(True) if len(busy) > _MAX_BUSY_VISITORS else key.isin([leader.item for leader in busy])
+
+
+def _in_facet(facet: str, column: str) -> Column:
+    """The column in the rows that stand for this facet of a session or for all of it, and null in the others."""
+    return F.when(F.col("facet").isin(facet, "all"), F.col(column))
+
+
 def _longest_gap(ends: str, starts: str) -> Column:
     """Of spans in time order, the most seconds from the end of one to the start of the next."""
     return F.array_max(F.zip_with(ends, F.slice(starts, 2, F.size(starts)), lambda end, start: start - end))
